@@ -1,16 +1,14 @@
-"""The five candidate classifiers, as Spark ML estimators with fixed settings."""
+"""The five candidate classifiers with their settings."""
 
-import math
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-)
+from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Protocol
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -18,90 +16,120 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlight.functions.literals import literal
+from wardlight.learning.boosting import BoostedTrees, boost
+from wardlight.learning.saplings import Boosting
+from wardlight.sources.files import Folder
 
 SEED = 42
 
+LEAFWISE = Boosting(most_leaves=31, most_depth=30, splits_per_step=4, feature_share=0.9, patience=10, seed=SEED)
+DEPTHWISE = Boosting(most_leaves=64, most_depth=6, splits_per_step=32, feature_share=0.8, seed=SEED)
+
+
+class Fitted(Protocol):
+    """A classifier of feature vectors."""
+
+    def predict(self, vectors: DataFrame) -> DataFrame:
+        """Add ``proba_1`` to rows that have a ``vector``."""
+
+    def save(self, folder: Folder) -> None:
+        """Write the classifier into a folder."""
+
 
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of model. ``fit`` takes rows of ``features`` and ``label``."""
+    """A kind of classifier. ``fit`` takes materialised rows of ``vector`` and ``readmitted``."""
 
     name: str
     model_type: str
-    fit: Callable[[DataFrame], Model]
-    model_class: type
+    fit: Callable[[DataFrame], Fitted]
+    load: Callable[[Folder], Fitted]
 
 
-# The forest and the single tree are regressors on the 0/1 label. Variance then chooses the same
-# splits as Gini impurity, and a leaf holds its share of readmissions. Spark's tree classifiers
-# merge leaves of the same majority class, which would erase most of the ranking of a rare outcome.
+def _fit_with_spark_ml(estimator: Estimator, train: DataFrame) -> Model:
+    return estimator.fit(train.select(array_to_vector("vector").alias("features"), F.expr("readmitted AS label")))
 
 
-def _random_forest(train: DataFrame) -> Model:
-    return RandomForestRegressor(
-        numTrees=50, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=SEED
-    ).fit(train)
+@dataclass(frozen=True)
+class RegressionTrees:
+    """One or more of Spark ML's regression trees, fitted on the 0/1 label.
 
+    Variance then chooses the same splits as Gini impurity, and a leaf holds its share of
+    readmissions. Spark's classification trees merge leaves of the same majority class, which would
+    erase most of the ranking of a rare outcome.
+    """
+
+    model: Model
+
+    def predict(self, vectors: DataFrame) -> DataFrame:
+        rows = self.model.transform(vectors.withColumn("features", array_to_vector("vector")))
+        return rows.selectExpr(*vectors.columns, "prediction AS proba_1")
 
-def _decision_tree(train: DataFrame) -> Model:
-    return DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=10, seed=SEED).fit(train)
+    def save(self, folder: Folder) -> None:
+        self.model.save(f"{folder.path}/trees")
 
+    @classmethod
+    def load(cls, model_class: type, folder: Folder) -> "RegressionTrees":
+        return cls(model_class.load(f"{folder.path}/trees"))
 
-def _boosting(depth: int, feature_share: float, rows_per_leaf: int) -> GBTClassifier:
-    return GBTClassifier(
-        maxIter=100,
-        stepSize=0.1,
-        subsamplingRate=0.8,
-        maxDepth=depth,
-        featureSubsetStrategy=str(feature_share),
-        minInstancesPerNode=rows_per_leaf,
-        seed=SEED,
+
+def _random_forest(train: DataFrame) -> RegressionTrees:
+    forest = RandomForestRegressor(
+        numTrees=50, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=SEED
     )
+    return RegressionTrees(_fit_with_spark_ml(forest, train))
 
 
-def _depthwise_boosting(train: DataFrame) -> Model:
-    return _boosting(depth=6, feature_share=0.8, rows_per_leaf=4).fit(train)
+def _decision_tree(train: DataFrame) -> RegressionTrees:
+    tree = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=10, seed=SEED)
+    return RegressionTrees(_fit_with_spark_ml(tree, train))
 
 
-def _leafwise_boosting(train: DataFrame, most_leaves: int = 31, patience: int = 10) -> Model:
-    """Boost trees of a limited number of leaves, and keep none that came after the loss stalled.
+@dataclass(frozen=True)
+class Logistic:
+    """A logistic model, kept as plain numbers so that it scores in generated code."""
 
-    Spark grows trees level by level, so the limit becomes the greatest depth that can't exceed it.
-    """
-    boosting = _boosting(depth=int(math.log2(most_leaves)), feature_share=0.9, rows_per_leaf=20)
-    model = boosting.fit(train)
-    n_trees = trees_before_stall(model.evaluateEachIteration(train), patience)
-    return model if n_trees == model.getNumTrees else boosting.setMaxIter(n_trees).fit(train)
+    weights: Sequence[float]
+    intercept: float
 
+    @classmethod
+    def fit(cls, train: DataFrame, inverse_penalty: float = 1.0) -> "Logistic":
+        """Minimise the summed log loss plus half the squared weights of the standardised features.
 
-def trees_before_stall(losses: Sequence[float], patience: int) -> int:
-    """Count the trees up to the last gain before ``patience`` trees without one, or else all trees."""
-    best = 0
-    for place, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = place
-        elif place - best >= patience:
-            return best + 1
-    return len(losses)
+        Spark averages the loss and standardises by the sample deviation; the penalty makes up for both.
+        """
+        n = max(train.count(), 1)
+        penalty = (n - 1) / (inverse_penalty * n * n)
+        regression = LogisticRegression(family="binomial", maxIter=500, regParam=penalty, tol=1e-15)
+        model = _fit_with_spark_ml(regression, train)
+        return cls(model.coefficients.toArray().tolist(), model.intercept)
 
+    def predict(self, vectors: DataFrame) -> DataFrame:
+        terms = (f"{literal(weight)} * vector[{place}]" for place, weight in enumerate(self.weights))
+        log_odds = " + ".join((literal(self.intercept), *terms))
+        return vectors.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS proba_1")
 
-def _logistic_regression(train: DataFrame, inverse_penalty: float = 1.0) -> Model:
-    """Minimise the summed log loss plus half the squared weights of the standardised features.
+    def save(self, folder: Folder) -> None:
+        folder.write_text("weights.json", json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, folder: Folder) -> "Logistic":
+        return cls(**json.loads(folder.read_text("weights.json")))
 
-    Spark averages the loss and standardises by the sample deviation; the penalty makes up for both.
-    """
-    n = train.count()
-    penalty = (n - 1) / (inverse_penalty * n * n)
-    return LogisticRegression(family="binomial", maxIter=500, regParam=penalty, tol=1e-15).fit(train)
 
+_load_forest = partial(RegressionTrees.load, RandomForestRegressionModel)
+_load_tree = partial(RegressionTrees.load, DecisionTreeRegressionModel)
 
 CANDIDATES = {
     candidate.name: candidate
     for candidate in (
-        Candidate("random_forest", "RandomForest", _random_forest, RandomForestRegressionModel),
-        Candidate("leafwise_boosting", "LeafwiseBoosting", _leafwise_boosting, GBTClassificationModel),
-        Candidate("depthwise_boosting", "DepthwiseBoosting", _depthwise_boosting, GBTClassificationModel),
-        Candidate("logistic_regression", "LogisticRegression", _logistic_regression, LogisticRegressionModel),
-        Candidate("decision_tree", "DecisionTree", _decision_tree, DecisionTreeRegressionModel),
+        Candidate("random_forest", "RandomForest", _random_forest, _load_forest),
+        Candidate("leafwise_boosting", "LeafwiseBoosting", partial(boost, LEAFWISE), BoostedTrees.load),
+        Candidate("depthwise_boosting", "DepthwiseBoosting", partial(boost, DEPTHWISE), BoostedTrees.load),
+        Candidate("logistic_regression", "LogisticRegression", Logistic.fit, Logistic.load),
+        Candidate("decision_tree", "DecisionTree", _decision_tree, _load_tree),
     )
 }

@@ -1,51 +1,44 @@
-"""A fitted model together with the scaling and category codes that it was trained on."""
+"""A fitted classifier together with the scaling and category codes that it was trained on."""
 
 import json
 import math
 import time
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.fields import FEATURES
-from wardlight.functions.literals import literal
-from wardlight.learning.candidates import CANDIDATES, Candidate
+from wardlight.functions.literals import literal, literals
+from wardlight.learning.candidates import CANDIDATES, Candidate, Fitted, Logistic
 from wardlight.learning.features import FeatureEncoder
 from wardlight.operators.scoring import with_decision
 from wardlight.session import materialise
 from wardlight.sources.files import Folder
 
-# Boosting passes over its rows hundreds of times, so small tasks cost more in scheduling than they gain.
+# Learners pass over their rows many times, so small tasks cost more in scheduling than they gain.
 _LEAST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 def training_set(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Lay about ``n_rows`` vectors and labels out for Spark ML.
+    """Materialise about ``n_rows`` vectors with their labels, in partitions of a size that suits learners.
 
-    Its learners draw their samples per partition. Placing the rows by ``row_no`` and ``copy_no``
-    makes a model independent of the order in which they were stored.
+    Learners draw their samples per partition. Placing the rows by ``row_no`` and ``copy_no`` makes a
+    model independent of the order in which they were stored.
     """
     key = [name for name in ("row_no", "copy_no") if name in rows.columns]
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, n_rows // _LEAST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
-    placed = rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
-    return materialise(
-        placed.select(array_to_vector("vector").alias("features"), F.expr("double(readmitted) AS label"))
-    )
+    n_tasks = max(1, min(cores, math.ceil(n_rows / _LEAST_ROWS_PER_TASK)), n_rows // _MOST_ROWS_PER_TASK)
+    return materialise(rows.repartition(n_tasks, *key).sortWithinPartitions(*key).select("vector", "readmitted"))
 
 
 @dataclass(frozen=True)
 class TrainedModel:
     """Everything needed to score cleaned encounters the way the training rows were scored."""
 
-    name: str
-    fitted: Model
+    candidate: Candidate
+    fitted: Fitted
     encoder: FeatureEncoder
     training_time_seconds: float
 
@@ -54,20 +47,11 @@ class TrainedModel:
         """Fit a candidate on a ``training_set`` of vectors that ``encoder`` made."""
         started = time.monotonic()
         fitted = candidate.fit(train)
-        return cls(candidate.name, fitted, encoder, time.monotonic() - started)
-
-    def predict(self, vectors: DataFrame) -> DataFrame:
-        """Add ``proba_1`` to rows that have a ``vector``."""
-        if isinstance(self.fitted, LogisticRegressionModel):
-            # A formula, because the model drags its training summary and the session into every task.
-            weights = enumerate(self.fitted.coefficients.toArray().tolist())
-            log_odds = " + ".join(f"{literal(weight)} * vector[{place}]" for place, weight in weights)
-            probability = f"1 / (1 + exp(-({log_odds} + {literal(self.fitted.intercept)})))"
-            return vectors.selectExpr("*", f"{probability} AS proba_1")
-        rows = self.fitted.transform(vectors.withColumn("features", array_to_vector("vector")))
-        is_classifier = self.fitted.hasParam("probabilityCol")
-        probability = vector_to_array("probability")[1] if is_classifier else F.col("prediction")
-        return rows.withColumn("proba_1", probability).selectExpr(*vectors.columns, "proba_1")
+        return cls(candidate, fitted, encoder, time.monotonic() - started)
+
+    @property
+    def name(self) -> str:
+        return self.candidate.name
 
     def score(self, cleaned: DataFrame) -> DataFrame:
         """Score cleaned encounters; one with a category that training never saw is marked as failed."""
@@ -76,12 +60,12 @@ class TrainedModel:
             "forall(vector, value -> value IS NOT NULL) AS _is_known",
             f"IF(_is_known, vector, array_repeat(0D, {len(FEATURES)})) AS vector",
         )
-        return with_decision(self.predict(vectors), cleaned.columns, "IF(_is_known, proba_1, NULL)")
+        return with_decision(self.fitted.predict(vectors), cleaned.columns, "IF(_is_known, proba_1, NULL)")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write model, scaling and codes into one new folder."""
+        """Write classifier, scaling and codes into one new folder."""
         folder = Folder(spark, path)
-        self.fitted.save(f"{path}/fitted")
+        self.fitted.save(folder)
         self.encoder.save(folder)
         about = {"name": self.name, "training_time_seconds": self.training_time_seconds, "features": FEATURES}
         folder.write_text("model.json", json.dumps(about))
@@ -93,15 +77,19 @@ class TrainedModel:
         about = json.loads(folder.read_text("model.json"))
         if tuple(about["features"]) != FEATURES:
             raise ValueError(f"the model at {path} was trained on other features")
-        fitted = CANDIDATES[about["name"]].model_class.load(f"{path}/fitted")
-        return cls(about["name"], fitted, FeatureEncoder.load(spark, folder), about["training_time_seconds"])
-
-
-def odds_ratios(model: TrainedModel, train: DataFrame) -> list[tuple[str, float]]:
-    """Give a logistic model's odds ratio per standard deviation of each feature, and its odds at the means."""
-    summary = train.select(Summarizer.metrics("count", "mean", "std").summary(F.col("features"))).first()[0]
-    weights = model.fitted.coefficients.toArray()
-    deviations = summary["std"].toArray() * math.sqrt(1 - 1 / summary["count"])
-    intercept = model.fitted.intercept + summary["mean"].dot(weights)
-    terms = [*zip(FEATURES, weights * deviations), ("intercept", intercept)]
-    return [(term, math.exp(weight)) for term, weight in terms]
+        candidate, encoder = CANDIDATES[about["name"]], FeatureEncoder.load(spark, folder)
+        return cls(candidate, candidate.load(folder), encoder, about["training_time_seconds"])
+
+
+def odds_ratios(model: Logistic, train: DataFrame) -> DataFrame:
+    """Give the odds ratio per standard deviation of each feature, and as intercept the odds at the means."""
+    moments = (
+        train.selectExpr("posexplode(vector) AS (place, value)")
+        .groupBy("place")
+        .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
+        .withColumn("weight", F.expr(f"array({literals(model.weights)})[place]"))
+    )
+    name = f"array({literals(FEATURES)})[place]"
+    parts = moments.selectExpr(f"stack(2, {name}, weight * deviation, 'intercept', weight * mean) AS (term, part)")
+    offset = f"IF(term = 'intercept', {literal(model.intercept)}, 0)"
+    return parts.groupBy("term").agg(F.expr(f"exp(sum(part) + {offset}) AS odds_ratio"))

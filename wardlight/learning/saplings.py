@@ -1,0 +1,171 @@
+"""The numpy side of boosting: trees that grow from histograms of the log loss's derivatives.
+
+Rows come as ``columns``, one array row per feature. A tree is its list of splits: the n-th split,
+counted from 1, moves the rows of ``leaf`` whose feature exceeds ``cut`` into the new leaf n.
+
+A row's gradient and hessian are held as one complex number, so that one addition sums both.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+N_BINS = 32
+_LEAST_GAIN = 1e-6
+
+Split = tuple[int, int, float]
+# Splits, and what each leaf adds to the log odds.
+Tree = tuple[Sequence[Split], Sequence[float]]
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The settings of a boosted model."""
+
+    most_leaves: int
+    most_depth: int
+    # A tree makes so many of its most gainful splits before it looks at the leaves they create.
+    splits_per_step: int
+    feature_share: float
+    row_share: float = 0.8
+    n_trees: int = 100
+    learning_rate: float = 0.1
+    # Training ends after so many trees that don't lower the loss.
+    patience: int | None = None
+    l2_penalty: float = 1.0
+    least_leaf_hessian: float = 1.0
+    trees_at_once: int = 12
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.most_leaves <= 256:
+            raise ValueError("a tree has from 2 to 256 leaves")
+
+
+def leaves_of(splits: Sequence[Split], columns: np.ndarray) -> np.ndarray:
+    """Give the leaf of every row."""
+    leaves = np.zeros(columns.shape[1], dtype=np.uint8)
+    for new_leaf, (leaf, feature, cut) in enumerate(splits, start=1):
+        is_moved = (leaves == leaf) & (columns[feature] > cut)
+        leaves += is_moved.view(np.uint8) * np.uint8(new_leaf - leaf)
+    return leaves
+
+
+def add_trees(log_odds: np.ndarray, trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
+    """Add the trees' leaf values to the rows' log odds."""
+    return sum((np.take(values, leaves_of(splits, columns)) for splits, values in trees), start=log_odds)
+
+
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    """Turn log odds into probabilities, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+class Bins:
+    """How features are cut into bins, and which bins have a cell in a histogram.
+
+    Most features have one bin that holds most rows. It gets no cell: its sums are what the other
+    bins leave of the total. Only the first feature keeps all its bins, and so tells that total.
+    """
+
+    def __init__(self, edges: Sequence[Sequence[float]], commonest_values: Sequence[float]) -> None:
+        self.edges = edges
+        self.commonest = self.of(np.array(commonest_values)[:, None]).astype(np.uint8)
+        self.commonest[0] = N_BINS
+        self._is_commonest = np.arange(N_BINS) == self.commonest
+        self._has_cell = (np.arange(N_BINS) <= [[len(cuts)] for cuts in edges]) & ~self._is_commonest
+        self.cell_of = self._has_cell.cumsum() - 1
+        self.n_cells = int(self._has_cell.sum())
+
+    def of(self, columns: np.ndarray) -> np.ndarray:
+        """Replace values by their bins."""
+        return np.array([np.searchsorted(cuts, column) for cuts, column in zip(self.edges, columns)])
+
+    def spread(self, histograms: np.ndarray) -> np.ndarray:
+        """Lay histograms out by leaf, feature and bin."""
+        sums = np.zeros((len(histograms) // self.n_cells, *self._has_cell.shape), dtype=complex)
+        sums[:, self._has_cell] = histograms.reshape(len(sums), -1)
+        counted = sums.sum(axis=2, keepdims=True)
+        return sums + self._is_commonest * (counted[:, :1] - counted)
+
+
+class Block:
+    """A batch of binned rows with their derivatives, and the histogram cells that each row falls into."""
+
+    def __init__(self, bins: Bins, columns: np.ndarray, lots: np.ndarray, derivatives: np.ndarray) -> None:
+        self.columns, self.lots, self.derivatives = columns, lots, derivatives
+        places = np.flatnonzero(columns != bins.commonest)
+        features = places // len(lots)
+        self.cells = bins.cell_of.take(features * N_BINS + columns.take(places))
+        self.cell_rows = places - features * len(lots)
+        self.cell_derivatives = derivatives.take(self.cell_rows)
+
+
+class Sapling:
+    """A tree that is still growing, on its own sample of rows and features."""
+
+    def __init__(self, settings: Boosting, bins: Bins, chance: np.random.Generator) -> None:
+        self.settings, self.bins = settings, bins
+        n_features = len(bins.edges)
+        self.features = np.sort(chance.permutation(n_features)[: math.ceil(settings.feature_share * n_features)])
+        self._lot_factor = chance.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        self.splits: list[Split] = []
+        # The leaves whose best split isn't known yet. None are left when the tree is fully grown.
+        self.fresh = [0]
+        self._depths = [0]
+        self._offers: list[tuple[float, Split]] = []
+
+    def _is_sampled(self, block: Block) -> np.ndarray:
+        """Draw this tree's rows from their fixed random bits, by multiplicative hashing."""
+        return (block.lots * self._lot_factor) >> 32 < int(self.settings.row_share * 2**32)
+
+    def measure(self, block: Block) -> np.ndarray:
+        """Sum the derivatives per fresh leaf and cell. Other rows go to a spare histogram at the end."""
+        n_cells = self.bins.n_cells
+        spare = n_cells * len(self.fresh)
+        start_of = np.full(len(self._depths), spare)
+        start_of[self.fresh] = np.arange(0, spare, n_cells)
+        starts = np.where(self._is_sampled(block), start_of.take(leaves_of(self.splits, block.columns)), spare)
+        sums = np.zeros(spare + n_cells, dtype=complex)
+        np.add.at(sums, starts.take(block.cell_rows) + block.cells, block.cell_derivatives)
+        return sums[:spare]
+
+    def grow(self, histograms: np.ndarray) -> None:
+        """Find the best split of each fresh leaf from all rows' sums, and make the most gainful splits."""
+        settings = self.settings
+        below = self.bins.spread(histograms)[:, self.features].cumsum(axis=2)
+        whole = below[..., -1:]
+        above = whole - below
+        gains = self._fit(below) + self._fit(above) - self._fit(whole)
+        gains[np.minimum(below.imag, above.imag) < settings.least_leaf_hessian] = 0
+        for leaf, gain in zip(self.fresh, gains):
+            place, cut = divmod(int(gain.argmax()), N_BINS)
+            if gain[place, cut] > _LEAST_GAIN:
+                self._offers.append((float(gain[place, cut]), (leaf, int(self.features[place]), cut)))
+
+        self._offers.sort(reverse=True)
+        n_made = min(settings.splits_per_step, settings.most_leaves - len(self._depths))
+        made, self._offers, children = self._offers[:n_made], self._offers[n_made:], []
+        for _, (leaf, feature, cut) in made:
+            self.splits.append((leaf, feature, cut))
+            self._depths[leaf] += 1
+            self._depths.append(self._depths[leaf])
+            children += [leaf, len(self.splits)]
+        has_room = len(self._depths) < settings.most_leaves
+        self.fresh = [leaf for leaf in children if has_room and self._depths[leaf] < settings.most_depth]
+
+    def _fit(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real**2 / (sums.imag + self.settings.l2_penalty)
+
+    def weigh(self, block: Block) -> np.ndarray:
+        """Sum the derivatives per leaf."""
+        sums = np.zeros(len(self._depths), dtype=complex)
+        np.add.at(sums, leaves_of(self.splits, block.columns), block.derivatives * self._is_sampled(block))
+        return sums
+
+    def finish(self, leaf_sums: np.ndarray) -> Tree:
+        """Give each leaf a damped Newton step."""
+        steps = -self.settings.learning_rate * leaf_sums.real / (leaf_sums.imag + self.settings.l2_penalty)
+        return self.splits, steps.tolist()

@@ -98,10 +98,10 @@ def train_decision_tree(spark: SparkSession, data_dir: str, work_dir: str | None
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on the whole history, and give each feature's odds ratio."""
     prepared = inputs.prepared_history(spark, data_dir)
-    terms = []
-    if oversampling.ClassCounts.of(prepared).minority:
-        terms = odds_ratios(*fit_on_all_rows(prepared, CANDIDATES["logistic_regression"]))
-    return small_frame(spark, terms, "term string, odds_ratio double")
+    if not oversampling.ClassCounts.of(prepared).minority:
+        return small_frame(spark, [], "term string, odds_ratio double")
+    model, train = fit_on_all_rows(prepared, CANDIDATES["logistic_regression"])
+    return odds_ratios(model.fitted, train)
 
 
 def retrain_and_select(
