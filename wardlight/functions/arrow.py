@@ -1,4 +1,4 @@
-"""Moving vectors between Arrow batches and numpy inside tasks."""
+"""Helpers for the few steps that work on Arrow batches with numpy inside tasks."""
 
 import sys
 
@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(*module_names: str) -> None:
-    """Send the modules' code along with the tasks that use it, so executors need only numpy and pyarrow."""
+    """Send the modules' code along with the tasks that use it, so that executors needn't have it installed."""
     for name in (__name__, *module_names):
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
@@ -18,16 +18,3 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a column of equally long lists of numbers as a matrix with one row per list."""
     values = pc.list_flatten(vectors).to_numpy()
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
-def to_byte_matrix(values: pa.Array) -> np.ndarray:
-    """View a non-empty column of equally long binary values as a matrix with one row per value."""
-    width = len(values[0].as_py())
-    packed = values.cast(pa.binary(width))
-    return np.frombuffer(packed.buffers()[1], np.uint8, len(values) * width).reshape(-1, width)
-
-
-def from_byte_matrix(matrix: np.ndarray) -> pa.Array:
-    """Pack each row of a matrix of small integers into one binary value."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, dtype=np.uint8))
-    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, data]).cast(pa.binary())

@@ -8,17 +8,39 @@ from wardlight.fields import UNKNOWN
 from wardlight.functions.literals import literal
 from wardlight.sources.tables import collect_bounded
 
+# The chapters of ICD-9, each with its lowest and highest code number.
+ICD9_CHAPTERS = (
+    ("infections", 1, 139),
+    ("neoplasms", 140, 239),
+    ("endocrine", 240, 279),
+    ("blood", 280, 289),
+    ("mental", 290, 319),
+    ("nervous", 320, 359),
+    ("sense", 360, 389),
+    ("circulatory", 390, 459),
+    ("respiratory", 460, 519),
+    ("digestive", 520, 579),
+    ("genitourinary", 580, 629),
+    ("pregnancy", 630, 679),
+    ("skin", 680, 709),
+    ("musculoskeletal", 710, 739),
+    ("congenital", 740, 759),
+    ("perinatal", 760, 779),
+    ("ill-defined", 780, 799),
+    ("injury", 800, 999),
+)
+
 # ICD-9 numbers have three digits. The lookup holds one entry per number, so their size is checked.
 HIGHEST_CODE = 99_999
 
-_CODE_NUMBER = r"^[1-9][0-9]{0,8}(?=\.|\z)"
+_NUMBERED_CODE = r"^[1-9][0-9]{0,8}+(?![^.])"
 
 
 @dataclass(frozen=True)
 class DiagnosisGroups:
     """Ranges of code numbers as ``(group, lowest, highest)``, ascending and without overlap."""
 
-    ranges: tuple[tuple[str, int, int], ...]
+    ranges: tuple[tuple[str, int, int], ...] = ICD9_CHAPTERS
 
     def __post_init__(self) -> None:
         covered = 0
@@ -41,11 +63,12 @@ class DiagnosisGroups:
         which must be plain digits without a leading zero. Group a code only once: the group
         ``endocrine`` would be taken for an E code.
         """
-        number = f"int(regexp_substr({code}, r'{_CODE_NUMBER}'))"
+        numbered = f"try_element_at({self._groups_by_number()}, int(substring_index({code}, '.', 1)))"
         return f"""CASE
+            WHEN {code} RLIKE r'{_NUMBERED_CODE}' THEN coalesce({numbered}, '{UNKNOWN}')
             WHEN substring({code}, 1, 1) IN ('V', 'v') THEN 'supplemental'
             WHEN substring({code}, 1, 1) IN ('E', 'e') THEN 'injury'
-            ELSE coalesce(try_element_at({self._groups_by_number()}, {number}), '{UNKNOWN}')
+            ELSE '{UNKNOWN}'
         END"""
 
     def _groups_by_number(self) -> str:

@@ -1,6 +1,7 @@
 """UTC days, hours and weeks of a timestamp, whatever the session's time zone."""
 
-HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
+HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
 

@@ -1,42 +1,46 @@
 """Gradient-boosted trees on the log loss (Friedman, 2001), from histograms summed across the cluster.
 
 Spark ML's boosting can't limit a tree by its leaves, sample features per tree or wait out a stall,
-and it passes over the rows once per level of every tree. Here about one pass per tree does: several
-trees grow at once, each a step behind the one before. A tree's early splits therefore don't see the
-last few trees before it; its leaf values always do.
+and it passes over the rows once per level of every tree: 600 times for 100 trees of depth 6.
+
+Here trees grow in a wave. Every pass starts a few trees and takes each growing one a step further,
+fitted to what all trees before it, as they stand, leave unexplained. Leaf values are renewed in
+every pass until a tree and all before it are complete. That takes about 30 passes.
 
 Rows stay on the executors, as one byte per feature. Only histograms of a fixed size travel.
 """
 
 import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import batched, takewhile
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.arrow import from_byte_matrix, ship_with_tasks, to_byte_matrix, to_matrix
-from wardlight.functions.chance import random_bits
-from wardlight.functions.literals import literals
+from wardlight.functions.arrow import ship_with_tasks, to_matrix
 from wardlight.learning import saplings
-from wardlight.learning.saplings import N_BINS, Bins, Block, Boosting, Sapling, Tree, add_trees, probability
+from wardlight.learning.saplings import Bins, Block, Boosting, Sapling, Split, Tree, leaves_of, probability
 from wardlight.session import materialise
 from wardlight.sources.files import Folder
 
 ship_with_tasks(saplings.__name__, __name__)
 
-# Bin edges need not be exact, so a sample of about this size places them.
-_ROWS_FOR_EDGES = 20_000
+# Bin edges need not be exact, so a sample of about this size places them, as in Spark ML's trees.
+_ROWS_FOR_EDGES = 10_000
+_BATCHES_PER_BLOCK = 3
 # After so many trees the rows' log odds are stored, instead of being recomputed in every pass.
-_TREES_PER_CHECKPOINT = 25
+_TREES_PER_CHECKPOINT = 35
 # No process adds up the histograms of more than about this many tasks.
-_FAN_IN = 32
+_FAN_IN = 16
+
+_BLOCK = "columns binary, labels binary, log_odds binary, seed array<bigint>"
 
 Batches = Iterator[pa.RecordBatch]
-Tally = Callable[[Block], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,8 @@ class BoostedTrees:
         @F.arrow_udf("double")
         def proba_1(vector: pa.Array) -> pa.Array:
             columns = to_matrix(vector).T.copy()
-            return pa.array(probability(add_trees(np.full(len(vector), base), trees, columns)))
+            steps = (np.take(values, leaves_of(splits, columns)) for splits, values in trees)
+            return pa.array(probability(sum(steps, start=np.full(len(vector), base))))
 
         # Declared nondeterministic only so that Catalyst never copies the call into a filter.
         return vectors.withColumn("proba_1", proba_1.asNondeterministic()("vector"))
@@ -74,113 +79,113 @@ def boost(settings: Boosting, train: DataFrame) -> BoostedTrees:
     if not n_rows:
         raise ValueError("there are no rows to train on")
     base = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
-    bins = _fit_bins(train, n_rows, settings.seed)
-    rows = materialise(_binned(train, bins, base, settings.seed))
-    n_tasks = rows.rdd.getNumPartitions()
+    sample = train.select("vector").sample(fraction=min(1.0, _ROWS_FOR_EDGES / n_rows), seed=settings.seed)
+    bins = Bins(to_matrix(sample.toArrow()["vector"]).T)
+    trees = _grow_trees(settings, bins, materialise(_blocks(train, bins, base, settings.seed)))
 
-    chance = np.random.default_rng(settings.seed)
-    trees, growing, losses, n_stored = [], [], {}, 0
-    while len(trees) < settings.n_trees:
-        if len(growing) < min(settings.trees_at_once, settings.n_trees - len(trees)):
-            growing.append(Sapling(settings, bins, chance))
-        fresh = [sapling for sapling in growing if sapling.fresh]
-        grown = [sapling for sapling in growing if not sapling.fresh][:1]
-        tallies = [sapling.measure for sapling in fresh] + [sapling.weigh for sapling in grown]
-        loss, *sums = _pass_over(rows, n_tasks, bins, trees[n_stored:], tallies)
-
-        losses[len(trees)] = loss.real.item()
-        n_best = min(losses, key=losses.get)
-        if settings.patience and len(trees) - n_best >= settings.patience:
-            del trees[n_best:]
-            break
-        for sapling, histograms in zip(fresh, sums):
-            sapling.grow(histograms)
-        for sapling in grown:
-            trees.append(sapling.finish(sums[-1]))
-            growing.remove(sapling)
-        if len(trees) - n_stored == _TREES_PER_CHECKPOINT and len(trees) < settings.n_trees:
-            rows, n_stored = materialise(_with_trees_added(rows, trees[n_stored:])), len(trees)
-
-    def with_edges(splits: Sequence[saplings.Split]) -> list[saplings.Split]:
+    def with_edges(splits: Sequence[Split]) -> list[Split]:
         return [(leaf, feature, bins.edges[feature][cut]) for leaf, feature, cut in splits]
 
     return BoostedTrees(base, [(with_edges(splits), values) for splits, values in trees])
 
 
-def _fit_bins(train: DataFrame, n_rows: int, seed: int) -> Bins:
-    """Cut each feature at its quantiles, letting no single value weigh more than a bin's share of rows."""
-    sample = train.sample(fraction=min(1.0, _ROWS_FOR_EDGES / n_rows), seed=seed)
-    shares = literals(place / N_BINS for place in range(1, N_BINS))
-    weight = f"least(count, {math.ceil(min(n_rows, _ROWS_FOR_EDGES) / N_BINS)})"
-    features = (
-        sample.selectExpr("posexplode(vector) AS (feature, value)")
-        .groupBy("feature", "value")
-        .count()
-        .groupBy("feature")
-        .agg(
-            F.expr(f"array_sort(array_distinct(percentile(value, array({shares}), {weight})))"),
-            F.expr("max(struct(count, value)).value"),
-        )
-    )
-    _, edges, commonest_values = zip(*sorted(features.collect()))
-    return Bins(edges, commonest_values)
-
-
-def _binned(train: DataFrame, bins: Bins, base: float, seed: int) -> DataFrame:
-    """Give each row its ``bins``, its starting ``log_odds`` and the random ``lot`` that trees sample by."""
+def _grow_trees(settings: Boosting, bins: Bins, blocks: DataFrame) -> list[Tree]:
+    chance = np.random.default_rng(settings.seed)
+    waiting = [Sapling(settings, bins, chance) for _ in range(settings.n_trees)]
+    n_tasks = blocks.rdd.getNumPartitions()
+    # The blocks' log odds include the first ``n_stored`` trees.
+    growing, trees, losses, n_stored = [], [], [], 0
+    while waiting or growing:
+        if len(trees) - n_stored >= _TREES_PER_CHECKPOINT:
+            blocks, n_stored = materialise(_with_trees(blocks, bins, trees[n_stored : len(losses)])), len(losses)
+        growing, waiting = growing + waiting[: settings.trees_per_pass], waiting[settings.trees_per_pass :]
+        recent_losses, *sums = _pass_over(blocks, n_tasks, bins, trees[n_stored:], growing)
+
+        losses[n_stored:] = recent_losses.real
+        if n_useful := _trees_before_stall(losses, settings.patience):
+            return trees[:n_useful]
+        complete = list(takewhile(lambda sapling: not sapling.fresh, growing))
+        for sapling, its_sums in zip(growing, sums):
+            sapling.grow(its_sums)
+        trees += [(sapling.splits, sapling.values) for sapling in complete]
+        growing = growing[len(complete) :]
+    return trees
+
+
+def _trees_before_stall(losses: Sequence[float], patience: int | None) -> int | None:
+    """Count the trees up to the lowest loss, once ``patience`` more have failed to lower it."""
+    best = 0
+    for place, loss in enumerate(losses):
+        best = place if loss < losses[best] else best
+        if place - best == patience:
+            return best + 1
+    return None
+
+
+def _blocks(train: DataFrame, bins: Bins, base: float, seed: int) -> DataFrame:
+    """Bin the rows and pack them into blocks, which cost next to nothing to hand to Python in each pass."""
+
+    def pack(batches: Batches) -> Batches:
+        for block_no, some in enumerate(batched(batches, _BATCHES_PER_BLOCK)):
+            rows = pa.Table.from_batches(some)
+            block = {
+                "columns": bins.of(to_matrix(rows["vector"]).T).tobytes(),
+                "labels": rows["readmitted"].to_numpy().astype(np.uint8).tobytes(),
+                "log_odds": np.full(len(rows), base, dtype=np.float32).tobytes(),
+                "seed": [seed, TaskContext.get().partitionId(), block_no],
+            }
+            yield pa.RecordBatch.from_pylist([block])
+
+    return train.select("vector", "readmitted").mapInArrow(pack, _BLOCK)
+
+
+def _each_block(batches: Batches) -> Iterator[dict]:
+    return (block for batch in batches for block in batch.to_pylist())
+
+
+def _with_trees(blocks: DataFrame, bins: Bins, trees: Sequence[Tree]) -> DataFrame:
+    def add(batches: Batches) -> Batches:
+        for stored in _each_block(batches):
+            block = Block(bins, **stored)
+            for tree in trees:
+                block.add(tree)
+            yield pa.RecordBatch.from_pylist([stored | {"log_odds": block.log_odds.tobytes()}])
 
-    def to_bins(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.set_column(0, "bins", from_byte_matrix(bins.of(to_matrix(batch["vector"]).T).T))
+    return blocks.mapInArrow(add, _BLOCK)
 
-    lot = random_bits("boosting", seed, "monotonically_increasing_id()")
-    rows = train.selectExpr("vector", f"{base!r}D AS log_odds", "readmitted", f"{lot} AS lot")
-    return rows.mapInArrow(to_bins, "bins binary, log_odds double, readmitted int, lot bigint")
 
+def _pass_over(
+    blocks: DataFrame, n_tasks: int, bins: Bins, trees: Sequence[Tree], growing: Sequence[Sapling]
+) -> list[np.ndarray]:
+    """Sum, over all rows, the loss after each of the complete ``trees`` and what each growing one measures."""
 
-def _unpack(batch: pa.RecordBatch, trees: Sequence[Tree]) -> tuple[np.ndarray, np.ndarray]:
-    columns = to_byte_matrix(batch["bins"]).T.copy()
-    return columns, add_trees(batch["log_odds"].to_numpy(), trees, columns)
+    def tally(stored: dict) -> list[np.ndarray]:
+        block = Block(bins, **stored)
+        losses = [block.add(tree) for tree in trees]
+        return [np.array(sums, dtype=complex) for sums in (losses, *(each.measure(block) for each in growing))]
 
+    schema = "sums array<binary>"
+    sums = blocks.mapInArrow(lambda batches: _as_one_row(map(tally, _each_block(batches))), schema)
+    while n_tasks > _FAN_IN:
+        n_tasks = math.ceil(n_tasks / _FAN_IN)
+        sums = sums.repartition(n_tasks).mapInArrow(lambda batches: _as_one_row(_each_sums(batches)), schema)
+    return _total(_each_sums(sums.toArrow().to_batches()))
 
-def _with_trees_added(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    def add(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.set_column(1, "log_odds", pa.array(_unpack(batch, trees)[1]))
 
-    return rows.mapInArrow(add, rows.schema)
+def _total(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Add lists of arrays up, place by place."""
+    totals = []
+    for arrays in parts:
+        totals = list(map(np.add, totals, arrays) if totals else map(np.copy, arrays))
+    return totals
 
 
-def _summed(parts: Iterable[Sequence[np.ndarray]]) -> Batches:
-    """Add lists of arrays up, place by place, into one row; no lists give no row."""
-    totals = None
-    for arrays in parts:
-        totals = arrays if totals is None else list(map(np.add, totals, arrays))
-    if totals is not None:
-        yield pa.record_batch({"sums": [[np.asarray(total, dtype=complex).tobytes() for total in totals]]})
+def _as_one_row(parts: Iterable[Sequence[np.ndarray]]) -> Batches:
+    if totals := _total(parts):
+        yield pa.record_batch({"sums": [[total.tobytes() for total in totals]]})
 
 
-def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def _each_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     for batch in batches:
         for totals in batch["sums"]:
             yield [np.frombuffer(total.as_buffer(), dtype=complex) for total in totals]
-
-
-def _pass_over(
-    rows: DataFrame, n_tasks: int, bins: Bins, trees: Sequence[Tree], tallies: Sequence[Tally]
-) -> list[np.ndarray]:
-    """Sum the loss and each tally over all rows, with ``trees`` added to their stored log odds."""
-
-    def tally_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
-        columns, log_odds = _unpack(batch, trees)
-        labels, predicted = batch["readmitted"].to_numpy(), probability(log_odds)
-        derivatives = predicted - labels + 1j * predicted * (1 - predicted)
-        block = Block(bins, columns, batch["lot"].to_numpy().view(np.uint64), derivatives)
-        return [(np.logaddexp(0, log_odds) - labels * log_odds).sum(), *(tally(block) for tally in tallies)]
-
-    schema = "sums array<binary>"
-    sums = rows.mapInArrow(lambda batches: _summed(map(tally_batch, batches)), schema)
-    while n_tasks > _FAN_IN:
-        n_tasks = math.ceil(n_tasks / _FAN_IN)
-        sums = sums.repartition(n_tasks).mapInArrow(lambda batches: _summed(_parts(batches)), schema)
-    return next(_parts(_summed(_parts(sums.toArrow().to_batches()))))

@@ -16,7 +16,6 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlight.functions.literals import literal
 from wardlight.learning.boosting import BoostedTrees, boost
@@ -25,8 +24,9 @@ from wardlight.sources.files import Folder
 
 SEED = 42
 
-LEAFWISE = Boosting(most_leaves=31, most_depth=30, splits_per_step=4, feature_share=0.9, patience=10, seed=SEED)
-DEPTHWISE = Boosting(most_leaves=64, most_depth=6, splits_per_step=32, feature_share=0.8, seed=SEED)
+_boosting = partial(Boosting, n_trees=100, learning_rate=0.1, row_share=0.8, seed=SEED)
+LEAFWISE = _boosting(most_leaves=31, most_depth=30, splits_per_pass=4, feature_share=0.9, patience=10)
+DEPTHWISE = _boosting(most_leaves=64, most_depth=6, splits_per_pass=32, feature_share=0.8)
 
 
 class Fitted(Protocol):
@@ -50,7 +50,7 @@ class Candidate:
 
 
 def _fit_with_spark_ml(estimator: Estimator, train: DataFrame) -> Model:
-    return estimator.fit(train.select(array_to_vector("vector").alias("features"), F.expr("readmitted AS label")))
+    return estimator.fit(train.select(array_to_vector("vector"), "readmitted").toDF("features", "label"))
 
 
 @dataclass(frozen=True)

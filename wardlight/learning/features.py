@@ -2,25 +2,25 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.fields import CATEGORICAL_FEATURES, COUNT_FEATURES, FEATURES
 from wardlight.functions.chance import uniform
-from wardlight.functions.literals import literal, lookup
-from wardlight.operators.ordering import running_totals
-from wardlight.session import materialise
+from wardlight.functions.literals import literal, literals, lookup
+from wardlight.operators.ordering import running_totals, slice_in_order
+from wardlight.session import materialise, side_by_side
 from wardlight.sources.files import Folder
+from wardlight.sources.tables import read_files, small_frame
 
 TEST_SHARE = 0.3
 SPLIT_SEED = 1
 
 # So many of a feature's most frequent categories become part of the query plan.
-INLINE_CATEGORIES = 64
+INLINE_CATEGORIES = 128
 
 _CODES_SCHEMA = "feature string, category string, category_code int, n_rows bigint"
 
@@ -29,7 +29,7 @@ _CODES_SCHEMA = "feature string, category string, category_code int, n_rows bigi
 class Scaling:
     """The mean and the population standard deviation of each count feature."""
 
-    moments: Mapping[str, tuple[float, float]]
+    moments: Mapping[str, Sequence[float]]
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaling":
@@ -42,7 +42,7 @@ class Scaling:
         moments = {}
         for name, (total, squares) in zip(COUNT_FEATURES, totals):
             total, squares = int(total or 0), int(squares or 0)
-            moments[name] = (total / n, math.sqrt((n * squares - total * total) / (n * n)) or 1.0)
+            moments[name] = [total / n, math.sqrt((n * squares - total * total) / (n * n)) or 1.0]
         return cls(moments)
 
     def scaled(self, name: str) -> str:
@@ -55,48 +55,56 @@ class Scaling:
 class CategoryCodes:
     """The code of every category: its place, from 0, among its feature's categories in text order.
 
-    Free text can give a feature any number of categories, so they stay in a table.
+    ``frequent`` lists each feature's commonest categories as category, code and number of rows, the
+    most frequent first. Usually those are all. But free text can give a feature any number of
+    categories, and then all of that feature's codes are in the table ``free_text``.
     """
 
-    table: DataFrame
+    frequent: Mapping[str, Sequence[Sequence]]
+    free_text: DataFrame | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "CategoryCodes":
-        """Count and number the categories of all categorical features in one scan."""
-        counts = (
-            rows.unpivot([], list(CATEGORICAL_FEATURES), "feature", "category")
-            .groupBy("feature", "category")
-            .agg(F.count("*").alias("n_rows"), F.lit(1).alias("one"))
-        )
-        ranked = running_totals(counts, ["feature"], ["category"], sums={"rank": "one"})
-        codes = ranked.selectExpr("feature", "category", "int(rank - 1) AS category_code", "n_rows")
-        return cls(materialise(codes))
-
-    @cached_property
-    def _frequent(self) -> dict[str, dict[str, int]]:
-        """Fetch each feature's most frequent categories with their codes, the most frequent first."""
-        by_frequency = Window.partitionBy("feature").orderBy(F.desc("n_rows"), "category_code")
-        ranked = self.table.withColumn("rank", F.row_number().over(by_frequency))
-        frequent = {feature: {} for feature in CATEGORICAL_FEATURES}
-        for row in sorted(ranked.where(f"rank <= {INLINE_CATEGORIES}").collect(), key=lambda row: row.rank):
-            frequent[row.feature][row.category] = row.category_code
-        return frequent
+        """Count and number the categories in one scan, and those of free text in a second."""
+        frequent = {}
+        for feature, found in _commonest(_count_categories(rows, CATEGORICAL_FEATURES)).items():
+            in_order = sorted(row.category for row in found)
+            frequent[feature] = [[row.category, in_order.index(row.category), row.n_rows] for row in found]
+        if not (features := _free_text_features(frequent)):
+            return cls(frequent)
+
+        counts = _count_categories(rows, features).withColumn("one", F.lit(1))
+        sliced = materialise(slice_in_order(counts, ["feature", "category"]))
+        ranked = running_totals(sliced, ["feature"], ["category"], sums={"rank": "one"})
+        codes = materialise(ranked.selectExpr("feature", "category", "int(rank - 1) AS category_code", "n_rows"))
+        for feature, found in _commonest(codes, features).items():
+            frequent[feature] = [[row.category, row.category_code, row.n_rows] for row in found]
+        return cls(frequent, codes)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """Give one row per feature and category."""
+        complete = self.frequent.keys() - _free_text_features(self.frequent)
+        rows = [(feature, *entry) for feature in sorted(complete) for entry in self.frequent[feature]]
+        table = small_frame(spark, rows, _CODES_SCHEMA)
+        return table if self.free_text is None else table.unionByName(self.free_text)
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add ``_<feature>`` with each categorical feature's code, null for an unseen category.
 
-        Frequent categories are looked up in place. A feature that has more is also joined with the
-        table; rows that need nothing from that join are scattered, so it has no hot key.
+        Frequent categories are looked up in place. Free text is also joined with its table; rows
+        that need nothing from that join are scattered, so it has no hot key.
         """
-        inline = (f"{lookup(feature, codes)} AS _{feature}" for feature, codes in self._frequent.items())
+        inline = (
+            f"{lookup(feature, {category: code for category, code, _ in entries})} AS _{feature}"
+            for feature, entries in self.frequent.items()
+        )
         coded = rows.selectExpr("*", *inline)
-        for feature, codes in self._frequent.items():
-            if len(codes) == INLINE_CATEGORIES:
-                coded = self._join_rare_codes(coded, feature)
+        for feature in _free_text_features(self.frequent):
+            coded = self._join_rare_codes(coded, feature)
         return coded
 
     def _join_rare_codes(self, coded: DataFrame, feature: str) -> DataFrame:
-        codes = self.table.where(f"feature = '{feature}'").selectExpr(
+        codes = self.free_text.where(f"feature = '{feature}'").selectExpr(
             f"category AS {feature}", "0 AS _scatter", "category_code AS _code"
         )
         return (
@@ -106,6 +114,40 @@ class CategoryCodes:
             .selectExpr(*coded.columns)
         )
 
+    def save(self, folder: Folder) -> None:
+        """Write the codes into a folder."""
+        folder.write_text("codes.json", json.dumps(self.frequent))
+        if self.free_text is not None:
+            self.free_text.write.parquet(f"{folder.path}/free_text_codes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: Folder) -> "CategoryCodes":
+        """Read what ``save`` wrote."""
+        frequent = json.loads(folder.read_text("codes.json"))
+        if not _free_text_features(frequent):
+            return cls(frequent)
+        return cls(frequent, read_files(spark, f"{folder.path}/free_text_codes", _CODES_SCHEMA))
+
+
+def _count_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    cells = rows.selectExpr(f"posexplode_outer(array({', '.join(features)})) AS (place, category)")
+    counts = cells.groupBy("place", "category").count()
+    return counts.selectExpr(f"array({literals(features)})[place] AS feature", "category", "count AS n_rows")
+
+
+def _commonest(counts: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> dict[str, list[Row]]:
+    """Fetch each feature's most frequent categories. Spark applies that limit before the shuffle too."""
+    by_frequency = Window.partitionBy("feature").orderBy(F.desc("n_rows"), "category")
+    ranked = counts.withColumn("rank", F.row_number().over(by_frequency)).where(f"rank <= {INLINE_CATEGORIES}")
+    found = {feature: [] for feature in features}
+    for row in sorted(ranked.collect(), key=lambda row: row.rank):
+        found[row.feature].append(row)
+    return found
+
+
+def _free_text_features(frequent: Mapping[str, Sequence]) -> list[str]:
+    return [feature for feature, entries in frequent.items() if len(entries) >= INLINE_CATEGORIES]
+
 
 @dataclass(frozen=True)
 class FeatureEncoder:
@@ -114,11 +156,6 @@ class FeatureEncoder:
     scaling: Scaling
     codes: CategoryCodes
 
-    @classmethod
-    def fit(cls, rows: DataFrame) -> "FeatureEncoder":
-        """Fit scaling and codes on cleaned rows."""
-        return cls(Scaling.fit(rows), CategoryCodes.fit(rows))
-
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``vector``: the 41 features as doubles, with null for an unseen category."""
 
@@ -130,29 +167,73 @@ class FeatureEncoder:
         vector = f"array({', '.join(map(value, FEATURES))}) AS vector"
         return self.codes.with_codes(rows).selectExpr(*rows.columns, vector)
 
-    def matrix(self, labelled: DataFrame) -> DataFrame:
-        """Reduce labelled rows to ``row_no``, ``vector`` and ``readmitted``."""
-        return self.with_vector(labelled).select("row_no", "vector", "readmitted")
-
     def save(self, folder: Folder) -> None:
         """Write scaling and codes into a folder."""
         folder.write_text("scaling.json", json.dumps(self.scaling.moments))
-        self.codes.table.write.parquet(f"{folder.path}/codes")
+        self.codes.save(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: Folder) -> "FeatureEncoder":
         """Read what ``save`` wrote."""
-        moments = json.loads(folder.read_text("scaling.json"))
-        return cls(
-            Scaling({name: tuple(pair) for name, pair in moments.items()}),
-            CategoryCodes(spark.read.schema(_CODES_SCHEMA).parquet(f"{folder.path}/codes")),
+        return cls(Scaling(json.loads(folder.read_text("scaling.json"))), CategoryCodes.load(spark, folder))
+
+
+@dataclass(frozen=True)
+class ClassCounts:
+    """How many rows are labelled 0 and 1."""
+
+    negatives: int
+    positives: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "ClassCounts":
+        """Count the labels in ``readmitted``."""
+        return cls(*rows.selectExpr("count_if(readmitted = 0)", "count_if(readmitted = 1)").collect()[0])
+
+    @property
+    def minority_label(self) -> int:
+        return int(self.positives <= self.negatives)
+
+    @property
+    def minority(self) -> int:
+        return min(self.negatives, self.positives)
+
+    @property
+    def total(self) -> int:
+        return self.negatives + self.positives
+
+    @property
+    def n_synthetic(self) -> int:
+        """How many rows balancing adds. It takes two rows to draw one between them."""
+        return self.total - 2 * self.minority if self.minority > 1 else 0
+
+
+@dataclass(frozen=True)
+class TrainingMatrix:
+    """Labelled rows with a ``vector`` in place of their features, and what was fitted to make it."""
+
+    rows: DataFrame
+    encoder: FeatureEncoder
+    counts: ClassCounts
+
+    @classmethod
+    def of(cls, labelled: DataFrame) -> "TrainingMatrix":
+        """Fit scaling and codes on cleaned rows, and apply them to the same rows."""
+        scaling, codes, counts = side_by_side(
+            labelled.sparkSession,
+            lambda: Scaling.fit(labelled),
+            lambda: CategoryCodes.fit(labelled),
+            lambda: ClassCounts.of(labelled),
         )
+        encoder = FeatureEncoder(scaling, codes)
+        key = ["row_no"] if "row_no" in labelled.columns else []
+        return cls(encoder.with_vector(labelled).selectExpr(*key, "vector", "readmitted"), encoder, counts)
 
 
 def vector_as_columns(rows: DataFrame) -> DataFrame:
     """Replace ``vector`` by one column per feature."""
     place = rows.columns.index("vector")
-    features = (f"vector[{index}] AS {name}" for index, name in enumerate(FEATURES))
+    features = (f"get(vector, {index}) AS {name}" for index, name in enumerate(FEATURES))
     return rows.selectExpr(*rows.columns[:place], *features, *rows.columns[place + 1 :])
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.fields import FEATURES
+from wardlight.functions.chance import random_bits
 from wardlight.functions.literals import literal, literals
 from wardlight.learning.candidates import CANDIDATES, Candidate, Fitted, Logistic
 from wardlight.learning.features import FeatureEncoder
 from wardlight.operators.scoring import with_decision
-from wardlight.session import materialise
+from wardlight.session import cores, materialise
 from wardlight.sources.files import Folder
 
 # Learners pass over their rows many times, so small tasks cost more in scheduling than they gain.
@@ -22,15 +23,15 @@ _MOST_ROWS_PER_TASK = 1_000_000
 
 
 def training_set(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Materialise about ``n_rows`` vectors with their labels, in partitions of a size that suits learners.
+    """Materialise about ``n_rows`` labelled vectors, well mixed, in partitions of a size that suits learners.
 
     Learners draw their samples per partition. Placing the rows by ``row_no`` and ``copy_no`` makes a
     model independent of the order in which they were stored.
     """
-    key = [name for name in ("row_no", "copy_no") if name in rows.columns]
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, math.ceil(n_rows / _LEAST_ROWS_PER_TASK)), n_rows // _MOST_ROWS_PER_TASK)
-    return materialise(rows.repartition(n_tasks, *key).sortWithinPartitions(*key).select("vector", "readmitted"))
+    lot = F.expr(random_bits("mixing", 0, *(name for name in ("row_no", "copy_no") if name in rows.columns)))
+    n_tasks = min(cores(rows.sparkSession), math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
+    n_tasks = max(1, n_tasks, n_rows // _MOST_ROWS_PER_TASK)
+    return materialise(rows.repartition(n_tasks, lot).sortWithinPartitions(lot))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""The numpy side of boosting: trees that grow from histograms of the log loss's derivatives.
+"""The numpy side of boosting: what a task sums over its rows, and how a tree grows from those sums.
 
 Rows come as ``columns``, one array row per feature. A tree is its list of splits: the n-th split,
 counted from 1, moves the rows of ``leaf`` whose feature exceeds ``cut`` into the new leaf n.
@@ -14,6 +14,11 @@ import numpy as np
 
 N_BINS = 32
 _LEAST_GAIN = 1e-6
+# A feature is sparse if one bin holds this share of the rows, as 'No' does for most medications.
+_SPARSE_SHARE = 0.7
+# Where an outcome is rare, Newton's method would leap far past the optimum.
+_LONGEST_STEP = 0.5
+_TRUST_IN_LAST_PASS = 2.0
 
 Split = tuple[int, int, float]
 # Splits, and what each leaf adds to the log odds.
@@ -27,7 +32,7 @@ class Boosting:
     most_leaves: int
     most_depth: int
     # A tree makes so many of its most gainful splits before it looks at the leaves they create.
-    splits_per_step: int
+    splits_per_pass: int
     feature_share: float
     row_share: float = 0.8
     n_trees: int = 100
@@ -36,12 +41,14 @@ class Boosting:
     patience: int | None = None
     l2_penalty: float = 1.0
     least_leaf_hessian: float = 1.0
-    trees_at_once: int = 12
+    trees_per_pass: int = 5
     seed: int = 42
 
     def __post_init__(self) -> None:
         if not 2 <= self.most_leaves <= 256:
             raise ValueError("a tree has from 2 to 256 leaves")
+        if not 0 < self.trees_per_pass * self.learning_rate <= 1:
+            raise ValueError("the trees that start in one pass must not take more than a full step together")
 
 
 def leaves_of(splits: Sequence[Split], columns: np.ndarray) -> np.ndarray:
@@ -49,13 +56,13 @@ def leaves_of(splits: Sequence[Split], columns: np.ndarray) -> np.ndarray:
     leaves = np.zeros(columns.shape[1], dtype=np.uint8)
     for new_leaf, (leaf, feature, cut) in enumerate(splits, start=1):
         is_moved = (leaves == leaf) & (columns[feature] > cut)
-        leaves += is_moved.view(np.uint8) * np.uint8(new_leaf - leaf)
-    return leaves
+        leaves += is_moved.view(np.uint8) * (new_leaf - leaf)
+    return leaves.astype(np.intp)
 
 
-def add_trees(log_odds: np.ndarray, trees: Sequence[Tree], columns: np.ndarray) -> np.ndarray:
-    """Add the trees' leaf values to the rows' log odds."""
-    return sum((np.take(values, leaves_of(splits, columns)) for splits, values in trees), start=log_odds)
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Index by places that are known to be valid, which is twice as fast as having them checked."""
+    return values.take(places, mode="clip")
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -64,43 +71,55 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 class Bins:
-    """How features are cut into bins, and which bins have a cell in a histogram.
-
-    Most features have one bin that holds most rows. It gets no cell: its sums are what the other
-    bins leave of the total. Only the first feature keeps all its bins, and so tells that total.
-    """
-
-    def __init__(self, edges: Sequence[Sequence[float]], commonest_values: Sequence[float]) -> None:
-        self.edges = edges
-        self.commonest = self.of(np.array(commonest_values)[:, None]).astype(np.uint8)
-        self.commonest[0] = N_BINS
-        self._is_commonest = np.arange(N_BINS) == self.commonest
-        self._has_cell = (np.arange(N_BINS) <= [[len(cuts)] for cuts in edges]) & ~self._is_commonest
-        self.cell_of = self._has_cell.cumsum() - 1
-        self.n_cells = int(self._has_cell.sum())
+    """How features are cut into bins. A histogram has one cell for every bin of every feature."""
+
+    def __init__(self, sample: np.ndarray) -> None:
+        """Cut at a sample's quantiles, letting no single value weigh more than a bin's share of the rows."""
+        self.edges = []
+        for column in sample:
+            values, counts = np.unique(column, return_counts=True)
+            weights = np.minimum(counts, len(column) / N_BINS).cumsum()
+            cuts = weights.searchsorted(weights[-1] * np.arange(1, N_BINS) / N_BINS)
+            self.edges.append(np.unique(values[cuts]).tolist())
+        widths = [len(cuts) + 1 for cuts in self.edges]
+        self.first_cell = np.cumsum(widths) - widths
+        self.feature_of_cell = np.repeat(np.arange(len(widths)), widths)
+        counts = np.array([np.bincount(column, minlength=N_BINS) for column in self.of(sample)])
+        self.commonest = counts.argmax(axis=1).astype(np.uint8)
+        self.is_sparse = counts.max(axis=1) >= _SPARSE_SHARE * sample.shape[1]
 
     def of(self, columns: np.ndarray) -> np.ndarray:
         """Replace values by their bins."""
-        return np.array([np.searchsorted(cuts, column) for cuts, column in zip(self.edges, columns)])
-
-    def spread(self, histograms: np.ndarray) -> np.ndarray:
-        """Lay histograms out by leaf, feature and bin."""
-        sums = np.zeros((len(histograms) // self.n_cells, *self._has_cell.shape), dtype=complex)
-        sums[:, self._has_cell] = histograms.reshape(len(sums), -1)
-        counted = sums.sum(axis=2, keepdims=True)
-        return sums + self._is_commonest * (counted[:, :1] - counted)
+        return np.array(list(map(np.searchsorted, self.edges, columns)), dtype=np.uint8)
 
 
 class Block:
-    """A batch of binned rows with their derivatives, and the histogram cells that each row falls into."""
-
-    def __init__(self, bins: Bins, columns: np.ndarray, lots: np.ndarray, derivatives: np.ndarray) -> None:
-        self.columns, self.lots, self.derivatives = columns, lots, derivatives
-        places = np.flatnonzero(columns != bins.commonest)
-        features = places // len(lots)
-        self.cells = bins.cell_of.take(features * N_BINS + columns.take(places))
-        self.cell_rows = places - features * len(lots)
-        self.cell_derivatives = derivatives.take(self.cell_rows)
+    """Some thousand binned rows with their labels and their log odds so far."""
+
+    def __init__(self, bins: Bins, columns: bytes, labels: bytes, log_odds: bytes, seed: list[int]) -> None:
+        self.labels = np.frombuffer(labels, np.uint8).astype(np.float32)
+        self.columns = np.frombuffer(columns, np.uint8).reshape(-1, len(labels))
+        self.log_odds = np.frombuffer(log_odds, np.float32).copy()
+        self.lots = np.random.default_rng(seed).integers(2**32, size=len(labels), dtype=np.uint32)
+
+        # Of a sparse feature only the rows outside its commonest bin are visited.
+        places = np.flatnonzero((self.columns != bins.commonest[:, None]) & bins.is_sparse[:, None])
+        features, self.sparse_rows = np.divmod(places, len(labels))
+        self.sparse_cells = bins.first_cell[features] + self.columns.take(places)
+
+    def add(self, tree: Tree) -> float:
+        """Add a tree to the rows' log odds, and return their log loss with it."""
+        splits, values = tree
+        self.log_odds += _pick(np.float32(values), leaves_of(splits, self.columns))
+        wrongness = self.log_odds * (1 - 2 * self.labels)
+        return (wrongness.clip(min=0) + np.log1p(np.exp(-abs(wrongness)))).sum(dtype=float)
+
+    def derivatives(self, is_sampled: np.ndarray) -> np.ndarray:
+        """Give the log loss's gradient and hessian for the sampled rows, and 0 for the others."""
+        predicted = probability(self.log_odds)
+        both = np.empty(len(predicted), dtype=np.complex64)
+        both.real, both.imag = (predicted - self.labels) * is_sampled, predicted * (1 - predicted) * is_sampled
+        return both
 
 
 class Sapling:
@@ -109,63 +128,84 @@ class Sapling:
     def __init__(self, settings: Boosting, bins: Bins, chance: np.random.Generator) -> None:
         self.settings, self.bins = settings, bins
         n_features = len(bins.edges)
-        self.features = np.sort(chance.permutation(n_features)[: math.ceil(settings.feature_share * n_features)])
-        self._lot_factor = chance.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        self._has_feature = chance.permutation(n_features) < math.ceil(settings.feature_share * n_features)
+        self._lot_factor = int(chance.integers(2**32)) | 1
         self.splits: list[Split] = []
+        self.values = [0.0]
         # The leaves whose best split isn't known yet. None are left when the tree is fully grown.
         self.fresh = [0]
         self._depths = [0]
-        self._offers: list[tuple[float, Split]] = []
-
-    def _is_sampled(self, block: Block) -> np.ndarray:
-        """Draw this tree's rows from their fixed random bits, by multiplicative hashing."""
-        return (block.lots * self._lot_factor) >> 32 < int(self.settings.row_share * 2**32)
+        self._offers: list[tuple[float, Split, float, float]] = []
 
     def measure(self, block: Block) -> np.ndarray:
-        """Sum the derivatives per fresh leaf and cell. Other rows go to a spare histogram at the end."""
-        n_cells = self.bins.n_cells
-        spare = n_cells * len(self.fresh)
-        start_of = np.full(len(self._depths), spare)
-        start_of[self.fresh] = np.arange(0, spare, n_cells)
-        starts = np.where(self._is_sampled(block), start_of.take(leaves_of(self.splits, block.columns)), spare)
-        sums = np.zeros(spare + n_cells, dtype=complex)
-        np.add.at(sums, starts.take(block.cell_rows) + block.cells, block.cell_derivatives)
+        """Sum the derivatives per leaf, and per cell of each fresh leaf. Then add the tree as it stands."""
+        bins, leaves = self.bins, leaves_of(self.splits, block.columns)
+        is_sampled = block.lots * self._lot_factor < int(self.settings.row_share * 2**32)
+        derivatives = block.derivatives(is_sampled)
+
+        # The rows of other than fresh leaves go to a spare histogram at the end.
+        n_leaves, n_cells = len(self.values), len(bins.feature_of_cell)
+        spare = n_leaves + n_cells * len(self.fresh)
+        sums = np.zeros(spare + n_cells, dtype=np.complex64)
+        np.add.at(sums, leaves, derivatives)
+        if self.fresh:
+            start_of = np.full(n_leaves, spare)
+            start_of[self.fresh] = np.arange(n_leaves, spare, n_cells)
+            starts, rows = _pick(start_of, leaves), block.sparse_rows
+            np.add.at(sums, _pick(starts, rows) + block.sparse_cells, _pick(derivatives, rows))
+            rows = np.flatnonzero(is_sampled & (starts < spare))
+            starts, derivatives = _pick(starts, rows), _pick(derivatives, rows)
+            for feature in np.flatnonzero(self._has_feature & ~bins.is_sparse):
+                cells = starts + _pick(block.columns[feature], rows)
+                np.add.at(sums[bins.first_cell[feature] :], cells, derivatives)
+
+        # The last pass's leaf values are corrected by this block's rows, which have seen the trees before.
+        # Else trees that start together would all mend the same error, and overshoot.
+        values = self._step(sums[:n_leaves], _TRUST_IN_LAST_PASS, np.float32(self.values))
+        block.log_odds += _pick(values, leaves)
         return sums[:spare]
 
-    def grow(self, histograms: np.ndarray) -> None:
-        """Find the best split of each fresh leaf from all rows' sums, and make the most gainful splits."""
-        settings = self.settings
-        below = self.bins.spread(histograms)[:, self.features].cumsum(axis=2)
-        whole = below[..., -1:]
-        above = whole - below
-        gains = self._fit(below) + self._fit(above) - self._fit(whole)
-        gains[np.minimum(below.imag, above.imag) < settings.least_leaf_hessian] = 0
-        for leaf, gain in zip(self.fresh, gains):
-            place, cut = divmod(int(gain.argmax()), N_BINS)
-            if gain[place, cut] > _LEAST_GAIN:
-                self._offers.append((float(gain[place, cut]), (leaf, int(self.features[place]), cut)))
+    def grow(self, sums: np.ndarray) -> None:
+        """Take what ``measure`` gives over all rows: renew the leaf values, and make the best splits."""
+        settings, totals = self.settings, sums[: len(self.values)]
+        self.values = self._step(totals).tolist()
+        if self.fresh:
+            self._offer_splits(totals[self.fresh, None], sums[len(totals) :].reshape(len(self.fresh), -1))
 
-        self._offers.sort(reverse=True)
-        n_made = min(settings.splits_per_step, settings.most_leaves - len(self._depths))
+        n_made = min(settings.splits_per_pass, settings.most_leaves - len(totals))
         made, self._offers, children = self._offers[:n_made], self._offers[n_made:], []
-        for _, (leaf, feature, cut) in made:
+        for _, (leaf, feature, cut), lower_value, upper_value in made:
             self.splits.append((leaf, feature, cut))
+            self.values[leaf] = lower_value
+            self.values.append(upper_value)
             self._depths[leaf] += 1
             self._depths.append(self._depths[leaf])
             children += [leaf, len(self.splits)]
-        has_room = len(self._depths) < settings.most_leaves
+        has_room = len(self.values) < settings.most_leaves
         self.fresh = [leaf for leaf in children if has_room and self._depths[leaf] < settings.most_depth]
 
-    def _fit(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + self.settings.l2_penalty)
+    def _offer_splits(self, totals: np.ndarray, histograms: np.ndarray) -> None:
+        bins = self.bins
+        unvisited = totals - np.add.reduceat(histograms, bins.first_cell, axis=1)
+        histograms[:, bins.first_cell + bins.commonest] += unvisited
+        lower = histograms.cumsum(axis=1) - totals * bins.feature_of_cell
+        upper = totals - lower
+        gains = self._gain(lower) + self._gain(upper) - self._gain(totals)
+        gains *= self._has_feature[bins.feature_of_cell]
+        gains *= np.minimum(lower.imag, upper.imag) >= self.settings.least_leaf_hessian
+        for place, cell in enumerate(gains.argmax(axis=1)):
+            if (gain := float(gains[place, cell])) > _LEAST_GAIN:
+                feature = int(bins.feature_of_cell[cell])
+                split = (self.fresh[place], feature, int(cell - bins.first_cell[feature]))
+                values = (float(self._step(side[place, cell])) for side in (lower, upper))
+                self._offers.append((gain, split, *values))
+        self._offers.sort(reverse=True)
 
-    def weigh(self, block: Block) -> np.ndarray:
-        """Sum the derivatives per leaf."""
-        sums = np.zeros(len(self._depths), dtype=complex)
-        np.add.at(sums, leaves_of(self.splits, block.columns), block.derivatives * self._is_sampled(block))
-        return sums
+    def _gain(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real**2 / (abs(sums.imag) + self.settings.l2_penalty)
 
-    def finish(self, leaf_sums: np.ndarray) -> Tree:
-        """Give each leaf a damped Newton step."""
-        steps = -self.settings.learning_rate * leaf_sums.real / (leaf_sums.imag + self.settings.l2_penalty)
-        return self.splits, steps.tolist()
+    def _step(self, sums: np.ndarray, trust: float = 0, guess: np.ndarray | float = 0) -> np.ndarray:
+        """Give a damped Newton step, averaged with a ``guess`` that weighs as much as a hessian of ``trust``."""
+        rate, penalty = self.settings.learning_rate, self.settings.l2_penalty
+        step = (trust * guess - rate * sums.real) / (trust + sums.imag + penalty)
+        return np.clip(step, -_LONGEST_STEP, _LONGEST_STEP)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from wardlight.fields import IDS
 from wardlight.functions.literals import literals
-from wardlight.functions.utc import DAY_MICROS, HOUR_MICROS, hour_number
+from wardlight.functions.utc import DAY_MICROS, HOUR_MICROS, MINUTE_MICROS, hour_number
 from wardlight.operators.messages import parse_messages
-from wardlight.operators.ordering import running_totals
+from wardlight.operators.ordering import SLICE, running_totals
 from wardlight.operators.panels import newest_scoring
 
 HIGH_GLUCOSE_BANDS = (">200", ">300")
@@ -85,13 +85,14 @@ def repeated_readmissions(moments: DataFrame) -> DataFrame:
 
     A sliding window would sort all of a patient's moments in one task. Seen from the future
     towards the past, a readmission starts to count at its expiry and stops just after its own
-    moment, so a running sum over these two events gives the same count, and can be split.
+    moment, so a running sum over these two events gives the same count. That sum is split by
+    minute, so the calendar bounds both the moments in a slice and the slices of a patient.
     """
     micros = "unix_micros(scored_at)"
     expiry = f"{micros} + {WATCHED_DAYS * DAY_MICROS}"
     events = moments.selectExpr("*", f"stack(2, {expiry}, 1, {micros}, -1) AS (event_at, change)")
     swept = running_totals(
-        events,
+        events.withColumn(SLICE, F.expr(f"-(event_at div {MINUTE_MICROS})")),
         keys=["patient_nbr"],
         order=[F.desc("event_at"), F.desc("change")],
         sums={"n_others": "change"},

@@ -136,7 +136,7 @@ def weekly_outcome_check(scored: DataFrame, raw_history: DataFrame) -> DataFrame
     outcome = f"CASE readmitted WHEN '{READMITTED_EARLY}' THEN 1 WHEN '{NOT_READMITTED}' THEN 0 END"
     outcomes = raw_history.groupBy("encounter_id").agg(F.expr(f"max_by({outcome}, row_no) AS readmitted"))
     return _with_rates(
-        predictions.join(outcomes.where("readmitted IS NOT NULL"), "encounter_id")
+        predictions.join(outcomes.where("readmitted IS NOT NULL").hint("merge"), "encounter_id")
         .groupBy(F.expr(f"{utc_week('last_scored_at')} AS week_start"))
         .agg(*_confusion_counts("is_predicted"))
     )

@@ -21,6 +21,8 @@ IS_FRESH = "metric_value IS NOT NULL AND NOT isnan(metric_value)"
 # Of two metrics files, the greater by these columns is the newer.
 FILE_ORDER = ("written_at", "file_id")
 
+_LABEL_ESCAPES = {"\\": r"\\", '"': r"\"", "\n": r"\n"}
+
 
 def to_documents(models: DataFrame) -> DataFrame:
     """Write one JSON ``body`` per cycle: model name to metric to value, with 0 for a missing value.
@@ -72,6 +74,15 @@ def gauges(files: DataFrame) -> DataFrame:
     )
 
 
+def exposition(current: DataFrame) -> DataFrame:
+    """Write each of the ``gauges`` as a ``line`` in the text format that Prometheus reads."""
+    name = "model_name"
+    for character, escaped in _LABEL_ESCAPES.items():
+        name = f"replace({name}, {literals([character, escaped])})"
+    line = f"""concat(gauge, '{{site_id="', site_id, '",model_name="', {name}, '"}} ', gauge_value)"""
+    return current.selectExpr("site_id", "model_name", "gauge", f"{line} AS line")
+
+
 def current_metrics(samples: DataFrame) -> DataFrame:
     """Give each site's models with the newest fresh value of every metric, and its quality band."""
 

@@ -1,11 +1,11 @@
 """Numbering and running totals that never put a whole table or a whole key into one task.
 
 A window function sorts each of its partitions in one task. Here the rows are first cut into
-consecutive slices of similar size; the slices are worked on in parallel, and only one summary
+consecutive slices of bounded size; the slices are worked on in parallel, and only one summary
 row per slice is exchanged between them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +28,8 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """Return the first ``limit`` rows with their ``rank_no``. Only those few are ranked in one task."""
-    return rows.orderBy(*order).limit(limit).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(limit)
+    return first.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[str], n_partitions: int | None = None) -> DataFrame:
@@ -62,7 +63,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame,
+    sliced: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     sums: Mapping[str, str],
@@ -70,36 +71,24 @@ def running_totals(
 ) -> DataFrame:
     """Add running sums and running minima per key, each given as new name to input column.
 
-    Keys and summed columns must not be null, and ``order`` must tell a key's rows apart.
+    ``order`` must tell a key's rows apart, and their ``SLICE`` must rise with it. The rows are read
+    twice: each slice of a key is opened by one extra row with the totals of the slices before it.
     """
-    minima = minima or {}
-    measures: dict[str, tuple[Callable[[str], Column], str]] = {
-        **{name: (F.sum, column) for name, column in sums.items()},
-        **{name: (F.min, column) for name, column in minima.items()},
-    }
-    sliced = materialise(slice_in_order(rows, [*keys, *order]))
-
-    # Only the key that straddles a cut has anything to carry over it: at most one row per slice.
+    measures = [(name, "sum", column) for name, column in sums.items()]
+    measures += [(name, "min", column) for name, column in (minima or {}).items()]
+
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(SLICE, *keys)
-        .agg(*(total(column).alias(name) for name, (total, column) in measures.items()))
-        .select(
-            SLICE,
-            *keys,
-            F.count("*").over(earlier).alias("_n_earlier"),
-            *(total(name).over(earlier).alias(f"_{name}") for name, (total, _) in measures.items()),
-        )
-        .where("_n_earlier > 0")
+    openers = (
+        sliced.groupBy(*keys, SLICE)
+        .agg(*(F.expr(f"{total}({column}) AS {column}") for _, total, column in measures))
+        .withColumns({column: F.expr(f"{total}({column})").over(earlier) for _, total, column in measures})
+        .withColumn("_is_opener", F.lit(True))
     )
-
-    so_far = Window.partitionBy(SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(F.desc("_is_opener"), *order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: total(column).over(so_far) for name, (total, column) in measures.items()})
-        .join(F.broadcast(carried), [SLICE, *keys], "left")
-        .selectExpr(
-            *rows.columns,
-            *(f"{name} + coalesce(_{name}, 0) AS {name}" for name in sums),
-            *(f"least({name}, _{name}) AS {name}" for name in minima),
-        )
+        sliced.unionByName(openers, allowMissingColumns=True)
+        .withColumns({name: F.expr(f"{total}({column})").over(so_far) for name, total, column in measures})
+        .where("_is_opener IS NULL")
+        .drop("_is_opener", SLICE)
     )

@@ -1,16 +1,24 @@
 """Per-column summaries of a table."""
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.literals import literals
-from wardlight.operators.ordering import running_totals
-from wardlight.sources.tables import fetched
+from wardlight.sources.tables import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Each histogram narrows the search for a value by so many bits: one scan for counts, at most six for ids.
+_BUCKET_BITS = 12
+_PROFILE_SCHEMA = """
+    column_name string, n_values bigint, mean_value double, std_value double,
+    min_value double, p25 double, p50 double, p75 double, max_value double
+"""
+
 
 def summarise_columns(rows: DataFrame, columns: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
     """Give one row per column, named in ``column_name``, from a single pass over the table.
@@ -30,40 +38,73 @@ def exact_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give count, mean, sample deviation, extremes and exact quartiles of integer columns.
 
     Spark's exact ``percentile`` gathers a column's distinct values in one task, which an id column
-    would overwhelm. Here the values are counted and ranked across the cluster, and each quartile
-    is interpolated between the two values around its position.
+    would overwhelm. Here histograms close in on the two values around each quartile's position,
+    so nothing is sorted and only counts are shuffled.
     """
-    moments = summarise_columns(
-        rows,
-        columns,
-        {
-            "n_values": "count({column})",
-            "mean_value": "avg({column})",
-            "std_value": "stddev_samp({column})",
-            "min_value": "double(min({column}))",
-            "max_value": "double(max({column}))",
-        },
-    )
-    moments = fetched(moments)
-
-    values = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
-    counts = values.groupBy("column_name", "value").count()
-    ranked = running_totals(counts, ["column_name"], ["value"], sums={"n_up_to": "count"})
-
-    def quartile(share: float) -> str:
-        position = f"{share}D * (n_values - 1)"
-        below = f"double(min(value) FILTER (WHERE n_up_to > floor({position})))"
-        above = f"double(min(value) FILTER (WHERE n_up_to > ceil({position})))"
-        return f"{below} + ({position} - floor({position})) * ({above} - {below})"
-
-    quartiles = (
-        ranked.join(F.broadcast(moments.select("column_name", "n_values")), "column_name")
-        .groupBy("column_name", "n_values")
-        .agg(*(F.expr(quartile(share)).alias(name) for name, share in QUARTILES.items()))
-    )
-    return moments.join(F.broadcast(quartiles), ["column_name", "n_values"], "left").select(
-        "column_name", "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
+    figures = {
+        "n": "count({column})",
+        "mean": "avg({column})",
+        "deviation": "stddev_samp({column})",
+        "low": "bigint(min({column}))",
+        "high": "bigint(max({column}))",
+    }
+    summaries = summarise_columns(rows, columns, figures).collect()
+    searches = {
+        (column, rank): (_Span(column, low, high), rank)
+        for column, n, _, _, low, high in summaries
+        for share in (QUARTILES.values() if n else ())
+        for rank in (math.floor(share * (n - 1)), math.ceil(share * (n - 1)))
+    }
+    while wide := {span for span, _ in searches.values() if span.low < span.high}:
+        histograms = _histograms(rows, sorted(wide))
+        for wanted, (span, rank) in searches.items():
+            if span in histograms:
+                searches[wanted] = _bucket_with_rank(histograms[span], rank)
+
+    def quantile(column: str, position: float) -> float:
+        below, above = (searches[column, whole(position)][0].low for whole in (math.floor, math.ceil))
+        return below + position % 1 * (above - below)
+
+    def described(column: str, n: int, mean: float, deviation: float, low: int, high: int) -> tuple:
+        if not n:
+            return column, n, *[None] * 7
+        quartiles = (quantile(column, share * (n - 1)) for share in QUARTILES.values())
+        return column, n, mean, deviation, float(low), *quartiles, float(high)
+
+    return small_frame(rows.sparkSession, [described(*summary) for summary in summaries], _PROFILE_SCHEMA)
+
+
+class _Span(NamedTuple):
+    """The values of a column from ``low`` to ``high``."""
+
+    column: str
+    low: int
+    high: int
+
+
+def _histograms(rows: DataFrame, spans: Sequence[_Span]) -> dict[_Span, list[tuple[_Span, int]]]:
+    """Cut each span into some thousand buckets, and list those with values, ascending, with their counts."""
+    inside = ", ".join(f"IF({name} BETWEEN {low} AND {high}, bigint({name}), NULL)" for name, low, high in spans)
+    shifts = literals(max((high - low).bit_length() - _BUCKET_BITS, 0) for _, low, high in spans)
+    buckets = (
+        rows.selectExpr(f"posexplode_outer(array({inside})) AS (span_no, value)")
+        .where("value IS NOT NULL")
+        .groupBy("span_no", F.expr(f"shiftright(value, array({shifts})[span_no]) AS bucket"))
+        .agg(F.min("value"), F.max("value"), F.count("*"))
     )
+    histograms = {span: [] for span in spans}
+    for span_no, _, low, high, count in sorted(buckets.collect()):
+        histograms[spans[span_no]].append((_Span(spans[span_no].column, low, high), count))
+    return histograms
+
+
+def _bucket_with_rank(histogram: Sequence[tuple[_Span, int]], rank: int) -> tuple[_Span, int]:
+    """Find the bucket that holds the value of a zero-based rank, and that value's rank inside it."""
+    for bucket, count in histogram:
+        if rank < count:
+            return bucket, rank
+        rank -= count
+    raise RuntimeError("the table changed while it was being profiled")
 
 
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:

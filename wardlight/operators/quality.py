@@ -97,7 +97,10 @@ def audit_scored(scored: DataFrame) -> DataFrame:
     Every step is an aggregation, so neither a heap of copies nor a much rescored encounter ends
     up in one task. Rescored rows are the identified rows less each encounter's first ones.
     """
-    distinct_rows = scored.groupBy(*scored.columns).count()
+    # Joined by a byte that no text holds, the 31 texts compare just as exactly in a third of the space.
+    texts = F.expr(f"binary(concat_ws(string(X'FF'), {', '.join(CATEGORICAL_FEATURES)})) AS texts")
+    others = (name for name in scored.columns if name not in CATEGORICAL_FEATURES)
+    distinct_rows = scored.groupBy(*others, texts).count()
     scorings = materialise(
         distinct_rows.groupBy("encounter_id", "scored_at").agg(
             F.sum("count").alias("n_rows"),

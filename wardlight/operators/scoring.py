@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.fields import CATEGORICAL_FEATURES, FEATURES
 from wardlight.functions.literals import literal, lookup
-from wardlight.sources.tables import collect_bounded
+from wardlight.sources.tables import collect_bounded, read_table
 
 # A readmission is predicted when its probability is strictly above this.
 DECISION_THRESHOLD = 0.5
@@ -49,6 +49,11 @@ class Forest:
     categories: Mapping[str, Sequence[str]]
     nodes: Mapping[tuple[int, int], Row]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Forest":
+        """Load the tables ``model_encoder`` and ``model_nodes`` of a folder."""
+        return cls.from_tables(*(read_table(spark, folder, name) for name in ("model_encoder", "model_nodes")))
+
     @classmethod
     def from_tables(cls, encoder: DataFrame, nodes: DataFrame) -> "Forest":
         """Load the model, and refuse one that is incomplete before any row is scored with it."""

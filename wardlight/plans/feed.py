@@ -4,15 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight import jobs
 from wardlight.fields import FIELDS, IDS, INTEGER_FIELDS
 from wardlight.operators import cleaning, panels, profile, quality
 from wardlight.operators.messages import decode_messages
+from wardlight.operators.scoring import Forest
 from wardlight.plans import inputs
 from wardlight.session import scratch_folder
 from wardlight.sources.files import Folder, Versions
-from wardlight.sources.tables import SCHEMAS, fetched, read_table, small_frame, table_path
+from wardlight.sources.tables import SCHEMAS, read_table, small_frame, table_path
 from wardlight.sources.topics import FolderTopic
-from wardlight.streaming.replay import FeedPublisher, rows_per_run
+from wardlight.streaming.replay import RunLimits, rows_per_run
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +28,7 @@ def feed_profile(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Summarise the feed's integer fields exactly, and write that with its first rows as a briefing text."""
     if Folder(spark, table_path(data_dir, "encounter_feed")).exists():
         feed = read_table(spark, data_dir, "encounter_feed")
-        summary = fetched(profile.exact_profile(feed, INTEGER_FIELDS))
+        summary = profile.exact_profile(feed, INTEGER_FIELDS)
         text = f"Numeric fields\n{_as_text(summary)}\n\nFirst rows\n{_as_text(profile.first_rows(feed))}\n"
     else:
         summary = profile.exact_profile(small_frame(spark, [], SCHEMAS["encounter_feed"]), INTEGER_FIELDS)
@@ -71,14 +73,15 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole feed with the deployed model, marking the rows that it can't score."""
-    scored = inputs.deployed_forest(spark, data_dir).score(inputs.cleaned_feed(spark, data_dir))
+    scored = Forest.load(spark, data_dir).score(inputs.cleaned_feed(spark, data_dir))
     return scored.selectExpr("row_no", *IDS, "prediction", "proba_0", "proba_1", "score_status")
 
 
 def feed_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the feed as JSON messages in two resumable runs, and read the messages back."""
     work_dir = work_dir or scratch_folder(spark, "replay")
-    feed = read_table(spark, data_dir, "encounter_feed")
-    topic = FolderTopic(spark, f"{work_dir}/topic")
-    FeedPublisher(spark, feed, topic, f"{work_dir}/position").publish(rows_per_run(feed, runs=2))
-    return decode_messages(topic.read()).selectExpr("message_id AS row_no", "run_no", "payload", *FIELDS)
+    source, topic = table_path(data_dir, "encounter_feed"), f"{work_dir}/topic"
+    limits = RunLimits(rows_per_run(read_table(spark, data_dir, "encounter_feed"), runs=2))
+    jobs.publish_feed(spark, source, topic, f"{work_dir}/position", limits)
+    published = decode_messages(FolderTopic(spark, topic).read())
+    return published.selectExpr("message_id AS row_no", "run_no", "payload", *FIELDS)

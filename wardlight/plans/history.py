@@ -4,12 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight import jobs
 from wardlight.operators import history, quality
 from wardlight.operators.cleaning import IS_NOT_LATE
 from wardlight.plans import inputs
 from wardlight.session import scratch_folder
 from wardlight.sources.stored import replace_table
-from wardlight.sources.tables import fetched, read_table
+from wardlight.sources.tables import fetched, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +29,9 @@ def history_prepare(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def history_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the scored rows of unknown patients into the cumulative history, labelled by their prediction."""
-    cumulative = inputs.cumulative_history(spark, data_dir, work_dir or scratch_folder(spark, "history"))
-    cumulative.merge(inputs.scored(spark, data_dir))
-    return cumulative.read()
+    raw, scored = (table_path(data_dir, name) for name in ("encounter_history", "scored_encounters"))
+    output = work_dir or scratch_folder(spark, "history")
+    return jobs.merge_history(spark, raw, scored, output, inputs.diagnosis_groups(spark, data_dir))
 
 
 def history_upsert_by_encounter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

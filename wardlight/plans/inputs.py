@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.diagnosis import DiagnosisGroups
 from wardlight.operators.cleaning import clean_for_scoring, prepare_history, training_labels
-from wardlight.operators.history import CumulativeHistory
-from wardlight.operators.scoring import Forest
-from wardlight.sources.tables import read_table
+from wardlight.sources.tables import read_table, spread, table_path
+from wardlight.sources.topics import FolderTopic
 
 
 def diagnosis_groups(spark: SparkSession, data_dir: str) -> DiagnosisGroups:
@@ -14,12 +13,6 @@ def diagnosis_groups(spark: SparkSession, data_dir: str) -> DiagnosisGroups:
     return DiagnosisGroups.from_table(read_table(spark, data_dir, "diagnosis_ranges"))
 
 
-def deployed_forest(spark: SparkSession, data_dir: str) -> Forest:
-    """Load the deployed model and its encoder."""
-    encoder, nodes = (read_table(spark, data_dir, name) for name in ("model_encoder", "model_nodes"))
-    return Forest.from_tables(encoder, nodes)
-
-
 def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the feed, cleaned as for scoring."""
     feed = read_table(spark, data_dir, "encounter_feed")
@@ -37,12 +30,14 @@ def history_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_labels(read_table(spark, data_dir, "encounter_history"))
 
 
-def cumulative_history(spark: SparkSession, data_dir: str, work_dir: str) -> CumulativeHistory:
-    """Open the history stored under ``work_dir``; if there is none, start it from the raw history."""
-    history = CumulativeHistory(spark, f"{work_dir}/history")
-    if not history.is_started():
-        history.start(prepared_history(spark, data_dir))
-    return history
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the messages, ready to be parsed on all cores."""
+    return spread(read_table(spark, data_dir, "encounter_messages"), "message_id")
+
+
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the messages as a stream."""
+    return FolderTopic(spark, table_path(data_dir, "encounter_messages")).stream()
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:

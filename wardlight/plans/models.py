@@ -6,7 +6,7 @@ from wardlight.fields import METRICS
 from wardlight.learning.retraining import finish_cycles
 from wardlight.learning.store import TrainingStore
 from wardlight.operators import evaluation, model_metrics, run_log, selection
-from wardlight.operators.scoring import compare_with_stored
+from wardlight.operators.scoring import Forest, compare_with_stored
 from wardlight.plans import inputs
 from wardlight.session import scratch_folder
 from wardlight.sources.tables import read_table
@@ -38,7 +38,7 @@ def evaluate_log_select(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def deployed_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the deployed model against the history's outcomes, overall and by race and age band."""
-    scores = inputs.deployed_forest(spark, data_dir).score(inputs.prepared_history(spark, data_dir))
+    scores = Forest.load(spark, data_dir).score(inputs.prepared_history(spark, data_dir))
     return evaluation.evaluate_by_group(scores, ["race", "age"]).selectExpr(
         "dimension", "bucket", "n_unusable AS n_failed", *evaluation.CONFUSION, *evaluation.RATES, "auc"
     )
@@ -52,7 +52,7 @@ def prediction_outcome_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_stored_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored encounters with the model now deployed, and show how many decisions change."""
-    return compare_with_stored(inputs.scored(spark, data_dir), inputs.deployed_forest(spark, data_dir))
+    return compare_with_stored(inputs.scored(spark, data_dir), Forest.load(spark, data_dir))
 
 
 def run_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,11 @@ def metric_files_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_metrics.flatten_documents(read_table(spark, data_dir, "metric_files"))
 
 
+def gauge_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every site's current model gauges as lines that Prometheus can read."""
+    return model_metrics.exposition(model_metrics.gauges(read_table(spark, data_dir, "metric_files")))
+
+
 def model_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each model's current metrics, with red, yellow and green quality bands."""
     return model_metrics.current_metrics(read_table(spark, data_dir, "metric_samples"))

@@ -6,17 +6,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight import jobs
 from wardlight.fields import FEATURES, IDS
 from wardlight.functions.utc import utc_day
 from wardlight.learning.candidates import CANDIDATES
+from wardlight.learning.features import TrainingMatrix
 from wardlight.learning.retraining import fit_on_all_rows
 from wardlight.learning.store import TrainingStore
 from wardlight.operators.messages import ACCEPTED
 from wardlight.operators.panels import IS_SCORED, measures
+from wardlight.operators.scoring import Forest
 from wardlight.plans import inputs
+from wardlight.plans.inputs import message_stream
 from wardlight.session import scratch_folder
 from wardlight.sources.stored import BatchTable
-from wardlight.sources.tables import read_table, stream_table
+from wardlight.sources.tables import read_table, stream_table, table_path
 from wardlight.sources.topics import FolderTopic
 from wardlight.streaming import encounters, gauges, rollups
 from wardlight.streaming.replay import replay_in_order
@@ -31,16 +35,11 @@ def _output(spark: SparkSession, work_dir: str | None, name: str) -> tuple[str,
     return f"{work_dir}/{name}", StreamRun(f"{work_dir}/progress/{name}")
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "encounter_messages")
-
-
 def stream_score(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Parse, clean and score the message stream with the deployed model, into the scored table."""
-    path, run = _output(spark, work_dir, "scored")
-    groups, model = inputs.diagnosis_groups(spark, data_dir), inputs.deployed_forest(spark, data_dir)
-    table = BatchTable(spark, path, encounters.SCORED_SCHEMA)
-    scored = encounters.score_into(_messages(spark, data_dir), groups, model, table, run)
+    table, run = _output(spark, work_dir, "scored")
+    source, groups = table_path(data_dir, "encounter_messages"), inputs.diagnosis_groups(spark, data_dir)
+    scored = jobs.score_stream(spark, source, model=data_dir, scored=table, run=run, groups=groups)
     return scored.selectExpr("message_id", *IDS, *FEATURES, "scored_at", "prediction", "proba_0", "proba_1")
 
 
@@ -52,7 +51,7 @@ def stream_score_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     finds nothing new.
     """
     path, run = _output(spark, None, "rehearsal")
-    groups, model = inputs.diagnosis_groups(spark, data_dir), inputs.deployed_forest(spark, data_dir)
+    groups, model = inputs.diagnosis_groups(spark, data_dir), Forest.load(spark, data_dir)
     messages = read_table(spark, data_dir, "encounter_messages")
     is_early = F.col("message_id") <= messages.agg(F.avg("message_id")).first()[0]
     topic = FolderTopic(spark, f"{path}/topic")
@@ -88,7 +87,8 @@ def deploy_and_score_stream(spark: SparkSession, data_dir: str, work_dir: str |
     """Train the logistic regression, deploy it, and score the message stream with the deployed version."""
     work_dir = work_dir or scratch_folder(spark, "deployment")
     store = TrainingStore(spark, work_dir)
-    model, _ = fit_on_all_rows(inputs.prepared_history(spark, data_dir), CANDIDATES["logistic_regression"])
+    matrix = TrainingMatrix.of(inputs.prepared_history(spark, data_dir))
+    model, _ = fit_on_all_rows(matrix, CANDIDATES["logistic_regression"])
     cycle_id = store.next_cycle_id()
     store.save_model(cycle_id, model)
     store.deploy(cycle_id, model.name)
@@ -96,13 +96,13 @@ def deploy_and_score_stream(spark: SparkSession, data_dir: str, work_dir: str |
     path, run = _output(spark, work_dir, "scores")
     table = BatchTable(spark, path, "message_id bigint, proba_1 double, prediction int, score_status string")
     groups = inputs.diagnosis_groups(spark, data_dir)
-    return encounters.score_into(_messages(spark, data_dir), groups, store.deployed_model(), table, run)
+    return encounters.score_into(message_stream(spark, data_dir), groups, store.deployed_model(), table, run)
 
 
 def stream_ingest_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the message stream, quarantine what scoring would drop, and count the outcomes per day."""
     path, run = _output(spark, work_dir, "landed")
-    accepted, quarantine = encounters.land_messages(_messages(spark, data_dir), path, run)
+    accepted, quarantine = encounters.land_messages(message_stream(spark, data_dir), path, run)
     return (
         accepted.select("message_id", "sent_at", F.lit(ACCEPTED).alias("outcome"))
         .unionByName(quarantine.drop("payload"))
@@ -117,19 +117,21 @@ def stream_ingest_quarantine(spark: SparkSession, data_dir: str, work_dir: str |
 
 def stream_panel_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the dashboard's breakdowns current straight from the message stream."""
-    groups, model = inputs.diagnosis_groups(spark, data_dir), inputs.deployed_forest(spark, data_dir)
-    scored = encounters.score_messages(_messages(spark, data_dir), groups, model)
+    groups, model = inputs.diagnosis_groups(spark, data_dir), Forest.load(spark, data_dir)
+    scored = encounters.score_messages(message_stream(spark, data_dir), groups, model)
     return encounters.keep_panel_counts(scored, *_output(spark, work_dir, "panels"))
 
 
 def stream_glucose_alert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Raise an alert for each incoming encounter with a high serum glucose band."""
-    return encounters.raise_glucose_alerts(_messages(spark, data_dir), *_output(spark, work_dir, "glucose"))
+    messages = stream_table(spark, data_dir, "encounter_messages")
+    return encounters.raise_glucose_alerts(messages, *_output(spark, work_dir, "glucose"))
 
 
 def stream_latest_encounters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Collapse resent and amended messages into one current row per encounter."""
-    return encounters.keep_latest_encounters(_messages(spark, data_dir), *_output(spark, work_dir, "latest"))
+    messages = message_stream(spark, data_dir)
+    return encounters.keep_latest_encounters(messages, *_output(spark, work_dir, "latest"))
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -2,26 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight import jobs
 from wardlight.fields import COUNT_FEATURES
 from wardlight.learning import oversampling
 from wardlight.learning.candidates import CANDIDATES
-from wardlight.learning.features import CategoryCodes, FeatureEncoder, Scaling, vector_as_columns, with_split
+from wardlight.learning.features import CategoryCodes, Scaling, TrainingMatrix, vector_as_columns, with_split
 from wardlight.learning.model import odds_ratios
 from wardlight.learning.neighbours import APPROXIMATE, EXACT
-from wardlight.learning.retraining import Retraining, fit_on_all_rows, retrain, train_one
+from wardlight.learning.retraining import Retraining, fit_on_all_rows, train_one
 from wardlight.learning.store import TrainingStore
 from wardlight.operators.cleaning import training_labels
 from wardlight.plans import inputs
-from wardlight.plans.history import history_merge
 from wardlight.session import scratch_folder
-from wardlight.sources.files import SavedState
-from wardlight.sources.stored import replace_table
-from wardlight.sources.tables import read_table, small_frame
+from wardlight.sources.files import Folder, SavedState, Versions
+from wardlight.sources.tables import read_table, small_frame, table_path
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = inputs.prepared_history(spark, data_dir)
-    return FeatureEncoder.fit(prepared).matrix(prepared)
+def _matrix(spark: SparkSession, data_dir: str) -> TrainingMatrix:
+    return TrainingMatrix.of(inputs.prepared_history(spark, data_dir))
 
 
 def standardise_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -36,12 +34,14 @@ def standardise_counts(spark: SparkSession, data_dir: str, work_dir: str | None
 def category_codes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Number the sorted categories of each categorical feature of the training rows, and save the codes."""
     codes = CategoryCodes.fit(inputs.prepared_history(spark, data_dir))
-    return replace_table(codes.table, f"{work_dir or scratch_folder(spark, 'features')}/codes")
+    versions = Versions(spark, f"{work_dir or scratch_folder(spark, 'features')}/codes")
+    versions.replace(lambda path: codes.save(Folder(spark, path)))
+    return codes.as_table(spark)
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the numeric training matrix: standardised counts, category codes and the label."""
-    return vector_as_columns(_matrix(spark, data_dir))
+    return vector_as_columns(_matrix(spark, data_dir).rows)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +51,20 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact five nearest neighbours of each training row of the rarer class."""
-    return oversampling.minority_neighbours(_matrix(spark, data_dir), EXACT)
+    matrix = _matrix(spark, data_dir)
+    return oversampling.minority_neighbours(matrix.rows, matrix.counts, EXACT)
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find five near neighbours of each training row of the rarer class, at a fraction of the cost."""
-    return oversampling.minority_neighbours(_matrix(spark, data_dir), APPROXIMATE)
+    matrix = _matrix(spark, data_dir)
+    return oversampling.minority_neighbours(matrix.rows, matrix.counts, APPROXIMATE)
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the training matrix with synthetic rows between near rows of the rarer class."""
     matrix = _matrix(spark, data_dir)
-    return vector_as_columns(oversampling.balance(matrix, oversampling.ClassCounts.of(matrix)))
+    return vector_as_columns(oversampling.balance(matrix.rows, matrix.counts))
 
 
 def _train(spark: SparkSession, data_dir: str, work_dir: str | None, name: str) -> DataFrame:
@@ -97,10 +99,10 @@ def train_decision_tree(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on the whole history, and give each feature's odds ratio."""
-    prepared = inputs.prepared_history(spark, data_dir)
-    if not oversampling.ClassCounts.of(prepared).minority:
+    matrix = _matrix(spark, data_dir)
+    if not matrix.counts.minority:
         return small_frame(spark, [], "term string, odds_ratio double")
-    model, train = fit_on_all_rows(prepared, CANDIDATES["logistic_regression"])
+    model, train = fit_on_all_rows(matrix, CANDIDATES["logistic_regression"])
     return odds_ratios(model.fitted, train)
 
 
@@ -108,5 +110,6 @@ def retrain_and_select(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, choices: Retraining = Retraining()
 ) -> DataFrame:
     """Merge the history, train and evaluate the five candidates on it, and select the best."""
-    work_dir = work_dir or scratch_folder(spark, "retraining")
-    return retrain(history_merge(spark, data_dir, work_dir), TrainingStore(spark, work_dir), choices)
+    history, scored = (table_path(data_dir, name) for name in ("encounter_history", "scored_encounters"))
+    output, groups = work_dir or scratch_folder(spark, "retraining"), inputs.diagnosis_groups(spark, data_dir)
+    return jobs.retrain_models(spark, history, scored, output, groups, choices)

@@ -2,38 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight import jobs
 from wardlight.operators import alerts, panels, quality
 from wardlight.plans.inputs import scored
 from wardlight.session import scratch_folder
-from wardlight.sources.files import Versions
-from wardlight.sources.tables import read_table
-
-
-def refresh_dashboard(rows: DataFrame, path: str) -> DataFrame:
-    """Write all panels as one new version of the dashboard at ``path``, and return its figures.
-
-    A DataFrame over an append-only table keeps the files that it was opened with, so all panels
-    describe the same rows even while scoring goes on.
-    """
-    spark = rows.sparkSession
-    tables = {
-        "figures": panels.ward_figures(rows),
-        "recent_readmitted": panels.newest_readmissions(rows),
-        "readmissions_per_batch": panels.batch_series(rows),
-    }
-
-    def write(version: str) -> None:
-        for name, table in tables.items():
-            table.write.parquet(f"{version}/{name}")
-
-    version = Versions(spark, path).replace(write)
-    return spark.read.schema(tables["figures"].schema).parquet(f"{version}/figures")
+from wardlight.sources.tables import read_table, table_path
 
 
 def ward_dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Refresh all panels of the ward dashboard from one state of the scored table."""
     path = f"{work_dir or scratch_folder(spark, 'ward')}/dashboard"
-    return refresh_dashboard(scored(spark, data_dir), path)
+    return jobs.refresh_dashboard(spark, table_path(data_dir, "scored_encounters"), path)
 
 
 def demographic_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardlight.operators.ordering import keep_greatest
 from wardlight.sources.files import Folder, Versions
-from wardlight.sources.tables import small_frame, stream_files
+from wardlight.sources.tables import as_struct, read_files, small_frame
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -27,7 +27,7 @@ class BatchSink(Protocol):
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the current version of the table at ``path``, and read them back."""
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(Versions(spark, path).replace(rows.write.parquet))
+    return read_files(spark, Versions(spark, path).replace(rows.write.parquet), rows.schema)
 
 
 class BatchTable:
@@ -35,7 +35,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema)
         self.folder = Folder(spark, path)
 
     def batch_ids(self) -> list[int]:
@@ -52,7 +52,8 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch, matching columns by name. Return False if it was stored before."""
-        return self.folder.write_once(f"{_BATCH}{batch_id}", rows.selectExpr(*self.schema.names).write.parquet)
+        batch = rows.selectExpr(*self.schema.names)
+        return self.folder.write_once(f"{_BATCH}{batch_id}", batch.write.parquet)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """Read the given batches or all. The result doesn't change when further batches arrive."""
@@ -64,11 +65,6 @@ class BatchTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
-    def stream(self, **options: str) -> DataFrame:
-        """Follow the table as a stream, from its first batch on."""
-        self.folder.create()
-        return stream_files(self.spark, self.folder.path, self.schema, **options)
-
 
 def greatest_wins(keys: Sequence[str], order: Sequence[str]) -> Merge:
     """Make the merge rule that keeps each key's greatest row; neither arrival order nor repeats matter."""
@@ -92,16 +88,25 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Insert new keys and update known ones. Return False if this numbered batch was stored before."""
+        return self.upsert_reduced(self.merge(rows), batch_id)
+
+    def upsert_reduced(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Upsert rows that are one per key already, which saves a shuffle."""
         batch_id = self.changes.next_batch_id() if batch_id is None else batch_id
-        is_new = self.changes.append(self.merge(rows), batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compacted.append(self.read(), batch_id)
+        is_new = self.changes.append(rows, batch_id)
+        _, later = self._parts()
+        if len(later) >= self.compact_every:
+            self.compacted.append(self.read(), later[-1])
         return is_new
 
+    def _parts(self) -> tuple[list[int], list[int]]:
+        """Name the last compacted state, if there is one, and the batches of changes since."""
+        state = self.compacted.batch_ids()[-1:]
+        return state, [batch_id for batch_id in self.changes.batch_ids() if batch_id > max(state, default=-1)]
+
     def read(self) -> DataFrame:
         """Return the current row of every key."""
-        state = self.compacted.batch_ids()[-1:]
-        later = [batch_id for batch_id in self.changes.batch_ids() if batch_id > max(state, default=-1)]
+        state, later = self._parts()
         rows = self.changes.read(later)
         if state:
             rows = rows.unionByName(self.compacted.read(state))

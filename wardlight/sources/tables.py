@@ -8,6 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlight.fields import FEATURES, FIELDS, IDS, field_ddl
+from wardlight.session import cores, expect_wide_rows
+from wardlight.sources.files import Folder
 
 SCHEMAS = {
     "encounter_history": f"row_no bigint, {field_ddl(FIELDS)}, readmitted string",
@@ -34,6 +36,8 @@ SCHEMAS = {
     ),
 }
 
+_BATCH_BYTES_PER_CORE = 2**29
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Locate a table, which may be one Parquet file or a folder of them."""
@@ -41,22 +45,57 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
+    """Read one of the tables in a folder, with its declared schema."""
+    return read_files(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow one of the tables in a folder as a stream."""
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Follow an input table as a stream; a table that doesn't exist yet is an empty stream."""
-    # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name], **options)
+def read_files(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read exactly the declared columns of a Parquet file, or of a folder that may be partitioned."""
+    expect_wide_rows(spark)
+    struct = as_struct(schema)
+    return spark.read.schema(struct).parquet(path).selectExpr(*struct.names)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str | StructType, **options: str) -> DataFrame:
-    """Follow the Parquet files under a path, working off a backlog in batches of bounded size."""
+def stream_files(
+    spark: SparkSession, path: str, schema: str | StructType, spread_by: str | None = None, **options: str
+) -> DataFrame:
+    """Follow the Parquet files at a path, working off a backlog in batches of bounded size.
+
+    A path that doesn't exist yet is an empty stream. For ``spread_by`` see ``spread``.
+    """
+    expect_wide_rows(spark)
     if "maxFilesPerTrigger" not in options:
-        options = {"maxBytesPerTrigger": f"{spark.sparkContext.defaultParallelism * 2**29}", **options}
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
+        options = {"maxBytesPerTrigger": str(cores(spark) * _BATCH_BYTES_PER_CORE), **options}
+    # A file stream refuses a single file or a missing folder, but takes a pattern that matches only it.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+    stream = reader.parquet(f"{parent}{slash}{{{name}}}")
+    if spread_by and Folder(spark, path).exists() and _leaves_cores_idle(read_files(spark, path, schema)):
+        return stream.repartition(cores(spark), spread_by)
+    return stream
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small table out over all cores, ahead of costly work on each row.
+
+    Encounters compress so well that one split can hold minutes of parsing. A table with a split
+    for every core is left as it is, so large inputs are never shuffled for this.
+    """
+    return rows.repartition(cores(rows.sparkSession), *key) if _leaves_cores_idle(rows) else rows
+
+
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    return 0 < rows.rdd.getNumPartitions() < cores(rows.sparkSession)
+
+
+def as_struct(schema: str | StructType) -> StructType:
+    """Parse a schema, unless it is parsed already."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -69,7 +108,7 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows into a DataFrame that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -50,8 +50,8 @@ def land_messages(messages: DataFrame, path: str, run: StreamRun) -> tuple[DataF
             accepted.append(batch.where(f"outcome = '{ACCEPTED}'"), batch_id)
             quarantine.append(batch.where(f"outcome != '{ACCEPTED}'"), batch_id)
 
-    judged = parse_messages(messages, keep=messages.columns).withColumn("outcome", F.expr(OUTCOME))
-    run.process(judged.withColumn("payload", F.expr(f"IF(outcome = '{ACCEPTED}', NULL, payload)")), store)
+    parsed = parse_messages(messages, keep=messages.columns).withColumn("outcome", F.expr(OUTCOME))
+    run.process(parsed.withColumn("payload", F.expr(f"IF(outcome = '{ACCEPTED}', NULL, payload)")), store)
     return accepted.read(), quarantine.read()
 
 

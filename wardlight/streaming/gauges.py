@@ -1,5 +1,7 @@
 """Jobs that keep the models' gauges current. Each returns what it has stored so far."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from wardlight.operators.model_metrics import FILE_ORDER, IS_FRESH, gauges
@@ -11,11 +13,22 @@ _GAUGES_SCHEMA = """
 """
 
 
-def export_gauges(files: DataFrame, path: str, run: StreamRun) -> DataFrame:
-    """Keep six gauges per site and model from a stream of metrics files; unreadable files change nothing."""
+def export_gauges(
+    files: DataFrame, path: str, run: StreamRun, on_change: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Keep six gauges per site and model from a stream of metrics files; unreadable files change nothing.
+
+    ``on_change`` is given all current gauges after every batch.
+    """
     newest_file = greatest_wins(["site_id", "model_name", "gauge"], FILE_ORDER)
     table = UpsertTable(files.sparkSession, path, _GAUGES_SCHEMA, newest_file)
-    run.process(files, lambda batch, batch_id: table.upsert(gauges(batch), batch_id))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert_reduced(gauges(batch), batch_id)
+        if on_change:
+            on_change(table.read())
+
+    run.process(files, store)
     return table.read()
 
 

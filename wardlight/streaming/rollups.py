@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.utc import DAY_MICROS, utc_day
 from wardlight.operators import alerts
-from wardlight.operators.membership import rows_with_key_in, rows_with_key_not_in
+from wardlight.operators.membership import KnownKeys
 from wardlight.operators.panels import IS_SCORED, measures
 from wardlight.session import materialise
 from wardlight.sources.stored import BatchTable, UpsertTable, greatest_wins
@@ -22,7 +22,11 @@ def keep_current(totals: DataFrame, keys: Sequence[str], path: str, run: StreamR
 
     newest_batch = greatest_wins(keys, ["as_of_batch"])
     table = UpsertTable(totals.sparkSession, path, stamped(totals, 0).schema, newest_batch)
-    run.process(totals, lambda batch, batch_id: table.upsert(stamped(batch, batch_id), batch_id), "update")
+
+    def store(changed: DataFrame, batch_id: int) -> bool:
+        return table.upsert_reduced(stamped(changed, batch_id), batch_id)
+
+    run.process_totals(totals, store, "update")
     return table.read().drop("as_of_batch")
 
 
@@ -44,7 +48,7 @@ def append_closed_hours(scored: DataFrame, path: str, run: StreamRun, wait: str
         .selectExpr("window.start AS hour_start", "n_rows", "readmitted")
     )
     table = BatchTable(scored.sparkSession, path, hours.schema)
-    run.process(hours, table.append)
+    run.process_totals(hours, table.append, "append")
     return table.read()
 
 
@@ -64,14 +68,14 @@ def keep_watch_list(scored: DataFrame, path: str, run: StreamRun) -> DataFrame:
     def store(batch: DataFrame, batch_id: int) -> None:
         remembered.append(alerts.readmission_moments(batch), batch_id)
         arrived = remembered.read([batch_id])
-        earliest = arrived.selectExpr("unix_micros(min(scored_at))").first()[0]
-        if earliest is None:
+        n_arrived, earliest = arrived.selectExpr("count(*)", "unix_micros(min(scored_at))").first()
+        if not n_arrived:
             return
         since = earliest - alerts.WATCHED_DAYS * DAY_MICROS
         recent = remembered.read().where(f"scored_at >= timestamp_micros({since})")
-        moments = rows_with_key_in(recent, arrived, "patient_nbr").distinct()
+        moments = KnownKeys(arrived, "patient_nbr", n_arrived).keep_known(recent).distinct()
         counted = alerts.repeated_readmissions(moments).drop("window_first_at")
-        raised.upsert(counted.where(f"scored_at >= timestamp_micros({earliest})"), batch_id)
+        raised.upsert_reduced(counted.where(f"scored_at >= timestamp_micros({earliest})"), batch_id)
 
     run.process(scored.select("patient_nbr", "scored_at", "prediction"), store)
     return alerts.watch_list(raised.read())
@@ -79,11 +83,7 @@ def keep_watch_list(scored: DataFrame, path: str, run: StreamRun) -> DataFrame:
 
 def collect_new_patients(scored: DataFrame, history: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """Append the rows of patients whom the history lacks to a table, where they wait for the next merge."""
-    known = materialise(history.select("patient_nbr").distinct())
+    known = KnownKeys.of(materialise(history.select("patient_nbr").distinct()), "patient_nbr")
     waiting = BatchTable(scored.sparkSession, path, scored.schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        waiting.append(rows_with_key_not_in(batch, known, "patient_nbr"), batch_id)
-
-    run.process(scored, store)
+    run.process(scored, lambda batch, batch_id: waiting.append(known.keep_unknown(batch), batch_id))
     return waiting.read()

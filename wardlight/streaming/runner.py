@@ -1,43 +1,72 @@
 """Starting and stopping streaming queries."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 
+from wardlight.session import cores, overridden
+
 Store = Callable[[DataFrame, int], bool | None]
 
+# Totals reach the state store already summed per task, and each of its partitions writes files in
+# every batch. So few partitions serve many cores.
+_CORES_PER_STATE_PARTITION = 4
+_MOST_STATE_PARTITIONS = 64
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream saves its progress, and how long one start of it lasts.
 
     A start ends once the rows that were waiting are processed. With ``poll_seconds`` it keeps
-    looking for more instead. Either way it ends after ``time_limit`` seconds.
+    looking for more instead. Either way it ends after ``time_limit`` seconds, as soon as the batch
+    under way is stored.
     """
 
     checkpoint: str
     time_limit: float | None = None
     poll_seconds: float | None = None
 
-    def process(self, stream: DataFrame, store: Store, mode: str = "append") -> None:
-        """Hand each batch with its number to ``store``.
+    def process(self, stream: DataFrame, store: Store) -> None:
+        """Hand each batch with its number to ``store``. After a stop the last batch may come again."""
+        self._run(stream, store, "append", {})
 
-        After a stop the last batch may come again; ``store`` returns False if it skipped it.
-        """
+    def process_totals(self, totals: DataFrame, store: Store, mode: str) -> None:
+        """Do the same for an aggregation with few groups; ``store`` returns False for a batch it skips."""
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
+        def store_or_compute(batch: DataFrame, batch_id: int) -> None:
             # Spark saves the state of an aggregation only as its batch is computed.
             if store(batch, batch_id) is False:
                 batch.write.format("noop").mode("append").save()
 
+        n_partitions = math.ceil(cores(totals.sparkSession) / _CORES_PER_STATE_PARTITION)
+        settings = {"spark.sql.shuffle.partitions": str(min(n_partitions, _MOST_STATE_PARTITIONS))}
+        self._run(totals, store_or_compute, mode, settings)
+
+    def _run(self, stream: DataFrame, store: Store, mode: str, settings: dict[str, str]) -> None:
+        between_batches = Event()
+        between_batches.set()
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            between_batches.clear()
+            try:
+                store(batch, batch_id)
+            finally:
+                between_batches.set()
+
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(1000 * self.poll_seconds)} milliseconds")
-        query = writer.foreachBatch(handle).start()
+        # A query copies the session's settings as it starts.
+        with overridden(stream.sparkSession, settings):
+            query = writer.foreachBatch(handle).start()
         try:
             query.awaitTermination(self.time_limit)
+            between_batches.wait()
         finally:
             query.stop()
