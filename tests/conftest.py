@@ -5,18 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
-from wardlight.session import build_session
+from wardlight.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Queries on a few rows end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Far from UTC and off the full hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
@@ -41,8 +43,25 @@ def small(samples):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Make Spark treat a few rows as it would a large table: spread out, and never broadcast unasked."""
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+def many_partitions(spark, monkeypatch):
+    """Make Spark treat a few rows as it would a large table: spread out, and joined by shuffles."""
+    large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    monkeypatch.setattr("wardlight.operators.membership.MOST_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("wardlight.learning.oversampling.MOST_BROADCAST_PARENTS", 0)
+    with overridden(spark, large):
         yield
+
+
+@pytest.fixture
+def data(tmp_path):
+    """Name a folder for the input tables that a test delivers."""
+    return str(tmp_path / "data")
+
+
+@pytest.fixture
+def work(tmp_path):
+    """Name a folder for what a job keeps between runs."""
+    return str(tmp_path / "work")

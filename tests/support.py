@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results. All encounters here are made up."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -115,14 +116,22 @@ def pair_auc(labels, scores):
     return ((positives > negatives) + (positives == negatives) / 2).mean()
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def vectors(spark, points, **columns):
+    """Make a DataFrame with a ``vector`` for each row of a matrix, after the given columns."""
+    return spark.createDataFrame(pa.table(columns | {"vector": pa.array(list(points), pa.list_(pa.float64()))}))
+
+
+def plan_of(result):
+    """Give the text of a result's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
+def crash(*args, **kwargs):
+    """Stand in for a step at which the job is to fail."""
+    raise Crash
