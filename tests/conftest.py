@@ -17,8 +17,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Queries on a few rows end before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             # Far from UTC and off the full hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

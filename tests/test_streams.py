@@ -80,11 +80,17 @@ def test_hours_close_after_a_day_and_never_change(spark, data, work):
     assert closed_after(at(minutes=9), at(minutes=70), at(hours=26)) == [(at(), 1, 1), (at(hours=1), 2, 2)]
 
 
-def test_a_replay_comes_in_several_batches_in_time_order(spark, work):
-    rows = spark.range(900, numPartitions=5).selectExpr("IF(id % 3 = 0, 400, id * 7 % 900) AS time")
-    batches = []
-    StreamRun(work).process(replay_in_order(rows, "time"), lambda batch, _: batches.append(sorted(batch.collect())))
+def test_a_replay_comes_in_time_order_and_resumes_with_new_files(spark, data, work):
+    def replayed(rows):
+        rows.write.parquet(data, mode="append")
+        batches, stream = [], replay_in_order(spark, data, "time bigint", "time", work)
+        StreamRun(f"{work}/reading").process(stream, lambda batch, _: batches.append(sorted(batch.collect())))
+        return batches
+
+    rows = spark.range(900, numPartitions=6).selectExpr("IF(id % 3 = 0, 400, id * 7 % 900) AS time")
+    batches = replayed(rows)
     assert len(batches) == 3 and sum(batches, []) == sorted(rows.collect())
+    assert sum(replayed(spark.range(1).toDF("time")), []) == [(0,)]
 
 
 def test_at_the_time_limit_the_batch_under_way_is_finished(spark, data, work):

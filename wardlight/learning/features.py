@@ -12,6 +12,7 @@ from wardlight.fields import CATEGORICAL_FEATURES, COUNT_FEATURES, FEATURES
 from wardlight.functions.chance import uniform
 from wardlight.functions.literals import literal, literals, lookup
 from wardlight.operators.ordering import running_totals, slice_in_order
+from wardlight.operators.profile import count_categories
 from wardlight.session import materialise, side_by_side
 from wardlight.sources.files import Folder
 from wardlight.sources.tables import read_files, small_frame
@@ -67,13 +68,13 @@ class CategoryCodes:
     def fit(cls, rows: DataFrame) -> "CategoryCodes":
         """Count and number the categories in one scan, and those of free text in a second."""
         frequent = {}
-        for feature, found in _commonest(_count_categories(rows, CATEGORICAL_FEATURES)).items():
+        for feature, found in _commonest(count_categories(rows, CATEGORICAL_FEATURES)).items():
             in_order = sorted(row.category for row in found)
             frequent[feature] = [[row.category, in_order.index(row.category), row.n_rows] for row in found]
         if not (features := _free_text_features(frequent)):
             return cls(frequent)
 
-        counts = _count_categories(rows, features).withColumn("one", F.lit(1))
+        counts = count_categories(rows, features).withColumn("one", F.lit(1))
         sliced = materialise(slice_in_order(counts, ["feature", "category"]))
         ranked = running_totals(sliced, ["feature"], ["category"], sums={"rank": "one"})
         codes = materialise(ranked.selectExpr("feature", "category", "int(rank - 1) AS category_code", "n_rows"))
@@ -129,12 +130,6 @@ class CategoryCodes:
         return cls(frequent, read_files(spark, f"{folder.path}/free_text_codes", _CODES_SCHEMA))
 
 
-def _count_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    cells = rows.selectExpr(f"posexplode_outer(array({', '.join(features)})) AS (place, category)")
-    counts = cells.groupBy("place", "category").count()
-    return counts.selectExpr(f"array({literals(features)})[place] AS feature", "category", "count AS n_rows")
-
-
 def _commonest(counts: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> dict[str, list[Row]]:
     """Fetch each feature's most frequent categories. Spark applies that limit before the shuffle too."""
     by_frequency = Window.partitionBy("feature").orderBy(F.desc("n_rows"), "category")

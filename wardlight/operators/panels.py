@@ -129,6 +129,7 @@ def estimated_patients(scored: DataFrame, sketch_bits: int = 14) -> DataFrame:
     daily = scored.groupBy(F.expr(f"{utc_day('scored_at')} AS scored_day")).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("patient_nbr", sketch_bits).alias("sketch")
     )
+    # This window sees one row per calendar day.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("scored_day"))
     return daily.select(
         "scored_day",

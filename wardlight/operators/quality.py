@@ -15,7 +15,7 @@ from wardlight.operators.cleaning import (
     LABELS,
     MISSING_MARK,
 )
-from wardlight.operators.profile import summarise_columns
+from wardlight.operators.profile import count_categories, summarise_columns
 from wardlight.operators.scoring import FAILED
 from wardlight.session import materialise
 
@@ -82,11 +82,7 @@ def unmapped_codes(encounters: DataFrame, groups: DiagnosisGroups) -> DataFrame:
 
 def unlisted_categories(cleaned: DataFrame, encoder: DataFrame) -> DataFrame:
     """Count the values of categorical features that are not in the encoder's lists."""
-    found = (
-        cleaned.unpivot("row_no", list(CATEGORICAL_FEATURES), "feature", "category")
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no"))
-    )
+    found = count_categories(cleaned, CATEGORICAL_FEATURES, F.min("row_no").alias("first_row_no"))
     listed = encoder.select("feature", F.explode("categories").alias("category"))
     return found.join(listed, ["feature", "category"], "left_anti")
 

@@ -1,5 +1,6 @@
 """Scoring cleaned encounters, in batch or as a stream, without leaving the JVM."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -92,7 +93,9 @@ class Forest:
             return literal(node.leaf_proba)
         value = f"_{node.feature}" if node.feature in self.categories else node.feature
         left, right = (self._subtree(tree_no, 2 * node_no + side) for side in (0, 1))
-        return f"CASE WHEN {value} <= {literal(node.threshold)} THEN {left} ELSE {right} END"
+        # All values are integers, so a whole threshold decides the same and needs no cast.
+        threshold = math.floor(node.threshold) if abs(node.threshold) < 2**31 else node.threshold
+        return f"CASE WHEN {value} <= {literal(threshold)} THEN {left} ELSE {right} END"
 
 
 def compare_with_stored(scored: DataFrame, model: Model) -> DataFrame:

@@ -8,7 +8,8 @@ from wardlight import jobs
 from wardlight.operators import history, quality
 from wardlight.operators.cleaning import IS_NOT_LATE
 from wardlight.plans import inputs
-from wardlight.session import scratch_folder
+from wardlight.session import scratch_folder, side_by_side
+from wardlight.sources.files import SavedState
 from wardlight.sources.stored import replace_table
 from wardlight.sources.tables import fetched, read_table, table_path
 
@@ -21,10 +22,15 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_prepare(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the raw history as training rows, and report the columns that are too often missing."""
-    sparse = quality.sparse_columns(quality.missing_shares(_raw(spark, data_dir)))
+    work_dir = work_dir or scratch_folder(spark, "history")
+    sparse, prepared = side_by_side(
+        spark,
+        lambda: quality.sparse_columns(quality.missing_shares(_raw(spark, data_dir))),
+        lambda: replace_table(inputs.prepared_history(spark, data_dir), f"{work_dir}/prepared"),
+    )
     log.info("missing in over %.0f%% of the rows: %s", 100 * quality.MAX_MISSING_SHARE, ", ".join(sparse))
-    path = f"{work_dir or scratch_folder(spark, 'history')}/prepared"
-    return replace_table(inputs.prepared_history(spark, data_dir), path)
+    SavedState(spark, f"{work_dir}/prepared_report").write({"sparse_columns": sparse})
+    return prepared
 
 
 def history_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

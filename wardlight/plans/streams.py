@@ -140,18 +140,22 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, work_dir: str | None
     return rollups.keep_daily_totals(scored, *_output(spark, work_dir, "days"))
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the scored table in time order; append each hour's totals after a day's wait for late rows."""
-    path, run = _output(spark, None, "hours")
-    scored = inputs.scored(spark, data_dir).select("scored_at", "prediction")
-    return rollups.append_closed_hours(replay_in_order(scored, "scored_at"), path, run)
-
-
-def stream_multi_readmit_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the scored table in time order, keeping a watch list of patients with repeated readmissions."""
-    path, run = _output(spark, None, "watch_list")
-    scored = inputs.scored(spark, data_dir).select("patient_nbr", "scored_at", "prediction")
-    return rollups.keep_watch_list(replay_in_order(scored, "scored_at"), path, run)
+def _scored_in_order(spark: SparkSession, data_dir: str, columns: str, table: str) -> DataFrame:
+    source, schema = table_path(data_dir, "scored_encounters"), f"scored_at timestamp, {columns}"
+    return replay_in_order(spark, source, schema, "scored_at", f"{table}_input")
+
+
+def stream_closed_hours(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append each hour's totals of the scored rows once, after a day's wait for late rows."""
+    table, run = _output(spark, work_dir, "hours")
+    return rollups.append_closed_hours(_scored_in_order(spark, data_dir, "prediction int", table), table, run)
+
+
+def stream_multi_readmit_alert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep a watch list of the patients with more than three predicted readmissions within 30 days."""
+    table, run = _output(spark, work_dir, "watch_list")
+    scored = _scored_in_order(spark, data_dir, "patient_nbr bigint, prediction int", table)
+    return rollups.keep_watch_list(scored, table, run)
 
 
 def stream_new_patients(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ LIVE_PANELS = (*panels.DEMOGRAPHICS, "insulin", "diag_1")
 
 def score_messages(messages: DataFrame, groups: DiagnosisGroups, model: Model) -> DataFrame:
     """Parse, clean and score messages, without a shuffle. Works on streams and on tables alike."""
+    # Of the 49 fields, those that nothing below uses are skipped by the parser. Spark wouldn't prune them.
     parsed = parse_messages(messages, fields=[name for name in FIELDS if name not in SPARSE_FIELDS])
     keep = ("message_id", "sent_at", "coalesce(admission_type_id, 0) AS admission_type_id")
     scored = model.score(clean_for_scoring(parsed, groups, keep))
