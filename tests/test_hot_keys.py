@@ -102,7 +102,7 @@ def test_urgent_windows(spark, many_partitions, readmissions):
 
 
 def test_the_audit_tells_copies_from_rows_whose_texts_merely_run_together(spark):
-    shifted = [scored_row(race="a", gender="b|c"), scored_row(race="a|b", gender="c"), scored_row(race="ab|c", gender="")]
+    shifted = [scored_row(race=race, gender=gender) for race, gender in (("a", "b|c"), ("a|b", "c"), ("ab|c", ""))]
     rows = [*shifted, *[scored_row(encounter_id=None)] * 3, scored_row(scored_at=at(hours=1), prediction=-1)]
     (day,) = records(quality.audit_scored(frame(spark, "scored_encounters", rows)).drop("scored_day"))
     assert day == {"n_rows": 7, "n_failed": 1, "n_copies": 2, "n_rescored": 1, "n_batches": 2}

@@ -63,7 +63,7 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
 
 def _cycle(spark: SparkSession, args: Namespace) -> None:
     """Run or resume one cycle: publish, score, merge and retrain."""
-    loop = Loop(spark, args.data, args.work, _choices(args), deploy_winners=args.deploy)
+    loop = Loop(spark, args.data, args.work, _choices(args), args.deploy, args.topic, args.scored, _access(args))
     loop.run_cycle(args.rows).show(vertical=True)
 
 
@@ -145,8 +145,10 @@ def _parser() -> ArgumentParser:
     kept = "the folder for the cumulative history, models, run log and metrics"
     command("retrain", _retrain, training, ranges, access, history="the raw history", scored=_SCORED, output=kept)
 
-    cycle = command("cycle", _cycle, training, data=_DATA, work="the folder that keeps the loop's state")
+    cycle = command("cycle", _cycle, training, access, data=_DATA, work="the folder that keeps the loop's state")
     cycle.add_argument("--rows", type=int, required=True, help="publish at most so many feed rows")
+    cycle.add_argument("--topic", help=f"{_TOPIC}; by default under --work")
+    cycle.add_argument("--scored", help=f"{_SCORED}; by default under --work")
 
     command("dashboard", _dashboard, access, scored=_SCORED, output="the folder for the panels")
     command("gauges", _gauges, stream, source="the table of metrics files", output="the folder for the gauges")

@@ -26,7 +26,7 @@ from wardlight.sources.csv_files import load_records, read_lines
 from wardlight.sources.database import DatabaseTable
 from wardlight.sources.files import Versions
 from wardlight.sources.stored import BatchSink, BatchTable
-from wardlight.sources.tables import SCHEMAS, read_files, stream_files
+from wardlight.sources.tables import SCHEMAS, read_files, spread, stream_files
 from wardlight.sources.topics import open_topic
 from wardlight.streaming.encounters import SCORED_SCHEMA, score_into
 from wardlight.streaming.gauges import export_gauges
@@ -52,11 +52,12 @@ def open_scored(spark: SparkSession, address: str, access: Access = Access()) ->
     return BatchTable(spark, address, SCORED_SCHEMA)
 
 
-def read_scored(spark: SparkSession, address: str, access: Access = Access()) -> DataFrame:
+def read_scored(spark: SparkSession, address: str, access: Access, spread_by: str | None = None) -> DataFrame:
     """Read the scored table as it is now. The result doesn't change while scoring goes on."""
     if address.startswith("jdbc:"):
         return open_scored(spark, address, access).read()
-    return read_files(spark, address, SCHEMAS["scored_encounters"])
+    rows = read_files(spark, address, SCHEMAS["scored_encounters"])
+    return spread(rows, spread_by) if spread_by else rows
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
@@ -99,7 +100,8 @@ def open_history(spark: SparkSession, raw: str, output: str, groups: DiagnosisGr
     """Open the cumulative history under ``output``; if there is none, start it from the raw history."""
     history = CumulativeHistory(spark, f"{output}/history")
     if not history.is_started():
-        history.start(prepare_history(read_files(spark, raw, SCHEMAS["encounter_history"]), groups))
+        rows = spread(read_files(spark, raw, SCHEMAS["encounter_history"]), "row_no")
+        history.start(prepare_history(rows, groups))
     return history
 
 
@@ -113,7 +115,7 @@ def merge_history(
 ) -> DataFrame:
     """Merge the scored rows of unknown patients into the cumulative history, and return that."""
     cumulative = open_history(spark, history, output, groups)
-    cumulative.merge(read_scored(spark, scored, access))
+    cumulative.merge(read_scored(spark, scored, access, spread_by="encounter_id"))
     return cumulative.read()
 
 

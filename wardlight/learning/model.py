@@ -18,18 +18,19 @@ from wardlight.session import cores, materialise
 from wardlight.sources.files import Folder
 
 # Learners pass over their rows many times, so small tasks cost more in scheduling than they gain.
+# Several learners at once keep the cores busy with fewer tasks each.
 _LEAST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
-def training_set(rows: DataFrame, n_rows: int) -> DataFrame:
+def training_set(rows: DataFrame, n_rows: int, n_learners: int = 1) -> DataFrame:
     """Materialise about ``n_rows`` labelled vectors, well mixed, in partitions of a size that suits learners.
 
     Learners draw their samples per partition. Placing the rows by ``row_no`` and ``copy_no`` makes a
     model independent of the order in which they were stored.
     """
     lot = F.expr(random_bits("mixing", 0, *(name for name in ("row_no", "copy_no") if name in rows.columns)))
-    n_tasks = min(cores(rows.sparkSession), math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
+    n_tasks = min(cores(rows.sparkSession), math.ceil(n_rows / n_learners / _LEAST_ROWS_PER_TASK))
     n_tasks = max(1, n_tasks, n_rows // _MOST_ROWS_PER_TASK)
     return materialise(rows.repartition(n_tasks, lot).sortWithinPartitions(lot))
 

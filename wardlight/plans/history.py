@@ -9,7 +9,8 @@ from wardlight.operators import history, quality
 from wardlight.operators.cleaning import IS_NOT_LATE
 from wardlight.plans import inputs
 from wardlight.session import scratch_folder, side_by_side
-from wardlight.sources.files import SavedState
+from wardlight.sources.csv_files import read_csv, write_csv
+from wardlight.sources.files import SavedState, Versions
 from wardlight.sources.stored import replace_table
 from wardlight.sources.tables import fetched, read_table, table_path
 
@@ -40,6 +41,15 @@ def history_merge(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return jobs.merge_history(spark, raw, scored, output, inputs.diagnosis_groups(spark, data_dir))
 
 
+def history_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export the merged history as CSV files for tools outside Spark, and read the export back."""
+    work_dir = work_dir or scratch_folder(spark, "history")
+    merged = history_merge(spark, data_dir, work_dir)
+    export = Versions(spark, f"{work_dir}/history_csv").replace(lambda path: write_csv(merged, path))
+    # No text of the history is null, so an empty cell is the empty text.
+    return read_csv(spark, export, merged.schema).fillna("")
+
+
 def history_upsert_by_encounter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep one labelled row per encounter: later stays are added, and outcomes replace predictions."""
     path = f"{work_dir or scratch_folder(spark, 'history')}/by_encounter"

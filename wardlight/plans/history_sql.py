@@ -23,6 +23,8 @@ UNION ALL
 SELECT patient_nbr, {FEATURE_LIST}, prediction, 'predicted' FROM {SCORED_UNKNOWN_PATIENTS}
 """
 
+HISTORY_CSV_EXPORT = HISTORY_MERGE
+
 HISTORY_UPSERT_BY_ENCOUNTER = f"""
 SELECT encounter_id, patient_nbr, {LABEL} AS readmitted, 'observed' AS label_source FROM {TRAINABLE}
 WHERE encounter_id IS NOT NULL AND row_no IN (SELECT max(row_no) FROM encounter_history GROUP BY encounter_id)
