@@ -1,5 +1,6 @@
 """Streaming jobs give the same result whatever the batches, arrival order and restarts."""
 
+import os
 import time
 from pathlib import Path
 
@@ -80,6 +81,14 @@ def test_hours_close_after_a_day_and_never_change(spark, data, work):
     assert closed_after(at(minutes=9), at(minutes=70), at(hours=26)) == [(at(), 1, 1), (at(hours=1), 2, 2)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_ignored(spark, data, work):
+    deliver(data, "scored_encounters", [scored_row()])
+    streams.stream_daily_rollup(spark, data, work)
+    deliver(data, "scored_encounters", [scored_row()])
+    os.utime(f"{data}/scored_encounters.parquet/part-001.parquet", (0, 0))
+    assert streams.stream_daily_rollup(spark, data, work).first().n_rows == 2
+
+
 def test_a_replay_comes_in_time_order_and_resumes_with_new_files(spark, data, work):
     def replayed(rows):
         rows.write.parquet(data, mode="append")

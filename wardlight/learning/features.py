@@ -4,13 +4,14 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.fields import CATEGORICAL_FEATURES, COUNT_FEATURES, FEATURES
 from wardlight.functions.chance import uniform
-from wardlight.functions.literals import literal, literals, lookup
+from wardlight.functions.literals import literal, lookup
 from wardlight.operators.ordering import running_totals, slice_in_order
 from wardlight.operators.profile import count_categories
 from wardlight.session import materialise, side_by_side
@@ -22,6 +23,8 @@ SPLIT_SEED = 1
 
 # So many of a feature's most frequent categories become part of the query plan.
 INLINE_CATEGORIES = 128
+# A table of further categories is broadcast up to this size, and joined by a shuffle beyond it.
+MOST_BROADCAST_BYTES = 2**25
 
 _CODES_SCHEMA = "feature string, category string, category_code int, n_rows bigint"
 
@@ -104,13 +107,18 @@ class CategoryCodes:
             coded = self._join_rare_codes(coded, feature)
         return coded
 
+    @cached_property
+    def _join_strategy(self) -> str:
+        n_bytes = self.free_text.selectExpr("sum(octet_length(category) + 64)").first()[0]
+        return "broadcast" if n_bytes <= MOST_BROADCAST_BYTES else "merge"
+
     def _join_rare_codes(self, coded: DataFrame, feature: str) -> DataFrame:
         codes = self.free_text.where(f"feature = '{feature}'").selectExpr(
             f"category AS {feature}", "0 AS _scatter", "category_code AS _code"
         )
         return (
             coded.selectExpr("*", f"IF(_{feature} IS NULL, 0, hash(spark_partition_id(), *)) AS _scatter")
-            .join(codes, [feature, "_scatter"], "left")
+            .join(codes.hint(self._join_strategy), [feature, "_scatter"], "left")
             .withColumn(f"_{feature}", F.coalesce(f"_{feature}", "_code"))
             .selectExpr(*coded.columns)
         )

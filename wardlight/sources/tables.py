@@ -71,9 +71,10 @@ def stream_files(
     expect_wide_rows(spark)
     if "maxFilesPerTrigger" not in options:
         options = {"maxBytesPerTrigger": str(cores(spark) * _BATCH_BYTES_PER_CORE), **options}
+    # By default Spark would ignore a new file whose date is a week before that of the newest.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d", **options)
     # A file stream refuses a single file or a missing folder, but takes a pattern that matches only it.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
     stream = reader.parquet(f"{parent}{slash}{{{name}}}")
     if spread_by and Folder(spark, path).exists() and _leaves_cores_idle(read_files(spark, path, schema)):
         return stream.repartition(cores(spark), spread_by)
