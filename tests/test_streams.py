@@ -81,6 +81,15 @@ def test_hours_close_after_a_day_and_never_change(spark, data, work):
     assert closed_after(at(minutes=9), at(minutes=70), at(hours=26)) == [(at(), 1, 1), (at(hours=1), 2, 2)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, data, work, monkeypatch):
+    monkeypatch.setattr("wardlight.sources.tables._BATCH_BYTES_PER_CORE", 1)
+    for n_rows in (1, 2, 3):
+        deliver(data, "scored_encounters", [scored_row()] * n_rows)
+    sizes = []
+    StreamRun(work).process(stream_table(spark, data, "scored_encounters"), lambda rows, _: sizes.append(rows.count()))
+    assert sorted(sizes) == [1, 2, 3]
+
+
 def test_a_file_that_arrives_with_an_old_date_is_not_ignored(spark, data, work):
     deliver(data, "scored_encounters", [scored_row()])
     streams.stream_daily_rollup(spark, data, work)
@@ -104,7 +113,7 @@ def test_a_replay_comes_in_time_order_and_resumes_with_new_files(spark, data, wo
 
 def test_at_the_time_limit_the_batch_under_way_is_finished(spark, data, work):
     deliver(data, "scored_encounters", [scored_row()])
-    limit, done = 4, []
+    limit, done = 8, []
 
     def slow(batch, batch_id):
         time.sleep(limit)
