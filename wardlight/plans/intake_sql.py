@@ -54,10 +54,11 @@ HISTORY_CSV_TYPES = f"""
 SELECT column_name, {count_where("cell = ''")} AS n_empty,
     {count_where("regexp_full_match(cell, '-?[0-9]+')")} AS n_integer,
     {count_where("regexp_full_match(cell, '-?[0-9]+[.][0-9]+')")} AS n_decimal,
-    count(*) - n_empty - n_integer - n_decimal AS n_text,
+    count(cell) - n_empty - n_integer - n_decimal AS n_text,
     CASE WHEN n_text > 0 THEN 'text' WHEN n_decimal + n_empty > 0 THEN 'decimal' ELSE 'integer' END
         AS inferred_type
 FROM (SELECT unnest({list(_COLUMNS)}) AS column_name, unnest(cells) AS cell FROM {_CELLS} WHERE has_shape)
+RIGHT JOIN unnest({list(_COLUMNS)}) names(column_name) USING (column_name)
 GROUP BY column_name
 """
 
