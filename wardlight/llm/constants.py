@@ -1,0 +1,11 @@
+"""Tables of bounded size that travel inside a plan."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(values: list, ddl: str) -> Column:
+    """Write a list as one literal of the type ``ddl``. ``lit`` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(values)), ddl)
