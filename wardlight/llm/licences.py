@@ -33,6 +33,8 @@ LICENCE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying)(-[a-z0-9-]+(\.[0-9]+)*)?(\.
 
 _COMMENT_LINES = re.compile(r"(?:[ \t]*+(?:(?:#|//|/?\*|--|;|%)[^\n]*+)?\r?(?:\n|\Z))*+")
 _LINE_WITHOUT_WORDS = re.compile(r"\n[^\w\n]*+\n")
+# Two words and their pair. One word is no notice, however telling: "Mit." is also German.
+_LEAST_KNOWN_TERMS = 3
 _PASSAGES_AT_ONCE = 4096
 
 
@@ -76,8 +78,8 @@ class TemplateMatcher:
         known = known[np.argsort(owners[known], kind="stable")]
         borders = np.searchsorted(owners[known], np.arange(len(texts) + 1))
         # No cosine exceeds the length of the part of a vector that lies in the templates' terms.
-        reach = np.sqrt(np.bincount(owners[known], weights[known] ** 2))
-        for number in np.flatnonzero(reach.round(9) >= self.threshold):
+        reach = np.sqrt(np.bincount(owners[known], weights[known] ** 2, len(texts)))
+        for number in np.flatnonzero((reach.round(9) >= self.threshold) & (np.diff(borders) >= _LEAST_KNOWN_TERMS)):
             own = known[borders[number] : borders[number + 1]]
             cosines = self._products(places[own], weights[own]).round(9)
             if cosines.max() >= self.threshold:
