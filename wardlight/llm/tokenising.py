@@ -5,6 +5,7 @@ own, a worker asks it once per distinct word and remembers the answer, which is
 """
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -32,11 +33,12 @@ WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-# Latin letters and then punctuation: the split parts the two, so "Word," needs no entry beside "word" and ",".
-_PUNCTUATION = ".,;:!?"
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]*$"
+WORD_END = "</w>"
+# The split parts Latin letters from punctuation after them, so "Word," needs no entry beside "word" and ",".
+_LETTERS, _PUNCTUATION = "[A-Za-zÀ-ÖØ-öø-ÿ]+", ".,;:!?"
 # A worker starts its memory afresh when it exceeds so many bytes.
-_MOST_REMEMBERED_BYTES = 2**25
+_MOST_REMEMBERED_BYTES = 2**26
+_WORDS_PER_LINE = 64
 _TEXT_BYTES_AT_ONCE = 2**23
 
 
@@ -48,6 +50,7 @@ def treats_words_apart(definition: str) -> bool:
         (settings["normalizer"] or {}).get("normalizers") == WORD_NORMALIZERS
         and (settings["pre_tokenizer"] or {}).get("pretokenizers", [None])[0] == WORD_SPLIT
         and all(step["type"] == "ByteLevel" for step in settings["pre_tokenizer"]["pretokenizers"][1:])
+        and settings["model"].get("end_of_word_suffix") == WORD_END
         and not settings["model"].get("dropout")
         and all("<" in token and token.split() == [token] for token in added)
     )
@@ -65,62 +68,95 @@ def tokenise(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
     ``definition`` is the content of a tokenizer file. No special tokens are added, and any truncation
     or padding that it sets is turned off. An empty or null text has the end id alone.
     """
-    dtype, is_wordwise = id_type(definition, end_id), treats_words_apart(definition)
-    # A worker keeps a broadcast value from task to task, and with it what it adds to this dictionary.
+    dtype = id_type(definition, end_id)
+    encoder_class = WordwiseEncoder if treats_words_apart(definition) else Encoder
+    # A worker keeps a broadcast value from task to task, and with it the encoder that it adds to this dictionary.
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = shared.value
-        if "tokenizer" not in memory:
-            memory["tokenizer"] = Tokenizer.from_str(memory["definition"])
-            memory["tokenizer"].no_truncation()
-            memory["tokenizer"].no_padding()
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = encoder_class(shared.value["definition"], dtype)
         for batch in small_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-            texts = batch["text"].cast(pa.string())
-            encoded = _encode_by_word(texts, memory) if is_wordwise else _ask(memory["tokenizer"], texts)
+            encoded = shared.value["encoder"].encode(batch["text"].cast(pa.string()))
             n_tokens = pc.list_value_length(encoded).to_numpy().astype(np.int64) + 1
-            ids = np.insert(encoded.flatten().to_numpy().astype(dtype), np.cumsum(n_tokens - 1), end_id)
+            ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(n_tokens - 1), end_id)
             columns = [batch["doc_id"], batch["row_key"], n_tokens, split_bytes(ids, offsets(n_tokens))]
             yield pa.record_batch(columns, ["doc_id", "row_key", "n_tokens", "ids"])
+            pa.default_memory_pool().release_unused()
 
     return keyed_texts(documents).mapInArrow(encode, "doc_id bigint, row_key string, n_tokens bigint, ids binary")
 
 
-def _ask(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Have the library encode texts, a few at a time, because its results take far more memory than the ids."""
-    lengths, parts = [], [np.zeros(0, np.uint32)]
-    for batch in small_batches([pa.record_batch({"text": texts})], "text", 2**16):
-        encodings = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
-        id_lists = [encoding.ids for encoding in encodings]
-        lengths.extend(map(len, id_lists))
-        parts.append(np.fromiter(chain.from_iterable(id_lists), np.uint32))
-    return pa.ListArray.from_arrays(offsets(lengths), np.concatenate(parts))
-
-
-def _encode_by_word(texts: pa.Array, memory: dict) -> pa.ListArray:
-    words = pc.ascii_split_whitespace(texts)
-    numbered = words.flatten().dictionary_encode()
-    distinct = numbered.dictionary
-
-    is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
-    stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(distinct, _PUNCTUATION)), distinct)
-    endings = pc.if_else(is_plain, pc.replace_substring_regex(distinct, f"^[^{_PUNCTUATION}]+", ""), "")
-    in_turn = np.arange(2 * len(distinct)).reshape(2, -1).T.ravel()
-    part_ids = _recall(pa.concat_arrays([stems, endings]), memory).take(in_turn)
-
-    word_ids = _merge(part_ids, np.full(len(distinct), 2))
-    return _merge(word_ids.take(numbered.indices), pc.list_value_length(words).to_numpy())
-
-
-def _recall(words: pa.Array, memory: dict) -> pa.ListArray:
-    """Give the ids of words, asking the tokenizer only for those that this worker hasn't met."""
-    known, ids = memory.get("words") or (words[:0], _ask(memory["tokenizer"], words[:0]))
-    # Values are numbered in the order in which they first occur, so the known words keep their places.
-    numbered = pa.concat_arrays([known, words]).dictionary_encode()
-    ids = pa.concat_arrays([ids, _ask(memory["tokenizer"], numbered.dictionary[len(known) :])])
-    has_room = numbered.dictionary.nbytes + ids.nbytes <= _MOST_REMEMBERED_BYTES
-    memory["words"] = (numbered.dictionary, ids) if has_room else None
-    return ids.take(numbered.indices[len(known) :])
+class Encoder:
+    """Has the library encode whole texts, which suits any tokenizer."""
+
+    def __init__(self, definition: str, dtype: np.dtype) -> None:
+        # Spark gives a task one core, so the library's threads would only take time from other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Give each text's ids. The library's results are far larger than these, so it gets few texts at a time."""
+        lengths, parts = [], [np.zeros(0, self.dtype)]
+        for batch in small_batches([pa.record_batch({"text": texts})], "text", 2**15):
+            encodings = self.tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
+            id_lists = [encoding.ids for encoding in encodings]
+            lengths.extend(map(len, id_lists))
+            parts.append(np.fromiter(chain.from_iterable(id_lists), self.dtype))
+        return pa.ListArray.from_arrays(offsets(lengths), np.concatenate(parts))
+
+
+class WordwiseEncoder(Encoder):
+    """Has the library encode only the words that it hasn't met, for a tokenizer that ``treats_words_apart``."""
+
+    def __init__(self, definition: str, dtype: np.dtype) -> None:
+        super().__init__(definition, dtype)
+        self._word_ends = [number for token, number in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]
+        self._known: list[tuple[pa.Array, pa.ListArray]] = []
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary
+
+        is_plain = pc.match_substring_regex(distinct, f"^{_LETTERS}[{_PUNCTUATION}]?$")
+        trimmed = pc.ascii_rtrim(distinct, _PUNCTUATION)
+        stems = pc.if_else(is_plain, pc.ascii_lower(trimmed), distinct)
+        endings = pc.if_else(pc.and_(is_plain, pc.not_equal(trimmed, distinct)), pc.utf8_slice_codeunits(distinct, -1), "")
+        in_turn = np.arange(2 * len(distinct)).reshape(2, -1).T.ravel()
+        part_ids = self._recall(pa.concat_arrays([stems, endings]).dictionary_encode().take(in_turn))
+
+        word_ids = _merge(part_ids, np.full(len(distinct), 2))
+        return _merge(word_ids.take(numbered.indices), pc.list_value_length(words).to_numpy())
+
+    def _recall(self, words: pa.DictionaryArray) -> pa.ListArray:
+        if sum(known.nbytes + ids.nbytes for known, ids in self._known) > _MOST_REMEMBERED_BYTES:
+            self._known.clear()
+        wanted, is_new = words.dictionary, np.ones(len(words.dictionary), bool)
+        places, found = [], []
+        for known, ids in self._known:
+            hits = pc.index_in(known, wanted)
+            places.append(hits.drop_null().to_numpy())
+            found.append(ids.filter(hits.is_valid()))
+            is_new[places[-1]] = False
+
+        new_places = np.flatnonzero(is_new)
+        is_letters = pc.match_substring_regex(wanted.take(new_places), f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        for chosen, encode in ((new_places[is_letters], self._encode_letters), (new_places[~is_letters], super().encode)):
+            places.append(chosen)
+            found.append(encode(wanted.take(chosen)))
+            self._known.append((wanted.take(chosen), found[-1]))
+        self._known = [tuple(map(pa.concat_arrays, zip(*self._known)))]
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate(places))[words.indices])
+
+    def _encode_letters(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of nothing but letters many to a line, which is faster. Each has exactly one closing token."""
+        lines = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_LINE), len(words)], words)
+        ids = super().encode(pc.binary_join(lines, " ")).values
+        ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
+        return pa.ListArray.from_arrays(np.r_[0, ends], ids) if len(ends) == len(words) else super().encode(words)
 
 
 def _merge(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
