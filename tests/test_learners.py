@@ -4,11 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import deliver, deliver_model, encounter, message, pair_auc, run_sql, tuples, vectors
 from wardlight.fields import FEATURES, MODEL_NAMES
 from wardlight.learning import boosting
-from wardlight.learning.candidates import DEPTHWISE, LEAFWISE
+from wardlight.learning.candidates import CANDIDATES, DEPTHWISE, LEAFWISE
+from wardlight.learning.features import with_split
+from wardlight.learning.retraining import train_one
 from wardlight.learning.store import TrainingStore
 from wardlight.plans import inputs, models, streams, training
 from wardlight.plans.training_sql import TRAINING_MATRIX
@@ -100,23 +103,79 @@ def depth_of(splits):
     return max(depths)
 
 
-def test_one_boosted_stump_is_the_best_of_all_splits(spark, monkeypatch):
-    chance = np.random.default_rng(6)
-    points = np.c_[chance.integers(9, size=(600, 2)), chance.choice(3, size=600, p=[0.1, 0.8, 0.1])] * 1.0
-    labels = chance.random(600) < 0.2 + 0.6 * (points[:, 2] == 2)
-    # Five tasks with a fan-in of two take the way through intermediate sums.
-    monkeypatch.setattr(boosting, "_FAN_IN", 2)
-    settings = replace(DEPTHWISE, n_trees=1, most_depth=1, feature_share=1.0, row_share=1.0)
-    model = boosted(spark, settings, points, labels, n_tasks=5)
+def plain_booster(settings, points, labels, base):
+    """Boost in memory, one split after another, trying every value of every feature. Return the probabilities."""
+    log_odds = np.full(len(labels), base)
+    for _ in range(settings.n_trees):
+        predicted = 1 / (1 + np.exp(-log_odds))
+        gradient, hessian = predicted - labels, predicted * (1 - predicted)
 
-    start = 1 / (1 + np.exp(-model.base))
+        def score(rows):
+            return gradient[rows].sum() ** 2 / (hessian[rows].sum() + 1)
 
-    def sums(feature, cut):
-        sides = (labels[points[:, feature] <= cut], labels[points[:, feature] > cut])
-        return [((side - start).sum(), len(side) * start * (1 - start) + 1) for side in sides]
+        def leaf(rows, depth):
+            offers = [(0, None, None)]
+            for column in points.T if depth < settings.most_depth else ():
+                for cut in np.unique(column[rows]):
+                    lower, upper = rows[column[rows] <= cut], rows[column[rows] > cut]
+                    if min(hessian[lower].sum(), hessian[upper].sum()) >= 1:
+                        offers.append((score(lower) + score(upper) - score(rows), lower, upper))
+            return *max(offers, key=lambda offer: offer[0]), rows, depth
 
-    best = max(np.ndindex(3, 9), key=lambda split: sum(pull**2 / weight for pull, weight in sums(*split)))
-    assert model.trees == [([(0, *best)], pytest.approx([0.1 * g / h for g, h in sums(*best)], rel=1e-4))]
+        leaves = [leaf(np.arange(len(labels)), 0)]
+        while len(leaves) < settings.most_leaves and leaves[-1][0] > 1e-6:
+            _, lower, upper, _, depth = leaves.pop()
+            leaves = sorted([*leaves, leaf(lower, depth + 1), leaf(upper, depth + 1)], key=lambda each: each[0])
+        for *_, rows, _ in leaves:
+            log_odds[rows] -= 0.1 * gradient[rows].sum() / (hessian[rows].sum() + 1)
+    return 1 / (1 + np.exp(-log_odds))
+
+
+@pytest.mark.parametrize("n_tasks", [1, 4])
+@pytest.mark.parametrize("settings", [LEAFWISE, DEPTHWISE], ids=["leafwise", "depthwise"])
+def test_ten_trees_equal_those_of_a_plain_sequential_booster(spark, monkeypatch, settings, n_tasks):
+    monkeypatch.setattr(boosting, "LEAST_ROWS_PER_TASK", 100)
+    chance = np.random.default_rng(6)
+    points = np.c_[chance.integers(12, size=(2000, 3)), chance.choice(3, size=2000, p=[0.1, 0.8, 0.1])] * 1.0
+    labels = chance.random(2000) < 0.1 + 0.5 * (points[:, 3] == 2) + 0.3 * (points[:, 0] > points[:, 1])
+    unsampled = replace(settings, n_trees=10, feature_share=1.0, row_share=1.0)
+    model = boosted(spark, unsampled, points, labels, n_tasks)
+    assert predictions(spark, model, points) == pytest.approx(plain_booster(unsampled, points, labels, model.base))
+
+
+def test_sampled_trees_do_not_depend_on_the_partitions(spark, monkeypatch):
+    # Five tasks with a fan-in of two take the way through intermediate sums.
+    monkeypatch.setattr(boosting, "_FAN_IN", 2)
+    monkeypatch.setattr(boosting, "LEAST_ROWS_PER_TASK", 100)
+    points = np.random.default_rng(8).normal(size=(1500, 5))
+    settings = replace(DEPTHWISE, n_trees=2, most_depth=3)
+    one, five = (boosted(spark, settings, points, points.sum(axis=1) > 1, n_tasks) for n_tasks in (1, 5))
+    assert one == five
+
+
+def test_a_rare_category_between_others_can_be_split_off(spark):
+    codes = np.random.default_rng(9).choice([0.0, 1.0, 3.0, 4.0], size=100_000, p=[0.03, 0.9, 0.05, 0.02])
+    codes[:30] = 2
+    labels = (codes == 2) | (np.arange(100_000) % 8 == 0)
+    model = boosted(spark, replace(DEPTHWISE, n_trees=30), codes[:, None], labels)
+    below, rare, above = predictions(spark, model, np.array([[1.0], [2.0], [3.0]]))
+    assert rare > 0.5 and max(below, above) < 0.2
+
+
+def test_values_that_fit_keep_their_own_bins_and_others_are_cut_at_quantiles(spark):
+    many, few = np.r_[np.arange(2560.0), np.full(5000, 99.0)], np.r_[np.arange(256.0), np.zeros(7304)]
+    of_many, of_few = boosting.find_bins(vectors(spark, np.c_[many, few]), len(many)).edges
+    assert of_few == list(range(256))
+    assert of_many[-1] == 2559 and len(of_many) > 250 and max(np.diff(of_many)) <= 20
+
+
+def test_test_labels_never_influence_the_model(spark, tiny, work):
+    prepared, store = inputs.prepared_history(spark, tiny), TrainingStore(spark, work)
+    flipped = with_split(prepared, "row_no").withColumn("readmitted", F.expr("readmitted ^ int(is_test)"))
+    first, second = (
+        by_row(train_one(rows, CANDIDATES["leafwise_boosting"], store).toArrow()) for rows in (prepared, flipped)
+    )
+    assert (first.readmitted != second.readmitted).equals(first.is_test) and first.proba_1.equals(second.proba_1)
 
 
 @pytest.mark.parametrize("settings", [LEAFWISE, DEPTHWISE], ids=["leafwise", "depthwise"])

@@ -1,44 +1,53 @@
 """Gradient-boosted trees on the log loss (Friedman, 2001), from histograms summed across the cluster.
 
-Spark ML's boosting can't limit a tree by its leaves, sample features per tree or wait out a stall,
-and it passes over the rows once per level of every tree: 600 times for 100 trees of depth 6.
+Spark ML's boosting can't limit a tree by its leaves, sample features per tree or wait out a stall.
 
-Here trees grow in a wave. Every pass starts a few trees and takes each growing one a step further,
-fitted to what all trees before it, as they stand, leave unexplained. Leaf values are renewed in
-every pass until a tree and all before it are complete. That takes about 30 passes.
-
-Rows stay on the executors, as one byte per feature. Only histograms of a fixed size travel.
+Trees are fitted strictly one after another, with one pass over the rows for each level of each.
+Rows stay on the executors, as one byte per feature, and only histograms of a fixed size travel.
+The model doesn't depend on how the rows are partitioned.
 """
 
 import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import batched, takewhile
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import ship_with_tasks, to_matrix
-from wardlight.learning import saplings
-from wardlight.learning.saplings import Bins, Block, Boosting, Sapling, Split, Tree, leaves_of, probability
+from wardlight.functions.literals import literals
+from wardlight.learning import histogram_trees
+from wardlight.learning.histogram_trees import (
+    N_BINS,
+    Bins,
+    Block,
+    Boosting,
+    Request,
+    Split,
+    Tree,
+    fit_trees,
+    leaves_of,
+    probability,
+)
+from wardlight.operators.ordering import running_totals, slice_in_order
 from wardlight.session import materialise
 from wardlight.sources.files import Folder
 
-ship_with_tasks(saplings.__name__, __name__)
+ship_with_tasks(histogram_trees.__name__, __name__)
 
-# Bin edges need not be exact, so a sample of about this size places them, as in Spark ML's trees.
-_ROWS_FOR_EDGES = 10_000
-_BATCHES_PER_BLOCK = 3
+# A pass over so many rows, some 12 MB, takes about as long as starting a task, so no task gets fewer.
+LEAST_ROWS_PER_TASK = 250_000
+_BATCHES_PER_BLOCK = 8
 # After so many trees the rows' log odds are stored, instead of being recomputed in every pass.
-_TREES_PER_CHECKPOINT = 35
+_TREES_PER_CHECKPOINT = 4
 # No process adds up the histograms of more than about this many tasks.
 _FAN_IN = 16
 
-_BLOCK = "columns binary, labels binary, log_odds binary, seed array<bigint>"
+_BLOCK = "columns binary, labels binary, lots binary, log_odds binary, n_trees bigint"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,9 +88,13 @@ def boost(settings: Boosting, train: DataFrame) -> BoostedTrees:
     if not n_rows:
         raise ValueError("there are no rows to train on")
     base = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
-    sample = train.select("vector").sample(fraction=min(1.0, _ROWS_FOR_EDGES / n_rows), seed=settings.seed)
-    bins = Bins(to_matrix(sample.toArrow()["vector"]).T)
-    trees = _grow_trees(settings, bins, materialise(_blocks(train, bins, base, settings.seed)))
+    bins = find_bins(train, n_rows)
+    n_tasks = min(train.rdd.getNumPartitions(), math.ceil(n_rows / LEAST_ROWS_PER_TASK))
+    blocks = materialise(_blocks(train.coalesce(n_tasks), bins, base))
+    if n_tasks > 1:
+        trees = fit_trees(settings, bins, _DistributedTally(blocks, n_tasks, bins))
+    else:
+        trees = _fit_beside_blocks(settings, bins, blocks)
 
     def with_edges(splits: Sequence[Split]) -> list[Split]:
         return [(leaf, feature, bins.edges[feature][cut]) for leaf, feature, cut in splits]
@@ -89,103 +102,93 @@ def boost(settings: Boosting, train: DataFrame) -> BoostedTrees:
     return BoostedTrees(base, [(with_edges(splits), values) for splits, values in trees])
 
 
-def _grow_trees(settings: Boosting, bins: Bins, blocks: DataFrame) -> list[Tree]:
-    chance = np.random.default_rng(settings.seed)
-    waiting = [Sapling(settings, bins, chance) for _ in range(settings.n_trees)]
-    n_tasks = blocks.rdd.getNumPartitions()
-    # The blocks' log odds include the first ``n_stored`` trees.
-    growing, trees, losses, n_stored = [], [], [], 0
-    while waiting or growing:
-        if len(trees) - n_stored >= _TREES_PER_CHECKPOINT:
-            blocks, n_stored = materialise(_with_trees(blocks, bins, trees[n_stored : len(losses)])), len(losses)
-        growing, waiting = growing + waiting[: settings.trees_per_pass], waiting[settings.trees_per_pass :]
-        recent_losses, *sums = _pass_over(blocks, n_tasks, bins, trees[n_stored:], growing)
-
-        losses[n_stored:] = recent_losses.real
-        if n_useful := _trees_before_stall(losses, settings.patience):
-            return trees[:n_useful]
-        complete = list(takewhile(lambda sapling: not sapling.fresh, growing))
-        for sapling, its_sums in zip(growing, sums):
-            sapling.grow(its_sums)
-        trees += [(sapling.splits, sapling.values) for sapling in complete]
-        growing = growing[len(complete) :]
-    return trees
-
-
-def _trees_before_stall(losses: Sequence[float], patience: int | None) -> int | None:
-    """Count the trees up to the lowest loss, once ``patience`` more have failed to lower it."""
-    best = 0
-    for place, loss in enumerate(losses):
-        best = place if loss < losses[best] else best
-        if place - best == patience:
-            return best + 1
-    return None
-
-
-def _blocks(train: DataFrame, bins: Bins, base: float, seed: int) -> DataFrame:
+def find_bins(train: DataFrame, n_rows: int) -> Bins:
+    """Give every value of a feature its own bin if they fit, and else cut at the exact quantiles of all rows.
+
+    In the quantiles no value weighs more than one bin's share, which leaves the other bins to rarer values.
+    """
+    values = train.selectExpr("posexplode(vector) AS (feature, value)").groupBy("feature", "value").count()
+    weighted = values.selectExpr("feature", "value", "1 AS one", f"least(count, {n_rows // N_BINS + 1}) AS weight")
+    sliced = materialise(slice_in_order(weighted, ["feature", "value"]))
+    _, n_values, weights = zip(*sorted(sliced.groupBy("feature").agg(F.count("*"), F.sum("weight")).collect()))
+
+    ranked = running_totals(sliced, ["feature"], ["value"], sums={"rank": "one", "weight_so_far": "weight"})
+    quantile = f"(weight_so_far - 1) * {N_BINS} div array({literals(weights)})[feature]"
+    bin_no = F.expr(f"IF(array({literals(n_values)})[feature] <= {N_BINS}, rank, {quantile})")
+    edges = [[] for _ in n_values]
+    for feature, _, edge in sorted(ranked.groupBy("feature", bin_no).agg(F.max("value")).collect()):
+        edges[feature].append(edge)
+    return Bins(edges)
+
+
+def _blocks(train: DataFrame, bins: Bins, base: float) -> DataFrame:
     """Bin the rows and pack them into blocks, which cost next to nothing to hand to Python in each pass."""
 
     def pack(batches: Batches) -> Batches:
-        for block_no, some in enumerate(batched(batches, _BATCHES_PER_BLOCK)):
+        for some in batched(batches, _BATCHES_PER_BLOCK):
             rows = pa.Table.from_batches(some)
             block = {
                 "columns": bins.of(to_matrix(rows["vector"]).T).tobytes(),
                 "labels": rows["readmitted"].to_numpy().astype(np.uint8).tobytes(),
-                "log_odds": np.full(len(rows), base, dtype=np.float32).tobytes(),
-                "seed": [seed, TaskContext.get().partitionId(), block_no],
+                "lots": rows["lot"].to_numpy().astype(np.uint32).tobytes(),
+                "log_odds": np.full(len(rows), base).tobytes(),
+                "n_trees": 0,
             }
             yield pa.RecordBatch.from_pylist([block])
 
-    return train.select("vector", "readmitted").mapInArrow(pack, _BLOCK)
+    return train.selectExpr("vector", "readmitted", "xxhash64(*) AS lot").mapInArrow(pack, _BLOCK)
 
 
 def _each_block(batches: Batches) -> Iterator[dict]:
     return (block for batch in batches for block in batch.to_pylist())
 
 
-def _with_trees(blocks: DataFrame, bins: Bins, trees: Sequence[Tree]) -> DataFrame:
-    def add(batches: Batches) -> Batches:
-        for stored in _each_block(batches):
-            block = Block(bins, **stored)
-            for tree in trees:
-                block.add(tree)
-            yield pa.RecordBatch.from_pylist([stored | {"log_odds": block.log_odds.tobytes()}])
+class _DistributedTally:
+    """Answers each request with a Spark job over all blocks."""
 
-    return blocks.mapInArrow(add, _BLOCK)
+    def __init__(self, blocks: DataFrame, n_tasks: int, bins: Bins) -> None:
+        self._blocks, self._n_tasks, self._bins, self._n_stored = blocks, n_tasks, bins, 0
 
+    def __call__(self, request: Request) -> np.ndarray:
+        bins, n_tasks = self._bins, self._n_tasks
+        if len(request.trees) - self._n_stored >= _TREES_PER_CHECKPOINT:
+            self._blocks, self._n_stored = materialise(_with_trees(self._blocks, request.trees)), len(request.trees)
 
-def _pass_over(
-    blocks: DataFrame, n_tasks: int, bins: Bins, trees: Sequence[Tree], growing: Sequence[Sapling]
-) -> list[np.ndarray]:
-    """Sum, over all rows, the loss after each of the complete ``trees`` and what each growing one measures."""
+        def tally(batches: Batches) -> Batches:
+            return _as_one_row(Block(**stored).tally(bins, request) for stored in _each_block(batches))
 
-    def tally(stored: dict) -> list[np.ndarray]:
-        block = Block(bins, **stored)
-        losses = [block.add(tree) for tree in trees]
-        return [np.array(sums, dtype=complex) for sums in (losses, *(each.measure(block) for each in growing))]
+        sums = self._blocks.mapInArrow(tally, "sums binary")
+        while n_tasks > _FAN_IN:
+            n_tasks = math.ceil(n_tasks / _FAN_IN)
+            sums = sums.repartition(n_tasks).mapInArrow(lambda parts: _as_one_row(_each_sums(parts)), "sums binary")
+        return sum(_each_sums(sums.toArrow().to_batches()))
 
-    schema = "sums array<binary>"
-    sums = blocks.mapInArrow(lambda batches: _as_one_row(map(tally, _each_block(batches))), schema)
-    while n_tasks > _FAN_IN:
-        n_tasks = math.ceil(n_tasks / _FAN_IN)
-        sums = sums.repartition(n_tasks).mapInArrow(lambda batches: _as_one_row(_each_sums(batches)), schema)
-    return _total(_each_sums(sums.toArrow().to_batches()))
 
+def _fit_beside_blocks(settings: Boosting, bins: Bins, blocks: DataFrame) -> list[Tree]:
+    """Fit the same trees in the only task that has rows, which saves starting it a thousand times."""
 
-def _total(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Add lists of arrays up, place by place."""
-    totals = []
-    for arrays in parts:
-        totals = list(map(np.add, totals, arrays) if totals else map(np.copy, arrays))
-    return totals
+    def fit(batches: Batches) -> Batches:
+        own = [Block(**stored) for stored in _each_block(batches)]
+        trees = fit_trees(settings, bins, lambda request: sum(block.tally(bins, request) for block in own))
+        yield pa.record_batch({"trees": [json.dumps(trees)]})
+
+    return json.loads(blocks.mapInArrow(fit, "trees string").collect()[0].trees)
+
+
+def _with_trees(blocks: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    def add(batches: Batches) -> Batches:
+        for stored in _each_block(batches):
+            block = Block(**stored)
+            block.catch_up(trees)
+            yield pa.RecordBatch.from_pylist([stored | {"log_odds": block.log_odds.tobytes(), "n_trees": len(trees)}])
+
+    return blocks.mapInArrow(add, _BLOCK)
 
 
-def _as_one_row(parts: Iterable[Sequence[np.ndarray]]) -> Batches:
-    if totals := _total(parts):
-        yield pa.record_batch({"sums": [[total.tobytes() for total in totals]]})
+def _as_one_row(parts: Iterable[np.ndarray]) -> Batches:
+    if np.ndim(total := sum(parts)):
+        yield pa.record_batch({"sums": [total.tobytes()]})
 
 
-def _each_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    for batch in batches:
-        for totals in batch["sums"]:
-            yield [np.frombuffer(total.as_buffer(), dtype=complex) for total in totals]
+def _each_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(sums.as_buffer(), dtype=complex) for batch in batches for sums in batch["sums"])

@@ -1,6 +1,7 @@
 """The five candidate classifiers with their settings."""
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -19,14 +20,14 @@ from pyspark.sql import DataFrame
 
 from wardlight.functions.literals import literal
 from wardlight.learning.boosting import BoostedTrees, boost
-from wardlight.learning.saplings import Boosting
+from wardlight.learning.histogram_trees import Boosting
 from wardlight.sources.files import Folder
 
 SEED = 42
 
 _boosting = partial(Boosting, n_trees=100, learning_rate=0.1, row_share=0.8, seed=SEED)
-LEAFWISE = _boosting(most_leaves=31, most_depth=30, splits_per_pass=4, feature_share=0.9, patience=10)
-DEPTHWISE = _boosting(most_leaves=64, most_depth=6, splits_per_pass=32, feature_share=0.8)
+LEAFWISE = _boosting(most_leaves=31, most_depth=30, feature_share=0.9, patience=10)
+DEPTHWISE = _boosting(most_leaves=64, most_depth=6, feature_share=0.8)
 
 
 class Fitted(Protocol):
@@ -101,7 +102,11 @@ class Logistic:
 
         Spark averages the loss and standardises by the sample deviation; the penalty makes up for both.
         """
-        n = max(train.count(), 1)
+        n, n_positive, n_features = train.selectExpr("count(*)", "sum(readmitted)", "max(size(vector))").first()
+        if not n:
+            raise ValueError("there are no rows to train on")
+        if not n_features:
+            return cls([], math.log(n_positive / (n - n_positive)))
         penalty = (n - 1) / (inverse_penalty * n * n)
         regression = LogisticRegression(family="binomial", maxIter=500, regParam=penalty, tol=1e-15)
         model = _fit_with_spark_ml(regression, train)
