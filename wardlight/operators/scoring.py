@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.fields import CATEGORICAL_FEATURES, FEATURES
-from wardlight.functions.literals import literal, lookup
+from wardlight.functions.literals import constant, literal, lookup
 from wardlight.sources.tables import collect_bounded, read_table
 
 # A readmission is predicted when its probability is strictly above this.
@@ -17,8 +17,8 @@ DECISION_THRESHOLD = 0.5
 # The prediction and both probabilities of a row that could not be scored.
 FAILED = -1
 
-# A forest becomes part of the query plan, so its size is checked.
-MAX_FOREST_NODES = 50_000
+# A forest of up to so many nodes is compiled into branches. A larger one is walked through arrays.
+MOST_COMPILED_NODES = 4_000
 
 
 class Model(Protocol):
@@ -63,7 +63,7 @@ class Forest:
         if set(categories) != set(CATEGORICAL_FEATURES):
             raise ValueError("the encoder must list every categorical feature once")
 
-        rows = collect_bounded(nodes, MAX_FOREST_NODES, "model nodes")
+        rows = nodes.collect()
         by_number = {(row.tree_no, row.node_no): row for row in rows}
         splits = [row for row in rows if not row.is_leaf]
         needed = {(row.tree_no, 2 * row.node_no + side) for row in splits for side in (0, 1)}
@@ -80,22 +80,58 @@ class Forest:
             for feature, listed in self.categories.items()
         }
         encoded = cleaned.selectExpr("*", *(f"{code} AS {name}" for name, code in codes.items()))
-        trees = [self._subtree(*key) for key in sorted(self.nodes) if key[1] == 1]
+        roots = [key for key in sorted(self.nodes) if key[1] == 1]
+        if len(self.nodes) > MOST_COMPILED_NODES:
+            values = (f"double({self._column(feature)})" for feature in FEATURES)
+            vectors = encoded.selectExpr(*cleaned.columns, f"array({', '.join(values)}) AS _vector")
+            mean = F.when(F.forall("_vector", F.isnotnull), self._sum_of_leaves(roots, F.col("_vector")) / len(roots))
+            return with_decision(vectors.withColumn("_mean", mean), cleaned.columns, "_mean")
+
+        trees = [self._subtree(*root) for root in roots]
         # The lambda keeps this projection out of whole-stage code generation, which would put all
         # trees into one method too large for the JIT compiler. They get small methods instead.
         is_listed = f"forall(array({', '.join(codes)}), code -> code IS NOT NULL)"
-        probability = f"IF({is_listed}, ({' + '.join(trees)}) / {len(trees)}, NULL)"
+        probability = f"IF({is_listed}, {_sum(trees)} / {len(trees)}, NULL)"
         return with_decision(encoded, cleaned.columns, probability)
 
+    def _column(self, feature: str) -> str:
+        return f"_{feature}" if feature in self.categories else feature
+
+    def _sum_of_leaves(self, roots: Sequence[tuple[int, int]], vector: Column) -> Column:
+        """Walk every tree level by level through flat arrays, so that the expression doesn't grow with the forest."""
+        keys, first_children, features, numbers = list(roots), [], [], []
+        for tree_no, node_no in keys:
+            node = self.nodes[tree_no, node_no]
+            first_children.append(0 if node.is_leaf else len(keys))
+            features.append(0 if node.is_leaf else FEATURES.index(node.feature))
+            numbers.append(node.leaf_proba if node.is_leaf else node.threshold)
+            if not node.is_leaf:
+                keys += [(tree_no, 2 * node_no), (tree_no, 2 * node_no + 1)]
+        first_child, feature = constant(first_children, "array<int>"), constant(features, "array<int>")
+        number = constant(numbers, "array<double>")
+        levels = F.array_repeat(F.lit(0), max(node_no for _, node_no in keys).bit_length() - 1)
+
+        def descend(place: Column, _: Column) -> Column:
+            side = (vector[feature[place]] > number[place]).cast("int")
+            return F.when(first_child[place] > 0, first_child[place] + side).otherwise(place)
+
+        places = F.sequence(F.lit(0), F.lit(len(roots) - 1))
+        return F.aggregate(places, F.lit(0.0), lambda total, root: total + number[F.aggregate(levels, root, descend)])
+
     def _subtree(self, tree_no: int, node_no: int) -> str:
         node = self.nodes[tree_no, node_no]
         if node.is_leaf:
             return literal(node.leaf_proba)
-        value = f"_{node.feature}" if node.feature in self.categories else node.feature
         left, right = (self._subtree(tree_no, 2 * node_no + side) for side in (0, 1))
         # All values are integers, so a whole threshold decides the same and needs no cast.
         threshold = math.floor(node.threshold) if abs(node.threshold) < 2**31 else node.threshold
-        return f"CASE WHEN {value} <= {literal(threshold)} THEN {left} ELSE {right} END"
+        return f"CASE WHEN {self._column(node.feature)} <= {literal(threshold)} THEN {left} ELSE {right} END"
+
+
+def _sum(terms: Sequence[str]) -> str:
+    """Add terms up in pairs, which keeps the expression shallow however many there are."""
+    half = len(terms) // 2
+    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]
 
 
 def compare_with_stored(scored: DataFrame, model: Model) -> DataFrame:
