@@ -1,27 +1,61 @@
-"""Strict parsing of a text that must be exactly one JSON value."""
+"""Strict parsing of a text that must be exactly one JSON object."""
+
+import secrets
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+# A name that no sender can know, and so can't forge.
+MARK = f"m{secrets.token_hex(8)}"
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN"
 
-def with_json(rows: DataFrame, name: str, text: str, value_type: str, *, allow_nan: bool) -> DataFrame:
+
+def with_json(rows: DataFrame, name: str, text: str, fields: Mapping[str, str] | None, allow_nan: bool) -> DataFrame:
     """Add the parsed ``text`` as column ``name``, and ``<name>_faulty`` for whether anything was wrong.
 
-    The value is null unless the text is one JSON value of the given type. In a struct, a field of
-    the wrong type only makes that field null.
+    The value is null unless the text is one JSON object. It is a struct of the ``fields``, given with
+    their types, in which a field of the wrong type is null; or without them a map of texts.
 
-    ``from_json`` stops after the first value and accepts whatever follows, so the text is parsed
-    inside an envelope that has to close properly. The result passes through a generator because
-    Catalyst would otherwise repeat the parse in every later filter.
+    ``from_json`` stops after the first value and accepts whatever follows. So the text is parsed in an
+    array, in which it must be followed at once by an object with the ``MARK``. The result passes through
+    a generator because Catalyst would otherwise repeat the parse in every later filter.
     """
-    envelope = f"""concat('{{"_values":[', {text}, '],"_closed":true}}')"""
-    schema = f"_values array<{value_type}>, _closed boolean, _fault string"
+    members = ", ".join(f"`{member}` {kind}" for member, kind in {**(fields or {}), MARK: "string"}.items())
+    value_type = "map<string, string>" if fields is None else f"struct<{members}>"
+    envelope = f"""concat('{{"{MARK}":[', {text}, ',{{"{MARK}":""}}]}}')"""
     options = (
         "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_fault', "
         f"'allowNonNumericNumbers', '{allow_nan}')"
     )
-    opened = rows.selectExpr("*", f"inline_outer(array(from_json({envelope}, '{schema}', {options})))")
-    return opened.selectExpr(
-        "* EXCEPT (_values, _closed, _fault)",
-        f"IF(_closed AND size(_values) = 1, get(_values, 0), NULL) AS {name}",
+    parsed = f"from_json({envelope}, '{MARK} array<{value_type}>, _fault string', {options})"
+    return rows.selectExpr("*", f"inline_outer(array({parsed})) AS (_values, _fault)").selectExpr(
+        "* EXCEPT (_values, _fault)",
+        f"IF(get(_values, 1)['{MARK}'] IS NOT NULL, get(_values, 0), NULL) AS {name}",
         f"_fault IS NOT NULL AS {name}_faulty",
     )
+
+
+def with_marked_numbers(text: str) -> str:
+    """Turn each number and NaN of a JSON text into a string of the ``MARK`` and its spelling, which parsing keeps.
+
+    The text is valid afterwards only if it was before.
+    """
+    up_to_number = rf'\G((?:[^"0-9N-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+    return f"""regexp_replace({text}, r'{up_to_number}', '$1"{MARK}$2"')"""
+
+
+def marked_number(value: str) -> str:
+    """Give the spelling of a parsed value that is a marked number, and else null."""
+    return f"IF(startswith({value}, '{MARK}'), substring({value}, {len(MARK) + 1}), NULL)"
+
+
+def unmarked(value: str) -> str:
+    """Put the numbers back into a parsed value, or into the JSON text of a nested one."""
+    return f"""regexp_replace({value}, '^{MARK}|"{MARK}([^"]*)"', '$1')"""
+
+
+def without_string_values(text: str) -> str:
+    """Replace each string of a JSON text that isn't a name by false, so that it can't pass for what it spells."""
+    return rf"""regexp_replace({text}, r'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}', '$1false')"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.fields import METRICS
-from wardlight.functions.json_text import with_json
+from wardlight.functions.json_text import with_json, without_string_values
 from wardlight.functions.literals import literals
 from wardlight.operators.ordering import keep_greatest
 
@@ -44,12 +44,19 @@ def _last_of_each_name(parsed: str) -> str:
 
 
 def _document_models(documents: DataFrame) -> DataFrame:
-    """Give a row per model, with its map of ``metrics``, for each body that is an object of objects."""
-    parsed = with_json(documents, "models", "body", "map<string, map<string, double>>", allow_nan=False)
+    """Give a row per model, with its map of ``metrics``, for each body that is an object of objects of numbers.
+
+    Of a repeated name only the last value counts, so values are checked once repeats are resolved.
+    """
+    parsed = with_json(documents, "models", without_string_values("body"), None, allow_nan=False)
+    members = "IF(startswith(text, '{'), from_json(text, 'map<string, string>'), NULL)"
+    has_numbers = "forall(map_values(members), text -> text IS NULL OR try_cast(text AS double) IS NOT NULL)"
+    readable = f"IF(NOT models_faulty AND forall(map_values(models), members -> {has_numbers}), models, NULL)"
     return (
-        parsed.where("NOT models_faulty AND forall(map_values(models), metrics -> metrics IS NOT NULL)")
-        .selectExpr(*documents.columns, f"explode({_last_of_each_name('models')}) AS (model_name, metrics)")
-        .withColumn("metrics", F.expr(_last_of_each_name("metrics")))
+        parsed.withColumn("models", F.expr(f"transform_values({_last_of_each_name('models')}, (_, text) -> {members})"))
+        .withColumn("models", F.expr(f"transform_values(models, (_, members) -> {_last_of_each_name('members')})"))
+        .selectExpr(*documents.columns, f"explode({readable}) AS (model_name, metrics)")
+        .withColumn("metrics", F.expr("transform_values(metrics, (_, text) -> double(text))"))
     )
 
 
@@ -83,6 +90,15 @@ def exposition(current: DataFrame) -> DataFrame:
     return current.selectExpr("site_id", "model_name", "gauge", f"{line} AS line")
 
 
+def exposition_text(current: DataFrame) -> DataFrame:
+    """Give the ``line`` of every gauge in order, each kind after the lines that tell its meaning and type."""
+    samples = exposition(current).select("gauge", "line")
+    meaning = "replace(substring(gauge, 7), '_', ' ')"
+    comments = f"array(concat('# HELP ', gauge, ' The ', {meaning}, ' of a model.'), concat('# TYPE ', gauge, ' gauge'))"
+    headings = samples.select("gauge").distinct().selectExpr("gauge", f"explode({comments}) AS line")
+    return headings.union(samples).orderBy("gauge", "line").select("line")
+
+
 def current_metrics(samples: DataFrame) -> DataFrame:
     """Give each site's models with the newest fresh value of every metric, and its quality band."""
 
