@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-# HotSpot compiles no method of more bytes than this.
-_LARGEST_COMPILED_METHOD = 8000
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,6 +19,9 @@ _SETTINGS = {
     # Otherwise every start of a stream compiles all its generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM compiles no larger method. Fused code for fifty columns is larger, and would run three
+    # times slower than the separate operators that Spark then falls back on.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -33,16 +32,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def expect_wide_rows(spark: SparkSession) -> None:
-    """Have Spark generate only methods that the JVM will compile, unless the session has its own limit.
-
-    The fused code for fifty columns is too large for that, and runs up to three times slower than
-    the separate operators that Spark then falls back on.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
-
-
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
