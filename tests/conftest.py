@@ -51,6 +51,7 @@ def many_partitions(spark, monkeypatch):
     monkeypatch.setattr("wardlight.operators.membership.MOST_BROADCAST_KEYS", 0)
     monkeypatch.setattr("wardlight.learning.oversampling.MOST_BROADCAST_PARENTS", 0)
     monkeypatch.setattr("wardlight.learning.features.MOST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("wardlight.operators.alerts.MOST_MOMENTS_PER_TASK", 10)
     with overridden(spark, large):
         yield
 

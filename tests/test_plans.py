@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of
+from wardlight.operators.evaluation import estimate_auc
 from wardlight.plans import feed, history, intake, ward
 from wardlight.session import overridden
 
@@ -48,3 +49,18 @@ def test_later_filters_do_not_repeat_the_parse(spark, tiny):
     parsed = intake.message_parse(spark, tiny)
     filtered = parsed.where("race = 'Asian' AND num_procedures > 1")
     assert plan_of(filtered).count("from_json(") == plan_of(parsed).count("from_json(")
+
+
+def test_the_last_30_days_are_a_filter_of_the_scan(spark, tiny):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(scored_at", plan_of(ward.readmissions_last_30_days(spark, tiny)))
+
+
+def test_only_crowded_models_are_ranked(spark):
+    proba = "IF(id % 3 = 0, 0.5 + id / 1e9, id / 300) AS proba_1"
+    scores = spark.range(300).selectExpr("id % 3 AS model", "int(id % 2) AS readmitted", proba)
+    tree = plan_of(estimate_auc(scores, ["model"])).split("\n\n")[0]
+    assert tree.index("LeftSemi") > max(tree.rindex("Window"), tree.rindex("HashAggregate"))
+
+
+def test_ordinary_patients_are_counted_with_one_shuffle(spark, tiny):
+    assert n_shuffles(plan_of(ward.alert_multi_readmit(spark, tiny))) <= 1

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from wardlight.fields import IDS
 from wardlight.functions.literals import literals
 from wardlight.functions.utc import DAY_MICROS, HOUR_MICROS, MINUTE_MICROS, hour_number
+from wardlight.operators.membership import KnownKeys
 from wardlight.operators.messages import parse_messages
 from wardlight.operators.ordering import SLICE, running_totals
 from wardlight.operators.panels import newest_scoring
+from wardlight.session import materialise
 
 HIGH_GLUCOSE_BANDS = (">200", ">300")
 URGENT_HOURS = 24
 # More than this many predicted readmissions within this many days put a patient on the watch list.
 TOLERATED_READMISSIONS = 3
 WATCHED_DAYS = 30
+# A patient with more readmissions than this in all is counted in slices, by many tasks.
+MOST_MOMENTS_PER_TASK = 2_000
 
 _IS_EMERGENCY = "admission_type_id = 1"
 _IS_CIRCULATORY = "diag_1 = 'circulatory'"
@@ -83,10 +87,29 @@ def readmission_moments(scored: DataFrame) -> DataFrame:
 def repeated_readmissions(moments: DataFrame) -> DataFrame:
     """Keep the distinct moments at which a patient had too many readmissions in the days up to them.
 
-    A sliding window would sort all of a patient's moments in one task. Seen from the future
-    towards the past, a readmission starts to count at its expiry and stops just after its own
-    moment, so a running sum over these two events gives the same count. That sum is split by
-    minute, so the calendar bounds both the moments in a slice and the slices of a patient.
+    A sliding window counts the moments of ordinary patients. Those of very frequent ones are swept.
+    """
+    moments = materialise(moments)
+    sizes = materialise(moments.groupBy("patient_nbr").count().where(f"count > {MOST_MOMENTS_PER_TASK}"))
+    frequent = KnownKeys.of(sizes, "patient_nbr")
+    if not frequent.n_rows:
+        return _slide(moments)
+    return _slide(frequent.keep_unknown(moments)).unionByName(_sweep(frequent.keep_known(moments)))
+
+
+def _slide(moments: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("patient_nbr").orderBy(F.unix_micros("scored_at"))
+    watched = in_order.rangeBetween(-WATCHED_DAYS * DAY_MICROS, 0)
+    counts = {"n_in_30_days": F.count("*").over(watched), "window_first_at": F.min("scored_at").over(watched)}
+    return moments.withColumns(counts).where(f"n_in_30_days > {TOLERATED_READMISSIONS}")
+
+
+def _sweep(moments: DataFrame) -> DataFrame:
+    """Count as ``_slide`` does, without sorting all of a patient's moments in one task.
+
+    Seen from the future towards the past, a readmission starts to count at its expiry and stops just
+    after its own moment, so a running sum over these two events gives the same count. That sum is
+    split by minute, so the calendar bounds both the moments in a slice and the slices of a patient.
     """
     micros = "unix_micros(scored_at)"
     expiry = f"{micros} + {WATCHED_DAYS * DAY_MICROS}"

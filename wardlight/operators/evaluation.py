@@ -1,13 +1,14 @@
 """Quality of classifiers, from rows with a true label ``readmitted`` and a score ``proba_1``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.functions.literals import literal
 from wardlight.functions.utc import utc_week
 from wardlight.operators.cleaning import NOT_READMITTED, READMITTED_EARLY
-from wardlight.operators.ordering import SLICE, slice_in_order
+from wardlight.operators.ordering import SLICE, running_totals, slice_in_order
 from wardlight.operators.scoring import DECISION_THRESHOLD
 from wardlight.session import materialise
 
@@ -113,7 +114,33 @@ def estimate_auc(
     crowded = estimates.where("NOT is_close").select(*keys)
     if crowded.isEmpty():
         return close
-    return close.unionByName(evaluate(usable, keys).join(crowded, list(keys)).select(*close.columns))
+    return close.unionByName(evaluate(usable.join(crowded, list(keys), "left_semi"), keys).select(*close.columns))
+
+
+def cutoffs_for_recall(scores: DataFrame, keys: Sequence[str], bands: Mapping[str, float]) -> DataFrame:
+    """Give, per key and ``recall_band``, the greatest ``cutoff`` that reaches the band's recall, and its costs.
+
+    A row is flagged if its score is at least the cutoff. Keys without a positive row give nothing.
+    Distinct scores are ranked in slices, so no key is too large or too tied.
+    """
+    ties = scores.where(IS_USABLE).groupBy(*keys, F.col("proba_1").alias("cutoff"))
+    counted = ties.agg(F.expr("count_if(readmitted = 1) AS positives"), F.expr("count_if(readmitted = 0) AS negatives"))
+    sliced = materialise(slice_in_order(counted, [*keys, F.desc("cutoff")])).withColumn("slice_no", F.col(SLICE))
+    of_key = Window.partitionBy(*keys)
+    totals = sliced.groupBy(*keys, "slice_no").agg(
+        *(F.sum(F.sum(name)).over(of_key).alias(f"all_{name}") for name in ("positives", "negatives"))
+    )
+    flagged = running_totals(sliced, keys, [F.desc("cutoff")], sums={"tp": "positives", "fp": "negatives"})
+
+    # The shares are decimals, so that exactly the asked share is enough.
+    asked = ", ".join(f"{literal(band)}, {share}BD" for band, share in bands.items())
+    reaching = (
+        flagged.join(totals, [*keys, "slice_no"])
+        .selectExpr("*", f"stack({len(bands)}, {asked}) AS (recall_band, share)")
+        .where("tp >= share * all_positives AND tp - positives < share * all_positives")
+        .selectExpr(*keys, "recall_band", "cutoff", "all_negatives - fp AS tn", "fp", "all_positives - tp AS fn", "tp")
+    )
+    return _with_rates(reaching).drop("accuracy")
 
 
 def evaluate_by_group(scores: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.utc import utc_day
+from wardlight.functions.utc import DAY_MICROS, utc_day
 from wardlight.operators.ordering import number_rows, top_ranked
 from wardlight.operators.profile import summarise_columns
 from wardlight.operators.scoring import FAILED
@@ -14,6 +14,8 @@ DEMOGRAPHICS = ("race", "gender", "age")
 # The oral medications that the dashboard follows.
 SHOWN_MEDICATIONS = ("metformin", "glipizide", "glyburide", "pioglitazone", "rosiglitazone")
 SHOWN_DIAGNOSES = 10
+# The collation that ignores case, accents and Unicode form, but not blanks.
+CASELESS = "UNICODE_CI_AI"
 
 IS_SCORED = "prediction IN (0, 1)"
 _SHOWN_PROBABILITY = "round(proba_1, 3) AS proba_readmission"
@@ -109,9 +111,14 @@ def batch_series(scored: DataFrame) -> DataFrame:
 
 
 def daily_series(scored: DataFrame, days: int) -> DataFrame:
-    """Give the last ``days`` days up to the newest scoring, with zeros for days without rows."""
+    """Give the last ``days`` days up to the newest scoring, with zeros for days without rows.
+
+    The newest time is looked up first, so that the scan can skip the files and row groups of older days.
+    """
     names = ("n_rows", "readmitted", "not_readmitted")
-    daily = scored.groupBy(F.expr(f"{utc_day('scored_at')} AS day")).agg(*measures(*names))
+    last_day = (scored.selectExpr("unix_micros(max(scored_at))").first()[0] or 0) // DAY_MICROS
+    shown = scored.where(f"scored_at >= timestamp_micros({(last_day - days + 1) * DAY_MICROS})")
+    daily = shown.groupBy(F.expr(f"{utc_day('scored_at')} AS day")).agg(*measures(*names))
     newest = daily.orderBy(F.desc("day")).limit(days)
     calendar = newest.selectExpr(
         "max(day) AS last_day", f"map_from_entries(collect_list((day, struct({', '.join(names)})))) AS totals"
@@ -139,21 +146,37 @@ def estimated_patients(scored: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
 
-def ward_figures(scored: DataFrame) -> DataFrame:
-    """Give the figures behind all counting panels, per ``panel`` and ``bucket``, from one scan."""
+def ward_figures(scored: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """Give the figures behind all counting panels, per ``panel`` and ``bucket``, from one scan.
+
+    With ``ignore_case``, texts that differ only in case, accents or Unicode form are one value, as in
+    most databases. Their bucket is named by the first of their spellings in code point order.
+    """
     buckets = [
-        *(f"'{column}', {column}" for column in (*DEMOGRAPHICS, "insulin")),
-        "'diagnosis', diag_1",
-        *(f"'medication', IF({name} != 'No', '{name}', NULL)" for name in SHOWN_MEDICATIONS),
-        "'total', 'all'",
+        *(f"'{column}', {column}, ''" for column in (*DEMOGRAPHICS, "insulin")),
+        "'diagnosis', diag_1, ''",
+        *(f"'medication', '{name}', {name}" for name in SHOWN_MEDICATIONS),
+        "'total', 'all', ''",
     ]
-    stacked = f"stack({len(buckets)}, {', '.join(buckets)}) AS (panel, bucket)"
-    figures = (
-        scored.selectExpr("prediction", "proba_1", "time_in_hospital", stacked)
-        .where("bucket IS NOT NULL")
-        .groupBy("panel", "bucket")
-        .agg(*measures("n_rows", "readmitted", "not_readmitted", "avg_stay", "readmission_rate", "avg_proba"))
-    )
+    stacked = f"stack({len(buckets)}, {', '.join(buckets)}) AS (panel, bucket, dosage)"
+    rows = scored.selectExpr("prediction", "proba_1", "time_in_hospital", stacked)
+    covered = rows.where("bucket IS NOT NULL AND dosage != 'No'")
+    counts, means = ("n_rows", "readmitted", "not_readmitted"), ("avg_stay", "readmission_rate", "avg_proba")
+    if ignore_case:
+        # Collated text is slow to compare, so rows are first summed by their exact spelling.
+        spellings = covered.groupBy("panel", "bucket", "dosage").agg(*measures(*counts, *means))
+        figures = (
+            spellings.where(f"collate(dosage, '{CASELESS}') != 'No'")
+            .groupBy("panel", F.collate("bucket", CASELESS).alias("value"))
+            .agg(
+                F.min("bucket").alias("bucket"),
+                *(F.sum(name).alias(name) for name in counts),
+                *(F.expr(f"sum({name} * n_rows) / sum(n_rows) AS {name}") for name in means),
+            )
+            .drop("value")
+        )
+    else:
+        figures = covered.groupBy("panel", "bucket").agg(*measures(*counts, *means))
     # Only diagnoses compete for a place; every other bucket is ranked on its own.
     rivals = Window.partitionBy("panel", F.expr("IF(panel = 'diagnosis', NULL, bucket)"))
     rank = F.row_number().over(rivals.orderBy(F.desc("n_rows"), "bucket"))
