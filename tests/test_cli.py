@@ -42,8 +42,9 @@ def test_an_installation_runs_from_the_command_line(spark, tiny, tmp_path, work,
     assert total.n_rows == feed.feed_clean(spark, tiny).count()
 
     wardlight("gauges", source=f"{work}/models/metric_files.parquet", output=f"{work}/out", progress=f"{work}/p")
-    text = "".join(part.read_text() for part in Path(work, "out", "text", "version=1").glob("part-*"))
-    assert 'model_recall{site_id="0",model_name="decision_tree"}' in text
+    text = "".join(part.read_text() for part in sorted(Path(work, "out", "text", "version=1").glob("part-*")))
+    assert '# TYPE model_recall gauge\nmodel_recall{site_id="0",model_name="decision_tree"}' in text
+    assert text.startswith("# HELP model_accuracy The accuracy of a model.\n")
 
 
 def test_queries_are_listed_shown_and_written(spark, tiny, work, wardlight):

@@ -35,11 +35,15 @@ def test_only_one_json_object_is_readable(spark):
     whole = '{"race": "Asian"}'
     broken = [None, "", " ", "null", "7", '"text"', "[]", f"[{whole}]", whole[:-1], whole[:-3], "{'race': 'x'}"]
     trailing = [whole + rest for rest in ("x", "}", "]", ",", whole, f",{whole}")]
-    assert given_fields(spark, broken + trailing) == dict.fromkeys(broken + trailing)
+    escaping = [whole + rest for rest in ('],"y":[1', '],"_closed":true} junk', ',{}],"y":[1', ",{}]} junk")]
+    bare = [f'{{"race": {word}}}' for word in ("Infinity", "-INF", "+Infinity", "[INF]", "-NaN", "01", "1.", "NaN1")]
+    unreadable = [*broken, *trailing, *escaping, *bare, '{"other": -Infinity}', "{1.5: 2}", '{"race": "a\nb", "x": 1.5}']
+    assert given_fields(spark, unreadable) == dict.fromkeys(unreadable)
 
 
 def test_a_mistyped_field_leaves_the_others_alone(spark):
     wrong = ["8.0", '"8"', '""', "true", "NaN", "null", "2147483648", "9" * 40, "[8]", '{"race": "inner"}']
+    wrong += ['{"a":1,"a":2}', "1e2", "9" * 2000]
     payloads = [f'{{"race": "Asian", "num_procedures": {value}, "num_medications": 3}}' for value in wrong]
     assert given_fields(spark, payloads) == dict.fromkeys(payloads, {"race": "Asian", "num_medications": 3})
 
@@ -64,6 +68,14 @@ def test_names_and_values(spark):
     assert given_fields(spark, expected) == expected
 
 
+def test_other_values_in_a_text_field_keep_their_spelling(spark):
+    values = ["250.10", "1e2", "12345678.5", "-0", "-0.0", "1E+400", "9" * 40, '[1.50,NaN,"2.50"]', '{"a":1.0,"a":null}']
+    expected = {f'{{"age": "1: 2.50", "diag_1" :\n{value} }}': {"age": "1: 2.50", "diag_1": value} for value in values}
+    long_note = 'a "quoted" 1.5, ' * 50_000
+    expected[f'{{"race": {json.dumps(long_note)}, "age": NaN, "weight": 1.0}}'] = {"race": long_note, "weight": "1.0"}
+    assert given_fields(spark, expected) == expected
+
+
 def test_field_faults_are_told_apart(spark):
     values = ["8", "-0", "null", "NaN", "8.0", "1e3", "-2147483648.0", "2.5", '"8"', '"NaN"', "3e9", "[1]", "true"]
     payloads = [f'{{"num_procedures": {value}}}' for value in values]
@@ -131,7 +143,7 @@ def test_kafka_records_keep_their_message_ids(spark):
     own = to_kafka_records(messages(spark, ["{}"]))
     foreign = small_frame(spark, [(None, "é".encode())], "key binary, value binary")
     arrived = own.union(foreign).selectExpr("*", "0 AS partition", "41L AS offset", "now() AS timestamp")
-    assert tuples(from_kafka_records(arrived).drop("sent_at")) == [(-42, "é"), (0, "{}")]
+    assert tuples(from_kafka_records(arrived).drop("sent_at")) == [(-42, "é", 0, 41), (0, "{}", 0, 41)]
 
 
 def test_a_kafka_address_names_servers_and_topic(spark):
@@ -139,5 +151,6 @@ def test_a_kafka_address_names_servers_and_topic(spark):
     assert topic.write_options.items() >= {"topic": "stays", "kafka.acks": "all"}.items()
     assert topic.read_options["kafka.bootstrap.servers"] == "a.invalid:9092,b.invalid:9092"
     assert topic.read_options.items() >= {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "9"}.items()
+    assert int(open_topic(spark, "kafka://a.invalid:9092/stays").read_options["maxOffsetsPerTrigger"]) > 0
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://a.invalid:9092")

@@ -57,7 +57,9 @@ def test_holding_out_first_evaluates_on_real_rows_only(spark, tiny, work):
     (row,) = retrain(history, TrainingStore(spark, work), Retraining([TREE], hold_out_first=True)).collect()
     n_test = row.tn + row.fp + row.fn + row.tp
     assert abs(n_test / row.history_rows - 0.3) < 2 / row.history_rows**0.5
-    assert (row.fn + row.tp) / n_test < 0.3
+    assert (row.test_rows, row.test_positives) == (n_test, row.fn + row.tp) and row.test_positives / n_test < 0.3
+    assert row.history_positives == history.where("readmitted = 1").count()
+    assert row.balanced_rows == 2 * (row.history_rows - row.history_positives - row.tn - row.fp)
 
 
 def test_retraining_needs_both_labels(spark, tiny, work):

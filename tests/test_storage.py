@@ -4,15 +4,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import Crash, assert_same, at, crash, encounter, frame, scored_row, tuples
-from wardlight import session
+from tests.support import Crash, assert_same, at, crash, deliver, encounter, frame, scored_row, tuples
+from wardlight import jobs, session
+from wardlight.fields import SOURCE_NAMES
 from wardlight.functions.diagnosis import DiagnosisGroups
 from wardlight.operators.cleaning import prepare_history
 from wardlight.operators.history import CumulativeHistory, EncounterHistory
-from wardlight.sources.database import DatabaseTable, embedded_database
+from wardlight.sources.database import Database, DatabaseTable, embedded_database, mysql_create_statement
 from wardlight.sources.files import Folder
-from wardlight.sources.stored import BatchTable, UpsertTable
-from wardlight.sources.tables import SCHEMAS, small_frame
+from wardlight.sources.stored import BatchTable, UpsertTable, Writer
+from wardlight.sources.tables import SCHEMAS, read_table, small_frame
 
 
 @pytest.fixture
@@ -106,23 +107,24 @@ def test_outcomes_replace_predictions_in_any_order_of_loads(spark, work, stop_af
 
 @pytest.fixture(scope="module")
 def database(spark):
-    return embedded_database(spark)
+    return Database(spark, embedded_database(spark), connections=3)
 
 
 def test_odd_rows_come_back_from_a_database_unchanged(spark, database):
     odd = {"race": " É😀' " * 9000, "age": "", "patient_nbr": None, "encounter_id": 2**63 - 1, "proba_1": 1 / 3}
     rows = scored(spark, odd, {"scored_at": at(microseconds=1)}, {}, {})
-    assert DatabaseTable(spark, database, "odd", SCHEMAS["scored_encounters"]).append(rows, 0)
-    reopened = DatabaseTable(spark, database, "odd", SCHEMAS["scored_encounters"])
+    assert DatabaseTable(database, "odd", SCHEMAS["scored_encounters"]).append(rows, 0)
+    reopened = DatabaseTable(database, "odd", SCHEMAS["scored_encounters"])
     assert not reopened.append(rows, 0)
     assert_same(reopened.read(), rows)
 
 
 def test_a_half_written_batch_is_hidden_and_then_replaced(spark, database, monkeypatch):
-    table = DatabaseTable(spark, database, "halves", "id bigint")
-    write = table._write
+    table = DatabaseTable(database, "halves", "id bigint")
+    table.claim(Writer("progress", 1, -1))
+    write = database.write
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(table, "_write", lambda rows, name: crash(write(rows.limit(2), name)))
+        patch.setattr(Database, "write", lambda _, rows, name: crash(write(rows.limit(2), name)))
         table.append(spark.range(5), 0)
     assert table.read().isEmpty()
     table.append(spark.range(5), 0)
@@ -130,13 +132,61 @@ def test_a_half_written_batch_is_hidden_and_then_replaced(spark, database, monke
 
 
 def test_rows_that_a_retried_task_committed_twice_are_noticed(spark, database, monkeypatch):
-    table = DatabaseTable(spark, database, "twice", "id bigint")
-    write, repeats = table._write, [0, 2]
-    monkeypatch.setattr(table, "_write", lambda rows, name: write(rows.union(rows.limit(repeats.pop())), name))
+    table = DatabaseTable(database, "twice", "id bigint")
+    table.claim(Writer("progress", 1, -1))
+    write, repeats = database.write, [0, 2]
+    monkeypatch.setattr(Database, "write", lambda _, rows, name: write(rows.union(rows.limit(repeats.pop())), name))
     table.append(spark.range(5), 0)
     assert_same(table.read(), spark.range(5))
 
 
+def test_batches_are_computed_once_and_belong_to_one_writer(spark, database):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or value, "bigint")
+    table = DatabaseTable(database, "once", "id bigint")
+    assert table.read().isEmpty() and not table.exists()
+    table.claim(Writer("first", 1, -1))
+    for batch_id in (0, 1, 2, 5):
+        table.append(spark.range(3).select(counted("id").alias("id")), batch_id)
+    assert calls.value == table.read().count() == 12
+    table.claim(Writer("first", 1, 5))
+    with pytest.raises(ValueError, match="weren't written under"):
+        table.claim(Writer("second", 2, 9))
+
+
+def test_mysql_is_asked_for_microseconds():
+    assert mysql_create_statement("t", "id bigint, race string, scored_at timestamp") == (
+        "CREATE TABLE t (`id` BIGINT, `race` LONGTEXT, `scored_at` DATETIME(6)) CHARACTER SET utf8mb4"
+    )
+
+
+def test_an_ordinary_table_is_merged_and_shown_without_changing_its_database(spark, database, data, work):
+    rows = scored(spark, *({"patient_nbr": n % 3 or None, "scored_at": at(days=n, microseconds=n)} for n in range(6)))
+    names = SOURCE_NAMES | {"scored_at": "timestamp", "race": "RACE"}
+    foreign = rows.drop("encounter_id", "admission_type_id").withColumnsRenamed(names)
+    database.write(foreign.select(foreign.columns[::-1]), "ordinary")
+    deliver(data, "encounter_history", [encounter(row_no=0, patient_nbr=1, readmitted="NO")])
+
+    n_tables, access = database.execute("SELECT COUNT(*) FROM sys.systables"), jobs.Access(jdbc_table="ordinary")
+    read = jobs.import_scored(spark, database.url, f"{data}/encounter_history.parquet", work, access=access)
+    absent = {"encounter_id": F.expr("bigint(NULL)"), "admission_type_id": F.expr("int(NULL)")}
+    assert_same(read, rows.withColumns(absent | {"is_added": F.expr("NOT patient_nbr <=> 1")}))
+    assert database.execute("SELECT COUNT(*) FROM sys.systables") == n_tables
+    assert CumulativeHistory(spark, f"{work}/history").read().count() == 5
+    assert spark.read.parquet(f"{work}/dashboard/version=1/figures").where("panel = 'total'").first().n_rows == 6
+    with pytest.raises(ValueError, match="another program"):
+        jobs.open_scored(spark, database.url, access).append(rows, 0)
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, tiny):
+    method_limit = "spark.sql.codegen.hugeMethodLimit"
+    with session.overridden(spark, {method_limit: "1"}):
+        spark.conf.unset(method_limit)
+        before = spark.conf.getAll
+        read_table(spark, tiny, "encounter_feed").count()
+        assert spark.conf.getAll == before
+
+
 def test_a_cluster_never_falls_back_on_local_folders(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

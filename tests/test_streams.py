@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, at, crash, deliver, deliver_model, run_sql, scored_row, tuples
+from tests.support import assert_same, at, crash, deliver, deliver_model, frame, message, run_sql, scored_row, tuples
+from wardlight import jobs
 from wardlight.plans import streams, streams_sql
 from wardlight.sources.tables import stream_table
+from wardlight.sources.topics import to_kafka_records
 from wardlight.streaming import rollups
 from wardlight.streaming.replay import replay_in_order
 from wardlight.streaming.runner import StreamRun
@@ -71,6 +73,49 @@ def test_the_watch_list_remembers_readmissions_in_any_order(run_with_crash, tiny
     assert_same(run_with_crash(watch, "scored_encounters"), expected)
 
 
+def test_the_stored_watch_list_is_current_between_batches(spark, work):
+    def after_batch(batch_id, *days):
+        rows = [scored_row(patient_nbr=patient, scored_at=at(days=day)) for patient, day in days]
+        rollups.WatchList(spark, work).update(frame(spark, "scored_encounters", rows), batch_id)
+        return tuples(rollups.WatchList(spark, work).read())
+
+    first = (1, at(days=3), at(days=3), 1, 4)
+    assert after_batch(0, (1, 0), (1, 1), (1, 2), (1, 3)) == [first]
+    assert after_batch(1, (2, 70), (2, 71), (2, 72)) == [first]
+    second = (2, at(days=100), at(days=100), 1, 4)
+    assert after_batch(2, (2, 100), (1, 100)) == [first, second]
+    assert after_batch(3, (1, 30)) == [(1, at(days=3), at(days=30), 2, 5), second]
+
+
+def test_new_progress_on_an_old_table_fails_instead_of_losing_messages(spark, tiny, data, work):
+    def score(progress):
+        return jobs.score_stream(spark, f"{data}/encounter_messages.parquet", tiny, work, StreamRun(f"{data}/{progress}"))
+
+    deliver(data, "encounter_messages", [message(0)])
+    score("first")
+    deliver(data, "encounter_messages", [message(1), message(2), message(3)])
+    with pytest.raises(ValueError, match="weren't written under"):
+        score("second")
+    assert tuples(score("first").select("message_id")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_records_that_are_sent_again_are_scored_once(spark, tiny, data, work):
+    def send(first_offset, *message_ids):
+        records = to_kafka_records(frame(spark, "encounter_messages", map(message, message_ids))).coalesce(1)
+        place = ("3 AS partition", f"{first_offset} + monotonically_increasing_id() AS offset", "now() AS timestamp")
+        records.selectExpr("*", *place).write.parquet(data, mode="append")
+
+    def score():
+        return jobs.score_records(spark, data, tiny, f"{work}/scored", StreamRun(f"{work}/progress"), batch_records=3)
+
+    send(0, 7, 8, 7)
+    assert score().count() == 2
+    send(3, 8, 9, 7)
+    send(6, 9)
+    assert tuples(score().select("message_id", "partition_no", "record_offset")) == [(7, 3, 0), (8, 3, 1), (9, 3, 4)]
+    assert len(list(Path(work, "scored").glob("batch_id=*"))) == 3
+
+
 def test_hours_close_after_a_day_and_never_change(spark, data, work):
     def closed_after(*times):
         deliver(data, "scored_encounters", [scored_row(scored_at=time) for time in times])
@@ -101,8 +146,12 @@ def test_a_file_that_arrives_with_an_old_date_is_not_ignored(spark, data, work):
 def test_a_replay_comes_in_time_order_and_resumes_with_new_files(spark, data, work):
     def replayed(rows):
         rows.write.parquet(data, mode="append")
-        batches, stream = [], replay_in_order(spark, data, "time bigint", "time", work)
-        StreamRun(f"{work}/reading").process(stream, lambda batch, _: batches.append(sorted(batch.collect())))
+        batches, run = [], StreamRun(f"{work}/reading")
+
+        def drain(stream):
+            run.process(stream, lambda batch, _: batches.append(sorted(batch.collect())))
+
+        replay_in_order(spark, data, "time bigint", "time", work, drain)
         return batches
 
     rows = spark.range(900, numPartitions=6).selectExpr("IF(id % 3 = 0, 400, id * 7 % 900) AS time")

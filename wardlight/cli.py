@@ -13,6 +13,7 @@ from wardlight.functions.diagnosis import DiagnosisGroups
 from wardlight.learning.candidates import CANDIDATES
 from wardlight.learning.retraining import Retraining
 from wardlight.loop import Loop
+from wardlight.operators.quality import MAX_MISSING_SHARE
 from wardlight.operators.selection import Margins
 from wardlight.plans.catalogue import QUERIES, keeps_state
 from wardlight.session import build_session
@@ -43,6 +44,11 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
     print(jobs.load_csv(spark, args.source, args.output, labelled=not args.unlabelled))
 
 
+def _load_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery of CSV files to a raw history, matching each file's columns by its header."""
+    jobs.load_delivery(spark, args.source, args.output, args.delivery_no)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the feed as JSON messages, from the saved position on."""
     limits = RunLimits(args.rows_per_run, args.runs, args.time_limit, args.pause)
@@ -55,6 +61,29 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     jobs.score_stream(spark, args.source, args.model, args.scored, run, _groups(spark, args), _access(args))
 
 
+def _score_records(spark: SparkSession, args: Namespace) -> None:
+    """Score a topic's binary records, storing each key once with its partition and offset."""
+    places, run = (args.source, args.model, args.scored), StreamRun(args.progress, args.time_limit, args.poll)
+    jobs.score_records(spark, *places, run, args.batch_records, _groups(spark, args), _access(args))
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge scored rows into the cumulative history, which may start from an existing cumulative CSV."""
+    places = (args.history, args.scored, args.output)
+    jobs.merge_history(spark, *places, _groups(spark, args), _access(args), args.cumulative_csv)
+
+
+def _import_scored(spark: SparkSession, args: Namespace) -> None:
+    """Read a scored table once, merge it into the history and refresh the dashboard."""
+    jobs.import_scored(spark, args.scored, args.history, args.output, _groups(spark, args), _access(args))
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train and save models on those columns of the raw history that are filled well enough."""
+    candidates = [CANDIDATES[name] for name in args.models]
+    jobs.train_on_filled_columns(spark, args.history, args.output, candidates, args.missing_limit, _groups(spark, args))
+
+
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Merge scored rows into the history, train the candidates and select the best."""
     places = (args.history, args.scored, args.output)
@@ -69,7 +98,7 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh all panels of the ward dashboard."""
-    jobs.refresh_dashboard(spark, args.scored, args.output, _access(args))
+    jobs.refresh_dashboard(spark, args.scored, args.output, _access(args), args.ignore_case)
 
 
 def _gauges(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +148,7 @@ def _parser() -> ArgumentParser:
         return added
 
     access, ranges, stream, training = (ArgumentParser(add_help=False) for _ in range(4))
-    access.add_argument("--access", help="a JSON file with the keys kafka, jdbc and jdbc_table")
+    access.add_argument("--access", help="a JSON file with settings and credentials for Kafka and JDBC")
     ranges.add_argument("--ranges", help="a table of diagnosis ranges, in place of the ICD-9 chapters")
     stream.add_argument("--progress", required=True, help="the folder that keeps the stream's progress")
     stream.add_argument("--time-limit", type=float, help="stop after so many seconds")
@@ -133,6 +162,9 @@ def _parser() -> ArgumentParser:
     load = command("load-csv", _load_csv, source="CSV files", output="the folder for records and quarantine")
     load.add_argument("--unlabelled", action="store_true", help="the files lack the column readmitted")
 
+    delivery = command("load-delivery", _load_delivery, source="CSV files with headers", output="the raw history")
+    delivery.add_argument("--delivery-no", type=int, required=True)
+
     publish = command("publish", _publish, access, source="the feed", destination=_TOPIC, state="a folder")
     publish.add_argument("--rows-per-run", type=int, required=True)
     publish.add_argument("--runs", type=int, help="stop after so many runs")
@@ -141,16 +173,28 @@ def _parser() -> ArgumentParser:
 
     model = "the folder of the delivered forest, or the output of retrain --deploy"
     command("score", _score, stream, ranges, access, source=_TOPIC, model=model, scored=_SCORED)
+    source = "kafka://servers/topic, or a Parquet archive of its records"
+    records = command("score-records", _score_records, stream, ranges, access, source=source, model=model, scored=_SCORED)
+    records.add_argument("--batch-records", type=int, help="take at most so many records in a batch")
 
     kept = "the folder for the cumulative history, models, run log and metrics"
-    command("retrain", _retrain, training, ranges, access, history="the raw history", scored=_SCORED, output=kept)
+    places = {"history": "the raw history", "scored": _SCORED, "output": kept}
+    merge = command("merge", _merge, ranges, access, **places)
+    merge.add_argument("--cumulative-csv", help="a prepared history to start from, if none is stored yet")
+    command("import-scored", _import_scored, ranges, access, **places)
+    command("retrain", _retrain, training, ranges, access, **places)
+
+    train = command("train", _train, ranges, history="the raw history", output="the folder for the models")
+    train.add_argument("--models", nargs="+", choices=CANDIDATES, default=list(CANDIDATES))
+    train.add_argument("--missing-limit", type=float, default=MAX_MISSING_SHARE, help="default: %(default)s")
 
     cycle = command("cycle", _cycle, training, access, data=_DATA, work="the folder that keeps the loop's state")
     cycle.add_argument("--rows", type=int, required=True, help="publish at most so many feed rows")
     cycle.add_argument("--topic", help=f"{_TOPIC}; by default under --work")
     cycle.add_argument("--scored", help=f"{_SCORED}; by default under --work")
 
-    command("dashboard", _dashboard, access, scored=_SCORED, output="the folder for the panels")
+    dashboard = command("dashboard", _dashboard, access, scored=_SCORED, output="the folder for the panels")
+    dashboard.add_argument("--ignore-case", action="store_true", help="compare texts without case and accents")
     command("gauges", _gauges, stream, source="the table of metrics files", output="the folder for the gauges")
 
     query = command("query", _query, data=_DATA)

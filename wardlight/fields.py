@@ -78,7 +78,8 @@ DIAGNOSES = ("diag_1", "diag_2", "diag_3")
 # Fields that are missing too often to learn from.
 SPARSE_FIELDS = ("weight", "payer_code", "medical_specialty", "max_glu_serum", "a1c_result")
 
-FEATURES = tuple(name for name in FIELDS if name not in (*IDS, "admission_type_id", *SPARSE_FIELDS))
+POSSIBLE_FEATURES = tuple(name for name in FIELDS if name not in (*IDS, "admission_type_id"))
+FEATURES = tuple(name for name in POSSIBLE_FEATURES if name not in SPARSE_FIELDS)
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name in INTEGER_FIELDS)
 CATEGORICAL_FEATURES = tuple(name for name in FEATURES if name not in INTEGER_FIELDS)
 # The numeric features that count something; the other two are codes.

@@ -5,30 +5,35 @@ Every job can be stopped at any moment and run again with the same arguments.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlight.fields import FIELDS
+from wardlight.fields import CATEGORICAL_FEATURES, FEATURES, FIELDS, POSSIBLE_FEATURES, SOURCE_NAMES, field_ddl
 from wardlight.functions.diagnosis import DiagnosisGroups
+from wardlight.learning.candidates import Candidate
+from wardlight.learning.features import TrainingMatrix
+from wardlight.learning.model import TrainedModel, training_set
 from wardlight.learning.retraining import Retraining, retrain
 from wardlight.learning.store import TrainingStore
-from wardlight.operators import panels
+from wardlight.operators import panels, quality
 from wardlight.operators.cleaning import prepare_history
 from wardlight.operators.csv_records import HISTORY_COLUMNS
 from wardlight.operators.history import CumulativeHistory
-from wardlight.operators.model_metrics import exposition
+from wardlight.operators.membership import KnownKeys
+from wardlight.operators.model_metrics import exposition_text
 from wardlight.operators.scoring import Forest, Model
-from wardlight.session import side_by_side
-from wardlight.sources.csv_files import load_records, read_lines
-from wardlight.sources.database import DatabaseTable
-from wardlight.sources.files import Versions
+from wardlight.session import cores, materialise, side_by_side
+from wardlight.sources.csv_files import load_records, read_by_header, read_lines
+from wardlight.sources.database import Database, DatabaseTable
+from wardlight.sources.files import Folder, SavedState, Versions
 from wardlight.sources.stored import BatchSink, BatchTable
-from wardlight.sources.tables import SCHEMAS, read_files, spread, stream_files
-from wardlight.sources.topics import open_topic
-from wardlight.streaming.encounters import SCORED_SCHEMA, score_into
+from wardlight.sources.tables import SCHEMAS, as_struct, read_files, spread, stream_files
+from wardlight.sources.topics import RECORDS_PER_CORE, open_topic, stream_records
+from wardlight.streaming.encounters import SCORED_RECORDS_SCHEMA, SCORED_SCHEMA, score_into
 from wardlight.streaming.gauges import export_gauges
 from wardlight.streaming.replay import FeedPublisher, RunLimits
 from wardlight.streaming.runner import StreamRun
@@ -38,28 +43,48 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Access:
-    """Settings and credentials for other systems. They come from the caller alone."""
+    """Settings and credentials for other systems. They come from the caller alone.
+
+    A scored table that another program wrote is read in ranges of ``jdbc_split_by``, which should be
+    indexed; by default that is the time of scoring.
+    """
 
     kafka: Mapping[str, str] = field(default_factory=dict, repr=False)
     jdbc: Mapping[str, str] = field(default_factory=dict, repr=False)
     jdbc_table: str = "scored_encounters"
+    jdbc_connections: int = 8
+    jdbc_split_by: str | None = None
 
 
-def open_scored(spark: SparkSession, address: str, access: Access = Access()) -> BatchSink:
-    """Open the scored table for appending; it is created if it is missing."""
+def open_scored(spark: SparkSession, address: str, access: Access = Access(), schema: str = SCORED_SCHEMA) -> BatchSink:
+    """Open the scored table for appending; the first batch creates it if it is missing."""
     if address.startswith("jdbc:"):
-        return DatabaseTable(spark, address, access.jdbc_table, SCORED_SCHEMA, access.jdbc)
-    return BatchTable(spark, address, SCORED_SCHEMA)
+        return DatabaseTable(Database(spark, address, access.jdbc, access.jdbc_connections), access.jdbc_table, schema)
+    return BatchTable(spark, address, schema)
 
 
 def read_scored(spark: SparkSession, address: str, access: Access, spread_by: str | None = None) -> DataFrame:
-    """Read the scored table as it is now. The result doesn't change while scoring goes on."""
+    """Read the scored table as it is now, changing nothing there. The result doesn't change while scoring goes on."""
     if address.startswith("jdbc:"):
-        return open_scored(spark, address, access).read()
+        table = open_scored(spark, address, access, SCHEMAS["scored_encounters"])
+        return table.read() if table.exists() else materialise(_read_ordinary_table(table.database, access))
     rows = read_files(spark, address, SCHEMAS["scored_encounters"])
     return spread(rows, spread_by) if spread_by else rows
 
 
+def _read_ordinary_table(database: Database, access: Access) -> DataFrame:
+    """Match another program's columns by name, in any case and in either spelling. Two of them may be absent."""
+    present = {name.lower(): name for name in database.columns(access.jdbc_table)}
+    spellings = SOURCE_NAMES | {"scored_at": "timestamp"}
+    schema = as_struct(SCHEMAS["scored_encounters"])
+    found = {name: present.get(name) or present.get(spellings.get(name, name).lower()) for name in schema.names}
+    if lacking := [name for name in found if not found[name] and name not in ("encounter_id", "admission_type_id")]:
+        raise ValueError(f"{access.jdbc_table} lacks the columns {', '.join(lacking)}")
+    rows = database.read(access.jdbc_table, access.jdbc_split_by or found["scored_at"])
+    values = {name: F.col(f"`{column}`") if column else F.lit(None) for name, column in found.items()}
+    return rows.select([values[each.name].cast(each.dataType).alias(each.name) for each in schema])
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load the version that a retraining has deployed in a folder, or else the forest delivered there."""
     return TrainingStore(spark, folder).deployed_model() or Forest.load(spark, folder)
@@ -74,12 +99,31 @@ def load_csv(spark: SparkSession, source: str, output: str, labelled: bool = Tru
     return f"{loaded}/part=records"
 
 
+def load_delivery(spark: SparkSession, source: str, output: str, delivery_no: int) -> DataFrame:
+    """Add a delivery of CSV files, read by their headers, to the raw history at ``output``, and return that.
+
+    Loading a delivery again changes nothing, and other records under a stored number are refused.
+    Records without a ``row_no`` get one beyond those stored.
+    """
+    history = BatchTable(spark, output, f"{SCHEMAS['encounter_history']}, delivery_no int")
+    records = read_by_header(spark, source, SCHEMAS["encounter_history"], required=["readmitted"])
+    if history.holds(delivery_no):
+        digest = f"sum(CAST(xxhash64(to_json(struct({', '.join(HISTORY_COLUMNS)}))) AS decimal(20, 0)))"
+        if records.selectExpr(digest).first() != history.read([delivery_no]).selectExpr(digest).first():
+            raise ValueError(f"{output} holds another delivery under the number {delivery_no}")
+        return history.read()
+    first_free = history.read().selectExpr("coalesce(max(row_no) + 1, 0)").first()[0]
+    row_no = F.coalesce("row_no", F.monotonically_increasing_id() + first_free)
+    history.append(records.withColumns({"row_no": row_no, "delivery_no": F.lit(delivery_no)}), delivery_no)
+    return history.read()
+
+
 def publish_feed(
     spark: SparkSession, source: str, destination: str, state: str, limits: RunLimits, access: Access = Access()
 ) -> int:
     """Publish the feed's rows from the position saved in ``state`` on. Return the number of runs made."""
     feed = read_files(spark, source, SCHEMAS["encounter_feed"])
-    return FeedPublisher(spark, feed, open_topic(spark, destination, access.kafka), state).publish(limits)
+    return FeedPublisher(spark, feed, open_topic(spark, destination, access.kafka), state, source).publish(limits)
 
 
 def score_stream(
@@ -92,14 +136,43 @@ def score_stream(
     access: Access = Access(),
 ) -> DataFrame:
     """Score a topic's messages into the scored table until it is drained or the run's time is up."""
-    messages = open_topic(spark, source, access.kafka).stream()
-    return score_into(messages, groups, load_model(spark, model), open_scored(spark, scored, access), run)
+    topic, table = open_topic(spark, source, access.kafka), open_scored(spark, scored, access)
+    return score_into(topic.stream(), groups, load_model(spark, model), table, run, topic.may_repeat)
+
+
+def score_records(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    scored: str,
+    run: StreamRun,
+    batch_records: int | None = None,
+    groups: DiagnosisGroups = DiagnosisGroups(),
+    access: Access = Access(),
+) -> DataFrame:
+    """Score the binary records of a Kafka topic or of its archive, storing each key once, with its first place."""
+    messages = stream_records(spark, source, batch_records or cores(spark) * RECORDS_PER_CORE, access.kafka)
+    table = open_scored(spark, scored, access, SCORED_RECORDS_SCHEMA)
+    return score_into(messages, groups, load_model(spark, model), table, run, may_repeat=True)
 
 
-def open_history(spark: SparkSession, raw: str, output: str, groups: DiagnosisGroups) -> CumulativeHistory:
-    """Open the cumulative history under ``output``; if there is none, start it from the raw history."""
+def open_history(
+    spark: SparkSession, raw: str, output: str, groups: DiagnosisGroups, cumulative_csv: str | None = None
+) -> CumulativeHistory:
+    """Open the cumulative history under ``output``.
+
+    If there is none, it is taken over from ``cumulative_csv``, whose rows are prepared already. If
+    there is no such file either, it starts from the raw history.
+    """
     history = CumulativeHistory(spark, f"{output}/history")
-    if not history.is_started():
+    if history.is_started():
+        return history
+    if cumulative_csv and Folder(spark, cumulative_csv).exists():
+        schema = f"{field_ddl(('patient_nbr', *FEATURES))}, readmitted int"
+        rows = read_by_header(spark, cumulative_csv, schema, required=as_struct(schema).names)
+        # No text of a prepared history is null, so an empty cell is the empty text.
+        history.take_over(rows.fillna("", list(CATEGORICAL_FEATURES)))
+    else:
         rows = spread(read_files(spark, raw, SCHEMAS["encounter_history"]), "row_no")
         history.start(prepare_history(rows, groups))
     return history
@@ -112,11 +185,31 @@ def merge_history(
     output: str,
     groups: DiagnosisGroups = DiagnosisGroups(),
     access: Access = Access(),
-) -> DataFrame:
+    cumulative_csv: str | None = None,
+) -> CumulativeHistory:
     """Merge the scored rows of unknown patients into the cumulative history, and return that."""
-    cumulative = open_history(spark, history, output, groups)
+    cumulative = open_history(spark, history, output, groups, cumulative_csv)
     cumulative.merge(read_scored(spark, scored, access, spread_by="encounter_id"))
-    return cumulative.read()
+    return cumulative
+
+
+def import_scored(
+    spark: SparkSession,
+    scored: str,
+    history: str,
+    output: str,
+    groups: DiagnosisGroups = DiagnosisGroups(),
+    access: Access = Access(),
+) -> DataFrame:
+    """Read a scored table once, merge it into the history and refresh the dashboard, both under ``output``.
+
+    Returns the rows read, with ``is_added`` for those that this merge appended.
+    """
+    rows, cumulative = read_scored(spark, scored, access), open_history(spark, history, output, groups)
+    known = KnownKeys.of(cumulative.read(), "patient_nbr")
+    side_by_side(spark, lambda: cumulative.merge(rows), lambda: _write_panels(rows, f"{output}/dashboard"))
+    added, others = known.keep_unknown(rows), known.keep_known(rows)
+    return added.withColumn("is_added", F.lit(True)).unionByName(others.withColumn("is_added", F.lit(False)))
 
 
 def retrain_models(
@@ -132,17 +225,53 @@ def retrain_models(
     """Merge the history, train the candidates on it and select the best, which ``deploy`` puts to use."""
     store = TrainingStore(spark, output)
     cycle_id = store.next_cycle_id()
-    results = retrain(merge_history(spark, history, scored, output, groups, access), store, choices, cycle_id)
+    merged = merge_history(spark, history, scored, output, groups, access)
+    results = retrain(merged.for_training(), store, choices, cycle_id)
     if deploy:
         store.deploy(cycle_id, results.where("is_best").first().model_name)
     return results
 
 
-def refresh_dashboard(spark: SparkSession, scored: str, output: str, access: Access = Access()) -> DataFrame:
+def train_on_filled_columns(
+    spark: SparkSession,
+    history: str,
+    output: str,
+    candidates: Sequence[Candidate],
+    missing_limit: float = quality.MAX_MISSING_SHARE,
+    groups: DiagnosisGroups = DiagnosisGroups(),
+) -> tuple[list[TrainedModel], DataFrame]:
+    """Train on all rows of the raw history, and on those of its fields that aren't missing more often than the limit.
+
+    Each model is saved under ``output`` with its own features, and the dropped columns are reported
+    there. Returns the models, which are none unless both labels occur, and their training rows.
+    """
+    raw, store = read_files(spark, history, SCHEMAS["encounter_history"]), TrainingStore(spark, output)
+    sparse = quality.sparse_columns(quality.missing_shares(raw, missing_limit))
+    features = [name for name in POSSIBLE_FEATURES if name not in sparse]
+    cycle_id, dropped = store.next_cycle_id(), [name for name in POSSIBLE_FEATURES if name in sparse]
+    log.info("cycle %d leaves out what is missing in over %g of the rows: %s", cycle_id, missing_limit, dropped)
+    report = {"cycle_id": cycle_id, "missing_limit": missing_limit, "dropped_columns": dropped}
+    SavedState(spark, f"{output}/dropped_columns").write(report)
+
+    matrix = TrainingMatrix.of(prepare_history(raw, groups, features), features)
+    train = training_set(matrix.rows, matrix.counts.total)
+    models = [TrainedModel.fit(candidate, train, matrix.encoder) for candidate in candidates if matrix.counts.minority]
+    for model in models:
+        store.save_model(cycle_id, model)
+    return models, train
+
+
+def refresh_dashboard(
+    spark: SparkSession, scored: str, output: str, access: Access = Access(), ignore_case: bool = False
+) -> DataFrame:
     """Replace all panels at ``output`` in one step, from one state of the scored table. Return the figures."""
-    rows = read_scored(spark, scored, access)
+    return _write_panels(read_scored(spark, scored, access), output, ignore_case)
+
+
+def _write_panels(rows: DataFrame, output: str, ignore_case: bool = False) -> DataFrame:
+    spark = rows.sparkSession
     tables = {
-        "figures": panels.ward_figures(rows),
+        "figures": panels.ward_figures(rows, ignore_case),
         "recent_readmitted": panels.newest_readmissions(rows),
         "readmissions_per_batch": panels.batch_series(rows),
     }
@@ -157,8 +286,7 @@ def export_metrics(spark: SparkSession, source: str, output: str, run: StreamRun
     """Follow the metrics files, and keep the gauges under ``output`` as a table and as text for Prometheus."""
 
     def write_text(gauges: DataFrame) -> None:
-        lines = exposition(gauges).select("line").orderBy("line")
-        Versions(spark, f"{output}/text").replace(lines.write.text)
+        Versions(spark, f"{output}/text").replace(exposition_text(gauges).write.text)
 
     files = stream_files(spark, source, SCHEMAS["metric_files"])
     return export_gauges(files, f"{output}/table", run, on_change=write_text)

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.fields import CATEGORICAL_FEATURES, COUNT_FEATURES, FEATURES
+from wardlight.fields import CATEGORICAL_FEATURES, COUNT_FEATURES, FEATURES, INTEGER_FIELDS
 from wardlight.functions.chance import uniform
 from wardlight.functions.literals import literal, lookup
 from wardlight.operators.ordering import running_totals, slice_in_order
@@ -36,15 +36,15 @@ class Scaling:
     moments: Mapping[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Scaling":
+    def fit(cls, rows: DataFrame, features: Sequence[str] = COUNT_FEATURES) -> "Scaling":
         """Fit from exact integer sums, so that the result doesn't depend on how rows are partitioned."""
         sums = (
             f"array(sum(decimal({name})), sum(CAST(bigint({name}) * {name} AS decimal(19, 0))))"
-            for name in COUNT_FEATURES
+            for name in features
         )
         n, *totals = rows.selectExpr("greatest(count(*), 1)", *sums).collect()[0]
         moments = {}
-        for name, (total, squares) in zip(COUNT_FEATURES, totals):
+        for name, (total, squares) in zip(features, totals):
             total, squares = int(total or 0), int(squares or 0)
             moments[name] = [total / n, math.sqrt((n * squares - total * total) / (n * n)) or 1.0]
         return cls(moments)
@@ -68,10 +68,12 @@ class CategoryCodes:
     free_text: DataFrame | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "CategoryCodes":
+    def fit(cls, rows: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES) -> "CategoryCodes":
         """Count and number the categories in one scan, and those of free text in a second."""
         frequent = {}
-        for feature, found in _commonest(count_categories(rows, CATEGORICAL_FEATURES)).items():
+        if not categorical:
+            return cls(frequent)
+        for feature, found in _commonest(count_categories(rows, categorical), categorical).items():
             in_order = sorted(row.category for row in found)
             frequent[feature] = [[row.category, in_order.index(row.category), row.n_rows] for row in found]
         if not (features := _free_text_features(frequent)):
@@ -138,7 +140,7 @@ class CategoryCodes:
         return cls(frequent, read_files(spark, f"{folder.path}/free_text_codes", _CODES_SCHEMA))
 
 
-def _commonest(counts: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> dict[str, list[Row]]:
+def _commonest(counts: DataFrame, features: Sequence[str]) -> dict[str, list[Row]]:
     """Fetch each feature's most frequent categories. Spark applies that limit before the shuffle too."""
     by_frequency = Window.partitionBy("feature").orderBy(F.desc("n_rows"), "category")
     ranked = counts.withColumn("rank", F.row_number().over(by_frequency)).where(f"rank <= {INLINE_CATEGORIES}")
@@ -158,16 +160,17 @@ class FeatureEncoder:
 
     scaling: Scaling
     codes: CategoryCodes
+    features: Sequence[str] = FEATURES
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add ``vector``: the 41 features as doubles, with null for an unseen category."""
+        """Add ``vector``: the features as doubles, with null for an unseen category."""
 
         def value(name: str) -> str:
             if name in COUNT_FEATURES:
                 return self.scaling.scaled(name)
-            return f"double(_{name})" if name in CATEGORICAL_FEATURES else f"double({name})"
+            return f"double(_{name})" if name in self.codes.frequent else f"double({name})"
 
-        vector = f"array({', '.join(map(value, FEATURES))}) AS vector"
+        vector = f"CAST(array({', '.join(map(value, self.features))}) AS array<double>) AS vector"
         return self.codes.with_codes(rows).selectExpr(*rows.columns, vector)
 
     def save(self, folder: Folder) -> None:
@@ -176,9 +179,9 @@ class FeatureEncoder:
         self.codes.save(folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: Folder) -> "FeatureEncoder":
+    def load(cls, spark: SparkSession, folder: Folder, features: Sequence[str] = FEATURES) -> "FeatureEncoder":
         """Read what ``save`` wrote."""
-        return cls(Scaling(json.loads(folder.read_text("scaling.json"))), CategoryCodes.load(spark, folder))
+        return cls(Scaling(json.loads(folder.read_text("scaling.json"))), CategoryCodes.load(spark, folder), features)
 
 
 @dataclass(frozen=True)
@@ -220,15 +223,15 @@ class TrainingMatrix:
     counts: ClassCounts
 
     @classmethod
-    def of(cls, labelled: DataFrame) -> "TrainingMatrix":
+    def of(cls, labelled: DataFrame, features: Sequence[str] = FEATURES) -> "TrainingMatrix":
         """Fit scaling and codes on cleaned rows, and apply them to the same rows."""
         scaling, codes, counts = side_by_side(
             labelled.sparkSession,
-            lambda: Scaling.fit(labelled),
-            lambda: CategoryCodes.fit(labelled),
+            lambda: Scaling.fit(labelled, [name for name in features if name in COUNT_FEATURES]),
+            lambda: CategoryCodes.fit(labelled, [name for name in features if name not in INTEGER_FIELDS]),
             lambda: ClassCounts.of(labelled),
         )
-        encoder = FeatureEncoder(scaling, codes)
+        encoder = FeatureEncoder(scaling, codes, tuple(features))
         key = ["row_no"] if "row_no" in labelled.columns else []
         return cls(encoder.with_vector(labelled).selectExpr(*key, "vector", "readmitted"), encoder, counts)
 

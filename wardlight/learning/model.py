@@ -3,19 +3,21 @@
 import json
 import math
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.fields import FEATURES
 from wardlight.functions.chance import random_bits
-from wardlight.functions.literals import literal, literals
 from wardlight.learning.candidates import CANDIDATES, Candidate, Fitted, Logistic
 from wardlight.learning.features import FeatureEncoder
 from wardlight.operators.scoring import with_decision
 from wardlight.session import cores, materialise
 from wardlight.sources.files import Folder
+from wardlight.sources.tables import small_frame
+
+ODDS_RATIOS_SCHEMA = "term string, odds_ratio double"
 
 # Learners pass over their rows many times, so small tasks cost more in scheduling than they gain.
 # Several learners at once keep the cores busy with fewer tasks each.
@@ -60,7 +62,7 @@ class TrainedModel:
         vectors = self.encoder.with_vector(cleaned).selectExpr(
             *cleaned.columns,
             "forall(vector, value -> value IS NOT NULL) AS _is_known",
-            f"IF(_is_known, vector, array_repeat(0D, {len(FEATURES)})) AS vector",
+            f"IF(_is_known, vector, array_repeat(0D, {len(self.encoder.features)})) AS vector",
         )
         return with_decision(self.fitted.predict(vectors), cleaned.columns, "IF(_is_known, proba_1, NULL)")
 
@@ -69,29 +71,22 @@ class TrainedModel:
         folder = Folder(spark, path)
         self.fitted.save(folder)
         self.encoder.save(folder)
-        about = {"name": self.name, "training_time_seconds": self.training_time_seconds, "features": FEATURES}
-        folder.write_text("model.json", json.dumps(about))
+        about = {"name": self.name, "training_time_seconds": self.training_time_seconds}
+        folder.write_text("model.json", json.dumps(about | {"features": self.encoder.features}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TrainedModel":
         """Read what ``save`` wrote."""
         folder = Folder(spark, path)
         about = json.loads(folder.read_text("model.json"))
-        if tuple(about["features"]) != FEATURES:
-            raise ValueError(f"the model at {path} was trained on other features")
-        candidate, encoder = CANDIDATES[about["name"]], FeatureEncoder.load(spark, folder)
+        candidate, encoder = CANDIDATES[about["name"]], FeatureEncoder.load(spark, folder, tuple(about["features"]))
         return cls(candidate, candidate.load(folder), encoder, about["training_time_seconds"])
 
 
-def odds_ratios(model: Logistic, train: DataFrame) -> DataFrame:
+def odds_ratios(model: Logistic, train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give the odds ratio per standard deviation of each feature, and as intercept the odds at the means."""
-    moments = (
-        train.selectExpr("posexplode(vector) AS (place, value)")
-        .groupBy("place")
-        .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
-        .withColumn("weight", F.expr(f"array({literals(model.weights)})[place]"))
-    )
-    name = f"array({literals(FEATURES)})[place]"
-    parts = moments.selectExpr(f"stack(2, {name}, weight * deviation, 'intercept', weight * mean) AS (term, part)")
-    offset = f"IF(term = 'intercept', {literal(model.intercept)}, 0)"
-    return parts.groupBy("term").agg(F.expr(f"exp(sum(part) + {offset}) AS odds_ratio"))
+    values = train.selectExpr("posexplode(vector) AS (place, value)")
+    moments = sorted(values.groupBy("place").agg(F.avg("value"), F.stddev_pop("value")).collect())
+    terms = [(features[place], math.exp(model.weights[place] * deviation)) for place, _, deviation in moments]
+    at_means = model.intercept + sum(model.weights[place] * mean for place, mean, _ in moments)
+    return small_frame(train.sparkSession, [*terms, ("intercept", math.exp(at_means))], ODDS_RATIOS_SCHEMA)

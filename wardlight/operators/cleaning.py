@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlight.fields import DIAGNOSES, FEATURES, IDS, NUMERIC_FEATURES, UNKNOWN
+from wardlight.fields import DIAGNOSES, FEATURES, IDS, INTEGER_FIELDS, UNKNOWN
 from wardlight.functions.diagnosis import DiagnosisGroups
 from wardlight.functions.literals import literals
 
@@ -26,18 +26,20 @@ IS_TRAINABLE = f"{IS_NOT_EXCLUDED} AND {IS_NOT_LATE}"
 BINARY_LABEL = f"IF(readmitted = '{NOT_READMITTED}', 0, 1)"
 
 
-def cleaned_features(groups: DiagnosisGroups, missing: Sequence[str] = (MISSING_MARK,)) -> list[str]:
+def cleaned_features(
+    groups: DiagnosisGroups, missing: Sequence[str] = (MISSING_MARK,), features: Sequence[str] = FEATURES
+) -> list[str]:
     """Give the projection that fills missing features and groups the diagnosis codes."""
 
     def cleaned(name: str) -> str:
-        if name in NUMERIC_FEATURES:
+        if name in INTEGER_FIELDS:
             return f"coalesce({name}, 0)"
         if name in DIAGNOSES:
             return groups.of(name)
         is_given = " AND ".join(f"{name} != {literals([mark])}" for mark in missing)
         return f"IF({is_given}, {name}, '{UNKNOWN}')"
 
-    return [f"{cleaned(name)} AS {name}" for name in FEATURES]
+    return [f"{cleaned(name)} AS {name}" for name in features]
 
 
 def clean_for_scoring(encounters: DataFrame, groups: DiagnosisGroups, keep: Sequence[str]) -> DataFrame:
@@ -53,9 +55,9 @@ def training_labels(history: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def prepare_history(history: DataFrame, groups: DiagnosisGroups) -> DataFrame:
+def prepare_history(history: DataFrame, groups: DiagnosisGroups, features: Sequence[str] = FEATURES) -> DataFrame:
     """Turn the raw labelled history into training rows without any null."""
-    return training_labels(history, *cleaned_features(groups))
+    return training_labels(history, *cleaned_features(groups, features=features))
 
 
 def diagnosis_codes(encounters: DataFrame, groups: DiagnosisGroups) -> DataFrame:

@@ -38,7 +38,7 @@ def history_merge(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Merge the scored rows of unknown patients into the cumulative history, labelled by their prediction."""
     raw, scored = (table_path(data_dir, name) for name in ("encounter_history", "scored_encounters"))
     output = work_dir or scratch_folder(spark, "history")
-    return jobs.merge_history(spark, raw, scored, output, inputs.diagnosis_groups(spark, data_dir))
+    return jobs.merge_history(spark, raw, scored, output, inputs.diagnosis_groups(spark, data_dir)).read()
 
 
 def history_csv_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

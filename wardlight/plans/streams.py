@@ -1,5 +1,6 @@
 """The streaming jobs, each run until it has caught up with its input table."""
 
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.errors import StreamingQueryException
@@ -65,10 +66,10 @@ def stream_score_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = encounters.score_messages(topic.stream(), groups, model)
     # Any other failure shows again in the second start.
     with suppress(StreamingQueryException):
-        run.process(scored, store_and_fail)
+        run.process(scored, store_and_fail, table)
     topic.publish(messages.where(~is_early), run_no=2)
-    run.process(scored, table.append)
-    run.process(scored, table.append)
+    run.process(scored, table.append, table)
+    run.process(scored, table.append, table)
 
     return (
         table.read()
@@ -140,22 +141,23 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, work_dir: str | None
     return rollups.keep_daily_totals(scored, *_output(spark, work_dir, "days"))
 
 
-def _scored_in_order(spark: SparkSession, data_dir: str, columns: str, table: str) -> DataFrame:
+def _in_time_order(
+    job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, columns: str, table: str, run: StreamRun
+) -> DataFrame:
     source, schema = table_path(data_dir, "scored_encounters"), f"scored_at timestamp, {columns}"
-    return replay_in_order(spark, source, schema, "scored_at", f"{table}_input")
+    return replay_in_order(spark, source, schema, "scored_at", f"{table}_input", lambda scored: job(scored, table, run))
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append each hour's totals of the scored rows once, after a day's wait for late rows."""
     table, run = _output(spark, work_dir, "hours")
-    return rollups.append_closed_hours(_scored_in_order(spark, data_dir, "prediction int", table), table, run)
+    return _in_time_order(rollups.append_closed_hours, spark, data_dir, "prediction int", table, run)
 
 
 def stream_multi_readmit_alert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a watch list of the patients with more than three predicted readmissions within 30 days."""
     table, run = _output(spark, work_dir, "watch_list")
-    scored = _scored_in_order(spark, data_dir, "patient_nbr bigint, prediction int", table)
-    return rollups.keep_watch_list(scored, table, run)
+    return _in_time_order(rollups.keep_watch_list, spark, data_dir, "patient_nbr bigint, prediction int", table, run)
 
 
 def stream_new_patients(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """From the history to models: features, split, balancing, the five candidates and retraining."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight import jobs
@@ -7,7 +9,7 @@ from wardlight.fields import COUNT_FEATURES
 from wardlight.learning import oversampling
 from wardlight.learning.candidates import CANDIDATES
 from wardlight.learning.features import CategoryCodes, Scaling, TrainingMatrix, vector_as_columns, with_split
-from wardlight.learning.model import odds_ratios
+from wardlight.learning.model import ODDS_RATIOS_SCHEMA, odds_ratios
 from wardlight.learning.neighbours import APPROXIMATE, EXACT
 from wardlight.learning.retraining import Retraining, fit_on_all_rows, train_one
 from wardlight.learning.store import TrainingStore
@@ -101,9 +103,27 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on the whole history, and give each feature's odds ratio."""
     matrix = _matrix(spark, data_dir)
     if not matrix.counts.minority:
-        return small_frame(spark, [], "term string, odds_ratio double")
+        return small_frame(spark, [], ODDS_RATIOS_SCHEMA)
     model, train = fit_on_all_rows(matrix, CANDIDATES["logistic_regression"])
-    return odds_ratios(model.fitted, train)
+    return odds_ratios(model.fitted, train, model.encoder.features)
+
+
+def train_without_sparse_columns(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    missing_limits: tuple[float, ...] = (0.02, 0.3, 0.6),
+) -> DataFrame:
+    """Fit the logistic regression on the columns that each limit on missing values leaves, and give the odds ratios."""
+    history, output = table_path(data_dir, "encounter_history"), work_dir or scratch_folder(spark, "training")
+    logistic, groups = [CANDIDATES["logistic_regression"]], inputs.diagnosis_groups(spark, data_dir)
+    parts = [small_frame(spark, [], f"missing_limit double, {ODDS_RATIOS_SCHEMA}")]
+    for limit in missing_limits:
+        models, train = jobs.train_on_filled_columns(spark, history, output, logistic, limit, groups)
+        for model in models:
+            ratios = odds_ratios(model.fitted, train, model.encoder.features)
+            parts.append(ratios.selectExpr(f"{limit}D AS missing_limit", "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def retrain_and_select(
@@ -113,3 +133,8 @@ def retrain_and_select(
     history, scored = (table_path(data_dir, name) for name in ("encounter_history", "scored_encounters"))
     output, groups = work_dir or scratch_folder(spark, "retraining"), inputs.diagnosis_groups(spark, data_dir)
     return jobs.retrain_models(spark, history, scored, output, groups, choices)
+
+
+def retrain_on_real_holdout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Retrain and select with rows held out before balancing, so that the metrics describe real encounters."""
+    return retrain_and_select(spark, data_dir, work_dir, Retraining(hold_out_first=True))

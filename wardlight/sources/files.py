@@ -7,7 +7,6 @@ Structured Streaming, this needs a file system whose rename is atomic.
 
 import json
 import logging
-import time
 import uuid
 from collections.abc import Callable
 
@@ -56,15 +55,6 @@ class Folder:
             raise OSError(f"could not publish {self.path}/{name}; is another job writing there?")
         return True
 
-    def date_in_name_order(self, pattern: str) -> None:
-        """Give the matching files modification times that rise with their names."""
-        names = [status.getPath().getName() for status in self._files.globStatus(self._entry(pattern))]
-        names.sort(key=lambda name: (len(name), name))
-        for millis, name in enumerate(names, start=int(1000 * time.time()) - len(names)):
-            self._files.setTimes(self._entry(name), millis, -1)
-            if self._files.getFileStatus(self._entry(name)).getModificationTime() != millis:
-                raise OSError(f"the file system of {self.path} can't date files to the millisecond")
-
     def write_text(self, name: str, text: str) -> bool:
         """Publish a text file. Return False if one of this name exists."""
 

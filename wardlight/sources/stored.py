@@ -1,6 +1,7 @@
 """Parquet tables that a retried or interrupted job cannot damage."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.operators.ordering import keep_greatest
-from wardlight.sources.files import Folder, Versions
+from wardlight.sources.files import Folder, SavedState, Versions
 from wardlight.sources.tables import as_struct, read_files, small_frame
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -16,9 +17,28 @@ Merge = Callable[[DataFrame], DataFrame]
 _BATCH = "batch_id="
 
 
+@dataclass(frozen=True)
+class Writer:
+    """A stream's progress: where it is kept, the number that tells it from all others, and the last batch begun."""
+
+    checkpoint: str
+    writer_id: int
+    last_batch_id: int
+
+    def require_own(self, table: str, writer_id: int | None, last_batch_id: int) -> None:
+        """Refuse a table that holds another's batches, since it would skip this writer's of the same numbers."""
+        if last_batch_id > self.last_batch_id or (last_batch_id >= 0 and writer_id not in (None, self.writer_id)):
+            raise ValueError(
+                f"{table} holds batches that weren't written under the progress in {self.checkpoint}; "
+                "go on with the progress folder that wrote them, or write to a new table"
+            )
+
+
 class BatchSink(Protocol):
     """A table that stores each numbered batch once, however often it is offered."""
 
+    def claim(self, writer: Writer) -> None: ...
+
     def append(self, rows: DataFrame, batch_id: int) -> bool: ...
 
     def read(self) -> DataFrame: ...
@@ -50,6 +70,14 @@ class BatchTable:
         """Tell whether a batch is stored."""
         return self.folder.holds(f"{_BATCH}{batch_id}")
 
+    def claim(self, writer: Writer) -> None:
+        """Reserve the table for a stream, or fail if it holds the batches of another."""
+        claims = SavedState(self.spark, f"{self.folder.path}/_writer")
+        writer_id = (claims.read() or {}).get("writer_id")
+        writer.require_own(self.folder.path, writer_id, self.next_batch_id() - 1)
+        if writer_id != writer.writer_id:
+            claims.write({"writer_id": writer.writer_id})
+
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch, matching columns by name. Return False if it was stored before."""
         batch = rows.selectExpr(*self.schema.names)
@@ -86,6 +114,10 @@ class UpsertTable:
         self.compacted = BatchTable(spark, f"{path}/compacted", self.changes.schema)
         self.merge, self.compact_every = merge, compact_every
 
+    def claim(self, writer: Writer) -> None:
+        """Reserve the table for a stream, or fail if it holds the batches of another."""
+        self.changes.claim(writer)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Insert new keys and update known ones. Return False if this numbered batch was stored before."""
         return self.upsert_reduced(self.merge(rows), batch_id)
@@ -104,10 +136,12 @@ class UpsertTable:
         state = self.compacted.batch_ids()[-1:]
         return state, [batch_id for batch_id in self.changes.batch_ids() if batch_id > max(state, default=-1)]
 
-    def read(self) -> DataFrame:
-        """Return the current row of every key."""
+    def read(self, keep_keys: Merge | None = None) -> DataFrame:
+        """Return the current row of every key, or of the keys that ``keep_keys`` leaves before rows are merged."""
         state, later = self._parts()
         rows = self.changes.read(later)
         if state:
             rows = rows.unionByName(self.compacted.read(state))
+        if keep_keys:
+            rows = keep_keys(rows)
         return self.merge(rows) if len(state) + len(later) > 1 else rows

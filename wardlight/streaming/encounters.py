@@ -9,6 +9,7 @@ from wardlight.operators import panels
 from wardlight.operators.alerts import glucose_peaks
 from wardlight.operators.cleaning import clean_for_scoring
 from wardlight.operators.messages import ACCEPTED, OUTCOME, parse_messages
+from wardlight.operators.ordering import keep_greatest
 from wardlight.operators.scoring import Model
 from wardlight.session import cached
 from wardlight.sources.stored import BatchSink, BatchTable, UpsertTable
@@ -19,27 +20,52 @@ from wardlight.streaming.runner import StreamRun
 _MESSAGE = "message_id bigint, sent_at timestamp"
 # The scored table as the stream writes it: what dashboards and retraining read, and its origin.
 SCORED_SCHEMA = f"{_MESSAGE}, {SCHEMAS['scored_encounters']}, score_status string"
+# The same, with the place of each message in a partitioned topic.
+SCORED_RECORDS_SCHEMA = f"{SCORED_SCHEMA}, partition_no int, record_offset bigint"
 
 LIVE_PANELS = (*panels.DEMOGRAPHICS, "insulin", "diag_1")
 
 
 def score_messages(messages: DataFrame, groups: DiagnosisGroups, model: Model) -> DataFrame:
     """Parse, clean and score messages, without a shuffle. Works on streams and on tables alike."""
+    origin = [name for name in messages.columns if name != "payload"]
     # Of the 49 fields, those that nothing below uses are skipped by the parser. Spark wouldn't prune them.
-    parsed = parse_messages(messages, fields=[name for name in FIELDS if name not in SPARSE_FIELDS])
-    keep = ("message_id", "sent_at", "coalesce(admission_type_id, 0) AS admission_type_id")
+    parsed = parse_messages(messages, origin, fields=[name for name in FIELDS if name not in SPARSE_FIELDS])
+    keep = (*origin, "coalesce(admission_type_id, 0) AS admission_type_id")
     scored = model.score(clean_for_scoring(parsed, groups, keep))
     return scored.withColumn("scored_at", F.current_timestamp())
 
 
 def score_into(
-    messages: DataFrame, groups: DiagnosisGroups, model: Model, scored: BatchSink, run: StreamRun
+    messages: DataFrame,
+    groups: DiagnosisGroups,
+    model: Model,
+    scored: BatchSink,
+    run: StreamRun,
+    may_repeat: bool = False,
 ) -> DataFrame:
-    """Append every scored message to the scored table, once."""
-    run.process(score_messages(messages, groups, model), scored.append)
+    """Append every scored message to the scored table, once; even if the source ``may_repeat`` a ``message_id``."""
+
+    def store_new(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            scored.append(_not_yet_stored(batch, scored.read()), batch_id)
+
+    run.process(score_messages(messages, groups, model), store_new if may_repeat else scored.append, scored)
     return scored.read()
 
 
+def _not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the first record of each message that the table lacks.
+
+    The table is the memory, so a repeat is caught however late it comes. Ids rise with time, and so
+    the batch's range of ids lets the scan skip nearly all of it.
+    """
+    least, greatest = batch.selectExpr("min(message_id)", "max(message_id)").first()
+    known = stored.select("message_id").where(F.col("message_id").between(least, greatest))
+    firsts = keep_greatest(batch, ["message_id"], ["-record_offset", "-partition_no"])
+    return firsts.join(known, "message_id", "left_anti")
+
+
 def land_messages(messages: DataFrame, path: str, run: StreamRun) -> tuple[DataFrame, DataFrame]:
     """Store the messages that scoring accepts, parsed, and the others as they came, with the reason."""
     spark = messages.sparkSession
@@ -52,7 +78,8 @@ def land_messages(messages: DataFrame, path: str, run: StreamRun) -> tuple[DataF
             quarantine.append(batch.where(f"outcome != '{ACCEPTED}'"), batch_id)
 
     parsed = parse_messages(messages, keep=messages.columns).withColumn("outcome", F.expr(OUTCOME))
-    run.process(parsed.withColumn("payload", F.expr(f"IF(outcome = '{ACCEPTED}', NULL, payload)")), store)
+    sorted_out = parsed.withColumn("payload", F.expr(f"IF(outcome = '{ACCEPTED}', NULL, payload)"))
+    run.process(sorted_out, store, accepted, quarantine)
     return accepted.read(), quarantine.read()
 
 
@@ -60,7 +87,7 @@ def raise_glucose_alerts(messages: DataFrame, path: str, run: StreamRun) -> Data
     """Append an alert for every message with a high serum glucose band."""
     peaks = glucose_peaks(messages)
     alerts = BatchTable(messages.sparkSession, path, peaks.schema)
-    run.process(peaks, alerts.append)
+    run.process(peaks, alerts.append, alerts)
     return alerts.read()
 
 
@@ -90,5 +117,5 @@ def keep_latest_encounters(messages: DataFrame, path: str, run: StreamRun) -> Da
     parsed = parse_messages(messages).where("encounter_id IS NOT NULL")
     versions = parsed.selectExpr(*FIELDS, "message_id", "sent_at", "1L AS n_messages")
     encounters = UpsertTable(messages.sparkSession, path, versions.schema, _latest_per_encounter)
-    run.process(versions, encounters.upsert)
+    run.process(versions, encounters.upsert, encounters)
     return encounters.read()

@@ -28,7 +28,7 @@ def export_gauges(
         if on_change:
             on_change(table.read())
 
-    run.process(files, store)
+    run.process(files, store, table)
     return table.read()
 
 
@@ -36,5 +36,5 @@ def keep_latest_samples(samples: DataFrame, path: str, run: StreamRun) -> DataFr
     """Keep the newest fresh sample of every gauge; a late sample never replaces a newer one."""
     newest_sample = greatest_wins(["site_id", "model_name", "metric"], ["scraped_at", "metric_value"])
     table = UpsertTable(samples.sparkSession, path, samples.schema, newest_sample)
-    run.process(samples.where(IS_FRESH), table.upsert)
+    run.process(samples.where(IS_FRESH), table.upsert, table)
     return table.read()

@@ -1,8 +1,9 @@
 """Jobs on the stream of scored encounters. Each returns what it has stored so far."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.utc import DAY_MICROS, utc_day
@@ -10,6 +11,7 @@ from wardlight.operators import alerts
 from wardlight.operators.membership import KnownKeys
 from wardlight.operators.panels import IS_SCORED, measures
 from wardlight.session import materialise
+from wardlight.sources.files import Folder
 from wardlight.sources.stored import BatchTable, UpsertTable, greatest_wins
 from wardlight.streaming.runner import StreamRun
 
@@ -26,7 +28,7 @@ def keep_current(totals: DataFrame, keys: Sequence[str], path: str, run: StreamR
     def store(changed: DataFrame, batch_id: int) -> bool:
         return table.upsert_reduced(stamped(changed, batch_id), batch_id)
 
-    run.process_totals(totals, store, "update")
+    run.process_totals(totals, store, "update", table)
     return table.read().drop("as_of_batch")
 
 
@@ -48,42 +50,74 @@ def append_closed_hours(scored: DataFrame, path: str, run: StreamRun, wait: str
         .selectExpr("window.start AS hour_start", "n_rows", "readmitted")
     )
     table = BatchTable(scored.sparkSession, path, hours.schema)
-    run.process_totals(hours, table.append, "append")
+    run.process_totals(hours, table.append, "append", table)
     return table.read()
 
 
-def keep_watch_list(scored: DataFrame, path: str, run: StreamRun) -> DataFrame:
-    """Keep the list of patients with repeated readmissions, in whatever order rows arrive.
+class WatchList:
+    """The stored list of patients with repeated readmissions, which takes rows in any order.
 
     Readmissions are remembered in a table, because state per patient would put the shared number
     of unidentified patients into one task. Each batch recounts its own patients from its earliest
     moment on. Counts only ever rise, so of two counts for one moment the greater is right.
     """
-    spark = scored.sparkSession
-    moment = "patient_nbr bigint, scored_at timestamp"
-    remembered = BatchTable(spark, f"{path}/readmissions", moment)
-    greatest_count = greatest_wins(["patient_nbr", "scored_at"], ["n_in_30_days"])
-    raised = UpsertTable(spark, f"{path}/alerts", f"{moment}, n_in_30_days bigint", greatest_count)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        remembered.append(alerts.readmission_moments(batch), batch_id)
-        arrived = remembered.read([batch_id])
-        n_arrived, earliest = arrived.selectExpr("count(*)", "unix_micros(min(scored_at))").first()
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        moment = "patient_nbr bigint, scored_at timestamp"
+        patient = """
+            patient_nbr bigint, first_alert_at timestamp, last_alert_at timestamp, n_alerts bigint, peak_count bigint,
+            as_of_batch bigint
+        """
+        greatest_count = greatest_wins(["patient_nbr", "scored_at"], ["n_in_30_days"])
+        self.remembered = BatchTable(spark, f"{path}/readmissions", moment)
+        self.raised = UpsertTable(spark, f"{path}/alerts", f"{moment}, n_in_30_days bigint", greatest_count)
+        self.patients = UpsertTable(spark, f"{path}/patients", patient, greatest_wins(["patient_nbr"], ["as_of_batch"]))
+        # For each batch, the latest moment in it or in any before it.
+        self._reach = Folder(spark, f"{path}/reach")
+
+    def update(self, scored: DataFrame, batch_id: int) -> None:
+        """Remember a batch's readmissions, raise its alerts, and upsert the patients whom they concern."""
+        self.remembered.append(alerts.readmission_moments(scored), batch_id)
+        arrived = self.remembered.read([batch_id])
+        extremes = (f"unix_micros({extreme}(scored_at))" for extreme in ("min", "max"))
+        n_arrived, earliest, latest = arrived.selectExpr("count(*)", *extremes).first()
         if not n_arrived:
             return
         since = earliest - alerts.WATCHED_DAYS * DAY_MICROS
-        recent = remembered.read().where(f"scored_at >= timestamp_micros({since})")
-        moments = KnownKeys(arrived, "patient_nbr", n_arrived).keep_known(recent).distinct()
+        recent = self.remembered.read(self._batches_reaching(since, batch_id, latest))
+        own_patients = KnownKeys(arrived, "patient_nbr", n_arrived).keep_known
+        moments = own_patients(recent.where(f"scored_at >= timestamp_micros({since})")).distinct()
         counted = alerts.repeated_readmissions(moments).drop("window_first_at")
-        raised.upsert_reduced(counted.where(f"scored_at >= timestamp_micros({earliest})"), batch_id)
+        self.raised.upsert_reduced(counted.where(f"scored_at >= timestamp_micros({earliest})"), batch_id)
+        changed = alerts.watch_list(self.raised.read(own_patients))
+        self.patients.upsert_reduced(changed.selectExpr("*", f"bigint({batch_id}) AS as_of_batch"), batch_id)
+
+    def read(self) -> DataFrame:
+        """Return the list as of the last stored batch."""
+        return self.patients.read().drop("as_of_batch")
+
+    def _batches_reaching(self, since: int, batch_id: int, latest: int) -> list[int]:
+        """Record a batch's reach, and name the batches that may hold moments from ``since`` on."""
 
-    run.process(scored.select("patient_nbr", "scored_at", "prediction"), store)
-    return alerts.watch_list(raised.read())
+        def reach(number: int) -> int:
+            return int(self._reach.read_text(str(number)))
+
+        earlier = [number for number in self._reach.numbers("") if number < batch_id]
+        self._reach.write_text(str(batch_id), str(max([latest, *map(reach, earlier[-1:])])))
+        last_too_old = max(earlier[: bisect_left(earlier, since, key=reach)], default=-1)
+        return [number for number in self.remembered.batch_ids() if number > last_too_old]
+
+
+def keep_watch_list(scored: DataFrame, path: str, run: StreamRun) -> DataFrame:
+    """Update the ``WatchList`` at ``path`` after each batch."""
+    watched = WatchList(scored.sparkSession, path)
+    run.process(scored.select("patient_nbr", "scored_at", "prediction"), watched.update, watched.remembered)
+    return watched.read()
 
 
 def collect_new_patients(scored: DataFrame, history: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """Append the rows of patients whom the history lacks to a table, where they wait for the next merge."""
     known = KnownKeys.of(materialise(history.select("patient_nbr").distinct()), "patient_nbr")
     waiting = BatchTable(scored.sparkSession, path, scored.schema)
-    run.process(scored, lambda batch, batch_id: waiting.append(known.keep_unknown(batch), batch_id))
+    run.process(scored, lambda batch, batch_id: waiting.append(known.keep_unknown(batch), batch_id), waiting)
     return waiting.read()

@@ -1,20 +1,22 @@
 """Starting and stopping streaming queries."""
 
 import math
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.session import cores, overridden
+from wardlight.sources.files import Folder
+from wardlight.sources.stored import BatchSink, UpsertTable, Writer
 
 Store = Callable[[DataFrame, int], bool | None]
 
 # Totals reach the state store already summed per task, and each of its partitions writes files in
-# every batch. So few partitions serve many cores.
+# every batch. So by default few partitions serve many cores.
 _CORES_PER_STATE_PARTITION = 4
-_MOST_STATE_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -24,17 +26,29 @@ class StreamRun:
     A start ends once the rows that were waiting are processed. With ``poll_seconds`` it keeps
     looking for more instead. Either way it ends after ``time_limit`` seconds, as soon as the batch
     under way is stored.
+
+    ``state_partitions`` tasks keep the totals of an aggregation. The first start fixes their number.
     """
 
     checkpoint: str
     time_limit: float | None = None
     poll_seconds: float | None = None
-
-    def process(self, stream: DataFrame, store: Store) -> None:
-        """Hand each batch with its number to ``store``. After a stop the last batch may come again."""
+    state_partitions: int | None = None
+
+    def claim(self, spark: SparkSession, *tables: BatchSink | UpsertTable) -> None:
+        """Tie tables to this progress. They know a batch by its number alone, which another progress would reuse."""
+        folder = Folder(spark, self.checkpoint)
+        folder.write_text("writer_id", str(secrets.randbits(63)))
+        last_begun = max(Folder(spark, f"{folder.path}/offsets").numbers(""), default=-1)
+        for table in tables:
+            table.claim(Writer(folder.path, int(folder.read_text("writer_id")), last_begun))
+
+    def process(self, stream: DataFrame, store: Store, *tables: BatchSink | UpsertTable) -> None:
+        """Hand each batch with its number to ``store``, which writes ``tables``. After a stop one may come again."""
+        self.claim(stream.sparkSession, *tables)
         self._run(stream, store, "append", {})
 
-    def process_totals(self, totals: DataFrame, store: Store, mode: str) -> None:
+    def process_totals(self, totals: DataFrame, store: Store, mode: str, *tables: BatchSink | UpsertTable) -> None:
         """Do the same for an aggregation with few groups; ``store`` returns False for a batch it skips."""
 
         def store_or_compute(batch: DataFrame, batch_id: int) -> None:
@@ -42,9 +56,9 @@ class StreamRun:
             if store(batch, batch_id) is False:
                 batch.write.format("noop").mode("append").save()
 
-        n_partitions = math.ceil(cores(totals.sparkSession) / _CORES_PER_STATE_PARTITION)
-        settings = {"spark.sql.shuffle.partitions": str(min(n_partitions, _MOST_STATE_PARTITIONS))}
-        self._run(totals, store_or_compute, mode, settings)
+        self.claim(totals.sparkSession, *tables)
+        n_partitions = self.state_partitions or math.ceil(cores(totals.sparkSession) / _CORES_PER_STATE_PARTITION)
+        self._run(totals, store_or_compute, mode, {"spark.sql.shuffle.partitions": str(n_partitions)})
 
     def _run(self, stream: DataFrame, store: Store, mode: str, settings: dict[str, str]) -> None:
         between_batches = Event()
