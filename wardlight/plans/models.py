@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.fields import METRICS
 from wardlight.learning.retraining import finish_cycles
 from wardlight.learning.store import TrainingStore
-from wardlight.operators import evaluation, model_metrics, run_log, selection
+from wardlight.operators import drift, evaluation, model_metrics, run_log, selection
 from wardlight.operators.scoring import Forest, compare_with_stored
 from wardlight.plans import inputs
 from wardlight.session import scratch_folder
@@ -30,6 +30,17 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.estimate_auc(read_table(spark, data_dir, "holdout_scores"), ["model_name"])
 
 
+def recall_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cutoffs at which each model reaches the yellow and green recall bands, and their false alarms."""
+    bands = dict(zip(("yellow", "green"), model_metrics.BANDS["recall"]))
+    return evaluation.cutoffs_for_recall(read_table(spark, data_dir, "holdout_scores"), _RUN, bands)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, week by week, how far each feature of the scored encounters has moved from the training history."""
+    return drift.weekly_drift(inputs.scored(spark, data_dir), inputs.prepared_history(spark, data_dir))
+
+
 def evaluate_log_select(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Finish cycles from their held-out scores: compute and log the metrics, and pick each winner."""
     store = TrainingStore(spark, work_dir or scratch_folder(spark, "evaluation"))

@@ -15,6 +15,12 @@ def ward_dashboard_refresh(spark: SparkSession, data_dir: str, work_dir: str | N
     return jobs.refresh_dashboard(spark, table_path(data_dir, "scored_encounters"), path)
 
 
+def ward_dashboard_caseless(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refresh the ward dashboard with texts compared as most databases do, ignoring case and accents."""
+    path = f"{work_dir or scratch_folder(spark, 'ward')}/caseless_dashboard"
+    return jobs.refresh_dashboard(spark, table_path(data_dir, "scored_encounters"), path, ignore_case=True)
+
+
 def demographic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count scored encounters by race, by gender and by age band."""
     counts = panels.breakdowns(scored(spark, data_dir), panels.DEMOGRAPHICS, "n_rows")
