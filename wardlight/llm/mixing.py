@@ -10,6 +10,7 @@ a narrow table. Everything that touches the documents is Spark SQL.
 """
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.chance import uniform
-from wardlight.llm.constants import constant
+from wardlight.functions.literals import constant
 from wardlight.llm.documents import join_documents
 from wardlight.llm.domains import DomainClassifier
 from wardlight.session import materialise
@@ -31,7 +32,8 @@ class Recipe:
     """The mix that is wanted.
 
     ``weights`` are the domains' relative shares of its tokens, and ``budget`` is its size as a multiple
-    of the corpus. The fit stops when a step moves no total by more than ``tolerance`` of that size.
+    of the corpus. The fit stops when all totals are within ``tolerance`` of that size from their
+    targets, or move no more than that.
     """
 
     weights: Mapping[str, float]
@@ -45,6 +47,11 @@ class Recipe:
         if min(*self.weights.values(), self.budget, self.max_rate) < 0:
             raise ValueError("weights, budget and rate can't be negative")
 
+    @property
+    def first_rate(self) -> float:
+        """Give the rate that all documents start from."""
+        return float(min(self.budget, self.max_rate))
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -76,46 +83,69 @@ def fit_mixture(documents: DataFrame, classifier: DomainClassifier, recipe: Reci
     """
     domains = classifier.domains
     members = materialise(classifier.memberships(documents))
-    overlaps = np.zeros((len(domains), len(domains)))
-    by_domain = members.select("*", F.posexplode("posteriors").alias("domain_no", "rate"))
-    for number, totals in by_domain.groupBy("domain_no").agg(_token_totals(len(domains))).collect():
-        overlaps[number] = totals
-
-    start = min(recipe.budget, recipe.max_rate)
-    available, weights = overlaps.sum(axis=0), np.array([recipe.weights.get(domain, 0.0) for domain in domains])
+    available, overlaps = _totals(members, len(domains), F.lit(1.0), max_rate=math.inf)
+    weights = np.array([recipe.weights.get(domain, 0.0) for domain in domains])
     targets = recipe.budget * (available.sum() * weights / weights.sum() if weights.any() else available)
-    # With the errors weighted by the inverse overlaps, 1 is the ideal step size: it solves the problem
-    # outright unless a rate meets a bound.
-    metric = np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True)
-
-    steps, expected = [], start * available
-    while overlaps.any() and len(steps) < recipe.max_steps:
-        steps.append((metric @ (targets - expected)).tolist())
-        rated = members.withColumn("rate", _rate(start, steps, recipe.max_rate))
-        previous, expected = expected, np.array(rated.agg(_token_totals(len(domains))).first()[0])
-        if np.abs(expected - previous).max() <= recipe.tolerance * targets.sum():
-            break
+
+    steps, expected = _descend(members, recipe, targets, overlaps)
     if np.abs(expected - targets).sum() > 0.01 * targets.sum():
         log.warning("the tokens of %s come to %s, not to the targets %s", domains, expected.round(), targets.round())
 
-    rate = F.when(F.col("n_tokens") > 0, _rate(start, steps, recipe.max_rate)).otherwise(0.0)
+    rate = F.when(F.col("n_tokens") > 0, _rate(recipe, steps)).otherwise(0.0)
     n_copies = F.expr(f"int(floor(rate + {uniform('mixing', recipe.seed, 'row_key')}))")
     rates = members.withColumn("rate", rate).withColumn("n_copies", n_copies)
     return Mixture(rates, dict(zip(domains, targets.tolist())), dict(zip(domains, expected.tolist())))
 
 
-def _rate(start: float, steps: list[list[float]], max_rate: float) -> Column:
+def _descend(members: DataFrame, recipe: Recipe, targets: np.ndarray, overlaps: np.ndarray) -> tuple[list, np.ndarray]:
+    """Take projected gradient steps; return them with the totals that they lead to.
+
+    With the errors weighted by the inverse overlaps, a step of size 1 never overshoots, and solves the
+    problem outright unless a rate meets a bound. Documents held at a bound no longer follow, which
+    would slow the descent. So they count ever less in the weights, as long as that lowers the loss.
+    """
+
+    def weighted_errors(totals: np.ndarray, weighting: np.ndarray) -> np.ndarray:
+        return np.linalg.pinv(weighting, rcond=1e-9, hermitian=True) @ (targets - totals)
+
+    def loss(totals: np.ndarray) -> float:
+        return (targets - totals) @ weighted_errors(totals, overlaps)
+
+    def is_near(totals: np.ndarray, others: np.ndarray) -> bool:
+        return np.allclose(totals, others, rtol=0, atol=recipe.tolerance * targets.sum())
+
+    steps, expected, of_free, caution = [], recipe.first_rate * overlaps.sum(axis=0), overlaps, 1.0
+    for _ in range(recipe.max_steps):
+        if is_near(expected, targets):
+            break
+        step = weighted_errors(expected, of_free + caution * (overlaps - of_free)).tolist()
+        reached, now_free = _totals(members, len(targets), _rate(recipe, [*steps, step]), recipe.max_rate)
+        is_stalled = is_near(reached, expected) or loss(reached) >= loss(expected)
+        if is_stalled and caution == 1:
+            break
+        if loss(reached) < loss(expected):
+            steps, expected, of_free = [*steps, step], reached, now_free
+        caution = 1.0 if is_stalled else caution / 8
+    return steps, expected
+
+
+def _rate(recipe: Recipe, steps: list[list[float]]) -> Column:
     """Replay the gradient steps for a document, projecting its rate back into the bounds after each."""
 
-    def descend(rate: Column, step: Column) -> Column:
+    def take_step(rate: Column, step: Column) -> Column:
         moved = sum((F.col("posteriors")[place] * step[place] for place in range(len(steps[0]))), rate)
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(recipe.max_rate)))
 
-    first = F.lit(float(start))
-    return F.aggregate(constant(steps, "array<array<double>>"), first, descend) if steps else first
+    first = F.lit(recipe.first_rate)
+    return F.aggregate(constant(steps, "array<array<double>>"), first, take_step) if steps else first
 
 
-def _token_totals(n_domains: int) -> Column:
-    """Sum the tokens of each domain that sampling at the column ``rate`` is expected to give."""
-    totals = (F.expr(f"sum(rate * n_repeats * n_tokens * posteriors[{place}])") for place in range(n_domains))
-    return F.array(*totals).cast("array<double>")
+def _totals(members: DataFrame, n_domains: int, rate: Column, max_rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sum each domain's expected tokens, and the overlaps ``t * p * p'`` of the documents that aren't at a bound."""
+    by_domain = members.withColumn("rate", rate).select("*", F.posexplode("posteriors").alias("domain_no", "share"))
+    tokens, is_free = F.expr("n_repeats * n_tokens * share"), (F.col("rate") > 0) & (F.col("rate") < max_rate)
+    factors = [F.col("rate"), *(F.col("posteriors")[place] * is_free.cast("int") for place in range(n_domains))]
+    sums = np.zeros((n_domains, len(factors)))
+    for number, *found in by_domain.groupBy("domain_no").agg(*(F.sum(tokens * factor) for factor in factors)).collect():
+        sums[number] = found
+    return sums[:, 0], sums[:, 1:]

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.llm.constants import constant
+from wardlight.functions.literals import constant
 from wardlight.llm.documents import whole_text
 from wardlight.session import materialise
 from wardlight.sources.files import Versions

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.constants import constant
+from wardlight.functions.literals import constant
 from wardlight.session import cached, cores
 
 
