@@ -52,6 +52,18 @@ def test_a_large_group_of_near_copies_is_counted_exactly_across_tiles(spark, as_
     assert by_join(documents(spark, rows)) == expected
 
 
+def test_classes_alone_lose_no_link_that_only_joins_two_blocks(spark, monkeypatch):
+    monkeypatch.setattr("wardlight.llm.jaccard_join.BLOCK_NODES", 8)
+    near = [edited(prose("hot", 300), seed, 2 + seed % 5) for seed in range(60)]
+    # Each of these is alike the text that it was edited from, and hardly any other.
+    outlying = [edited(text, 100 + seed, 6) for seed, text in enumerate(near)]
+    rows = list(enumerate([*outlying, *near, *near[:5]]))
+    expected = {doc_id: class_id for doc_id, class_id, _ in by_all_pairs(rows)}
+    assert 1 < len(set(expected.values())) < 40
+    joined = jaccard_join(documents(spark, rows), count_links=False)
+    assert dict(joined.select("doc_id", "class_id").collect()) == expected
+
+
 def test_odd_rows_and_the_threshold_itself(spark, no_documents):
     words = [f"w{number}" for number in range(104)]
     at_threshold = [(20, " ".join(words)), (21, " ".join(words[:84]).upper())]

@@ -11,6 +11,7 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, 2012):
 
 Pairs never leave a task: a tile reports each node's number of links and one edge that connects it.
 Counting the links in a group of near copies takes time in the square of its size, spread over tiles.
+Where only the classes are wanted, pairs that are known to be connected already are passed over.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import ship_with_tasks
@@ -40,16 +41,20 @@ BLOCK_SHINGLES = 1_000_000
 # A tile pairs the blocks `low` and `high` of a bucket, which may be one block.
 _TILE = ["bucket", "band", "low", "high"]
 _MEMBER = [*_TILE, "block", "node", "row_key", "n_copies", "signature"]
+_OWN_BLOCK = "pmod(xxhash64(node), n_blocks)"
 _PAIRS_AT_ONCE = 2**15
 
 
-def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """Link the documents that are alike, and return one row for each input row.
 
     A class is a group connected by links, and its ``class_id`` is its least ``doc_id``; null only if it
     has no other. ``n_links`` counts the other rows that a row is alike, and ``n_copies`` the rows with
     the very same shingles, itself included. ``is_first`` marks the class's least ``row_key``, and so
     also that row's repeats. Empty and null texts are copies of each other.
+
+    Without ``count_links`` there is no ``n_links``. The classes are the same, and a large group of near
+    copies then takes time in proportion to its size.
     """
     with scratch_tables(documents.sparkSession, "jaccard-join") as store:
         texts = keyed_texts(documents)
@@ -61,22 +66,22 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
         )
         nodes = store(merged.withColumn("node", F.monotonically_increasing_id()))
 
-        find_pairs = partial(_promising_pairs, similarity, similarity.looks())
-        members = _by_tile(_tile_members(nodes, similarity, store))
-        pending = store(members.mapInArrow(partial(_keep_promising, find_pairs), members.schema))
-        needed_texts = lookup(texts, store(pending.select("row_key").distinct()), "row_key", "left_semi")
-        with_texts = pending.join(needed_texts.select("row_key", "text").dropDuplicates(["row_key"]), "row_key")
-        schema = "node bigint, root bigint, n_near bigint"
-        reports = store(_by_tile(with_texts).mapInArrow(partial(_verify, similarity, find_pairs), schema))
+        verify = partial(_verified_links, nodes=nodes, texts=texts, similarity=similarity, store=store)
+        memberships = store(_bucket_memberships(nodes, similarity, store))
+        if count_links:
+            reports = verify(_in_tiles(memberships, block=_OWN_BLOCK, n_partners="n_blocks"))
+            roots = connected_components(reports.select("node", "root"), store)
+        else:
+            reports, roots = _connect(memberships, verify, store)
 
-        related = store(_describe_related(nodes, reports, store))
+        related = store(_describe_related(nodes, reports, roots, store))
         described = lookup(sketches.select("doc_id", "row_key", "content"), related, "content", "left")
         return materialise(
             described.selectExpr(
                 "doc_id",
                 "row_key",
                 "coalesce(class_id, doc_id) AS class_id",
-                "coalesce(n_near + n_copies - 1, 0) AS n_links",
+                *(["coalesce(n_near + n_copies - 1, 0) AS n_links"] if count_links else []),
                 "coalesce(n_copies, 1) AS n_copies",
                 "coalesce(first_key = row_key, true) AS is_first",
             )
@@ -85,7 +90,7 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
 def keep_one_per_class(documents: DataFrame, joined: DataFrame) -> DataFrame:
     """Keep exactly one row, as it is, of each class of ``jaccard_join``: the first, and only once if it is repeated."""
-    related = joined.where("n_links > 0").groupBy("row_key", "is_first").count()
+    related = joined.where("NOT is_first OR n_copies > 1").groupBy("row_key", "is_first").count()
     set_aside = materialise(related.where("NOT is_first OR count > 1"))
     kept = join_documents(documents, set_aside.select("row_key"), "left_anti")
     repeated = set_aside.where("is_first").select("row_key")
@@ -94,30 +99,74 @@ def keep_one_per_class(documents: DataFrame, joined: DataFrame) -> DataFrame:
     return kept.select("document.*")
 
 
-def _tile_members(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """List the nodes of every tile. A node that is alone in all its buckets, as most are, isn't listed."""
+def _n_blocks(n_nodes: Column, n_shingles: Column) -> Column:
+    return F.ceil(F.greatest(n_nodes / BLOCK_NODES, n_shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _bucket_memberships(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """List the nodes of every bucket, with its ``n_blocks``. A node that is alone in a bucket, as most are, isn't."""
     width = similarity.band_values * SIGNATURE_TYPE.itemsize
     keys = (f"xxhash64({band}, substring(signature, {1 + band * width}, {width}))" for band in range(similarity.bands))
     bands = nodes.selectExpr("node", "n_shingles", f"posexplode(array({', '.join(keys)})) AS (band, bucket)")
+    n_nodes = F.count("*")
+    buckets = bands.groupBy("bucket").agg(n_nodes.alias("n"), _n_blocks(n_nodes, F.sum("n_shingles")).alias("n_blocks"))
+    return lookup(bands, store(buckets.where("n > 1").drop("n")), "bucket")
 
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    buckets = bands.groupBy("bucket").agg(F.count("*").alias("n_nodes"), n_blocks.alias("n_blocks"))
-    shared = lookup(bands.drop("n_shingles"), store(buckets.where("n_nodes > 1").drop("n_nodes")), "bucket")
-    return (
-        shared.join(nodes, "node")
-        .selectExpr("*", "int(pmod(xxhash64(node), n_blocks)) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(_MEMBER)
-    )
 
+def _in_tiles(memberships: DataFrame, block: str, n_partners: str | None = None) -> DataFrame:
+    """Put each node into the tiles that pair its ``block`` with the first ``n_partners`` blocks, or only with itself."""
+    placed = memberships.selectExpr("*", f"int({block}) AS block")
+    partners = f"IF({n_partners} > 0, sequence(0, {n_partners} - 1), NULL)" if n_partners else "array(block)"
+    paired = placed.withColumn("partner", F.explode(F.expr(partners)))
+    return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
-def _by_tile(members: DataFrame) -> DataFrame:
-    return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
 
+def _verified_links(
+    tiled: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Prune and verify the pairs of all tiles. Report linked nodes with their ``n_near`` rows and a ``root``."""
 
-def _describe_related(nodes: DataFrame, reports: DataFrame, store: Store) -> DataFrame:
-    """Give the class and the links of every ``content`` that has copies or near copies."""
+    def by_tile(members: DataFrame) -> DataFrame:
+        return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
+
+    find_pairs = partial(_promising_pairs, similarity, similarity.looks())
+    members = by_tile(tiled.select(*_TILE, "block", "node").join(nodes, "node").select(_MEMBER))
+    pending = store(members.mapInArrow(partial(_keep_promising, find_pairs), members.schema))
+    needed_texts = lookup(texts, store(pending.select("row_key").distinct()), "row_key", "left_semi")
+    with_texts = pending.join(needed_texts.select("row_key", "text").dropDuplicates(["row_key"]), "row_key")
+    schema = "node bigint, root bigint, n_near bigint"
+    return store(by_tile(with_texts).mapInArrow(partial(_verify, similarity, find_pairs), schema))
+
+
+def _connect(memberships: DataFrame, verify: Callable, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Verify enough pairs to connect all that links connect; return the reports and the components.
+
+    The pairs inside each block come first, and already join most of a large bucket into one component.
+    Further links within that component would change nothing, so only the bucket's other nodes are then
+    paired with all of it.
+    """
+    reports = verify(_in_tiles(memberships, _OWN_BLOCK))
     roots = connected_components(reports.select("node", "root"), store)
+    in_large_buckets = memberships.where("n_blocks > 1")
+    if in_large_buckets.isEmpty():
+        return reports, roots
+
+    rooted = store(in_large_buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("n_shingles"))
+    main = F.max(F.struct("n", "n_shingles", "root"))
+    n_other_blocks = _n_blocks(F.sum("n") - main["n"], F.sum("n_shingles") - main["n_shingles"])
+    buckets = parts.groupBy("bucket").agg(main["root"].alias("main_root"), n_other_blocks.alias("n_other_blocks"))
+    remaining = _in_tiles(
+        lookup(rooted, store(buckets), "bucket"),
+        block=f"IF(root = main_root, n_other_blocks + {_OWN_BLOCK}, pmod(xxhash64(node), n_other_blocks))",
+        n_partners="IF(root = main_root, n_other_blocks, n_other_blocks + n_blocks)",
+    )
+    further = verify(remaining)
+    return reports.union(further), connected_components(roots.union(further.select("node", "root")), store)
+
+
+def _describe_related(nodes: DataFrame, reports: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+    """Give the class and the links of every ``content`` that has copies or near copies."""
     linked = reports.groupBy("node").agg(F.sum("n_near").alias("n_near")).join(roots, "node", "left")
     related = store(
         nodes.join(linked, "node", "left")
