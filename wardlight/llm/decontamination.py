@@ -5,7 +5,8 @@ templates are joined by their hashes, and the matches at one offset between a do
 form an alignment. An alignment is a leak if it is long enough and fills the item's slots
 consistently: "Ann has 3 pens ... Ann" may become "Bob has 7 pens ... Bob", but not "Bob ... Eve".
 
-Everything is Spark SQL. The corpus is read in one pass, and only the windows that match are shuffled.
+Everything is Spark SQL. The corpus is read in one pass, and only the windows that pass a Bloom
+filter of the benchmark are kept for the join.
 """
 
 from functools import reduce
@@ -44,8 +45,9 @@ SENTENCE_OPENERS = """
     how what which who why where is are was were do does did can find calculate compute solve let suppose given
 """.split()
 
-# Up to so many windows, some 200 MB as a hash table of their digests, are broadcast to screen the corpus.
-MOST_BROADCAST_WINDOWS = 4_000_000
+# The Bloom filter that screens the corpus has at most so many rows of 64 bits, some 130 MB as a broadcast
+# table. With ten million benchmark windows it lets one other window in a hundred through.
+SCREEN_ROWS = 2**21
 # Long texts are cut into overlapping segments, so that no step handles rows of unbounded width per window.
 SEGMENT_TOKENS = 512
 
@@ -60,11 +62,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     match nothing. Items that share an ``item_id``, or have none, are matched apart and reported as one.
     """
     index = materialise(_index(benchmark, window))
-    n_indexed = index.count()
     windows = _windows(keyed_texts(documents), ["row_key", "doc_id"], window, F.lit(NAME)).drop("codes")
-    if n_indexed <= MOST_BROADCAST_WINDOWS:
-        windows = materialise(windows.join(F.broadcast(index.select("digest")), "digest", "left_semi"))
-    matches = lookup(windows, index, "digest", table_rows=n_indexed)
+    matches = lookup(materialise(_screened(windows, index)), index, "digest")
 
     def union(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(arrays)))
@@ -100,6 +99,16 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_documents(documents, contaminated, "left_anti").select("document.*")
 
 
+def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Drop nearly all windows that the index lacks, without a shuffle. A digest sets three bits of one row."""
+    row_no = F.pmod("digest", SCREEN_ROWS)
+    # A shift counts only the lowest six bits of its distance.
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(digest, {place})))" for place in (40, 46, 52)))
+    screen = index.groupBy(row_no.alias("row_no")).agg(F.bit_or(bits).alias("set_bits"))
+    may_be_known = (row_no == F.col("row_no")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
+    return windows.join(F.broadcast(screen), may_be_known, "left_semi")
+
+
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
     """List the items' windows in three forms: with all placeholders, without names, and with none.
 
