@@ -8,6 +8,8 @@ All stages but the last return rows of their input as they are, with all their c
 null text as empty, keep null ids, judge repeats of a row alike, and give no rows for no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.llm.decontamination import drop_contaminated, find_leaks
@@ -15,7 +17,7 @@ from wardlight.llm.documents import read_corpus_table
 from wardlight.llm.jaccard_join import jaccard_join, keep_one_per_class
 from wardlight.llm.queries import TOXICITY_THRESHOLD, export_tokens, language_mixture, read_labels
 from wardlight.llm.toxicity import fit_toxicity
-from wardlight.session import scratch_folder
+from wardlight.session import build_session, scratch_folder
 from wardlight.sources.files import Folder, Versions
 
 
@@ -27,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of copies and near copies. Empty texts are one group."""
-    return keep_one_per_class(docs, jaccard_join(docs))
+    return keep_one_per_class(docs, jaccard_join(docs, count_links=False))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 def _next_token_folder(spark: SparkSession, work: Folder) -> str:
     versions = Versions(spark, f"{work.path}/token_files")
     return f"{versions.folder.path}/{versions.next_name()}"
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--work", required=True, help="the folder for each stage's result and for the token files")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.work).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
