@@ -86,8 +86,8 @@ def test_the_stream_scores_with_the_scaling_and_codes_of_training(spark, tiny, d
 
 
 def boosted(spark, settings, points, labels, n_tasks=2):
-    train = materialise(vectors(spark, points, readmitted=np.int32(labels)).repartition(n_tasks))
-    return boosting.boost(settings, train)
+    train = vectors(spark, points, row_no=np.arange(len(points)), readmitted=np.int32(labels))
+    return boosting.boost(settings, materialise(train.repartition(n_tasks)))
 
 
 def predictions(spark, model, points):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrow import ship_with_tasks, to_matrix
+from wardlight.functions.chance import random_bits
 from wardlight.functions.literals import literals
 from wardlight.learning import histogram_trees
 from wardlight.learning.histogram_trees import (
@@ -83,7 +84,7 @@ class BoostedTrees:
 
 
 def boost(settings: Boosting, train: DataFrame) -> BoostedTrees:
-    """Fit boosted trees on materialised rows of ``vector`` and ``readmitted``."""
+    """Fit boosted trees on materialised rows of ``vector`` and ``readmitted``, which are sampled by ``row_no``."""
     n_rows, n_positive = train.selectExpr("count(*)", "count_if(readmitted = 1)").first()
     if not n_rows:
         raise ValueError("there are no rows to train on")
@@ -136,7 +137,8 @@ def _blocks(train: DataFrame, bins: Bins, base: float) -> DataFrame:
             }
             yield pa.RecordBatch.from_pylist([block])
 
-    return train.selectExpr("vector", "readmitted", "xxhash64(*) AS lot").mapInArrow(pack, _BLOCK)
+    lot = random_bits("boosting", 0, "row_no", *(["copy_no"] if "copy_no" in train.columns else []))
+    return train.selectExpr("vector", "readmitted", f"{lot} AS lot").mapInArrow(pack, _BLOCK)
 
 
 def _each_block(batches: Batches) -> Iterator[dict]:

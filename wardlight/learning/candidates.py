@@ -42,7 +42,7 @@ class Fitted(Protocol):
 
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of classifier. ``fit`` takes materialised rows of ``vector`` and ``readmitted``."""
+    """A kind of classifier. ``fit`` takes materialised rows of ``row_no``, ``vector`` and ``readmitted``."""
 
     name: str
     model_type: str
