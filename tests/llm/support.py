@@ -61,7 +61,8 @@ def documents(spark, rows):
 def with_all_columns(spark, rows):
     """Make documents with null in their other columns, and with the clashing ones."""
     extra = ", ".join(f"`{name}` string" for name in CLASHING_NAMES)
-    return small_frame(spark, [(*row, None, None, None, *CLASHING_NAMES) for row in rows], f"{SCHEMAS['documents']}, {extra}")
+    filled = [(*row, None, None, None, *CLASHING_NAMES) for row in rows]
+    return small_frame(spark, filled, f"{SCHEMAS['documents']}, {extra}")
 
 
 def labels(spark, rows):

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import assert_one_row_per_odd_row, documents, labels, prose, sample_rows
@@ -136,7 +137,7 @@ def test_held_out_labels_are_predicted_but_never_learnt(
     result = query(spark, small).toArrow().sort_by("doc_id").to_pandas()
     assert result.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % modulus == remainder for doc_id in result.doc_id]
     assert (result.predicted == (result.score >= threshold)).all()
-    given = pa.Table.from_pylist(sample_rows(small, "labels")).to_pandas().astype({"quality": "int32", "toxic": "int32"})
+    given = pq.read_table(f"{small}/labels.parquet").to_pandas()
     tested = result[result.held_out].merge(given)
     assert pair_auc(tested[kind].to_numpy(), tested.score.to_numpy()) > least_auc
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import LONG_TEXT, assert_one_row_per_odd_row, prose, words_of
-from wardlight.llm.licence_templates import PROPRIETARY, TEMPLATES, WORDINGS
+from wardlight.llm.licence_templates import TEMPLATES, WORDINGS
 from wardlight.llm.licences import UNRECOGNISED, TemplateMatcher, scan_licences
 from wardlight.sources.tables import small_frame
 
@@ -24,7 +24,10 @@ def test_cosines_equal_those_of_plain_dictionaries():
     n_licences = len(dict(TEMPLATES))
 
     def vector(text):
-        weights = {t: (1 + math.log(n)) * (1 + math.log((1 + n_licences) / (1 + users[t]))) for t, n in terms(text).items()}
+        weights = {
+            term: (1 + math.log(count)) * (1 + math.log((1 + n_licences) / (1 + users[term])))
+            for term, count in terms(text).items()
+        }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     texts = [MIT, f"{prose(1, 9)} {GPL}", "the the Apache License or so", "Available under CC BY-SA 4.0, mostly"]
@@ -68,7 +71,8 @@ def test_a_file_inherits_from_the_nearest_licence_file_above_it(spark, request,
         "": ("pass", None, None),
         None: ("pass", None, None),
     }
-    rows = small_frame(spark, [(0, path, text) for path, (text, *_) in files.items()], "doc_id bigint, path string, text string")
+    listed = [(0, path, text) for path, (text, *_) in files.items()]
+    rows = small_frame(spark, listed, "doc_id bigint, path string, text string")
     found = scan_licences(rows.union(rows)).collect()
     assert Counter((row.path, row.licence, row.stated_in) for row in found) == {
         (path, licence, stated_in): 2 for path, (_, licence, stated_in) in files.items()

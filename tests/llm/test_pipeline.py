@@ -31,7 +31,8 @@ def corpus(tmp_path_factory):
     rows = [{"doc_id": n, "text": text(n), "lang": language(n), "source": "web", "n_chars": len(text(n))} for n in ids]
     deliver(folder, "documents", pa.Table.from_pylist(rows))
     labelled = [number for number in ids if number % 5]
-    deliver(folder, "labels", pa.table({"doc_id": labelled, "toxic": pa.array([int(n in TOXIC) for n in labelled], "int32")}))
+    is_toxic = pa.array([int(number in TOXIC) for number in labelled], "int32")
+    deliver(folder, "labels", pa.table({"doc_id": labelled, "toxic": is_toxic}))
     deliver(folder, "benchmark", pa.table({"item_id": [1], "text": [QUESTION.format("Lena", 4)]}))
     return folder
 
@@ -55,7 +56,7 @@ def test_each_stage_removes_its_cases_and_a_stopped_run_is_resumed(spark, corpus
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
-def test_a_stage_passes_odd_rows_through_with_all_their_columns(spark, corpus, odd_documents, no_documents, name, stage):
+def test_a_stage_passes_odd_rows_on_with_all_their_columns(spark, corpus, odd_documents, no_documents, name, stage):
     kept = stage(spark, odd_documents, corpus)
     assert kept.dtypes == odd_documents.dtypes
     rows = kept.collect()

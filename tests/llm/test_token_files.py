@@ -19,7 +19,8 @@ from wardlight.llm import queries, token_files, varbyte
 from wardlight.llm.token_files import TokenFile, read_token_files, write_token_files
 from wardlight.llm.tokenising import WordwiseEncoder, treats_words_apart
 
-WORD_BPE, BYTE_BPE = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
+WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Pieces at which splitting a text into words could go wrong.
 PIECES = [*"aZéÉßİΣ7.,!?'\u0301\u00a0\u2003\u0085\x1c\x00 \t\n\r\x0b文😀", "'s", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 

@@ -42,12 +42,12 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def join_documents(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join documents to a stored table with a ``row_key``. Their own columns are set aside in the struct ``document``."""
+    """Join documents to a stored table with a ``row_key``. Their own columns go into the struct ``document``."""
     wrapped = documents.select(row_key().alias("row_key"), F.struct("*").alias("document"))
     return lookup(wrapped, decisions, "row_key", how)
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:
-    """Keep one ``label``, 0 or 1, per ``doc_id``. Where rows disagree it is 1; other values and null ids are ignored."""
+    """Keep one ``label`` per ``doc_id``, 1 where rows disagree. Null ids and labels but 0 and 1 are ignored."""
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))

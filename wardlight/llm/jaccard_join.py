@@ -114,7 +114,7 @@ def _bucket_memberships(nodes: DataFrame, similarity: Similarity, store: Store)
 
 
 def _in_tiles(memberships: DataFrame, block: str, n_partners: str | None = None) -> DataFrame:
-    """Put each node into the tiles that pair its ``block`` with the first ``n_partners`` blocks, or only with itself."""
+    """Put each node into the tiles that pair its ``block`` with the first ``n_partners`` blocks, or with itself."""
     placed = memberships.selectExpr("*", f"int({block}) AS block")
     partners = f"IF({n_partners} > 0, sequence(0, {n_partners} - 1), NULL)" if n_partners else "array(block)"
     paired = placed.withColumn("partner", F.explode(F.expr(partners)))
@@ -198,7 +198,9 @@ def _keep_promising(find_pairs: Callable, batches: Iterator[pa.RecordBatch]) ->
         yield members.take(np.union1d(*find_pairs(members, borders)))
 
 
-def _verify(similarity: Similarity, find_pairs: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(
+    similarity: Similarity, find_pairs: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for members, borders in _whole_tiles(batches):
         # Finding the promising pairs again is cheaper than shuffling them.
         left, right = find_pairs(members, borders)

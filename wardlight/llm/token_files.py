@@ -106,7 +106,8 @@ class TokenFile:
         starts = self.sections["start"][0] + offsets(n_tokens)
         for rows in portions(n_tokens, _TOKENS_AT_ONCE):
             ids = split_bytes(self.ids(rows.start, rows.stop), offsets(n_tokens[rows]))
-            yield pa.record_batch([doc_ids[rows], starts[rows], n_tokens[rows], ids], ["doc_id", "start", "n_tokens", "ids"])
+            placed = pa.record_batch({"doc_id": doc_ids[rows], "start": starts[rows], "n_tokens": n_tokens[rows]})
+            yield placed.append_column("ids", ids)
 
 
 def _n_control_bytes(n_tokens: np.ndarray) -> np.ndarray:
