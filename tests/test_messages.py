@@ -37,7 +37,8 @@ def test_only_one_json_object_is_readable(spark):
     trailing = [whole + rest for rest in ("x", "}", "]", ",", whole, f",{whole}")]
     escaping = [whole + rest for rest in ('],"y":[1', '],"_closed":true} junk', ',{}],"y":[1', ",{}]} junk")]
     bare = [f'{{"race": {word}}}' for word in ("Infinity", "-INF", "+Infinity", "[INF]", "-NaN", "01", "1.", "NaN1")]
-    unreadable = [*broken, *trailing, *escaping, *bare, '{"other": -Infinity}', "{1.5: 2}", '{"race": "a\nb", "x": 1.5}']
+    elsewhere = ['{"other": -Infinity}', "{1.5: 2}", '{"race": "a\nb", "x": 1.5}']
+    unreadable = [*broken, *trailing, *escaping, *bare, *elsewhere]
     assert given_fields(spark, unreadable) == dict.fromkeys(unreadable)
 
 
@@ -69,7 +70,8 @@ def test_names_and_values(spark):
 
 
 def test_other_values_in_a_text_field_keep_their_spelling(spark):
-    values = ["250.10", "1e2", "12345678.5", "-0", "-0.0", "1E+400", "9" * 40, '[1.50,NaN,"2.50"]', '{"a":1.0,"a":null}']
+    values = ["250.10", "1e2", "12345678.5", "-0", "-0.0", "1E+400", "9" * 40]
+    values += ['[1.50,NaN,"2.50"]', '{"a":1.0,"a":null}']
     expected = {f'{{"age": "1: 2.50", "diag_1" :\n{value} }}': {"age": "1: 2.50", "diag_1": value} for value in values}
     long_note = 'a "quoted" 1.5, ' * 50_000
     expected[f'{{"race": {json.dumps(long_note)}, "age": NaN, "weight": 1.0}}'] = {"race": long_note, "weight": "1.0"}

@@ -122,4 +122,7 @@ def test_gauges_are_exported_as_text_once_there_is_a_file(spark, data, work):
     parts = sorted(Path(Versions(spark, f"{work}/text").current()).glob("part-*"))
     lines = [line for part in parts for line in part.read_text().splitlines()]
     assert r'model_auc{site_id="3",model_name="a\"\\\nb"} 0.5' in lines
-    assert lines == sorted(row.line for row in models.gauge_exposition(spark, data).collect())
+    assert lines[2::3] == sorted(row.line for row in models.gauge_exposition(spark, data).collect())
+    gauges = [sample.partition("{")[0] for sample in lines[2::3]]
+    assert [line.split()[:3] for line in lines[::3]] == [["#", "HELP", gauge] for gauge in gauges]
+    assert lines[1::3] == [f"# TYPE {gauge} gauge" for gauge in gauges]

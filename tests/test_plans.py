@@ -52,7 +52,8 @@ def test_later_filters_do_not_repeat_the_parse(spark, tiny):
 
 
 def test_the_last_30_days_are_a_filter_of_the_scan(spark, tiny):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(scored_at", plan_of(ward.readmissions_last_30_days(spark, tiny)))
+    plan = plan_of(ward.readmissions_last_30_days(spark, tiny))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(scored_at", plan)
 
 
 def test_only_crowded_models_are_ranked(spark):

@@ -89,7 +89,8 @@ def test_the_stored_watch_list_is_current_between_batches(spark, work):
 
 def test_new_progress_on_an_old_table_fails_instead_of_losing_messages(spark, tiny, data, work):
     def score(progress):
-        return jobs.score_stream(spark, f"{data}/encounter_messages.parquet", tiny, work, StreamRun(f"{data}/{progress}"))
+        run = StreamRun(f"{data}/{progress}")
+        return jobs.score_stream(spark, f"{data}/encounter_messages.parquet", tiny, work, run)
 
     deliver(data, "encounter_messages", [message(0)])
     score("first")

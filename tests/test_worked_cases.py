@@ -35,7 +35,7 @@ def given(tiny, data):
 
     def deliver_rows(table, columns, *rows):
         complete = {"encounter_history": encounter, "encounter_feed": encounter, "scored_encounters": scored_row}
-        changes = ({"row_no": number, **dict(zip(columns.split(), row, strict=True))} for number, row in enumerate(rows))
+        changes = (dict(zip(columns.split(), row, strict=True), row_no=number) for number, row in enumerate(rows))
         deliver(data, table, [complete.get(table, dict)(**each) for each in changes])
 
     return deliver_rows
@@ -146,7 +146,7 @@ def test_the_data_decide_which_columns_a_model_learns_from(spark, work, gappy_hi
 
 
 def test_the_wards_breakdowns(given, result):
-    rows = [("White", "[5", 1, 2), ("White", "[5", 1, 2), ("White", "Z", 0, 0), ("white", "a", -1, 999), ("", "Z", 1, 1)]
+    rows = [*[("White", "[5", 1, 2)] * 2, ("White", "Z", 0, 0), ("white", "a", -1, 999), ("", "Z", 1, 1)]
     given("scored_encounters", "race age prediction time_in_hospital", *rows)
     assert result(ward.demographic_counts) == [
         *[("age", "Z", 2), ("age", "[5", 2), ("age", "a", 1)],
@@ -166,8 +166,10 @@ def test_a_tie_at_rank_ten_goes_by_code_points(given, result):
 def test_caseless_panels_join_spellings_but_not_blanks(given, result):
     races = [("Métis", 1), ("métis", 1), ("Metis", 4), ("Metis", 4), ("Metis ", 7), ("", 8)]
     dosages = ["no", "NÓ", "No", "unknown", "No ", "No"]
-    given("scored_encounters", "race time_in_hospital metformin", *((*row, dosage) for row, dosage in zip(races, dosages)))
-    figures = {row[:2]: (row[2], row[5]) for row in result(ward.ward_dashboard_caseless) if row[0] in ("race", "medication")}
+    rows = ((*row, dosage) for row, dosage in zip(races, dosages))
+    given("scored_encounters", "race time_in_hospital metformin", *rows)
+    shown = [row for row in result(ward.ward_dashboard_caseless) if row[0] in ("race", "medication")]
+    figures = {(panel, bucket): (n_rows, avg_stay) for panel, bucket, n_rows, _, _, avg_stay, *_ in shown}
     assert figures == {
         ("race", "Metis"): (4, 2.5),
         ("race", "Metis "): (1, 7),
@@ -221,7 +223,8 @@ def test_the_deployed_model_on_outcomes_and_on_stored_rows(given, result):
 
     stored = [("White", 1, 1, 0.625), ("White", 2, 1, 0.875), ("White", 3, -1, -1.0), ("Other", 3, 0, 0.125)]
     given("scored_encounters", "race time_in_hospital prediction proba_1", *stored)
-    assert result(models.rescore_stored_encounters) == [(-1, 1, 1, -1, 0.75), (0, -1, 1, 0.125, -1), (1, 0, 2, 0.75, 0.375)]
+    changes = [(-1, 1, 1, -1, 0.75), (0, -1, 1, 0.125, -1), (1, 0, 2, 0.75, 0.375)]
+    assert result(models.rescore_stored_encounters) == changes
 
 
 def test_the_last_prediction_meets_the_last_outcome(given, result):
@@ -284,7 +287,8 @@ def test_the_edges_of_the_quality_bands(given, result):
 
 def test_a_metrics_file_is_one_object_in_which_the_last_of_a_name_counts(given, result):
     overridden = ["null", "5", '"text"', "[1]", '{"auc":"x"}']
-    readable = [*(f'{{"m":{first},"m":{{"auc":0.5}}}}' for first in overridden), '{"\\u006d" : {"auc":true,"auc":5e-1}}']
+    readable = [f'{{"m":{first},"m":{{"auc":0.5}}}}' for first in overridden]
+    readable.append('{"\\u006d" : {"auc":true,"auc":5e-1}}')
     others = ["null", "5", '"{}"', '{"auc":"1"}', '{"auc":[1]}', '{"auc":NaN}', '{"auc":1,"auc":{}}']
     unreadable = [*(f'{{"m":{{"auc":1}},"k":{value}}}' for value in others), '{"m":{"auc":1}}],"y":[1', "{}", None]
     given("metric_files", "file_id body", *enumerate([*readable, *unreadable]))

@@ -174,7 +174,8 @@ def _parser() -> ArgumentParser:
     model = "the folder of the delivered forest, or the output of retrain --deploy"
     command("score", _score, stream, ranges, access, source=_TOPIC, model=model, scored=_SCORED)
     source = "kafka://servers/topic, or a Parquet archive of its records"
-    records = command("score-records", _score_records, stream, ranges, access, source=source, model=model, scored=_SCORED)
+    shared = (stream, ranges, access)
+    records = command("score-records", _score_records, *shared, source=source, model=model, scored=_SCORED)
     records.add_argument("--batch-records", type=int, help="take at most so many records in a batch")
 
     kept = "the folder for the cumulative history, models, run log and metrics"

@@ -94,7 +94,8 @@ def exposition_text(current: DataFrame) -> DataFrame:
     """Give the ``line`` of every gauge in order, each kind after the lines that tell its meaning and type."""
     samples = exposition(current).select("gauge", "line")
     meaning = "replace(substring(gauge, 7), '_', ' ')"
-    comments = f"array(concat('# HELP ', gauge, ' The ', {meaning}, ' of a model.'), concat('# TYPE ', gauge, ' gauge'))"
+    help_line = f"concat('# HELP ', gauge, ' The ', {meaning}, ' of a model.')"
+    comments = f"array({help_line}, concat('# TYPE ', gauge, ' gauge'))"
     headings = samples.select("gauge").distinct().selectExpr("gauge", f"explode({comments}) AS line")
     return headings.union(samples).orderBy("gauge", "line").select("line")
 
