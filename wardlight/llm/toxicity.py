@@ -26,7 +26,9 @@ ship_with_tasks(__name__)
 
 # Slot 0 is the intercept. Words have slots of their own, so that the far more numerous pairs don't drown them.
 WORD_SLOTS, PAIR_SLOTS = 2**21, 2**19
-N_SLOTS = 1 + WORD_SLOTS + PAIR_SLOTS
+N_SLOTS = WORD_SLOTS + PAIR_SLOTS
+# States travel, and are averaged, in parts of so many slots, which take the slots in turn.
+_PART_SLOTS = 2**16
 # Pairs are neighbours, or skip one or two words.
 PAIR_DISTANCES = (1, 2, 3)
 PAIR_SCALE = 0.2
@@ -102,15 +104,15 @@ def features(examples: list[str], counted: np.ndarray | None = None) -> tuple[np
     A value is the root of the term's share of its text, so texts of any length have about unit norm.
     """
     words = hash_words(examples)
-    families = [(words, 1, WORD_SLOTS)] + [(words.grams(gap), 1 + WORD_SLOTS, PAIR_SLOTS) for gap in PAIR_DISTANCES]
+    families = [(words, 0, WORD_SLOTS)] + [(words.grams(gap), WORD_SLOTS, PAIR_SLOTS) for gap in PAIR_DISTANCES]
     keys = [np.arange(len(examples)) << 32]
     for family, (terms, first_slot, n_slots) in enumerate(families):
-        slots = first_slot + ((terms.hashes.view(np.int64) + family) & (n_slots - 1))
+        slots = np.maximum(first_slot + ((terms.hashes.view(np.int64) + family) & (n_slots - 1)), 1)
         found = terms.owners() << 32 | slots
         keys.append(found if counted is None else found[counted[slots]])
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     owners, slots = keys >> 32, keys & (2**32 - 1)
-    values = np.sqrt(counts / (words.counts[owners] + LENGTH_PADDING)) * np.where(slots > WORD_SLOTS, PAIR_SCALE, 1)
+    values = np.sqrt(counts / (words.counts[owners] + LENGTH_PADDING)) * np.where(slots >= WORD_SLOTS, PAIR_SCALE, 1)
     return owners, slots, np.where(slots == 0, 1, values).astype(np.float32)
 
 
@@ -128,40 +130,49 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -
     if shards.isEmpty():
         return ToxicityModel(np.array([0]), np.array([-np.inf]))
 
-    state = np.zeros((2, N_SLOTS), np.float32)
+    parts = _pack(np.zeros((2, N_SLOTS), np.float32))
     for _ in range(ftrl.epochs):
-        state = _epoch(shards, state, ftrl)
-    weights = ftrl.weights(*state)
-    return ToxicityModel(np.flatnonzero(weights), weights[weights != 0])
+        parts = _epoch(shards, parts, ftrl)
+    z, n = _unpack(parts)
+    slots = np.flatnonzero(np.abs(z) > ftrl.l1)
+    return ToxicityModel(slots, ftrl.weights(z[slots], n[slots]))
 
 
-def _epoch(shards: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
-    """Let every shard go on from ``state``, and average where they arrive. The sample's bound limits their number."""
-    shared = shards.sparkSession.sparkContext.broadcast(_pack(state))
+def _epoch(shards: DataFrame, parts: list[bytes], ftrl: Ftrl) -> list[bytes]:
+    """Let every shard go on from a state, and average where they arrive."""
+    shared = shards.sparkSession.sparkContext.broadcast(parts)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n_examples = _unpack(shared.value), 0
+        state, n_examples = _unpack(shared.value), 0
         for batch in small_batches(batches, "text"):
-            ftrl.learn(own, batch["text"].to_pylist(), batch["label"].to_pylist())
+            ftrl.learn(state, batch["text"].to_pylist(), batch["label"].to_pylist())
             n_examples += len(batch)
-        yield pa.record_batch({"n_examples": [n_examples], "state": [_pack(own)]})
+        for part_no, part in enumerate(_pack(state)):
+            yield pa.record_batch({"part_no": [part_no], "part": [part], "n_examples": [n_examples]})
 
-    arrived = shards.mapInArrow(train, "n_examples bigint, state binary").collect()
-    shared.unpersist()
-    return sum(count * _unpack(packed) for count, packed in arrived) / sum(count for count, _ in arrived)
+    def average(rows: pa.Table) -> pa.Table:
+        mean = np.average([_unpack([part]) for part in rows["part"].to_pylist()], axis=0, weights=rows["n_examples"])
+        return pa.table({"part_no": rows["part_no"][:1], "part": _pack(mean.astype(np.float32))})
 
+    schema = "part_no bigint, part binary"
+    arrived = shards.mapInArrow(train, f"{schema}, n_examples bigint")
+    averaged = sorted(arrived.groupBy("part_no").applyInArrow(average, schema).collect())
+    shared.destroy()
+    return [bytes(row.part) for row in averaged]
 
-def _pack(state: np.ndarray) -> bytes:
-    """Write one bit per slot that tells whether it was ever seen, then z and n of those that were."""
-    seen = state[1] > 0
-    return np.packbits(seen).tobytes() + state[:, seen].tobytes()
 
+def _pack(state: np.ndarray) -> list[bytes]:
+    """Write, part by part, one bit per slot that tells whether it was ever seen, then z and n of those that were."""
+    parts = state.reshape(2, _PART_SLOTS, -1).transpose(2, 0, 1).copy()
+    return [np.packbits(part[1] > 0).tobytes() + part[:, part[1] > 0].tobytes() for part in parts]
 
-def _unpack(packed: bytes) -> np.ndarray:
-    state, n_bytes = np.zeros((2, N_SLOTS), np.float32), math.ceil(N_SLOTS / 8)
-    seen = np.unpackbits(np.frombuffer(packed, np.uint8, n_bytes), count=N_SLOTS).view(bool)
-    state[:, seen] = np.frombuffer(packed[n_bytes:], np.float32).reshape(2, -1)
-    return state
+
+def _unpack(parts: list[bytes]) -> np.ndarray:
+    state, n_bytes = np.zeros((2, _PART_SLOTS, len(parts)), np.float32), _PART_SLOTS // 8
+    for part_no, part in enumerate(parts):
+        seen = np.unpackbits(np.frombuffer(part, np.uint8, n_bytes)).view(bool)
+        state[:, seen, part_no] = np.frombuffer(part[n_bytes:], np.float32).reshape(2, -1)
+    return state.reshape(2, -1)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
