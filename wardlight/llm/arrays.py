@@ -43,6 +43,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, budget: int =
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).to_numpy() + 1, budget):
             yield batch[rows]
+    # Workers outlive their tasks, and Arrow would keep the memory of these batches for them.
+    pa.default_memory_pool().release_unused()
 
 
 def split_bytes(values: np.ndarray, places: np.ndarray) -> pa.Array:

@@ -6,10 +6,13 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.session import scratch_folder
+from wardlight.session import overridden, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# A task holds several copies of each batch that it hands to Python. By default one has up to 64 MB of text.
+_SHORT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
@@ -17,6 +20,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
     Unlike a checkpoint, such a table is read column by column and counted from its footers. The
     folder, made here under a random name, is removed at the end: materialise what must last.
+    Until then, rows go to Python in short batches.
     """
     folder, numbers = scratch_folder(spark, purpose), count()
 
@@ -26,7 +30,8 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
-        yield store
+        with overridden(spark, _SHORT_BATCHES):
+            yield store
     finally:
         made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

@@ -82,7 +82,6 @@ def tokenise(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(n_tokens - 1), end_id)
             columns = [batch["doc_id"], batch["row_key"], n_tokens, split_bytes(ids, offsets(n_tokens))]
             yield pa.record_batch(columns, ["doc_id", "row_key", "n_tokens", "ids"])
-            pa.default_memory_pool().release_unused()
 
     return keyed_texts(documents).mapInArrow(encode, "doc_id bigint, row_key string, n_tokens bigint, ids binary")
 
@@ -124,7 +123,8 @@ class WordwiseEncoder(Encoder):
         is_plain = pc.match_substring_regex(distinct, f"^{_LETTERS}[{_PUNCTUATION}]?$")
         trimmed = pc.ascii_rtrim(distinct, _PUNCTUATION)
         stems = pc.if_else(is_plain, pc.ascii_lower(trimmed), distinct)
-        endings = pc.if_else(pc.and_(is_plain, pc.not_equal(trimmed, distinct)), pc.utf8_slice_codeunits(distinct, -1), "")
+        has_ending = pc.and_(is_plain, pc.not_equal(trimmed, distinct))
+        endings = pc.if_else(has_ending, pc.utf8_slice_codeunits(distinct, -1), "")
         in_turn = np.arange(2 * len(distinct)).reshape(2, -1).T.ravel()
         part_ids = self._recall(pa.concat_arrays([stems, endings]).dictionary_encode().take(in_turn))
 
@@ -144,7 +144,8 @@ class WordwiseEncoder(Encoder):
 
         new_places = np.flatnonzero(is_new)
         is_letters = pc.match_substring_regex(wanted.take(new_places), f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
-        for chosen, encode in ((new_places[is_letters], self._encode_letters), (new_places[~is_letters], super().encode)):
+        ways = ((new_places[is_letters], self._encode_letters), (new_places[~is_letters], super().encode))
+        for chosen, encode in ways:
             places.append(chosen)
             found.append(encode(wanted.take(chosen)))
             self._known.append((wanted.take(chosen), found[-1]))
