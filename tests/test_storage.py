@@ -54,10 +54,15 @@ def test_compaction_counts_no_batch_twice(spark, work):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     table = UpsertTable(spark, work, "key int, n bigint", add_up, compact_every=2)
-    for batch_id in (0, 1, 1, 2, 4, 4, 5):
+    for batch_id in (0, 1, 1, 2, 4, 4, 5, 6, 7):
         table.upsert(small_frame(spark, [(0, 1), (batch_id, 10)], "key int, n bigint"), batch_id)
-    assert table.compacted.batch_ids() == [1, 4]
-    assert tuples(table.read()) == [(0, 15), (1, 10), (2, 10), (4, 10), (5, 10)]
+    assert tuples(table.read()) == [(0, 17), *((key, 10) for key in (1, 2, 4, 5, 6, 7))]
+
+    # Each merged batch holds only the keys of its own parts, not a copy of the table.
+    def keys_per_batch(tier_no):
+        return dict(spark.read.parquet(f"{work}/tier={tier_no}").groupBy("batch_id").count().collect())
+
+    assert (keys_per_batch(1), keys_per_batch(2)) == ({1: 2, 4: 3, 6: 3}, {4: 4})
 
 
 def raw_history(spark, *changes):

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,16 +102,16 @@ def greatest_wins(keys: Sequence[str], order: Sequence[str]) -> Merge:
 class UpsertTable:
     """A table with one row per key. ``merge`` reduces rows to one per key, and must accept its own results.
 
-    An upsert writes only its own batch, reduced, so its cost doesn't grow with the table. Reading
-    merges those changes into the last compacted state, which is renewed every ``compact_every``
-    batches.
+    An upsert writes only its own batch, reduced. Every ``compact_every`` batches are merged into one of
+    the next tier, and so on upwards. A row is thus rewritten only once per tier, however large the
+    table is, and reading merges a few batches of each tier.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, merge: Merge, compact_every: int = 32
     ) -> None:
         self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self.compacted = BatchTable(spark, f"{path}/compacted", self.changes.schema)
+        self._folder = Folder(spark, path)
         self.merge, self.compact_every = merge, compact_every
 
     def claim(self, writer: Writer) -> None:
@@ -126,22 +126,29 @@ class UpsertTable:
         """Upsert rows that are one per key already, which saves a shuffle."""
         batch_id = self.changes.next_batch_id() if batch_id is None else batch_id
         is_new = self.changes.append(rows, batch_id)
-        _, later = self._parts()
-        if len(later) >= self.compact_every:
-            self.compacted.append(self.read(), later[-1])
+        for tier_no, (tier, batch_ids) in enumerate(self._current_batches()):
+            if len(batch_ids) >= self.compact_every:
+                self._tier(tier_no + 1).append(self.merge(tier.read(batch_ids)), batch_ids[-1])
         return is_new
 
-    def _parts(self) -> tuple[list[int], list[int]]:
-        """Name the last compacted state, if there is one, and the batches of changes since."""
-        state = self.compacted.batch_ids()[-1:]
-        return state, [batch_id for batch_id in self.changes.batch_ids() if batch_id > max(state, default=-1)]
+    def _tier(self, tier_no: int) -> BatchTable:
+        path = f"{self._folder.path}/tier={tier_no}"
+        return BatchTable(self.changes.spark, path, self.changes.schema) if tier_no else self.changes
+
+    def _current_batches(self) -> list[tuple[BatchTable, list[int]]]:
+        """Name each tier's batches that no higher one includes. A merged batch has the number of its last part."""
+        found, included = [], -1
+        for tier_no in range(max(self._folder.numbers("tier="), default=0), -1, -1):
+            tier = self._tier(tier_no)
+            batch_ids = [batch_id for batch_id in tier.batch_ids() if batch_id > included]
+            found.insert(0, (tier, batch_ids))
+            included = max(batch_ids, default=included)
+        return found
 
     def read(self, keep_keys: Merge | None = None) -> DataFrame:
         """Return the current row of every key, or of the keys that ``keep_keys`` leaves before rows are merged."""
-        state, later = self._parts()
-        rows = self.changes.read(later)
-        if state:
-            rows = rows.unionByName(self.compacted.read(state))
+        current = self._current_batches()
+        rows = reduce(DataFrame.unionByName, (tier.read(batch_ids) for tier, batch_ids in current))
         if keep_keys:
             rows = keep_keys(rows)
-        return self.merge(rows) if len(state) + len(later) > 1 else rows
+        return self.merge(rows) if sum(len(batch_ids) for _, batch_ids in current) > 1 else rows
