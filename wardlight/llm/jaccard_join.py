@@ -54,7 +54,7 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity(), co
     also that row's repeats. Empty and null texts are copies of each other.
 
     Without ``count_links`` there is no ``n_links``. The classes are the same, and a large group of near
-    copies then takes time in proportion to its size.
+    copies that are well linked then takes time in proportion to its size.
     """
     with scratch_tables(documents.sparkSession, "jaccard-join") as store:
         texts = keyed_texts(documents)
