@@ -107,6 +107,16 @@ def test_toxic_words_and_skip_grams_are_learnt_over_shards_with_few_weights(spar
     assert len(model.slots) < 1000 and "Exchange" not in plan_of(model.keep_harmless(rows, 0.5))
 
 
+def test_an_insult_is_found_with_an_ending_that_no_example_had(spark):
+    def text(number):
+        stem = "grobbel" if number % 4 == 0 else "plimsor"
+        return f"{prose(number, 10)} {stem}{number} {prose(-number, 10)}"
+
+    rows, is_toxic = documents(spark, map(text, range(1000))), np.arange(1000) % 4 == 0
+    model = fit_toxicity(rows, labels(spark, enumerate(is_toxic[:800].astype(int).tolist())))
+    assert ((scores_by_id(model.score(rows)) >= 0.5) == is_toxic)[800:].all()
+
+
 def quality_scores(rows, known):
     described = materialise(describe(rows))
     return fit_quality(described, known, n_features=16).score(described).collect()

@@ -18,7 +18,7 @@ from wardlight.llm.joins import lookup
 from wardlight.llm.sampling import bounded_sample
 from wardlight.llm.scratch import scratch_tables
 from wardlight.llm.slices import Slices
-from wardlight.llm.words import hash_words
+from wardlight.llm.words import hash_words, hash_words_and_stems
 from wardlight.sources.files import Folder
 from wardlight.sources.tables import small_frame
 
@@ -37,6 +37,14 @@ def test_words_and_their_pairs_hash_alike_exactly_if_they_are_equal(texts):
     assert_one_to_one(words.grams(2), [list(zip(own, own[2:])) for own in expected])
 
 
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.lists(st.text("abAÉé7文 ,", max_size=30), max_size=6))
+def test_stems_hash_alike_exactly_if_their_words_begin_alike(texts):
+    for n_letters, stems in zip((2, 4), hash_words_and_stems(texts, (2, 4))[1:], strict=True):
+        expected = [[word[:n_letters] for word in words_of(text) if len(word) >= n_letters] for text in texts]
+        assert_one_to_one(stems, expected)
+
+
 def test_a_long_text_is_hashed_whole_and_composition_is_ignored():
     assert_one_to_one(hash_words(["", LONG_TEXT]), [[], words_of(LONG_TEXT)])
     assert len(set(hash_words(["café", "CAFE\u0301"]).hashes)) == 1

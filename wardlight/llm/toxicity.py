@@ -1,4 +1,4 @@
-"""Toxicity scores from a logistic regression over hashed words, word pairs and skip-grams.
+"""Toxicity scores from a logistic regression over hashed words, their stems, word pairs and skip-grams.
 
 Training is FTRL-proximal (McMahan et al., "Ad Click Prediction", 2013). Every coordinate has its
 own learning rate, so a rare insult is learnt from a few examples, and the L1 term leaves nearly all
@@ -19,16 +19,18 @@ from wardlight.functions.arrow import ship_with_tasks
 from wardlight.llm.arrays import small_batches
 from wardlight.llm.documents import binary_labels, texts, whole_text
 from wardlight.llm.sampling import bounded_sample
-from wardlight.llm.words import hash_words
+from wardlight.llm.words import hash_words_and_stems
 from wardlight.session import cached, materialise
 
 ship_with_tasks(__name__)
 
-# Slot 0 is the intercept. Words have slots of their own, so that the far more numerous pairs don't drown them.
+# Slot 0 is the intercept. Pairs are far more numerous than words and stems, and would drown them in common slots.
 WORD_SLOTS, PAIR_SLOTS = 2**21, 2**19
 N_SLOTS = WORD_SLOTS + PAIR_SLOTS
 # States travel, and are averaged, in parts of so many slots, which take the slots in turn.
 _PART_SLOTS = 2**16
+# A word also counts as its first so many letters, so that an insult is known in forms that no example had.
+STEM_LETTERS = (5, 7)
 # Pairs are neighbours, or skip one or two words.
 PAIR_DISTANCES = (1, 2, 3)
 PAIR_SCALE = 0.2
@@ -103,8 +105,9 @@ def features(examples: list[str], counted: np.ndarray | None = None) -> tuple[np
 
     A value is the root of the term's share of its text, so texts of any length have about unit norm.
     """
-    words = hash_words(examples)
-    families = [(words, 0, WORD_SLOTS)] + [(words.grams(gap), WORD_SLOTS, PAIR_SLOTS) for gap in PAIR_DISTANCES]
+    words, *stems = hash_words_and_stems(examples, STEM_LETTERS)
+    families = [(terms, 0, WORD_SLOTS) for terms in (words, *stems)]
+    families += [(words.grams(gap), WORD_SLOTS, PAIR_SLOTS) for gap in PAIR_DISTANCES]
     keys = [np.arange(len(examples)) << 32]
     for family, (terms, first_slot, n_slots) in enumerate(families):
         slots = np.maximum(first_slot + ((terms.hashes.view(np.int64) + family) & (n_slots - 1)), 1)

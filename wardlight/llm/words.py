@@ -5,7 +5,7 @@ No Python object is made per word, which is several times faster than splitting
 """
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,29 +64,37 @@ def map_characters(text: str, value_of: Callable[[str], int], dtype: type) -> np
 
 def hash_words(texts: list[str]) -> Terms:
     """Hash every word of every text."""
+    return hash_words_and_stems(texts, ())[0]
+
+
+def hash_words_and_stems(texts: list[str], stem_letters: tuple[int, ...]) -> list[Terms]:
+    """Hash every word, and then for each of ``stem_letters`` the first so many letters of the words that have them."""
     composed = [unicodedata.normalize("NFC", text) for text in texts]
-    joined = " ".join(composed) + " "
-    hashes, starts, done = [], [], 0
+    joined, borders = " ".join(composed) + " ", offsets([len(text) + 1 for text in composed])
+    parts, done = [], 0
     while done < len(joined):
         end = joined.find(" ", done + _CHARACTERS_AT_ONCE) + 1 or len(joined)
-        part_hashes, part_starts = _hash_part(joined[done:end])
-        hashes.append(part_hashes)
-        starts.append(part_starts + done)
+        parts.append([(hashes, starts + done) for hashes, starts in _hash_part(joined[done:end], stem_letters)])
         done = end
-    borders = np.searchsorted(np.concatenate(starts), offsets([len(text) + 1 for text in composed]))
-    return Terms(np.concatenate(hashes), np.diff(borders))
+    families = (map(np.concatenate, zip(*family)) for family in zip(*parts))
+    return [Terms(hashes, np.diff(np.searchsorted(starts, borders))) for hashes, starts in families]
 
 
 def _letter_value(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LNM" else 0
 
 
-def _hash_part(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Give the polynomial hash and the place of each word."""
+def _hash_part(text: str, stem_letters: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give the polynomial hashes and the places of the words, then those of the stems of each length."""
     values = map_characters(text, _letter_value, np.uint64)
-    in_word = values != 0
-    starts = np.flatnonzero(in_word & ~np.concatenate([[False], in_word[:-1]]))
+    starts, ends = np.flatnonzero(np.diff(values != 0, prepend=False, append=False)).reshape(-1, 2).T
     powers = np.cumprod(np.full(len(text), _BASE, np.uint64))
-    sums = np.add.reduceat(values * powers, starts)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(values * powers, out=sums[1:])
     # Shift every word to the end of the text and from there to place 0, so that its place doesn't count.
-    return scramble(sums * powers[len(text) - 1 - starts] * np.uint64(pow(_BASE, -len(text), 2**64))), starts
+    shifts = powers[len(text) - 1 - starts] * np.uint64(pow(_BASE, -len(text), 2**64))
+    yield scramble((sums[ends] - sums[starts]) * shifts), starts
+    for n_letters in stem_letters:
+        is_long = ends - starts >= n_letters
+        own = starts[is_long]
+        yield scramble((sums[own + n_letters] - sums[own]) * shifts[is_long]), own
