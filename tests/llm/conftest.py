@@ -20,7 +20,7 @@ def no_documents(spark):
 def as_if_large(spark, monkeypatch):
     """Join by salted shuffles, and hand rows to Python a few at a time."""
     monkeypatch.setattr("wardlight.llm.joins.MOST_BROADCAST_ROWS", -1)
-    monkeypatch.setattr("wardlight.llm.decontamination.SCREEN_ROWS", 2)
+    monkeypatch.setattr("wardlight.llm.joins.SCREEN_ROWS", 2)
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

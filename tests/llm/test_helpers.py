@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, words_of
-from tests.support import Crash, tuples
+from tests.support import Crash, assert_same, tuples
 from wardlight.llm.binary_files import Layout, read_binary_files, write_binary_files
 from wardlight.llm.components import connected_components, local_roots
 from wardlight.llm.documents import keyed_texts
-from wardlight.llm.joins import lookup
+from wardlight.llm.joins import lookup, screen, sparse_lookup
 from wardlight.llm.sampling import bounded_sample
 from wardlight.llm.scratch import scratch_tables
 from wardlight.llm.slices import Slices
@@ -59,6 +59,29 @@ def test_a_salted_lookup_equals_the_plain_join_and_spreads_the_hot_key(spark, as
     assert how == "left_anti" or len({row[-1] for row in joined if row[0] == 4}) > 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_screened_lookup_equals_the_plain_join(spark, as_if_large, how):
+    rows = spark.range(3000, numPartitions=3).selectExpr("id", "IF(id % 3 = 0, 100, nullif(id, 1)) AS key")
+    table = spark.range(0, 4000, 100).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    assert_same(sparse_lookup(rows, table, "key", how), rows.join(table, "key", how))
+    assert_same(sparse_lookup(rows, table.limit(0), "key", how), rows.join(table.limit(0), "key", how))
+
+
+@pytest.mark.parametrize("join", [lookup, sparse_lookup])
+def test_keys_of_different_widths_still_meet(spark, as_if_large, join):
+    rows = spark.range(300, numPartitions=3).selectExpr("id % 5 AS key")
+    assert join(rows, spark.range(5).selectExpr("int(id) AS key"), "key").count() == 300
+
+
+def test_a_screen_passes_every_match_and_few_others_and_leaves_rows_in_their_tasks(spark):
+    rows = spark.range(20_000, numPartitions=4)
+    candidates, unmatched = screen(rows, spark.range(0, 20_000, 20), "xxhash64(id)")
+    passed = {row.id for row in candidates.collect()}
+    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 1010
+    others = dict(unmatched.select("id", F.spark_partition_id()).collect())
+    assert others == {number: number // 5000 for number in range(20_000) if number not in passed}
+
+
 def test_components_of_a_long_chain_a_hub_and_repeated_edges(spark):
     chain = random.Random(1).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 99)), (101, 100), (100, 101), (102, 102)]

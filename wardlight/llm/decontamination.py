@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.documents import join_documents, keyed_texts, whole_text
-from wardlight.llm.joins import lookup
+from wardlight.llm.joins import lookup, screen
 from wardlight.session import materialise
 
 # A word, a number, or the sign of a unit. Punctuation and white space only separate tokens.
@@ -45,9 +45,6 @@ SENTENCE_OPENERS = """
     how what which who why where is are was were do does did can find calculate compute solve let suppose given
 """.split()
 
-# The Bloom filter that screens the corpus has at most so many rows of 64 bits, some 130 MB as a broadcast
-# table. With ten million benchmark windows it lets one other window in a hundred through.
-SCREEN_ROWS = 2**21
 # Long texts are cut into overlapping segments, so that no step handles rows of unbounded width per window.
 SEGMENT_TOKENS = 512
 
@@ -63,7 +60,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     """
     index = materialise(_index(benchmark, window))
     windows = _windows(keyed_texts(documents), ["row_key", "doc_id"], window, F.lit(NAME)).drop("codes")
-    matches = lookup(materialise(_screened(windows, index)), index, "digest")
+    candidates, _ = screen(windows, index, "digest")
+    matches = lookup(materialise(candidates), index, "digest")
 
     def union(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(arrays)))
@@ -99,16 +97,6 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_documents(documents, contaminated, "left_anti").select("document.*")
 
 
-def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Drop nearly all windows that the index lacks, without a shuffle. A digest sets three bits of one row."""
-    row_no = F.pmod("digest", SCREEN_ROWS)
-    # A shift counts only the lowest six bits of its distance.
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(digest, {place})))" for place in (40, 46, 52)))
-    screen = index.groupBy(row_no.alias("row_no")).agg(F.bit_or(bits).alias("set_bits"))
-    may_be_known = (row_no == F.col("row_no")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
-    return windows.join(F.broadcast(screen), may_be_known, "left_semi")
-
-
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
     """List the items' windows in three forms: with all placeholders, without names, and with none.
 

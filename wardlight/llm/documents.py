@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.joins import lookup
+from wardlight.llm.joins import sparse_lookup
 from wardlight.sources.tables import table_path
 
 SCHEMAS = {
@@ -44,7 +44,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 def join_documents(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents to a stored table with a ``row_key``. Their own columns go into the struct ``document``."""
     wrapped = documents.select(row_key().alias("row_key"), F.struct("*").alias("document"))
-    return lookup(wrapped, decisions, "row_key", how)
+    return sparse_lookup(wrapped, decisions, "row_key", how)
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from wardlight.functions.arrow import ship_with_tasks
 from wardlight.llm.arrays import offsets, portions
 from wardlight.llm.bloom_tables import FIELDS, WAYS, Entries, build_tables, peel, total_sizes
 from wardlight.llm.documents import keyed_texts
-from wardlight.llm.joins import lookup
+from wardlight.llm.joins import sparse_lookup
 from wardlight.operators.ordering import keep_greatest
 from wardlight.session import materialise
 
@@ -83,7 +83,7 @@ def diff_versions(old: DataFrame, new: DataFrame, width: int = WIDTH) -> DataFra
     def side_by_side(value: Column, only: DataFrame | None = None) -> DataFrame:
         sides = []
         for name, rows in versions.items():
-            chosen = rows if only is None else lookup(rows, only, "doc_id", "left_semi")
+            chosen = rows if only is None else sparse_lookup(rows, only, "doc_id", "left_semi")
             valued = chosen.select("doc_id", "row_key", value.alias(name))
             sides.append(keep_greatest(valued, ["doc_id"], ["row_key"]).drop("row_key"))
         return sides[0].join(sides[1], "doc_id", "full")

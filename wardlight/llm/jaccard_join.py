@@ -27,7 +27,7 @@ from wardlight.functions.arrow import ship_with_tasks
 from wardlight.llm.arrays import joined_bytes, offsets, portions, ranges, small_batches, split_bytes
 from wardlight.llm.components import connected_components, local_roots
 from wardlight.llm.documents import join_documents, keyed_texts
-from wardlight.llm.joins import lookup
+from wardlight.llm.joins import lookup, sparse_lookup
 from wardlight.llm.minhash import SIGNATURE_TYPE, Similarity, exact_jaccard, prune
 from wardlight.llm.scratch import Store, scratch_tables
 from wardlight.session import materialise
@@ -110,7 +110,7 @@ def _bucket_memberships(nodes: DataFrame, similarity: Similarity, store: Store)
     bands = nodes.selectExpr("node", "n_shingles", f"posexplode(array({', '.join(keys)})) AS (band, bucket)")
     n_nodes = F.count("*")
     buckets = bands.groupBy("bucket").agg(n_nodes.alias("n"), _n_blocks(n_nodes, F.sum("n_shingles")).alias("n_blocks"))
-    return lookup(bands, store(buckets.where("n > 1").drop("n")), "bucket")
+    return sparse_lookup(bands, store(buckets.where("n > 1").drop("n")), "bucket")
 
 
 def _in_tiles(memberships: DataFrame, block: str, n_partners: str | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def _verified_links(
     find_pairs = partial(_promising_pairs, similarity, similarity.looks())
     members = by_tile(tiled.select(*_TILE, "block", "node").join(nodes, "node").select(_MEMBER))
     pending = store(members.mapInArrow(partial(_keep_promising, find_pairs), members.schema))
-    needed_texts = lookup(texts, store(pending.select("row_key").distinct()), "row_key", "left_semi")
+    needed_texts = sparse_lookup(texts, store(pending.select("row_key").distinct()), "row_key", "left_semi")
     with_texts = pending.join(needed_texts.select("row_key", "text").dropDuplicates(["row_key"]), "row_key")
     schema = "node bigint, root bigint, n_near bigint"
     return store(by_tile(with_texts).mapInArrow(partial(_verify, similarity, find_pairs), schema))

@@ -1,4 +1,4 @@
-"""A join on a key that a large share of the rows may have in common."""
+"""Joins on a key that a large share of the rows may have in common, or that few of them match."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 MOST_BROADCAST_ROWS = 300_000
 # Keys with more than this share of the rows are salted; there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
+# A Bloom filter has at most so many rows of 64 bits, some 130 MB as a broadcast table. With ten million
+# keys it lets one other key in a hundred through, and with the second number one in five.
+SCREEN_ROWS = 2**21
+MOST_SCREENED_KEYS = 40_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", table_rows: int | None = None) -> DataFrame:
-    """Join ``rows`` to a ``table`` of short rows, as an inner, left, semi or anti join.
+    """Join ``rows`` to a ``table`` of short rows, as an inner, left, left_semi or left_anti join.
 
     The table is counted, unless ``table_rows`` bounds its size, and broadcast if it is small.
     Otherwise a sketch finds the frequent keys of ``rows``. Their rows are spread over many tasks,
@@ -19,8 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", tabl
     if (table.count() if table_rows is None else table_rows) <= MOST_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
 
-    frequent = rows.select(F.xxhash64(key).alias("digest")).freqItems(["digest"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{digest}L' for digest in frequent) or 'NULL'})")
+    digest = _key_digest(rows, table, key)
+    frequent = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
+    is_hot = F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in frequent) or 'NULL'})")
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def if_hot(value: Column) -> Column:
@@ -29,3 +34,36 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", tabl
     salted = rows.withColumn("_salt", if_hot(F.spark_partition_id() % ways))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), if_hot(F.lit(ways - 1)))))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Do a ``lookup`` for rows that are cheaper to read again than to shuffle, many of which match nothing.
+
+    Where the table is too large to broadcast, a Bloom filter of its keys often isn't. Only the rows
+    that pass it are shuffled; the others are known to have no match.
+    """
+    table_rows = table.count()
+    if not MOST_BROADCAST_ROWS < table_rows <= MOST_SCREENED_KEYS:
+        return lookup(rows, table, key, how, table_rows)
+    candidates, unmatched = screen(rows, table, _key_digest(rows, table, key))
+    joined = lookup(candidates, table, key, how, table_rows)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def screen(rows: DataFrame, table: DataFrame, digest: str) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without shuffling them, into those whose digest the table may have and those whose it lacks.
+
+    ``digest`` is the SQL for a 64-bit hash on either side. It sets three bits in one row of a Bloom filter.
+    """
+    row_no = F.pmod(F.expr(digest), SCREEN_ROWS)
+    # A shift counts only the lowest six bits of its distance.
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {place})))" for place in (40, 46, 52)))
+    bloom = F.broadcast(table.groupBy(row_no.alias("_row_no")).agg(F.bit_or(bits).alias("_set_bits")))
+    may_be_known = (row_no == F.col("_row_no")) & (bits.bitwiseAND(F.col("_set_bits")) == bits)
+    return rows.join(bloom, may_be_known, "left_semi"), rows.join(bloom, may_be_known, "left_anti")
+
+
+def _key_digest(rows: DataFrame, table: DataFrame, key: str) -> str:
+    """Give the SQL for a hash of the key that both sides agree on, even if one stores it in a narrower type."""
+    common_type = rows.select(key).union(table.select(key)).schema[0].dataType
+    return f"xxhash64(CAST({key} AS {common_type.simpleString()}))"
