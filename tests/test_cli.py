@@ -1,6 +1,7 @@
 """The command line, from CSV files to a retrained model that scores and to the dashboards."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,23 @@ def test_an_installation_runs_from_the_command_line(spark, tiny, tmp_path, work,
     assert text.startswith("# HELP model_accuracy The accuracy of a model.\n")
 
 
+def test_scoring_and_the_dashboard_go_on_after_compaction(spark, tiny, work, wardlight):
+    def publish_and_score(**limits):
+        places = {"source": f"{tiny}/encounter_feed.parquet", "destination": f"{work}/topic"}
+        wardlight("publish", **places, state=f"{work}/position", **limits)
+        wardlight("score", source=f"{work}/topic", model=tiny, progress=f"{work}/scoring", scored=f"{work}/scored")
+
+    for _ in range(2):
+        publish_and_score(rows_per_run=100, runs=1)
+    assert wardlight("compact", scored=f"{work}/scored") == f"{work}/scored/batch_id=0"
+    shutil.rmtree(f"{work}/scored/batch_id=0")
+    publish_and_score(rows_per_run=10**6)
+
+    wardlight("dashboard", output=f"{work}/panels", scored=f"{work}/scored")
+    total = spark.read.parquet(f"{work}/panels/version=1/figures").where("panel = 'total'").first()
+    assert total.n_rows == feed.feed_clean(spark, tiny).count()
+
+
 def test_queries_are_listed_shown_and_written(spark, tiny, work, wardlight):
     assert "insulin dosage status" in wardlight("list")
     assert "Steady" in wardlight("query", "insulin_counts", data=tiny)

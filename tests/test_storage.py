@@ -1,5 +1,7 @@
 """Stored tables survive retried tasks, retried batches and stops while writing."""
 
+import shutil
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from wardlight.operators.cleaning import prepare_history
 from wardlight.operators.history import CumulativeHistory, EncounterHistory
 from wardlight.sources.database import Database, DatabaseTable, embedded_database, mysql_create_statement
 from wardlight.sources.files import Folder
-from wardlight.sources.stored import BatchTable, UpsertTable, Writer
+from wardlight.sources.stored import BatchTable, CompactableTable, UpsertTable, Writer
 from wardlight.sources.tables import SCHEMAS, read_table, small_frame
 
 
@@ -49,6 +51,38 @@ def test_a_reader_keeps_the_state_that_it_opened(spark, work):
     assert (before.count(), table.read().count()) == (2, 5)
 
 
+def test_merged_batches_are_read_once_with_all_columns_and_without_their_folders(spark, work):
+    rows = spark.range(10).selectExpr("id", "-id AS extra")
+    writer = CompactableTable(spark, work, rows.schema)
+    narrow = CompactableTable(spark, work, "id bigint")
+    assert not narrow.compact(["id"]) and narrow.superseded() == []
+    for batch_id in range(5):
+        writer.append(rows.where(f"id % 5 = {batch_id}"), 2 * batch_id)
+        if batch_id in (1, 3):
+            assert narrow.compact(["id"]) and not narrow.compact(["id"])
+    assert_same(writer.read(), rows)
+    assert_same(spark.read.parquet(work).drop("batch_id"), rows)
+
+    assert narrow.superseded() == [f"{work}/batch_id={batch_id}" for batch_id in (0, 2, 4)]
+    for folder in narrow.superseded():
+        shutil.rmtree(folder)
+    assert not writer.append(rows, 6) and writer.next_batch_id() == 9
+    assert_same(writer.read(), rows)
+    with pytest.raises(ValueError, match="compacted beyond it"):
+        writer.append(rows, 5)
+
+
+def test_a_stopped_merge_of_batches_changes_nothing(spark, work, stop_after_writing):
+    table = CompactableTable(spark, work, "id bigint")
+    table.append(spark.range(3), 0)
+    table.append(spark.range(3, 5), 1)
+    stop_after_writing()
+    with pytest.raises(Crash):
+        table.compact(["id"])
+    assert table.superseded() == []
+    assert_same(table.read(), spark.range(5))
+
+
 def test_compaction_counts_no_batch_twice(spark, work):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

@@ -67,6 +67,12 @@ def _score_records(spark: SparkSession, args: Namespace) -> None:
     jobs.score_records(spark, *places, run, args.batch_records, _groups(spark, args), _access(args))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the scored table's small batches into large files, and list the folders that are no longer needed."""
+    for folder in jobs.compact_scored(spark, args.scored):
+        print(folder)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge scored rows into the cumulative history, which may start from an existing cumulative CSV."""
     places = (args.history, args.scored, args.output)
@@ -177,6 +183,7 @@ def _parser() -> ArgumentParser:
     shared = (stream, ranges, access)
     records = command("score-records", _score_records, *shared, source=source, model=model, scored=_SCORED)
     records.add_argument("--batch-records", type=int, help="take at most so many records in a batch")
+    command("compact", _compact, scored="the folder of the scored table")
 
     kept = "the folder for the cumulative history, models, run log and metrics"
     places = {"history": "the raw history", "scored": _SCORED, "output": kept}

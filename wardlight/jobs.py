@@ -30,7 +30,7 @@ from wardlight.session import cores, materialise, side_by_side
 from wardlight.sources.csv_files import load_records, read_by_header, read_lines
 from wardlight.sources.database import Database, DatabaseTable
 from wardlight.sources.files import Folder, SavedState, Versions
-from wardlight.sources.stored import BatchSink, BatchTable
+from wardlight.sources.stored import BatchSink, BatchTable, CompactableTable
 from wardlight.sources.tables import SCHEMAS, as_struct, read_files, spread, stream_files
 from wardlight.sources.topics import RECORDS_PER_CORE, open_topic, stream_records
 from wardlight.streaming.encounters import SCORED_RECORDS_SCHEMA, SCORED_SCHEMA, score_into
@@ -60,18 +60,25 @@ def open_scored(spark: SparkSession, address: str, access: Access = Access(), sc
     """Open the scored table for appending; the first batch creates it if it is missing."""
     if address.startswith("jdbc:"):
         return DatabaseTable(Database(spark, address, access.jdbc, access.jdbc_connections), access.jdbc_table, schema)
-    return BatchTable(spark, address, schema)
+    return CompactableTable(spark, address, schema)
 
 
 def read_scored(spark: SparkSession, address: str, access: Access, spread_by: str | None = None) -> DataFrame:
     """Read the scored table as it is now, changing nothing there. The result doesn't change while scoring goes on."""
+    table = open_scored(spark, address, access, SCHEMAS["scored_encounters"])
     if address.startswith("jdbc:"):
-        table = open_scored(spark, address, access, SCHEMAS["scored_encounters"])
         return table.read() if table.exists() else materialise(_read_ordinary_table(table.database, access))
-    rows = read_files(spark, address, SCHEMAS["scored_encounters"])
+    rows = table.read() if table.last_merged() >= 0 else read_files(spark, address, table.schema)
     return spread(rows, spread_by) if spread_by else rows
 
 
+def compact_scored(spark: SparkSession, folder: str) -> list[str]:
+    """Merge the scored table's new batches into large files in order of time. Name the folders that may now go."""
+    table = CompactableTable(spark, folder, SCORED_SCHEMA)
+    table.compact(["scored_at", "message_id"])
+    return table.superseded()
+
+
 def _read_ordinary_table(database: Database, access: Access) -> DataFrame:
     """Match another program's columns by name, in any case and in either spelling. Two of them may be absent."""
     present = {name.lower(): name for name in database.columns(access.jdbc_table)}

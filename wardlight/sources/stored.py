@@ -15,6 +15,7 @@ from wardlight.sources.tables import as_struct, read_files, small_frame
 Merge = Callable[[DataFrame], DataFrame]
 
 _BATCH = "batch_id="
+_THROUGH = "through="
 
 
 @dataclass(frozen=True)
@@ -85,14 +86,62 @@ class BatchTable:
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """Read the given batches or all. The result doesn't change when further batches arrive."""
-        if batch_ids is None:
-            paths = [self.folder.path] if self.folder.exists() else []
-        else:
-            paths = [f"{self.folder.path}/{_BATCH}{batch_id}" for batch_id in batch_ids]
+        paths = self._all_paths() if batch_ids is None else self._paths_of(batch_ids)
         if not paths:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
+    def _all_paths(self) -> list[str]:
+        return [self.folder.path] if self.folder.exists() else []
+
+    def _paths_of(self, batch_ids: Sequence[int]) -> list[str]:
+        return [f"{self.folder.path}/{_BATCH}{batch_id}" for batch_id in batch_ids]
+
+
+class CompactableTable(BatchTable):
+    """A ``BatchTable`` with rising batch numbers, whose many small batches can be merged while a stream appends.
+
+    Each compaction adds one segment, ``_merged/through=n``, with the batches since the last up to
+    number n, so a row is rewritten only once. Other Parquet readers see the batches and no segments.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
+        super().__init__(spark, path, schema)
+        self._segments = Folder(spark, f"{self.folder.path}/_merged")
+
+    def last_merged(self) -> int:
+        """Give the number of the last batch that a segment holds, or -1."""
+        return max(self._segments.numbers(_THROUGH), default=-1)
+
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch, or return False if it was stored before. One that a segment would hide is refused."""
+        if batch_id <= self.last_merged() and not self.holds(batch_id):
+            raise ValueError(f"batch {batch_id} comes after {self.folder.path} was compacted beyond it")
+        return super().append(rows, batch_id)
+
+    def compact(self, order: Sequence[str]) -> bool:
+        """Merge the new batches with all their columns, sorted so that filters skip files. False if there are none."""
+        batch_ids = self._batches_after(self.last_merged())
+        if not batch_ids:
+            return False
+        rows = self.spark.read.parquet(*self._paths_of(batch_ids), recursiveFileLookup=True, mergeSchema=True)
+        return self._segments.write_once(f"{_THROUGH}{batch_ids[-1]}", rows.orderBy(*order).write.parquet)
+
+    def superseded(self) -> list[str]:
+        """Name the batch folders that the table can do without. The last merged one stays, as its stream's mark."""
+        last_merged = self.last_merged()
+        return self._paths_of([batch_id for batch_id in self.batch_ids() if batch_id < last_merged])
+
+    def _batches_after(self, last: int) -> list[int]:
+        return [batch_id for batch_id in self.batch_ids() if batch_id > last]
+
+    def _all_paths(self) -> list[str]:
+        ends = self._segments.numbers(_THROUGH)
+        if not ends:
+            return super()._all_paths()
+        segments = [f"{self._segments.path}/{_THROUGH}{end}" for end in ends]
+        return segments + self._paths_of(self._batches_after(ends[-1]))
+
 
 def greatest_wins(keys: Sequence[str], order: Sequence[str]) -> Merge:
     """Make the merge rule that keeps each key's greatest row; neither arrival order nor repeats matter."""
