@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import CLASHING_NAMES, ODD_ROWS, prose
+from tests.llm.support import CLASHING_NAMES, ODD_ROWS, prose, with_all_columns
 from tests.support import Crash, crash, deliver
 from wardlight.llm.token_files import read_token_files
 
@@ -71,3 +71,10 @@ def test_a_stage_passes_odd_rows_on_with_all_their_columns(spark, corpus, odd_do
 
     nothing = stage(spark, no_documents, corpus)
     assert nothing.dtypes == no_documents.dtypes and nothing.isEmpty()
+
+
+def test_decisions_too_many_to_broadcast_leave_odd_rows_as_they_are(spark, corpus, as_if_large):
+    rows = with_all_columns(spark, [*ODD_ROWS, (7, QUESTION.format("Noor", 9))])
+    kept = corpus_pipeline.remove_contaminated(spark, rows, corpus)
+    assert kept.dtypes == rows.dtypes
+    assert Counter(row[:2] for row in kept.collect()) == Counter(ODD_ROWS)
