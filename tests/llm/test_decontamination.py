@@ -12,7 +12,9 @@ STORY = "{0} walks {2} {4} to the market and then {1} carries {3} baskets home.
 QUESTION = STORY.format("Alice", "Omar", 3, 12, "km")
 SHORT = "What is the longest river that flows through Peru?"
 FIGURES = "Sort 4, 9, 2, 7, 1, 8, 3, 6, 5, 10, 12, 11 and 13."
-ITEMS = [(1, QUESTION), (2, SHORT), (3, FIGURES), (4, "Why is that so?")]
+SHOPPING = "At {0} {1} pays {2} for a shirt, {3} for a hat and {4} for socks. What has {1} spent?"
+PRICES = SHOPPING.format("4:30", "Anna Lena", "$12", "$5.50", "$3")
+ITEMS = [(1, QUESTION), (2, SHORT), (3, FIGURES), (4, "Why is that so?"), (5, PRICES)]
 
 # Each text with the item that leaked into it, and whether word for word.
 CASES = {
@@ -28,8 +30,15 @@ CASES = {
     STORY.format("Bianca", "Jörg", 5, 7, "miles").replace("does Bianca", "does Carla"): None,
     STORY.format("Bianca", "Bianca", 5, 7, "miles"): None,
     STORY.format("Bianca", "Jörg", "many", "heavy", "steps"): None,
+    STORY.format("Mary Ann", "Jean-Luc", "twenty-five", "two hundred", "miles"): (1, False),
+    STORY.format("Bianca", "Jörg", "3 1/2", "2 dozen", "miles"): (1, False),
+    STORY.format("Mary Ann", "Jean Luc", "twenty five", 7, "miles").replace("does Mary Ann", "does Mary Lou"): None,
+    PRICES: (5, True),
+    PRICES.lower(): (5, True),
+    SHOPPING.format("nine", "Tom", "15 euros", "eight euros", "2 euros"): (5, False),
     SHORT: (2, True),
     SHORT.replace("Peru", "Chad"): (2, False),
+    SHORT.replace("Peru", "Papua New Guinea"): (2, False),
     FIGURES: (3, True),
     "Sort 5, 1, 7, 2, 3, 9, 4, 8, 6, 20, 21, 22 and 23.": None,
     "Why is that so?": None,

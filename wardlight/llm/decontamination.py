@@ -4,6 +4,8 @@ Both sides are reduced to templates, in which these tokens are typed placeholder
 templates are joined by their hashes, and the matches at one offset between a document and an item
 form an alignment. An alignment is a leak if it is long enough and fills the item's slots
 consistently: "Ann has 3 pens ... Ann" may become "Bob has 7 pens ... Bob", but not "Bob ... Eve".
+A text with values of several words, such as "Mary Ann" or "twenty-five", is read a second time with
+each value as one token, so that a longer value doesn't shift the rest of the template.
 
 Everything is Spark SQL. The corpus is read in one pass, and only the windows that pass a Bloom
 filter of the benchmark are kept for the join.
@@ -45,6 +47,14 @@ SENTENCE_OPENERS = """
     how what which who why where is are was were do does did can find calculate compute solve let suppose given
 """.split()
 
+_NUMERAL = r"[0-9]++(?:[.,:/][0-9]++)*+"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{M}}*\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})(?!\p{{L}}))[\p{{L}}\p{{M}}]++"
+# As TOKEN, but a whole number or name is one token: "two hundred", "3 1/2", "4:30", "Jean Luc".
+VALUE_TOKEN = (
+    rf"(?:{_NUMERAL}|{_NUMBER_WORD})(?: (?:{_NUMBER_WORD}|[0-9]++/[0-9]++))*+|{_NAME_WORD}(?: {_NAME_WORD})*+|{TOKEN}"
+)
+
 # Long texts are cut into overlapping segments, so that no step handles rows of unbounded width per window.
 SEGMENT_TOKENS = 512
 
@@ -59,7 +69,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     match nothing. Items that share an ``item_id``, or have none, are matched apart and reported as one.
     """
     index = materialise(_index(benchmark, window))
-    windows = _windows(keyed_texts(documents), ["row_key", "doc_id"], window, F.lit(NAME)).drop("codes")
+    readings = _readings(keyed_texts(documents))
+    windows = _windows(readings, ["row_key", "doc_id", "reading"], window, F.lit(NAME)).drop("codes")
     candidates, _ = screen(windows, index, "digest")
     matches = lookup(materialise(candidates), index, "digest")
 
@@ -70,7 +81,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     filled_slots = F.filter(F.arrays_zip("codes", "item_words", "words"), lambda token: _is_slot(token["codes"]))
     # An alignment gathers no more than a few values for each token of its item.
     alignments = matches.groupBy(
-        "row_key", "doc_id", "item_id", "item_key", "item_tokens", F.col("place") - F.col("item_place")
+        "row_key", "doc_id", "reading", "item_id", "item_key", "item_tokens", F.col("place") - F.col("item_place")
     ).agg(
         F.size(union(covered)).alias("n_matched"),
         F.size(union(F.when(F.col("words") == F.col("item_words"), covered))).alias("n_verbatim"),
@@ -102,28 +113,38 @@ def _index(benchmark: DataFrame, window: int) -> DataFrame:
 
     A copy whose case was changed has lost its names, or consists of nothing else.
     """
-    items = benchmark.select(
+    items = _readings(benchmark.select("item_id", whole_text().alias("text"))).select(
         "item_id",
-        whole_text().alias("text"),
-        F.xxhash64("text").alias("item_key"),
-        F.size(F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0)).alias("item_tokens"),
+        "all_tokens",
+        F.xxhash64("item_id", "all_tokens").alias("item_key"),
+        F.size("all_tokens").alias("item_tokens"),
         F.explode(F.lit([NAME, UNIT, 0])).alias("last_placeholder"),
     )
     windows = _windows(items, ["item_id", "item_key", "item_tokens"], window, F.col("last_placeholder"))
     return windows.withColumnsRenamed({"place": "item_place", "words": "item_words"}).distinct()
 
 
-def _windows(rows: DataFrame, identity: list[str], window: int, last_placeholder: Column) -> DataFrame:
+def _readings(rows: DataFrame) -> DataFrame:
+    """Replace the text by ``all_tokens``: word by word, and in a second ``reading`` value by value if that differs.
+
+    The second has the sign of a currency after its amount, where other units stand.
+    """
+    reordered = F.regexp_replace(F.replace("text", F.lit("-"), F.lit(" ")), rf"([$€£¥])({_NUMERAL})", " $2$1")
+    by_word = F.regexp_extract_all("text", F.lit(TOKEN), 0)
+    distinct = F.array_distinct(F.array(by_word, F.regexp_extract_all(reordered, F.lit(VALUE_TOKEN), 0)))
+    return rows.select("*", F.posexplode(distinct).alias("reading", "all_tokens")).drop("text")
+
+
+def _windows(readings: DataFrame, identity: list[str], window: int, last_placeholder: Column) -> DataFrame:
     """List every window's ``place``, ``digest``, lower-case ``words`` and template ``codes``.
 
     Only the placeholders up to ``last_placeholder`` are used. A window that is mostly placeholders
     would match any table of figures, so its digest is that of its words.
     """
-    tokenised = rows.withColumn("all_tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
     firsts = F.sequence(F.lit(1), F.greatest(F.size("all_tokens") - window + 1, F.lit(1)), F.lit(SEGMENT_TOKENS))
     cut = F.transform(firsts, lambda first: F.slice("all_tokens", first, SEGMENT_TOKENS + window - 1))
     segments = (
-        tokenised.select("*", F.posexplode(cut).alias("segment", "tokens"))
+        readings.select("*", F.posexplode(cut).alias("segment", "tokens"))
         .where(F.size("tokens") >= window)
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("codes", F.zip_with("tokens", "words", lambda token, word: _code(token, word, last_placeholder)))
@@ -143,7 +164,7 @@ def _windows(rows: DataFrame, identity: list[str], window: int, last_placeholder
 
 
 def _code(token: Column, word: Column, last_placeholder: Column) -> Column:
-    is_number = ((token >= "0") & (token < ":")) | word.isin(NUMBER_WORDS)
+    is_number = ((token >= "0") & (token < ":")) | F.substring_index(word, " ", 1).isin(NUMBER_WORDS)
     is_name = (token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~word.isin(SENTENCE_OPENERS)
     return (
         F.when((last_placeholder >= NUMBER) & is_number, NUMBER)
