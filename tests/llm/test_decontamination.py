@@ -3,6 +3,7 @@
 import pytest
 
 from tests.llm.support import LONG_TEXT, assert_one_row_per_odd_row, documents, prose, sample_rows, words_of
+from wardlight.llm import decontamination
 from wardlight.llm.decontamination import find_leaks, flag_contaminated
 from wardlight.llm.documents import SCHEMAS
 from wardlight.llm.queries import contaminated_documents
@@ -59,6 +60,36 @@ def test_leaks_are_told_from_texts_that_only_resemble_an_item(spark, request, is
     assert {text: found.get(number) for number, text in enumerate(CASES)} == CASES
 
 
+def test_the_same_texts_leak_if_every_window_counts_as_common(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MOST_SHARERS", 0)
+    leaks = find_leaks(documents(spark, CASES), benchmark(spark, ITEMS)).collect()
+    found = {row.doc_id: (row.item_id, row.is_verbatim) for row in leaks}
+    assert {text: found.get(number) for number, text in enumerate(CASES)} == CASES
+
+
+def test_common_windows_lose_no_leak_and_do_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    opening = "answer the following question by choosing the best option below"
+    instructed = [(number, f"{opening} topic{prose(number, 20)}") for number in range(100)]
+    templated = [(number, STORY.format("Alice", "Omar", number, 7, "km")) for number in range(100, 200)]
+    # This item alone has three names, so that a text with three is consistent with no other.
+    templated.append((200, QUESTION.replace("does Alice", "does Eve")))
+    reworded = STORY.format("Bianca", "Jörg", 5, 8, "miles")
+    leaking = {
+        " ".join(instructed[57][1].split()[:13]): [57],
+        templated[42][1]: [100, 142],
+        reworded: [100],
+        reworded.replace("does Bianca", "does Carla"): [200],
+    }
+    clean = [" ".join(instructed[57][1].split()[:12]), *(f"{opening} {prose(seed, 20)}" for seed in range(100, 400))]
+
+    pair, matches = decontamination._matches, []
+    monkeypatch.setattr(decontamination, "_matches", lambda *given: matches.append(pair(*given)) or matches[-1])
+    leaks = find_leaks(documents(spark, [*leaking, *clean]), benchmark(spark, instructed + templated))
+    expected = [(doc_id, item_id) for doc_id, item_ids in enumerate(leaking.values()) for item_id in item_ids]
+    assert sorted(map(tuple, leaks.select("doc_id", "item_id").collect())) == expected
+    assert matches[0].count() < 10 * len(clean)
+
+
 def test_odd_rows_and_odd_items(spark, odd_documents, no_documents):
     ending = " ".join(LONG_TEXT.split()[-20:])
     items = [(1, None), (2, ""), (None, ending), *[(3, prose("repeated", 40))] * 2, (3, prose("one id", 30))]

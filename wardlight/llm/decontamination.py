@@ -8,7 +8,8 @@ A text with values of several words, such as "Mary Ann" or "twenty-five", is rea
 each value as one token, so that a longer value doesn't shift the rest of the template.
 
 Everything is Spark SQL. The corpus is read in one pass, and only the windows that pass a Bloom
-filter of the benchmark are kept for the join.
+filter of the benchmark are kept for the join. A window that many items have, as in a common
+instruction, doesn't pair each of its documents with each of these items.
 """
 
 from functools import reduce
@@ -57,6 +58,11 @@ VALUE_TOKEN = (
 
 # Long texts are cut into overlapping segments, so that no step handles rows of unbounded width per window.
 SEGMENT_TOKENS = 512
+# A window that the benchmark has more often than this is common: it points to no item in particular.
+MOST_SHARERS = 32
+
+_DOCUMENT = ["row_key", "doc_id", "reading"]
+_ITEM = ["item_id", "item_key", "item_tokens"]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, least_tokens: int = 13) -> DataFrame:
@@ -67,12 +73,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     whether enough of them match word for word; such a match needs no consistent slots. Case and
     punctuation don't matter. Texts with fewer than ``window`` tokens, such as null and empty ones,
     match nothing. Items that share an ``item_id``, or have none, are matched apart and reported as one.
+    A document that matches nothing but common windows is reported once for all the items that have
+    them, under the least ``item_id``.
     """
     index = materialise(_index(benchmark, window))
-    readings = _readings(keyed_texts(documents))
-    windows = _windows(readings, ["row_key", "doc_id", "reading"], window, F.lit(NAME)).drop("codes")
+    windows = _windows(_readings(keyed_texts(documents)), _DOCUMENT, window, F.lit(NAME)).drop("codes")
     candidates, _ = screen(windows, index, "digest")
-    matches = lookup(materialise(candidates), index, "digest")
+    needed = F.least("item_tokens", F.lit(least_tokens))
+    matches = _matches(materialise(candidates).distinct(), index, needed)
 
     def union(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(arrays)))
@@ -80,14 +88,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     covered = F.sequence("item_place", F.col("item_place") + window - 1)
     filled_slots = F.filter(F.arrays_zip("codes", "item_words", "words"), lambda token: _is_slot(token["codes"]))
     # An alignment gathers no more than a few values for each token of its item.
-    alignments = matches.groupBy(
-        "row_key", "doc_id", "reading", "item_id", "item_key", "item_tokens", F.col("place") - F.col("item_place")
-    ).agg(
+    alignments = matches.groupBy(*_DOCUMENT, *_ITEM, F.col("place") - F.col("item_place")).agg(
         F.size(union(covered)).alias("n_matched"),
         F.size(union(F.when(F.col("words") == F.col("item_words"), covered))).alias("n_verbatim"),
         union(filled_slots).alias("slots"),
     )
-    needed = F.least("item_tokens", F.lit(least_tokens))
     is_verbatim = F.col("n_verbatim") >= needed
     leaks = alignments.where(is_verbatim | ((F.col("n_matched") >= needed) & _is_consistent(F.col("slots"))))
     longest = F.max(F.struct("n_matched", "item_tokens", is_verbatim.alias("is_verbatim"))).alias("longest")
@@ -108,6 +113,50 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_documents(documents, contaminated, "left_anti").select("document.*")
 
 
+def _matches(candidates: DataFrame, index: DataFrame, needed: Column) -> DataFrame:
+    """Pair the documents' windows with the items', in every alignment that has a seed.
+
+    A seed is a window whose template or whose wording isn't common, so it has few partners. Common
+    windows are then looked up at the places where the seeded alignments expect them. So that they can
+    also leak by themselves, each distinct passage of them is added as an item, all of it seeds.
+    """
+    rare, common = _by_frequency(index, F.col("digest"))
+    if common.isEmpty():
+        return lookup(candidates, index, "digest")
+    rarely_worded, commonly_worded = _by_frequency(common, F.xxhash64("digest", "item_words"))
+    passages = materialise(_passages(common, needed).unionByName(_passages(commonly_worded, needed)))
+    seeds = rare.unionByName(rarely_worded).unionByName(passages).select("seed", "item_key", "item_place")
+
+    probes = candidates.selectExpr(*_DOCUMENT, "place", "explode(array(digest, xxhash64(digest, words))) AS seed")
+    hits = lookup(probes, materialise(seeds), "seed")
+    seeded = hits.selectExpr(*_DOCUMENT, "item_key", "place - item_place AS shift").distinct()
+    expected = lookup(seeded, index.unionByName(passages.drop("seed")), "item_key")
+    placed = expected.withColumn("place", F.col("item_place") + F.col("shift"))
+    return placed.join(candidates.hint("merge"), [*_DOCUMENT, "place", "digest"])
+
+
+def _by_frequency(windows: DataFrame, seed: Column) -> tuple[DataFrame, DataFrame]:
+    """Add a ``seed`` to the items' windows, and part them into those where it is rare and where it is common."""
+    keyed = windows.withColumn("seed", seed)
+    common = materialise(keyed.groupBy("seed").count().where(F.col("count") > MOST_SHARERS).select("seed"))
+    return tuple(lookup(keyed, common, "seed", how) for how in ("left_anti", "left_semi"))
+
+
+def _passages(common: DataFrame, needed: Column) -> DataFrame:
+    """Keep the common windows of one item for all whose common windows would match the same documents.
+
+    These have the same seeds at the same distances, and repeat their values in the same slots.
+    """
+    values = F.filter("item_words", lambda _, place: _is_slot(F.col("codes")[place]))
+    in_order = F.sort_array(F.collect_list(F.struct("item_place", "seed", "codes", values.alias("values"))))
+    items = common.groupBy(*_ITEM).agg(in_order.alias("windows")).withColumn("values", F.flatten("windows.values"))
+    distances = F.expr("transform(windows, own -> own.item_place - windows[0].item_place)")
+    repeats = F.transform("values", lambda value: F.array_position("values", value))
+    passage_key = F.xxhash64("windows.seed", "windows.codes", distances, repeats, needed).alias("passage_key")
+    firsts = items.groupBy(passage_key).agg(F.min(F.struct("item_id", "item_key"))["item_key"].alias("item_key"))
+    return common.join(firsts, "item_key").drop("item_key").withColumnRenamed("passage_key", "item_key")
+
+
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
     """List the items' windows in three forms: with all placeholders, without names, and with none.
 
@@ -120,7 +169,7 @@ def _index(benchmark: DataFrame, window: int) -> DataFrame:
         F.size("all_tokens").alias("item_tokens"),
         F.explode(F.lit([NAME, UNIT, 0])).alias("last_placeholder"),
     )
-    windows = _windows(items, ["item_id", "item_key", "item_tokens"], window, F.col("last_placeholder"))
+    windows = _windows(items, _ITEM, window, F.col("last_placeholder"))
     return windows.withColumnsRenamed({"place": "item_place", "words": "item_words"}).distinct()
 
 
