@@ -48,13 +48,18 @@ SENTENCE_OPENERS = """
     how what which who why where is are was were do does did can find calculate compute solve let suppose given
 """.split()
 
+
+def _one_of(words: list[str]) -> str:
+    """Give a pattern for any of these words, in any case. Most other words fail early, on their first letters."""
+    first_letters = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*words))
+    return rf"(?i:(?={first_letters})(?:{'|'.join(words)}))(?![\p{{L}}\p{{M}}])"
+
+
 _NUMERAL = r"[0-9]++(?:[.,:/][0-9]++)*+"
-_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
-_NAME_WORD = rf"(?=\p{{Lu}}\p{{M}}*\p{{Ll}})(?!(?i:{'|'.join(SENTENCE_OPENERS)})(?!\p{{L}}))[\p{{L}}\p{{M}}]++"
+_WHOLE_NUMBER = rf"(?:{_NUMERAL}|{_one_of(NUMBER_WORDS)})(?: (?:{_one_of(NUMBER_WORDS)}|[0-9]++/[0-9]++))*+"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{M}}*\p{{Ll}})(?!{_one_of(SENTENCE_OPENERS)})[\p{{L}}\p{{M}}]++"
 # As TOKEN, but a whole number or name is one token: "two hundred", "3 1/2", "4:30", "Jean Luc".
-VALUE_TOKEN = (
-    rf"(?:{_NUMERAL}|{_NUMBER_WORD})(?: (?:{_NUMBER_WORD}|[0-9]++/[0-9]++))*+|{_NAME_WORD}(?: {_NAME_WORD})*+|{TOKEN}"
-)
+VALUE_TOKEN = rf"(?! )(?:{_WHOLE_NUMBER}|{_NAME_WORD}(?: {_NAME_WORD})*+|{TOKEN})"
 
 # Long texts are cut into overlapping segments, so that no step handles rows of unbounded width per window.
 SEGMENT_TOKENS = 512
