@@ -252,10 +252,24 @@ def _promising_pairs(
     first_partners = np.where(low == high, rows + 1, np.where(block == low, second_blocks, ends))
     n_partners = ends - first_partners
 
-    found = []
+    marks, found = _earlier_band_marks(band_keys, band, borders), []
     for part in portions(n_partners, _PAIRS_AT_ONCE):
         left, right = np.repeat(rows[part], n_partners[part]), ranges(first_partners[part], n_partners[part])
+        is_open = marks[left] & marks[right] == 0
+        left, right = left[is_open], right[is_open]
         agrees = band_keys[left] == band_keys[right]
         is_own = agrees.any(axis=1) & (agrees.argmax(axis=1) == band[left])
         found.append(prune(signatures, left[is_own], right[is_own], looks))
     return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _earlier_band_marks(band_keys: np.ndarray, band: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Give each row 64 bits: one for each earlier band in which it agrees with its tile's first or last row.
+
+    Two rows with a common bit have met in that band already. Near copies meet again in most bands, and
+    this rules their pair out without comparing their keys.
+    """
+    is_earlier = np.arange(band_keys.shape[1]) < band[:, None]
+    outer_rows = (np.repeat(rows, np.diff(borders)) for rows in (borders[:-1], borders[1:] - 1))
+    flags = np.hstack([(is_earlier & (band_keys == band_keys[rows]))[:, :32] for rows in outer_rows])
+    return flags @ (np.uint64(1) << np.arange(flags.shape[1], dtype=np.uint64))
