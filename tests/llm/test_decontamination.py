@@ -60,6 +60,15 @@ def test_leaks_are_told_from_texts_that_only_resemble_an_item(spark, request, is
     assert {text: found.get(number) for number, text in enumerate(CASES)} == CASES
 
 
+def test_windows_that_are_mostly_slots_count_towards_length_and_consistency(spark):
+    race = "{0} drives {2} km in {3} hours. {1} drives {4} {6} in {5} hours. Who is faster?"
+    copy = race.format("Sam", "Eve", 40, 5, 70, 4, "km")
+    clean = [copy.replace("Eve", "Sam"), copy.replace("70 km", "70 miles"), copy.replace("drives", "and")]
+    items = benchmark(spark, [(1, race.format("Tom", "Ann", 60, 2, 90, 3, "km"))])
+    leaks = find_leaks(documents(spark, [copy, *clean]), items).collect()
+    assert [(row.doc_id, row.n_matched, row.is_verbatim) for row in leaks] == [(0, 17, False)]
+
+
 def test_the_same_texts_leak_if_every_window_counts_as_common(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MOST_SHARERS", 0)
     leaks = find_leaks(documents(spark, CASES), benchmark(spark, ITEMS)).collect()

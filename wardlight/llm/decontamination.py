@@ -6,6 +6,8 @@ form an alignment. An alignment is a leak if it is long enough and fills the ite
 consistently: "Ann has 3 pens ... Ann" may become "Bob has 7 pens ... Bob", but not "Bob ... Eve".
 A text with values of several words, such as "Mary Ann" or "twenty-five", is read a second time with
 each value as one token, so that a longer value doesn't shift the rest of the template.
+A template that is mostly placeholders would fit any table of figures, so it counts only in an
+alignment with an anchor: a window that is at least half plain words, or that matches word for word.
 
 Everything is Spark SQL. The corpus is read in one pass, and only the windows that pass a Bloom
 filter of the benchmark are kept for the join. A window that many items have, as in a common
@@ -82,7 +84,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     them, under the least ``item_id``.
     """
     index = materialise(_index(benchmark, window))
-    windows = _windows(_readings(keyed_texts(documents)), _DOCUMENT, window, F.lit(NAME)).drop("codes")
+    windows = _windows(_readings(keyed_texts(documents)), _DOCUMENT, window, F.lit(NAME)).drop("codes", "is_anchor")
     candidates, _ = screen(windows, index, "digest")
     needed = F.least("item_tokens", F.lit(least_tokens))
     matches = _matches(materialise(candidates).distinct(), index, needed)
@@ -97,9 +99,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
         F.size(union(covered)).alias("n_matched"),
         F.size(union(F.when(F.col("words") == F.col("item_words"), covered))).alias("n_verbatim"),
         union(filled_slots).alias("slots"),
+        F.bool_or("is_anchor").alias("is_anchored"),
     )
     is_verbatim = F.col("n_verbatim") >= needed
-    leaks = alignments.where(is_verbatim | ((F.col("n_matched") >= needed) & _is_consistent(F.col("slots"))))
+    fits_template = F.col("is_anchored") & (F.col("n_matched") >= needed) & _is_consistent(F.col("slots"))
+    leaks = alignments.where(is_verbatim | fits_template)
     longest = F.max(F.struct("n_matched", "item_tokens", is_verbatim.alias("is_verbatim"))).alias("longest")
     return leaks.groupBy("row_key", "doc_id", "item_id").agg(longest).select("*", "longest.*").drop("longest")
 
@@ -190,10 +194,10 @@ def _readings(rows: DataFrame) -> DataFrame:
 
 
 def _windows(readings: DataFrame, identity: list[str], window: int, last_placeholder: Column) -> DataFrame:
-    """List every window's ``place``, ``digest``, lower-case ``words`` and template ``codes``.
+    """List every window's ``place``, ``digest``, lower-case ``words``, template ``codes`` and ``is_anchor``.
 
     Only the placeholders up to ``last_placeholder`` are used. A window that is mostly placeholders
-    would match any table of figures, so its digest is that of its words.
+    is listed twice: with the digest of its words, and with that of its template, which is no anchor.
     """
     firsts = F.sequence(F.lit(1), F.greatest(F.size("all_tokens") - window + 1, F.lit(1)), F.lit(SEGMENT_TOKENS))
     cut = F.transform(firsts, lambda first: F.slice("all_tokens", first, SEGMENT_TOKENS + window - 1))
@@ -207,13 +211,16 @@ def _windows(readings: DataFrame, identity: list[str], window: int, last_placeho
     start = F.col("start")
     words, codes = F.slice("words", start + 1, window), [F.get("codes", start + step) for step in range(window)]
     n_slots = reduce(add, (_is_slot(code).cast("int") for code in codes))
-    is_template = (last_placeholder > 0) & (2 * n_slots <= window)
-    return segments.select(
+    is_dense, is_template = F.col("is_dense"), F.col("is_template")
+    forms = F.when(is_dense, F.lit([False, True])).otherwise(F.array(last_placeholder > 0))
+    listed = segments.withColumn("is_dense", 2 * n_slots > window).withColumn("is_template", F.explode(forms))
+    return listed.select(
         *identity,
         (F.col("segment") * SEGMENT_TOKENS + start).alias("place"),
         F.when(is_template, F.xxhash64(*codes)).otherwise(F.xxhash64(words)).alias("digest"),
         words.alias("words"),
         F.array(*codes).alias("codes"),
+        (~(is_dense & is_template)).alias("is_anchor"),
     )
 
 
