@@ -1,5 +1,7 @@
 """Benchmark leaks, word for word and with other values. All questions are made up for these tests."""
 
+from collections import Counter
+
 import pytest
 
 from tests.llm.support import LONG_TEXT, assert_one_row_per_odd_row, documents, prose, sample_rows, words_of
@@ -85,8 +87,8 @@ def test_common_windows_lose_no_leak_and_do_not_pair_all_documents_with_all_item
     reworded = STORY.format("Bianca", "Jörg", 5, 8, "miles")
     leaking = {
         " ".join(instructed[57][1].split()[:13]): [57],
-        templated[42][1]: [100, 142],
-        reworded: [100],
+        templated[42][1]: range(100, 200),
+        reworded: range(100, 200),
         reworded.replace("does Bianca", "does Carla"): [200],
     }
     clean = [" ".join(instructed[57][1].split()[:12]), *(f"{opening} {prose(seed, 20)}" for seed in range(100, 400))]
@@ -99,6 +101,29 @@ def test_common_windows_lose_no_leak_and_do_not_pair_all_documents_with_all_item
     assert matches[0].count() < 10 * len(clean)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_shared_passage_gives_the_same_leaks_as_matching_each_item(spark, monkeypatch, request, is_large):
+    def story(number):
+        asked = STORY.format("Alice", "Omar", number, 7 if number < 35 else number + 100, "km")
+        return f"{prose(number, number % 3)} {asked} {prose(number, 9)} with Omar"
+
+    items = benchmark(spark, [(number, story(number)) for number in range(40)])
+    reworded = STORY.format("Bianca", "Jörg", 5, 8, "miles")
+    # This one fits the shared passage, but goes on as item 3 does, with a name that doesn't fit.
+    clashing = f"{reworded} {prose(3, 9)} with Carla"
+    rows = documents(spark, [(0, reworded), (None, reworded), (2, clashing), (3, story(4)), (4, story(38))])
+    with monkeypatch.context() as patch:
+        patch.setattr(decontamination, "MOST_SHARERS", 1000)
+        one_by_one = find_leaks(rows, items).collect()
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    leaks = find_leaks(rows, items)
+    assert Counter(leaks.collect()) == Counter(one_by_one)
+    totals = {row.doc_id: (row.n_items, row.n_matched) for row in flag_contaminated(rows, leaks).collect()}
+    # Item 7 has one number in both slots, which 5 and 8 don't fit.
+    assert [totals[0], totals[None], totals[2]] == [(39, 39 * 23), (39, 39 * 23), (38, 38 * 23)]
+
+
 def test_odd_rows_and_odd_items(spark, odd_documents, no_documents):
     ending = " ".join(LONG_TEXT.split()[-20:])
     items = [(1, None), (2, ""), (None, ending), *[(3, prose("repeated", 40))] * 2, (3, prose("one id", 30))]

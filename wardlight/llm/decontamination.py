@@ -11,7 +11,7 @@ alignment with an anchor: a window that is at least half plain words, or that ma
 
 Everything is Spark SQL. The corpus is read in one pass, and only the windows that pass a Bloom
 filter of the benchmark are kept for the join. A window that many items have, as in a common
-instruction, doesn't pair each of its documents with each of these items.
+instruction, is matched once for all of them, and only the leaks are then listed for each item.
 """
 
 from functools import reduce
@@ -65,11 +65,12 @@ VALUE_TOKEN = rf"(?! )(?:{_WHOLE_NUMBER}|{_NAME_WORD}(?: {_NAME_WORD})*+|{TOKEN}
 
 # Long texts are cut into overlapping segments, so that no step handles rows of unbounded width per window.
 SEGMENT_TOKENS = 512
-# A window that the benchmark has more often than this is common: it points to no item in particular.
+# A window that the benchmark has more often than this is common. This bounds a join, and changes no result.
 MOST_SHARERS = 32
 
 _DOCUMENT = ["row_key", "doc_id", "reading"]
 _ITEM = ["item_id", "item_key", "item_tokens"]
+_MEMBER = [*_ITEM, "first_place"]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, least_tokens: int = 13) -> DataFrame:
@@ -80,31 +81,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     whether enough of them match word for word; such a match needs no consistent slots. Case and
     punctuation don't matter. Texts with fewer than ``window`` tokens, such as null and empty ones,
     match nothing. Items that share an ``item_id``, or have none, are matched apart and reported as one.
-    A document that matches nothing but common windows is reported once for all the items that have
-    them, under the least ``item_id``.
     """
-    index = materialise(_index(benchmark, window))
+    index = materialise(_index(benchmark, window)).withColumn("is_quotable", F.lit(True))
     windows = _windows(_readings(keyed_texts(documents)), _DOCUMENT, window, F.lit(NAME)).drop("codes", "is_anchor")
-    candidates, _ = screen(windows, index, "digest")
+    screened, _ = screen(windows, index, "digest")
+    candidates = materialise(screened).distinct()
     needed = F.least("item_tokens", F.lit(least_tokens))
-    matches = _matches(materialise(candidates).distinct(), index, needed)
 
-    def union(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(arrays)))
-
-    covered = F.sequence("item_place", F.col("item_place") + window - 1)
-    filled_slots = F.filter(F.arrays_zip("codes", "item_words", "words"), lambda token: _is_slot(token["codes"]))
-    # An alignment gathers no more than a few values for each token of its item.
-    alignments = matches.groupBy(*_DOCUMENT, *_ITEM, F.col("place") - F.col("item_place")).agg(
-        F.size(union(covered)).alias("n_matched"),
-        F.size(union(F.when(F.col("words") == F.col("item_words"), covered))).alias("n_verbatim"),
-        union(filled_slots).alias("slots"),
-        F.bool_or("is_anchor").alias("is_anchored"),
-    )
-    is_verbatim = F.col("n_verbatim") >= needed
-    fits_template = F.col("is_anchored") & (F.col("n_matched") >= needed) & _is_consistent(F.col("slots"))
-    leaks = alignments.where(is_verbatim | fits_template)
-    longest = F.max(F.struct("n_matched", "item_tokens", is_verbatim.alias("is_verbatim"))).alias("longest")
+    rare, common = _by_frequency(index, F.col("digest"))
+    if common.isEmpty():
+        leaks = _alignments(lookup(candidates, index, "digest"), window, needed).where("is_leak")
+    else:
+        rarely_worded, commonly_worded = _by_frequency(common, F.xxhash64("digest", "item_words"))
+        passages, members = _passages(rarely_worded, commonly_worded, needed)
+        seeds = rare.unionByName(rarely_worded).unionByName(passages.where("is_anchor"))
+        matches = _matches(candidates, index.unionByName(passages.drop("seed")), seeds)
+        leaks = _leaks_by_item(materialise(_alignments(matches, window, needed)), members)
+    longest = F.max(F.struct("n_matched", "item_tokens", "is_verbatim")).alias("longest")
     return leaks.groupBy("row_key", "doc_id", "item_id").agg(longest).select("*", "longest.*").drop("longest")
 
 
@@ -122,26 +115,50 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_documents(documents, contaminated, "left_anti").select("document.*")
 
 
-def _matches(candidates: DataFrame, index: DataFrame, needed: Column) -> DataFrame:
-    """Pair the documents' windows with the items', in every alignment that has a seed.
+def _matches(candidates: DataFrame, index: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Pair the documents' windows with those of the items and passages, in every alignment that has a seed.
 
-    A seed is a window whose template or whose wording isn't common, so it has few partners. Common
-    windows are then looked up at the places where the seeded alignments expect them. So that they can
-    also leak by themselves, each distinct passage of them is added as an item, all of it seeds.
+    An item's seeds are the windows whose template or whose wording isn't common, so they have few
+    partners. The other windows are then looked up at the places where the seeded alignments expect them.
     """
-    rare, common = _by_frequency(index, F.col("digest"))
-    if common.isEmpty():
-        return lookup(candidates, index, "digest")
-    rarely_worded, commonly_worded = _by_frequency(common, F.xxhash64("digest", "item_words"))
-    passages = materialise(_passages(common, needed).unionByName(_passages(commonly_worded, needed)))
-    seeds = rare.unionByName(rarely_worded).unionByName(passages).select("seed", "item_key", "item_place")
-
     probes = candidates.selectExpr(*_DOCUMENT, "place", "explode(array(digest, xxhash64(digest, words))) AS seed")
-    hits = lookup(probes, materialise(seeds), "seed")
-    seeded = hits.selectExpr(*_DOCUMENT, "item_key", "place - item_place AS shift").distinct()
-    expected = lookup(seeded, index.unionByName(passages.drop("seed")), "item_key")
-    placed = expected.withColumn("place", F.col("item_place") + F.col("shift"))
-    return placed.join(candidates.hint("merge"), [*_DOCUMENT, "place", "digest"])
+    hits = lookup(probes, materialise(seeds.select("seed", "item_key", "item_place")), "seed")
+    seeded = hits.selectExpr("row_key", "reading", "item_key", "place - item_place AS shift").distinct()
+    placed = lookup(seeded, index, "item_key").withColumn("place", F.col("item_place") + F.col("shift"))
+    return placed.join(candidates.hint("merge"), ["row_key", "reading", "place", "digest"])
+
+
+def _alignments(matches: DataFrame, window: int, needed: Column) -> DataFrame:
+    """Gather the matches of a document and an item at each ``shift``, and tell whether that ``is_leak``."""
+
+    def union(arrays: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(arrays)))
+
+    covered = F.sequence("item_place", F.col("item_place") + window - 1)
+    is_quoted = F.col("is_quotable") & (F.col("words") == F.col("item_words"))
+    filled_slots = F.filter(F.arrays_zip("codes", "item_words", "words"), lambda token: _is_slot(token["codes"]))
+    # An alignment gathers no more than a few values for each token of its item.
+    alignments = matches.groupBy(*_DOCUMENT, *_ITEM, (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.size(union(covered)).alias("n_matched"),
+        (F.size(union(F.when(is_quoted, covered))) >= needed).alias("is_verbatim"),
+        union(filled_slots).alias("slots"),
+        F.bool_or("is_anchor").alias("is_anchored"),
+    )
+    fits_template = F.col("is_anchored") & (F.col("n_matched") >= needed) & _is_consistent(F.col("slots"))
+    return alignments.withColumn("is_leak", F.col("is_verbatim") | fits_template).drop("slots", "is_anchored")
+
+
+def _leaks_by_item(alignments: DataFrame, members: DataFrame) -> DataFrame:
+    """Keep the alignments that are leaks, with those of a passage repeated for each of its members.
+
+    Where a member has an alignment of its own at that place, that one has seen more of it, and decides.
+    """
+    leaks = alignments.where("is_leak")
+    own = lookup(leaks, members.selectExpr("passage_key AS item_key").distinct(), "item_key", "left_anti")
+    unowned = leaks.withColumn("passage_key", F.col("item_key")).drop(*_ITEM)
+    shared = lookup(unowned, members, "passage_key").withColumn("shift", F.col("shift") - F.col("first_place"))
+    undecided = shared.join(alignments.hint("merge"), ["row_key", "reading", "item_key", "shift"], "left_anti")
+    return own.unionByName(undecided.select(own.columns))
 
 
 def _by_frequency(windows: DataFrame, seed: Column) -> tuple[DataFrame, DataFrame]:
@@ -151,19 +168,28 @@ def _by_frequency(windows: DataFrame, seed: Column) -> tuple[DataFrame, DataFram
     return tuple(lookup(keyed, common, "seed", how) for how in ("left_anti", "left_semi"))
 
 
-def _passages(common: DataFrame, needed: Column) -> DataFrame:
-    """Keep the common windows of one item for all whose common windows would match the same documents.
+def _passages(rarely_worded: DataFrame, commonly_worded: DataFrame, needed: Column) -> tuple[DataFrame, DataFrame]:
+    """Give the windows of each distinct passage, as those of an item, and the items that are its members.
 
-    These have the same seeds at the same distances, and repeat their values in the same slots.
+    An item's passage is all its common windows, from its ``first_place`` on. Members have the same
+    templates and common wordings at the same distances, and repeat their values in the same slots, so
+    any one stands for all. Rare wordings differ between them, so a passage can't be quoted by these.
     """
+    common = commonly_worded.unionByName(rarely_worded.withColumn("is_quotable", F.lit(False)))
     values = F.filter("item_words", lambda _, place: _is_slot(F.col("codes")[place]))
-    in_order = F.sort_array(F.collect_list(F.struct("item_place", "seed", "codes", values.alias("values"))))
-    items = common.groupBy(*_ITEM).agg(in_order.alias("windows")).withColumn("values", F.flatten("windows.values"))
-    distances = F.expr("transform(windows, own -> own.item_place - windows[0].item_place)")
+    form = F.xxhash64("digest", "codes", "is_quotable", F.when(F.col("is_quotable"), F.col("item_words")))
+    in_order = F.sort_array(F.collect_list(F.struct("item_place", form.alias("form"), values.alias("values"))))
+    items = common.groupBy(*_ITEM).agg(in_order.alias("windows"), F.min("item_place").alias("first_place"))
+    distances = F.expr("transform(windows, own -> own.item_place - first_place)")
     repeats = F.transform("values", lambda value: F.array_position("values", value))
-    passage_key = F.xxhash64("windows.seed", "windows.codes", distances, repeats, needed).alias("passage_key")
-    firsts = items.groupBy(passage_key).agg(F.min(F.struct("item_id", "item_key"))["item_key"].alias("item_key"))
-    return common.join(firsts, "item_key").drop("item_key").withColumnRenamed("passage_key", "item_key")
+    passage_key = F.xxhash64("windows.form", distances, repeats, needed).alias("passage_key")
+    members = materialise(items.withColumn("values", F.flatten("windows.values")).select(passage_key, *_MEMBER))
+
+    firsts = members.groupBy("passage_key").agg(F.min(F.struct("item_key", "first_place")).alias("first"))
+    passages = common.join(firsts.select("passage_key", "first.*"), "item_key").withColumns(
+        {"item_key": F.col("passage_key"), "item_place": F.expr("item_place - first_place"), "seed": F.col("digest")}
+    )
+    return materialise(passages.select(common.columns)), members
 
 
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
