@@ -44,7 +44,8 @@ CASES = {
     SHORT.replace("Peru", "Papua New Guinea"): (2, False),
     FIGURES: (3, True),
     "Sort 5, 1, 7, 2, 3, 9, 4, 8, 6, 20, 21, 22 and 23.": None,
-    "Why is that so?": None,
+    "Why is that so?": (4, True),
+    "Why is that not so?": None,
 }
 
 
@@ -124,6 +125,14 @@ def test_a_shared_passage_gives_the_same_leaks_as_matching_each_item(spark, monk
     assert [totals[0], totals[None], totals[2]] == [(39, 39 * 23), (39, 39 * 23), (38, 38 * 23)]
 
 
+def test_items_shorter_than_a_window_leak_whole_and_word_for_word(spark):
+    novel = "Who wrote the novel Pride and Prejudice?"
+    texts = [novel, f"{prose(1, 1022)} {novel.upper()}", "define: osmosis", novel.replace("Pride", "Envy"), "Define"]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, novel), (2, "Define osmosis."), (3, "?")]))
+    found = leaks.select("doc_id", "item_id", "n_matched", "is_verbatim").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 7, True), (1, 1, 7, True), (2, 2, 2, True)]
+
+
 def test_odd_rows_and_odd_items(spark, odd_documents, no_documents):
     ending = " ".join(LONG_TEXT.split()[-20:])
     items = [(1, None), (2, ""), (None, ending), *[(3, prose("repeated", 40))] * 2, (3, prose("one id", 30))]

@@ -12,6 +12,7 @@ alignment with an anchor: a window that is at least half plain words, or that ma
 Everything is Spark SQL. The corpus is read in one pass, and only the windows that pass a Bloom
 filter of the benchmark are kept for the join. A window that many items have, as in a common
 instruction, is matched once for all of them, and only the leaks are then listed for each item.
+Items that are shorter than a window take a second pass, if there are any.
 """
 
 from functools import reduce
@@ -79,8 +80,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
     Matching windows of ``window`` tokens must cover ``least_tokens`` of an item, or all of a shorter
     item. ``n_matched`` counts these tokens, ``item_tokens`` the item's, and ``is_verbatim`` tells
     whether enough of them match word for word; such a match needs no consistent slots. Case and
-    punctuation don't matter. Texts with fewer than ``window`` tokens, such as null and empty ones,
-    match nothing. Items that share an ``item_id``, or have none, are matched apart and reported as one.
+    punctuation don't matter. An item of fewer than ``window`` tokens leaks where it stands whole and
+    word for word. Texts without tokens, such as null and empty ones, match nothing. Items that share
+    an ``item_id``, or have none, are matched apart and reported as one.
     """
     index = materialise(_index(benchmark, window)).withColumn("is_quotable", F.lit(True))
     windows = _windows(_readings(keyed_texts(documents)), _DOCUMENT, window, F.lit(NAME)).drop("codes", "is_anchor")
@@ -97,6 +99,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, leas
         seeds = rare.unionByName(rarely_worded).unionByName(passages.where("is_anchor"))
         matches = _matches(candidates, index.unionByName(passages.drop("seed")), seeds)
         leaks = _leaks_by_item(materialise(_alignments(matches, window, needed)), members)
+
+    short_items = _whole_items(benchmark).where(F.col("item_tokens").between(1, window - 1))
+    if lengths := sorted(row.item_tokens for row in short_items.select("item_tokens").distinct().collect()):
+        copies = _whole_copies(documents, materialise(short_items.distinct()), lengths)
+        leaks = leaks.select(copies.columns).union(copies)
     longest = F.max(F.struct("n_matched", "item_tokens", "is_verbatim")).alias("longest")
     return leaks.groupBy("row_key", "doc_id", "item_id").agg(longest).select("*", "longest.*").drop("longest")
 
@@ -192,6 +199,27 @@ def _passages(rarely_worded: DataFrame, commonly_worded: DataFrame, needed: Colu
     return materialise(passages.select(common.columns)), members
 
 
+def _whole_items(benchmark: DataFrame) -> DataFrame:
+    """Give each item's length, and the ``digest`` of all its lower-case words."""
+    words = F.transform(F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0), lambda token: F.lower(token))
+    return benchmark.select("item_id", F.size(words).alias("item_tokens"), F.xxhash64(words).alias("digest"))
+
+
+def _whole_copies(documents: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Find whole items, which have these ``lengths``, among the documents' runs of as many words."""
+    read = keyed_texts(documents).withColumn("all_tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
+    runs = (
+        _segments(read, max(lengths))
+        .withColumn("n_matched", F.explode(F.lit(lengths)))
+        .where("size(words) >= n_matched")
+        .withColumn("start", F.expr("explode(sequence(1, size(words) - n_matched + 1))"))
+        .selectExpr("row_key", "doc_id", "n_matched", "xxhash64(slice(words, start, n_matched)) AS digest")
+    )
+    screened, _ = screen(runs, items, "digest")
+    copies = lookup(materialise(screened.distinct()), items, "digest")
+    return copies.drop("digest").withColumn("is_verbatim", F.lit(True))
+
+
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
     """List the items' windows in three forms: with all placeholders, without names, and with none.
 
@@ -219,18 +247,23 @@ def _readings(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode(distinct).alias("reading", "all_tokens")).drop("text")
 
 
+def _segments(readings: DataFrame, window: int) -> DataFrame:
+    """Cut ``all_tokens`` so that every window lies in one ``segment`` of ``tokens``, or in lower case ``words``."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("all_tokens") - window + 1, F.lit(1)), F.lit(SEGMENT_TOKENS))
+    cut = F.transform(firsts, lambda first: F.slice("all_tokens", first, SEGMENT_TOKENS + window - 1))
+    segments = readings.select("*", F.posexplode(cut).alias("segment", "tokens"))
+    return segments.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+
+
 def _windows(readings: DataFrame, identity: list[str], window: int, last_placeholder: Column) -> DataFrame:
     """List every window's ``place``, ``digest``, lower-case ``words``, template ``codes`` and ``is_anchor``.
 
     Only the placeholders up to ``last_placeholder`` are used. A window that is mostly placeholders
     is listed twice: with the digest of its words, and with that of its template, which is no anchor.
     """
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("all_tokens") - window + 1, F.lit(1)), F.lit(SEGMENT_TOKENS))
-    cut = F.transform(firsts, lambda first: F.slice("all_tokens", first, SEGMENT_TOKENS + window - 1))
     segments = (
-        readings.select("*", F.posexplode(cut).alias("segment", "tokens"))
+        _segments(readings, window)
         .where(F.size("tokens") >= window)
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("codes", F.zip_with("tokens", "words", lambda token, word: _code(token, word, last_placeholder)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("codes") - window)))
     )
