@@ -52,6 +52,22 @@ def test_notices_are_found_wherever_they_stand_and_kindred_licences_are_told_apa
     assert [finding and finding[0] for finding in found] == list(expected.values())
 
 
+def test_a_notice_is_found_among_other_words_on_its_line():
+    before, after = (" ".join(words_of(prose(seed, 200))) for seed in (5, 6))
+    expected = {
+        "Copyright 2021 Jane Doe. Released under the MIT License.": "MIT",
+        f"All rights reserved.\n{before} released under the\nMIT License {after}": "MIT",
+        **{f"{before} {' '.join(words_of(wording))} {after}": licence for licence, wording in TEMPLATES},
+        f"{before} this work is licensed under the Frobnitz License {after}": None,
+        f"{before} she studied at the MIT {after}": None,
+        f"{before} all rights": None,
+        f"reserved {after}": None,
+    }
+    matcher = TemplateMatcher(TEMPLATES, 0.6)
+    assert [finding and finding[0] for finding in matcher.stated_licences(list(expected))] == list(expected.values())
+    assert [matcher.stated_licences(texts) for texts in ([], [""], [GPL])] == [[], [None], [("GPL-3.0", 1)]]
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_a_file_inherits_from_the_nearest_licence_file_above_it(spark, request, is_large):
     if is_large:

@@ -1,7 +1,8 @@
 """Find the licence of every file: the one that it states, or else that of the nearest licence file above it.
 
 A text's passages are compared with templates by the cosine of their sparse TF-IDF vectors, over
-words and word pairs. Passages are the lines, the paragraphs, the opening comment and the whole text,
+words and word pairs. Passages are the lines, the paragraphs, the opening comment and the whole text.
+If none of them grants a licence, every run of words is compared with the templates of its length,
 so a notice is found wherever it stands. Texts are read once and never shuffled. Inheritance then
 joins each distinct directory, not each file, with its ancestors.
 """
@@ -21,7 +22,7 @@ from wardlight.llm.arrays import offsets, ranges, small_batches
 from wardlight.llm.documents import whole_text
 from wardlight.llm.joins import lookup
 from wardlight.llm.licence_templates import PROPRIETARY, TEMPLATES
-from wardlight.llm.words import hash_words
+from wardlight.llm.words import Terms, hash_words
 from wardlight.session import materialise
 
 ship_with_tasks(__name__)
@@ -53,7 +54,8 @@ class TemplateMatcher:
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float) -> None:
         self.licences, self.threshold = [licence for licence, _ in templates], threshold
-        owners, terms, counts = _term_counts([wording for _, wording in templates])
+        words = hash_words([wording for _, wording in templates])
+        owners, terms, counts = _term_counts(words)
         if len(set(owners)) < max(len(templates), 1):
             raise ValueError("a scan needs templates, and each of them needs words")
         users = Counter(term for _, term in {(self.licences[owner], term) for owner, term in zip(owners, terms)})
@@ -65,23 +67,70 @@ class TemplateMatcher:
         # An inverted index: term n has the postings from border n to border n + 1.
         by_term = np.argsort(places, kind="stable")
         self.borders, self.templates, self.weights = offsets(np.bincount(places)), owners[by_term], weights[by_term]
+        # For each length in words, every term's greatest squared weight in a template that long.
+        self.lengths, self.shares = words.counts, {}
+        for length in np.unique(self.lengths):
+            own = self.lengths[owners] == length
+            np.maximum.at(self.shares.setdefault(length, np.zeros(len(self.terms))), places[own], weights[own] ** 2)
 
     def matches(self, texts: Sequence[str]) -> Iterator[tuple[int, str, float]]:
         """Give the number, the closest licence and the cosine of each text that reaches the threshold."""
-        owners, terms, counts = _term_counts(texts)
+        return self._closest(hash_words(texts), np.ones(len(self.licences), bool))
+
+    def embedded_matches(self, texts: Sequence[str]) -> Iterator[tuple[int, str, float]]:
+        """Give the text's number, the licence and the cosine of each run of words that fits a template as long."""
+        words = hash_words(texts)
+        owners = words.owners()
+        for length, starts in self._promising_runs(words.hashes):
+            starts = starts[owners[starts] == owners[starts + length - 1]]
+            for first in range(0, len(starts), _PASSAGES_AT_ONCE):
+                some = starts[first : first + _PASSAGES_AT_ONCE]
+                counts = np.full(len(some), length)
+                runs = Terms(words.hashes[ranges(some, counts)], counts)
+                for place, licence, cosine in self._closest(runs, self.lengths == length):
+                    yield owners[some[place]], licence, cosine
+
+    def _promising_runs(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Give each template length with the starts of all runs of so many words that could reach the threshold.
+
+        No cosine exceeds the length of the part of a template's vector that lies in the run's terms.
+        """
+        pairs = Terms(hashes, np.array([len(hashes)])).grams(1).hashes
+        known = [self._occurrences(terms >> np.uint64(20)) for terms in (hashes, pairs)]
+        for length, shares in self.shares.items():
+            steps = np.zeros(len(hashes) + 1)
+            for n_words, (places, starts, previous) in enumerate(known, start=1):
+                # An occurrence counts for the runs in which it is the first of its term.
+                np.add.at(steps, np.maximum(starts + n_words - length, previous + 1), shares[places])
+                steps[starts + 1] -= shares[places]
+            held = steps.cumsum()[: max(len(hashes) - length + 1, 0)]
+            yield length, np.flatnonzero(held >= self.threshold**2 - 1e-6)
+
+    def _occurrences(self, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Give for each known term its place in the index, where it stands, and where it stood last, or -1."""
+        places, is_known = self._find(terms)
+        starts = np.flatnonzero(is_known)
+        starts = starts[np.argsort(places[starts], kind="stable")]
+        return places[starts], starts, np.where(np.diff(places[starts], prepend=-1) == 0, np.roll(starts, 1), -1)
+
+    def _find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        is_known = self.terms[places] == terms
+        return places, self.terms[places] == terms
+
+    def _closest(self, words: Terms, is_compared: np.ndarray) -> Iterator[tuple[int, str, float]]:
+        owners, terms, counts = _term_counts(words)
+        places, is_known = self._find(terms)
         weights = (1 + np.log(counts)) * np.where(is_known, self.idf[places], self.unknown_idf)
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
 
         known = np.flatnonzero(is_known)
         known = known[np.argsort(owners[known], kind="stable")]
-        borders = np.searchsorted(owners[known], np.arange(len(texts) + 1))
+        borders = np.searchsorted(owners[known], np.arange(len(words.counts) + 1))
         # No cosine exceeds the length of the part of a vector that lies in the templates' terms.
-        reach = np.sqrt(np.bincount(owners[known], weights[known] ** 2, len(texts)))
+        reach = np.sqrt(np.bincount(owners[known], weights[known] ** 2, len(words.counts)))
         for number in np.flatnonzero((reach.round(9) >= self.threshold) & (np.diff(borders) >= _LEAST_KNOWN_TERMS)):
             own = known[borders[number] : borders[number + 1]]
-            cosines = self._products(places[own], weights[own]).round(9)
+            cosines = self._products(places[own], weights[own]).round(9) * is_compared
             if cosines.max() >= self.threshold:
                 yield number, self.licences[cosines.argmax()], cosines.max()
 
@@ -102,11 +151,13 @@ class TemplateMatcher:
             owners, parts = zip(*numbered[first : first + _PASSAGES_AT_ONCE])
             for place, licence, cosine in self.matches(parts):
                 best[owners[place]] = max(best[owners[place]], (licence != PROPRIETARY, cosine, licence))
+        ungranted = [number for number, found in enumerate(best) if not found or found[2] == PROPRIETARY]
+        for place, licence, cosine in self.embedded_matches([texts[number] for number in ungranted]):
+            best[ungranted[place]] = max(best[ungranted[place]], (licence != PROPRIETARY, cosine, licence))
         return [(found[2], found[1]) if found else None for found in best]
 
 
-def _term_counts(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
-    words = hash_words(texts)
+def _term_counts(words: Terms) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(parts) for parts in zip(words.tally(), words.grams(1).tally()))
 
 
