@@ -199,3 +199,19 @@ def test_boosting_stops_when_trees_no_longer_help(spark):
     model = boosted(spark, LEAFWISE, np.ones((200, 3)), [0, 1] * 100)
     assert len(model.trees) < 50
     assert predictions(spark, model, np.ones((1, 3))) == pytest.approx([0.5], abs=0.02)
+
+
+def test_passes_reuse_cached_blocks_and_release_them(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "LEAST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 8)
+    written = []
+    monkeypatch.setattr(boosting, "materialise", lambda rows: written.append(rows) or materialise(rows))
+    chance = np.random.default_rng(10)
+    points = chance.normal(size=(900, 4)) * (chance.random((900, 4)) < [1, 0.2, 0.1, 0])
+    settings, labels = replace(DEPTHWISE, n_trees=9, most_depth=2), points.sum(axis=1) > 0.5
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    alone, n_written = boosted(spark, settings, points, labels, n_tasks=1), len(written)
+    assert boosted(spark, settings, points, labels, n_tasks=3) == alone
+    assert len(written) == 2 * n_written
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
