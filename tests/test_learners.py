@@ -215,3 +215,15 @@ def test_passes_reuse_cached_blocks_and_release_them(spark, monkeypatch):
     assert boosted(spark, settings, points, labels, n_tasks=3) == alone
     assert len(written) == 2 * n_written
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_values_are_ranked_in_lists_and_give_the_exact_quantiles(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_SLICE", 500)
+    chance = np.random.default_rng(11)
+    points = np.c_[chance.normal(size=4000) * (chance.random(4000) < 0.6), chance.integers(40, size=4000)]
+    rows = vectors(spark, points).repartition(3)
+    values, counts = np.unique(points[:, 0], return_counts=True)
+    so_far = np.minimum(counts, 16).cumsum()
+    greatest_of_bin = dict(zip((so_far - 1) * 256 // so_far[-1], values))
+    assert boosting.find_bins(rows, 4000).edges == [list(greatest_of_bin.values()), list(range(40))]
+    assert 2 < boosting._weighted_values(rows, 16).count() < 30
