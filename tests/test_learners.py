@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tests.support import deliver, deliver_model, encounter, message, pair_auc, run_sql, tuples, vectors
@@ -227,3 +228,20 @@ def test_values_are_ranked_in_lists_and_give_the_exact_quantiles(spark, monkeypa
     greatest_of_bin = dict(zip((so_far - 1) * 256 // so_far[-1], values))
     assert boosting.find_bins(rows, 4000).edges == [list(greatest_of_bin.values()), list(range(40))]
     assert 2 < boosting._weighted_values(rows, 16).count() < 30
+
+
+@pytest.fixture
+def fetched_sums(monkeypatch):
+    """Spread a few rows over many tasks, and list what each pass fetches from them."""
+    fetched, collect = [], RDD.collect
+    monkeypatch.setattr(boosting, "LEAST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(RDD, "collect", lambda sums: fetched.append(collect(sums)) or fetched[-1])
+    return fetched
+
+
+def test_the_histograms_of_many_tasks_are_fetched_as_one_sum(spark, fetched_sums):
+    points = np.random.default_rng(12).normal(size=(1500, 3))
+    settings, labels = replace(LEAFWISE, n_trees=1, most_leaves=4), points.sum(axis=1) > 0
+    model = boosted(spark, settings, points, labels, n_tasks=12)
+    assert {len(sums) for sums in fetched_sums} == {1}
+    assert model == boosted(spark, settings, points, labels, n_tasks=1)

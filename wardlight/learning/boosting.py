@@ -55,6 +55,8 @@ _TREES_PER_UPDATE = 4
 _TREES_PER_CHECKPOINT = 7 * _TREES_PER_UPDATE
 # No process adds up the histograms of more than about this many tasks.
 _FAN_IN = 16
+# The histograms of more tasks than this are added up on the executors, and only their sum is fetched.
+_MOST_FETCHED = 8
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -197,7 +199,7 @@ class _DistributedTally:
             return _added_up(Block(**stored).tally(widths, request) for stored in blocks)
 
         sums = self._blocks.mapPartitions(tally)
-        while (n_tasks := sums.getNumPartitions()) > _FAN_IN:
+        while (n_tasks := sums.getNumPartitions()) > min(_FAN_IN, _MOST_FETCHED):
             sums = sums.repartition(math.ceil(n_tasks / _FAN_IN)).mapPartitions(_added_up)
         return sum(sums.collect())
 
