@@ -1,5 +1,6 @@
 """The five candidates: their quality on held-out rows, their limits, and saving and loading."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -245,3 +246,12 @@ def test_the_histograms_of_many_tasks_are_fetched_as_one_sum(spark, fetched_sums
     model = boosted(spark, settings, points, labels, n_tasks=12)
     assert {len(sums) for sums in fetched_sums} == {1}
     assert model == boosted(spark, settings, points, labels, n_tasks=1)
+
+
+def test_empty_cells_of_histograms_are_not_fetched(spark, fetched_sums):
+    values = np.arange(2560.0) % 256
+    labels = np.random.default_rng(13).random(2560) < values / 256
+    boosted(spark, replace(DEPTHWISE, n_trees=1), values[:, None], labels)
+    assert len(fetched_sums) == DEPTHWISE.most_depth
+    # Each bin of the only feature lies in one leaf, so all leaves of a pass fill one histogram at most.
+    assert max(len(pickle.dumps(part)) for sums in fetched_sums for part in sums) < 256 * 16 + 1000

@@ -59,6 +59,8 @@ _FAN_IN = 16
 _MOST_FETCHED = 8
 
 Batches = Iterator[pa.RecordBatch]
+# Sums as they travel: their number, one bit for each that tells whether it is other than zero, and those that are.
+Packed = tuple[int, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -195,13 +197,13 @@ class _DistributedTally:
             self._store(self._unstored(request.trees))
         widths, request = self._widths, replace(request, trees=self._unstored(request.trees))
 
-        def tally(blocks: Iterable[dict]) -> Iterator[np.ndarray]:
-            return _added_up(Block(**stored).tally(widths, request) for stored in blocks)
+        def tally(blocks: Iterable[dict]) -> Iterator[Packed]:
+            return _packed_total(Block(**stored).tally(widths, request) for stored in blocks)
 
         sums = self._blocks.mapPartitions(tally)
         while (n_tasks := sums.getNumPartitions()) > min(_FAN_IN, _MOST_FETCHED):
-            sums = sums.repartition(math.ceil(n_tasks / _FAN_IN)).mapPartitions(_added_up)
-        return sum(sums.collect())
+            sums = sums.repartition(math.ceil(n_tasks / _FAN_IN)).map(_unpacked).mapPartitions(_packed_total)
+        return sum(map(_unpacked, sums.collect()))
 
     def close(self) -> None:
         """Release the executors' memory."""
@@ -237,6 +239,14 @@ def _fit_beside_blocks(settings: Boosting, bins: Bins, blocks: RDD) -> list[Tree
     return blocks.mapPartitions(fit).collect()
 
 
-def _added_up(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _packed_total(parts: Iterable[np.ndarray]) -> Iterator[Packed]:
     if np.ndim(total := sum(parts)):
-        yield total
+        is_filled = total != 0
+        yield len(total), np.packbits(is_filled), total[is_filled]
+
+
+def _unpacked(packed: Packed) -> np.ndarray:
+    n_cells, bits, filled = packed
+    sums = np.zeros(n_cells, complex)
+    sums[np.unpackbits(bits, count=n_cells).view(bool)] = filled
+    return sums
