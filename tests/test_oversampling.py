@@ -1,10 +1,14 @@
 """Nearest neighbours and SMOTE, against comparing all pairs."""
 
+import tracemalloc
+import weakref
+
 import numpy as np
 import pytest
 
 from tests.support import assert_same, run_sql, vectors
 from wardlight.fields import FEATURES
+from wardlight.learning import kdtree
 from wardlight.learning.features import ClassCounts
 from wardlight.learning.neighbours import BlockSizes, nearest_neighbours
 from wardlight.learning.oversampling import balance
@@ -102,3 +106,16 @@ def test_balancing_gives_the_same_rows_in_any_layout(spark, request):
 @pytest.mark.parametrize("labels, n_rows", [([1] * 5, 5), ([0, 1, 1, 1], 4), ([0, 1] * 2, 4), ([0, 0] + [1] * 9, 18)])
 def test_balancing_needs_two_rows_of_the_rarer_class(spark, labels, n_rows):
     assert balanced(spark, labels).count() == n_rows
+
+
+def test_growing_a_tree_copies_the_points_once_and_lets_go_of_them():
+    points = np.random.default_rng(3).normal(size=(20_000, 41))
+    n_bytes, still_there = points.nbytes, weakref.ref(points)
+    tracemalloc.start()
+    try:
+        kdtree.grow(points, 256)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    del points
+    assert peak < 1.3 * n_bytes and still_there() is None
