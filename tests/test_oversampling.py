@@ -4,16 +4,18 @@ import tracemalloc
 import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same, run_sql, vectors
 from wardlight.fields import FEATURES
 from wardlight.learning import kdtree
 from wardlight.learning.features import ClassCounts
-from wardlight.learning.neighbours import BlockSizes, nearest_neighbours
+from wardlight.learning.neighbours import EXACT, BlockSizes, _receive_visitors, nearest_neighbours
 from wardlight.learning.oversampling import balance
 from wardlight.plans import training
 from wardlight.plans.training_sql import TRAINING_MATRIX
+from wardlight.session import overridden
 
 
 def nearest_distances(points):
@@ -119,3 +121,22 @@ def test_growing_a_tree_copies_the_points_once_and_lets_go_of_them():
         tracemalloc.stop()
     del points
     assert peak < 1.3 * n_bytes and still_there() is None
+
+
+def test_visitors_are_answered_before_the_rest_of_their_block_is_read(monkeypatch):
+    monkeypatch.setattr("wardlight.learning.neighbours._VISITORS_AT_ONCE", 100)
+    ids = np.arange(900)
+    block = {"id": ids, "vector": list(awkward_points()), "radius": np.full(900, np.inf), "is_visitor": ids >= 50}
+    unread = iter(pa.table(block).to_batches(max_chunksize=30))
+    assert next(_receive_visitors(unread, 5, EXACT))["id"].to_pylist() == list(range(50, 150))
+    assert sum(map(len, unread)) >= 690
+
+
+def test_exact_neighbours_when_blocks_span_many_batches(spark, monkeypatch):
+    monkeypatch.setattr("wardlight.learning.neighbours._VISITORS_AT_ONCE", 23)
+    monkeypatch.setattr("wardlight.learning.neighbours._ROWS_PER_BATCH", 10)
+    points, ids = awkward_points(), np.arange(900)
+    rows = vectors(spark, points, id=ids)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        found = nearest_neighbours(rows, 900, sizes=BlockSizes(100, 100, 150, 99))
+        assert np.allclose(checked_distances(found, ids, points), nearest_distances(points), rtol=1e-9)
