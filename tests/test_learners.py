@@ -6,6 +6,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import deliver, deliver_model, encounter, message, pair_auc, run_sql, tuples, vectors
@@ -255,3 +257,23 @@ def test_empty_cells_of_histograms_are_not_fetched(spark, fetched_sums):
     assert len(fetched_sums) == DEPTHWISE.most_depth
     # Each bin of the only feature lies in one leaf, so all leaves of a pass fill one histogram at most.
     assert max(len(pickle.dumps(part)) for sums in fetched_sums for part in sums) < 256 * 16 + 1000
+
+
+def test_many_partitions_are_passed_over_in_one_wave_of_tasks(spark, monkeypatch, fetched_sums):
+    monkeypatch.setattr(boosting, "cores", lambda _: 3)
+    points = np.random.default_rng(14).normal(size=(2400, 3))
+    settings, labels = replace(DEPTHWISE, n_trees=1, most_depth=2), points.sum(axis=1) > 0
+    model = boosted(spark, settings, points, labels, n_tasks=18)
+    assert {len(sums) for sums in fetched_sums} == {3}
+    assert model == boosted(spark, settings, points, labels, n_tasks=1)
+
+
+def test_the_forest_remembers_the_nodes_of_its_rows_and_grows_the_same_trees(spark):
+    points = np.random.default_rng(15).normal(size=(200, 4))
+    train = materialise(vectors(spark, points, readmitted=np.int32(points.sum(axis=1) > 0)).repartition(2))
+    model = CANDIDATES["random_forest"].fit(train).model
+    plain = RandomForestRegressor(
+        numTrees=50, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=42
+    ).fit(train.select(array_to_vector("vector"), "readmitted").toDF("features", "label"))
+    assert model.getCacheNodeIds()
+    assert model.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]

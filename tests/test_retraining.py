@@ -14,9 +14,11 @@ from wardlight.operators.evaluation import CONFUSION
 from wardlight.plans import cycles, inputs, models, training
 from wardlight.plans.cycles_sql import CYCLE_COUNTS
 from wardlight.plans.history_sql import HISTORY_MERGE
+from wardlight.session import overridden
 
 TREE = CANDIDATES["decision_tree"]
 ONLY_THE_TREE = Retraining([TREE])
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def test_five_candidates_are_trained_compared_and_recorded(spark, tiny, work):
@@ -67,6 +69,23 @@ def test_retraining_needs_both_labels(spark, tiny, work):
         retrain(inputs.prepared_history(spark, tiny).where("readmitted = 0"), TrainingStore(spark, work))
 
 
+def method_limit_at(spark, monkeypatch, step, job):
+    """Run a job under Spark's default limit on generated methods up to a step, and tell the limit in force there."""
+    limits = []
+    monkeypatch.setattr(step, lambda *_: crash(limits.append(spark.conf.get(METHOD_LIMIT))))
+    with overridden(spark, {METHOD_LIMIT: "65535"}):
+        with pytest.raises(Crash):
+            job()
+        assert spark.conf.get(METHOD_LIMIT) == "65535"
+    return int(*limits)
+
+
+@pytest.mark.parametrize("step", ["wardlight.jobs.merge_history", "wardlight.learning.features.TrainingMatrix.of"])
+def test_retraining_generates_only_code_that_the_jvm_compiles(spark, tiny, work, monkeypatch, step):
+    limit = method_limit_at(spark, monkeypatch, step, lambda: training.retrain_on_real_holdout(spark, tiny, work))
+    assert limit == 8000
+
+
 def test_stops_between_any_stages_change_no_count(spark, tiny, work, monkeypatch):
     for stage in ("_score", "_merge", "_retrain", "journal"):
         loop = Loop(spark, tiny, work, ONLY_THE_TREE)
