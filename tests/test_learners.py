@@ -1,5 +1,7 @@
 """The five candidates: their quality on held-out rows, their limits, and saving and loading."""
 
+import gc
+import os
 import pickle
 from dataclasses import replace
 
@@ -12,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tests.support import deliver, deliver_model, encounter, message, pair_auc, run_sql, tuples, vectors
 from wardlight.fields import FEATURES, MODEL_NAMES
+from wardlight.functions.arrow import freeze_libraries
 from wardlight.learning import boosting
 from wardlight.learning.candidates import CANDIDATES, DEPTHWISE, LEAFWISE
 from wardlight.learning.features import with_split
+from wardlight.learning.histogram_trees import Bins, Block, fit_trees
 from wardlight.learning.retraining import train_one
 from wardlight.learning.store import TrainingStore
 from wardlight.plans import inputs, models, streams, training
@@ -277,3 +281,36 @@ def test_the_forest_remembers_the_nodes_of_its_rows_and_grows_the_same_trees(spa
     ).fit(train.select(array_to_vector("vector"), "readmitted").toDF("features", "label"))
     assert model.getCacheNodeIds()
     assert model.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
+def test_a_deep_tree_takes_fewer_passes_than_it_has_levels(spark, fetched_sums):
+    points = (np.random.default_rng(16).random((4000, 10)) < np.geomspace(0.3, 0.02, 10)) * 1.0
+    settings, labels = replace(LEAFWISE, n_trees=1), points.any(axis=1)
+    model = boosted(spark, settings, points, labels)
+    ((splits, _),) = model.trees
+    assert len(fetched_sums) <= 2 / 3 * depth_of(splits)
+    assert model == boosted(spark, settings, points, labels, n_tasks=1)
+
+
+@pytest.mark.parametrize("settings", [LEAFWISE, DEPTHWISE, replace(LEAFWISE, most_leaves=256)])
+@pytest.mark.parametrize("is_misleading", [False, True])
+def test_guessed_splits_never_change_a_tree(settings, is_misleading):
+    chance, bins = np.random.default_rng(17), Bins([range(20)] * 5)
+    columns, lots = chance.integers(20, size=(5, 6000), dtype=np.uint8), chance.integers(2**32, size=6000, dtype="u4")
+    labels = np.uint8(chance.random(6000) < columns[:3].mean(axis=0) / 20)
+
+    def tally(labels, step=1):
+        block = Block.of(columns[:, ::step], labels[::step], lots[::step], 0.0)
+        return lambda request: block.tally(bins.widths, request) * step
+
+    few, estimate = replace(settings, n_trees=5), tally(chance.permutation(labels) if is_misleading else labels, 3)
+    assert fit_trees(few, bins, tally(labels), estimate) == fit_trees(few, bins, tally(labels))
+
+
+def test_a_worker_freezes_its_libraries_once(monkeypatch):
+    frozen = []
+    monkeypatch.setattr(os, "environ", dict(os.environ))
+    monkeypatch.setattr(gc, "freeze", lambda: frozen.append(True))
+    freeze_libraries()
+    freeze_libraries()
+    assert frozen == [True]

@@ -86,6 +86,11 @@ def test_retraining_generates_only_code_that_the_jvm_compiles(spark, tiny, work,
     assert limit == 8000
 
 
+def test_a_cycle_generates_only_code_that_the_jvm_compiles(spark, tiny, work, monkeypatch):
+    step = "wardlight.loop.Loop._publish"
+    assert method_limit_at(spark, monkeypatch, step, lambda: cycles.self_training_cycles(spark, tiny, work)) == 8000
+
+
 def test_stops_between_any_stages_change_no_count(spark, tiny, work, monkeypatch):
     for stage in ("_score", "_merge", "_retrain", "journal"):
         loop = Loop(spark, tiny, work, ONLY_THE_TREE)
